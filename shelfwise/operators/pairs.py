@@ -1,0 +1,117 @@
+"""Pairs of items that share a group, such as products that share an order.
+
+The input has one row per group and item. In the output, every column but the group's appears
+twice, suffixed ``_a`` for the lower item and ``_b`` for the higher.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+from shelfwise.operators.joins import lookup_join, union_all
+from shelfwise.runtime.scratch import materialize
+from shelfwise.runtime.session import shuffle_partitions
+
+# The most items of one group that a single task pairs with each other.
+BLOCK_SIZE = 512
+LARGE_SIZE = "large_size"
+
+
+def pairs_within(members: DataFrame, group: Sequence[str], item: str) -> DataFrame:
+    """One row for each time that two items share a group, for results that list every pair.
+
+    A group above ``BLOCK_SIZE`` is hashed into blocks, and each pair of blocks is a join key of
+    its own, so the pairs of one huge group are made by the whole cluster.
+    """
+    size = F.count("*").over(Window.partitionBy(*group))
+    sized = members.withColumn("_blocks", F.ceil(size / BLOCK_SIZE))
+    blocks = F.col("_blocks")
+    ordinary = _side_by_side(sized.where(blocks == 1).drop("_blocks"), members, group, item)
+
+    tile = [*group, "_row", "_column"]
+
+    def dealt(own_axis: str, other_axis: str) -> DataFrame:
+        return (
+            sized.where(blocks > 1)
+            .withColumn(own_axis, F.pmod(F.xxhash64(item), blocks))
+            .withColumn(other_axis, F.explode(F.sequence(F.lit(0), blocks - 1)))
+            .drop("_blocks")
+            # A fixed number keeps Spark from merging partitions that are small only in bytes.
+            .repartition(shuffle_partitions(members.sparkSession), *tile)
+        )
+
+    large = _side_by_side(dealt("_row", "_column"), dealt("_column", "_row"), tile, item)
+    return ordinary.unionByName(large.drop("_row", "_column"))
+
+
+def mark_large_groups(members: DataFrame, group: str, item: str) -> DataFrame:
+    """Add ``LARGE_SIZE``: the size of the row's group if above ``BLOCK_SIZE``, otherwise null."""
+    sizes = members.groupBy(group).agg(F.count("*").alias(LARGE_SIZE))
+    large = materialize(sizes.where(F.col(LARGE_SIZE) > BLOCK_SIZE))
+    if large.isEmpty():
+        return members.withColumn(LARGE_SIZE, F.lit(None).cast("long"))
+    return lookup_join(members, large, group, "left", spread_by=item)
+
+
+def recurring_pairs(
+    members: DataFrame,
+    group: str,
+    item: str,
+    min_groups: int,
+    *,
+    within: Sequence[str] = (),
+    also: DataFrame | None = None,
+) -> DataFrame:
+    """Like ``pairs_within``, but free to leave out pairs that share under ``min_groups`` groups.
+
+    A pair that is listed at all is listed with every group it shares, and so are the pairs named
+    in ``also``. ``members`` must come from ``mark_large_groups``. The ``within`` columns split
+    the rows into separate problems.
+
+    Each item sits out its ``min_groups - 1`` largest large groups. A pair that shares enough
+    groups still meets in the smallest of them, and the pairs that have met are then looked up in
+    the groups that were sat out. A few giant groups are thus never expanded into pairs.
+    """
+    keys = [*within, group]
+    is_large = F.col(LARGE_SIZE).isNotNull()
+    large = members.where(is_large)
+    if large.isEmpty():
+        return _side_by_side(members, members, keys, item)
+
+    largest_first = Window.partitionBy(*within, item).orderBy(F.desc(LARGE_SIZE), group)
+    sat_out = materialize(
+        large.withColumn("_rank", F.row_number().over(largest_first))
+        .where(F.col("_rank") < min_groups)
+        .drop("_rank")
+    )
+    playing = large.join(sat_out, [*keys, item], "left_anti")
+    met = materialize(pairs_within(members.where(~is_large).unionByName(playing), keys, item))
+
+    pair = [*within, f"{item}_a", f"{item}_b"]
+    known = union_all(rows.select(*pair) for rows in (met, also) if rows is not None).distinct()
+
+    def looked_up(own: str, other: str, partners: DataFrame) -> DataFrame:
+        return known.join(_side(sat_out, keys, own), [*within, f"{item}_{own}"]).join(
+            _side(partners, keys, other), [*keys, f"{item}_{other}"]
+        )
+
+    return union_all([met, looked_up("a", "b", large), looked_up("b", "a", playing)])
+
+
+def both_ways(pairs: DataFrame, item: str, first: str, second: str) -> DataFrame:
+    """Each pair once from either side, its items renamed to ``first`` and ``second``."""
+    a, b = F.col(f"{item}_a"), F.col(f"{item}_b")
+    ways = (F.struct(one.alias(first), two.alias(second)) for one, two in ((a, b), (b, a)))
+    return pairs.select(F.inline(F.array(*ways)), "*").drop(f"{item}_a", f"{item}_b")
+
+
+def _side_by_side(left: DataFrame, right: DataFrame, keys: Sequence[str], item: str) -> DataFrame:
+    joined = _side(left, keys, "a").join(_side(right, keys, "b"), list(keys))
+    return joined.where(F.col(f"{item}_a") < F.col(f"{item}_b"))
+
+
+def _side(rows: DataFrame, keys: Sequence[str], suffix: str) -> DataFrame:
+    return rows.toDF(*(name if name in keys else f"{name}_{suffix}" for name in rows.columns))
