@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shelfwise.operators.order_lines import order_lines
 from shelfwise.operators.pairs import mark_large_groups, recurring_pairs
 from shelfwise.runtime.scratch import materialize
 
@@ -13,11 +14,11 @@ PAIR = ("product_id_a", "product_id_b")
 
 def basket_contents(order_items: DataFrame, products: DataFrame, *measures: Column) -> DataFrame:
     """One row per order and known product, with its number of ``lines`` and any other measures."""
+    ordered = order_items.where(F.isnotnull("order_id"))
     return (
-        order_items.where(F.col("order_id").isNotNull())
+        order_lines(ordered, products=products.select("product_id"))
         .groupBy("order_id", "product_id")
         .agg(F.count("*").alias("lines"), *measures)
-        .join(products.select("product_id"), "product_id")
     )
 
 

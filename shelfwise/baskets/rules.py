@@ -29,7 +29,7 @@ def basket_association_rules(
         both,
         (both / all_baskets).alias("support"),
         (both / F.when(is_ascending, first).otherwise(second)).alias("confidence"),
-        (both / first / second * all_baskets).alias("lift"),
+        (both * float(all_baskets) / (first.cast("double") * second)).alias("lift"),
     )
 
 

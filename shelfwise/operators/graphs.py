@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfwise.operators.joins import SkewedKey, lookup_join
+from shelfwise.operators.joins import SkewGuard, lookup_join
 from shelfwise.runtime.scratch import materialize
 
 ROUNDS_PER_CUT = 5
@@ -40,8 +40,8 @@ def _star_round(edges: DataFrame) -> DataFrame:
         .distinct()
     )
     return (
-        SkewedKey(edges, "high", spread_by="low")
-        .join(shortened, lowest_neighbours(shortened))
+        SkewGuard(edges, "high", spread_by="low")
+        .join(shortened, lowest_neighbours(shortened), "high")
         .select(F.when(low == lowest, high).otherwise(low).alias("high"), lowest.alias("low"))
         .distinct()
     )
@@ -67,7 +67,7 @@ def weighted_pagerank(edges: DataFrame, rounds: int, damping: float) -> DataFram
     measures = F.count("*").alias("degree"), F.sum("weight").alias("total_weight")
     nodes = materialize(edges.groupBy("node").agg(*measures))
     even_share = 1 / max(nodes.count(), 1)
-    by_node = SkewedKey(edges, "node", spread_by="neighbour")
+    guard = SkewGuard(edges, "node", spread_by="neighbour")
     received = F.sum(F.col("score") * F.col("weight") / F.col("total_weight"))
 
     scores = nodes.withColumn("score", F.lit(even_share))
@@ -75,7 +75,7 @@ def weighted_pagerank(edges: DataFrame, rounds: int, damping: float) -> DataFram
         if finished and finished % ROUNDS_PER_CUT == 0:
             scores = materialize(scores)
         scores = (
-            by_node.join(edges, scores)
+            guard.join(edges, scores, "node")
             .groupBy(F.col("neighbour").alias("node"))
             .agg(*measures, ((1 - damping) * even_share + damping * received).alias("score"))
         )

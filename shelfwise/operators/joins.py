@@ -12,58 +12,57 @@ from shelfwise.runtime.session import fits_broadcast, shuffle_partitions
 
 SAMPLE_FRACTION = 0.01
 MAX_HOT_KEYS = 256
-MIN_SALTS = 64
+SALTS_PER_PARTITION = 8
 
 
-class SkewedKey:
-    """A join column of a large table in which a few values may hold much of the rows.
+class SkewGuard:
+    """Many-to-one joins from a large table, in which a few keys may hold much of the rows.
 
-    ``spread_by`` names a column that differs among the rows of one key, usually their id. The
-    salt is its hash, so a task that is run again sends every row to the same place.
+    ``keys`` are the columns that will be joined on. ``spread_by`` names a column that differs
+    among the rows of one key, usually their id. The salt is its hash, so a task that is run
+    again sends every row to the same place.
     """
 
-    def __init__(self, rows: DataFrame, key: str, spread_by: str) -> None:
+    def __init__(self, rows: DataFrame, *keys: str, spread_by: str) -> None:
         self._rows = rows
-        self._key = key
+        self._keys = keys
         self._spread_by = spread_by
         self._partitions = shuffle_partitions(rows.sparkSession)
 
     @cached_property
-    def hot_values(self) -> list:
-        """The values that would fill half a shuffle partition alone, judged from a sample.
+    def hot_values(self) -> dict[str, list]:
+        """Per key, the values that would fill half a shuffle partition alone.
 
-        The sample only chooses which keys to split; it has no effect on any result.
+        They are judged from one sample, which only chooses what to split and affects no result.
         """
         counts = (
-            self._rows.select(self._key)
+            self._rows.select(*self._keys)
             .sample(SAMPLE_FRACTION, seed=0)
-            .rollup(self._key)
+            .groupingSets([[], *([key] for key in self._keys)], *self._keys)
             .agg(F.count("*").alias("sampled"))
             .orderBy(F.desc("sampled"))
             .take(MAX_HOT_KEYS)
         )
-        if not counts:
-            return []
-        least = max(2, counts[0].sampled / (2 * self._partitions))
-        return [value for value, sampled in counts if value is not None and sampled >= least]
+        total = max((row.sampled for row in counts), default=0)
+        hot = [row for row in counts if row.sampled >= max(2, total / (2 * self._partitions))]
+        return {key: [row[key] for row in hot if row[key] is not None] for key in self._keys}
 
-    def join(self, facts: DataFrame, lookup: DataFrame, how: str = "inner") -> DataFrame:
-        """Join the table's rows, or rows derived from them, to one lookup row per key.
+    def join(self, facts: DataFrame, lookup: DataFrame, key: str, how: str = "inner") -> DataFrame:
+        """Join the table's rows, or rows derived from them, to a lookup with few rows per key.
 
         If a side is small enough, Spark broadcasts it and skew is harmless. Otherwise the rows
         of each hot key are dealt over many tasks, each with its own copy of the lookup row.
         ``how`` is inner, left, left_semi or left_anti.
         """
         if fits_broadcast(lookup) or fits_broadcast(facts):
-            return facts.join(lookup, self._key, how)
-        key = F.col(self._key)
-        is_hot = key.isin(self.hot_values)
-        salts = max(self._partitions, MIN_SALTS)
-        one_salt = F.when(is_hot | key.isNull(), F.pmod(F.hash(self._spread_by), F.lit(salts)))
+            return facts.join(lookup, key, how)
+        is_hot = F.col(key).isin(self.hot_values[key])
+        salts = self._partitions * SALTS_PER_PARTITION
+        one_salt = F.when(is_hot | F.isnull(key), F.pmod(F.hash(self._spread_by), F.lit(salts)))
         all_salts = F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0))
         return (
             facts.withColumn("_salt", one_salt.otherwise(0))
-            .join(lookup.withColumn("_salt", F.explode(all_salts)), [self._key, "_salt"], how)
+            .join(lookup.withColumn("_salt", F.explode(all_salts)), [key, "_salt"], how)
             .drop("_salt")
         )
 
@@ -71,8 +70,8 @@ class SkewedKey:
 def lookup_join(
     facts: DataFrame, lookup: DataFrame, key: str, how: str = "inner", *, spread_by: str
 ) -> DataFrame:
-    """A many-to-one join that no hot key can push through one task; see ``SkewedKey``."""
-    return SkewedKey(facts, key, spread_by).join(facts, lookup, how)
+    """A single join that no hot key can push through one task; see ``SkewGuard``."""
+    return SkewGuard(facts, key, spread_by=spread_by).join(facts, lookup, key, how)
 
 
 def join_null_safe(

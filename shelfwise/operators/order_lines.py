@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from shelfwise.operators.joins import SkewedKey
+from shelfwise.operators.joins import SkewGuard
 
 
 def order_lines(
@@ -15,8 +15,10 @@ def order_lines(
     Pass ``orders`` and ``products`` already filtered and narrowed to what is needed. A huge
     order or a best seller is spread over many tasks.
     """
+    given = (("order_id", orders), ("product_id", products))
+    lookups = {key: lookup for key, lookup in given if lookup is not None}
+    guard = SkewGuard(order_items, *lookups, spread_by="order_item_id")
     lines = order_items
-    for key, lookup in (("order_id", orders), ("product_id", products)):
-        if lookup is not None:
-            lines = SkewedKey(order_items, key, spread_by="order_item_id").join(lines, lookup)
+    for key, lookup in lookups.items():
+        lines = guard.join(lines, lookup, key)
     return lines

@@ -7,6 +7,8 @@ twice, suffixed ``_a`` for the lower item and ``_b`` for the higher.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -26,6 +28,8 @@ def pairs_within(members: DataFrame, group: Sequence[str], item: str) -> DataFra
     A group above ``BLOCK_SIZE`` is hashed into blocks, and each pair of blocks is a join key of
     its own, so the pairs of one huge group are made by the whole cluster.
     """
+    # Without nulls, all four reads of the members have one plan, and Spark computes it once.
+    members = members.where(reduce(and_, map(F.isnotnull, [*group, item])))
     size = F.count("*").over(Window.partitionBy(*group))
     sized = members.withColumn("_blocks", F.ceil(size / BLOCK_SIZE))
     blocks = F.col("_blocks")

@@ -54,7 +54,7 @@ def delivery_outcomes(target: StoredTable, names: Mapping[str, str] | None = Non
     """
     first_reason = F.coalesce(F.col(REASONS.name)[0], F.lit(INSERTED))
     return (
-        _judged_deliveries(target)
+        target.appended()
         .withColumn("outcome", first_reason)
         .replace(dict(names or {}), subset=["outcome"])
         .withColumn("outcome", F.substring_index("outcome", ":", 1))
@@ -69,7 +69,7 @@ def _append(database: Database, table: Table, batch: DataFrame, feed: Table, par
     target, key = database[table], table.key
     unseen = deliveries(batch)
     if target.changes():
-        seen = rows_touched_by(_judged_deliveries(target), batch, "feed_id")
+        seen = rows_touched_by(target.appended(), batch, "feed_id")
         unseen = unseen.join(seen, "feed_id", "left_anti")
     screened = materialize(screen_rows(unseen, feed, parents, key))
 
@@ -83,7 +83,3 @@ def _append(database: Database, table: Table, batch: DataFrame, feed: Table, par
         F.when(is_accepted() & F.isnull("wins"), DUPLICATE_KEY),
     )
     target.append(main_layout(table).completed(clean_codes(judged.drop("wins"), table)))
-
-
-def _judged_deliveries(target: StoredTable) -> DataFrame:
-    return target.judged().where(F.isnotnull("feed_id"))

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from shelfwise.functions.codes import CANCELLED, is_return, is_sale
 from shelfwise.functions.columns import sum_or_zero
 from shelfwise.functions.money import from_cents, money, to_cents
+from shelfwise.operators.joins import SkewGuard
 from shelfwise.operators.movements import net_units
 
 
@@ -63,12 +64,11 @@ def reconcile_orders_with_ledger(
         .when(sold > ordered, "OVER_BOOKED")
         .when(returned > sold, "OVER_RETURNED")
     )
+    records = lines.unionByName(movements, allowMissingColumns=True).dropna(subset=key)
+    totals = records.groupBy(*key).agg(*(sum_or_zero(name).alias(name) for name in measures))
     return (
-        lines.unionByName(movements, allowMissingColumns=True)
-        .dropna(subset=key)
-        .groupBy(*key)
-        .agg(*(sum_or_zero(name).alias(name) for name in measures))
-        .join(orders, "order_id")
+        SkewGuard(records, "order_id", spread_by="product_id")
+        .join(totals, orders.select("order_id", "status"), "order_id")
         .withColumn("ordered_units", F.when(F.col("status") == CANCELLED, 0).otherwise(ordered))
         .select(*key, *measures, problem.alias("problem"))
         .where(F.isnotnull("problem"))

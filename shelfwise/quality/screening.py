@@ -7,13 +7,11 @@ marked rows to its quarantine.
 
 from __future__ import annotations
 
-from collections.abc import Mapping
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfwise.functions.text import is_too_long
-from shelfwise.operators.joins import SkewedKey, rows_touched_by
+from shelfwise.operators.joins import SkewGuard, rows_touched_by
 from shelfwise.runtime.scratch import materialize
 from shelfwise.runtime.session import fits_broadcast
 from shelfwise.schema import Check, Table
@@ -45,14 +43,13 @@ def add_reasons(rows: DataFrame, *reasons: Column) -> DataFrame:
 def screen_rows(rows: DataFrame, table: Table, parents: Tables, key: str) -> DataFrame:
     """Mark what is wrong with each row by itself: its ``key``, references, lengths and checks."""
     screened, reasons = rows, [F.when(F.isnull(key), NULL_KEY)]
+    guard = SkewGuard(rows, *(field.name for field in table.foreign_keys), spread_by=table.key)
     for field in table.foreign_keys:
         known = parents[field.parent].select(F.col(field.parent.key).alias(field.name))
         if fits_broadcast(rows) and not fits_broadcast(known):
             known = rows_touched_by(known, rows, field.name)
         found = f"_found_{field.name}"
-        screened = SkewedKey(rows, field.name, spread_by=table.key).join(
-            screened, known.withColumn(found, F.lit(True)), "left"
-        )
+        screened = guard.join(screened, known.withColumn(found, F.lit(True)), field.name, "left")
         is_orphan = F.col(field.name).isNotNull() & F.isnull(found)
         reasons.append(F.when(is_orphan, f"{UNKNOWN_PARENT}:{field.name}"))
     for field in table.bounded_texts:
@@ -92,6 +89,6 @@ def _with_first_holder(screened: DataFrame, rows: DataFrame, value: Column, key:
         # Repeats are rare. Once Spark has seen how few there are, it won't shuffle the table.
         repeated = materialize(repeated)
     helpers = {"_value": value, "_content": F.xxhash64(*rows.columns)}
-    return SkewedKey(rows.withColumns(helpers), "_value", spread_by="_content").join(
-        screened.drop("_first_holder").withColumns(helpers), repeated, "left"
-    )
+    guard = SkewGuard(rows.withColumns(helpers), "_value", spread_by="_content")
+    valued = screened.drop("_first_holder").withColumns(helpers)
+    return guard.join(valued, repeated, "_value", "left")

@@ -9,7 +9,7 @@ from shelfwise.functions.codes import category_code, is_return, is_returned_orde
 from shelfwise.functions.columns import sum_or_zero
 from shelfwise.functions.dates import days_between
 from shelfwise.functions.money import ratio
-from shelfwise.operators.joins import SkewedKey, lookup_join
+from shelfwise.operators.joins import SkewGuard, lookup_join
 from shelfwise.operators.movements import dated_between, net_units
 
 
@@ -43,12 +43,10 @@ def return_lag_by_category(ledger: DataFrame, orders: DataFrame, products: DataF
     The percentiles are exact. They are read off a count of returns per whole day of lag, so a
     category's returns are never sorted or gathered.
     """
-    returns = matched = order_movements(dated_between(ledger.where(is_return())))
-    for key, lookup in (
-        ("order_id", orders.select("order_id", "order_date").dropna()),
-        ("product_id", products.select("product_id", category_code())),
-    ):
-        matched = SkewedKey(returns, key, spread_by="ledger_id").join(matched, lookup)
+    returns = order_movements(dated_between(ledger.where(is_return())))
+    guard = SkewGuard(returns, "order_id", "product_id", spread_by="ledger_id")
+    ordered = guard.join(returns, orders.select("order_id", "order_date").dropna(), "order_id")
+    matched = guard.join(ordered, products.select("product_id", category_code()), "product_id")
 
     lag, count = F.col("lag"), F.col("returns")
     category = Window.partitionBy("category")

@@ -15,8 +15,7 @@ from shelfwise.functions.codes import (
 )
 from shelfwise.functions.dates import Moment, moment
 from shelfwise.operators.classifier import fit_probability
-from shelfwise.operators.joins import SkewedKey, lookup_join
-from shelfwise.operators.order_lines import order_lines
+from shelfwise.operators.joins import SkewGuard, lookup_join
 from shelfwise.runtime.scratch import materialize
 
 FOLDS = 5
@@ -75,11 +74,10 @@ def _line_risks(
     order_items: DataFrame, headers: DataFrame, products: DataFrame, overall_rate: float
 ) -> DataFrame:
     """Per order, the number of its lines and the sums of their risks."""
-    lines = SkewedKey(order_items, "product_id", spread_by="order_item_id").join(
-        order_lines(order_items, headers.select("order_id", "outcome", "fold")),
-        products.select("product_id", category_code(), "supplier_id"),
-        "left",
-    )
+    guard = SkewGuard(order_items, "order_id", "product_id", spread_by="order_item_id")
+    catalogue = products.select("product_id", category_code(), "supplier_id")
+    lines = guard.join(order_items, headers.select("order_id", "outcome", "fold"), "order_id")
+    lines = guard.join(lines, catalogue, "product_id", "left")
     groups = ["category", "supplier_id"]
     lines = materialize(lines.select("order_item_id", "order_id", "outcome", "fold", *groups))
     return (

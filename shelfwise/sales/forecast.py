@@ -15,8 +15,9 @@ from shelfwise.runtime.scratch import materialize
 BASELINE_DAYS = 28
 # 52 weeks, so that a day is compared with the same weekday a year before.
 TRADING_YEAR = 364
-# Last year's single day gets half the say where an ordinary day then sold this many units.
-HALF_TRUST_UNITS = 200
+SMOOTHING_DAYS = 7
+# Last year's season is half believed where an ordinary day then sold this many units.
+HALF_TRUST_UNITS = 300
 
 
 def forecast_category_demand(
@@ -42,7 +43,7 @@ def forecast_category_demand(
     history = daily.where(offset < 0)
     baselines = (
         history.groupBy("category")
-        .agg(_mean_before(0).alias("baseline_units"))
+        .agg(_baseline().alias("baseline_units"))
         .withColumn("offset", F.explode(F.sequence(F.lit(0), F.lit(horizon_days - 1))))
     )
     return (
@@ -61,33 +62,32 @@ def forecast_category_demand(
 def _day_index(history: DataFrame, horizon_days: int) -> DataFrame:
     """How busy each coming day should be against the baseline, learned from all categories.
 
-    The index blends the weekday's usual share of trade with how the same day a year before
-    compared with its own baseline. The latter catches seasons and rush days, but it is a single
-    observation, so it is trusted in proportion to the volume behind it.
+    A day's *pace* is its units over those usual for its weekday. A coming day gets its weekday's
+    usual units at the recent pace, changed as the pace changed over the same weeks a year before.
+    Medians are used throughout, since a wholesale order says nothing about the next year.
     """
-    offset, units = F.col("offset"), F.col("units")
-    all_weekdays = Window.partitionBy()
-    weekdays = (
-        history.groupBy(F.pmod(offset, F.lit(7)).alias("weekday"))
-        .agg(F.sum(units).alias("units"), _mean_before(-TRADING_YEAR).alias("old_baseline"))
-        .select(
-            "weekday",
-            F.try_divide(units * 7, F.sum(units).over(all_weekdays)).alias("weekday_index"),
-            F.sum("old_baseline").over(all_weekdays).alias("old_baseline"),
-        )
-    )
-    coming_days = weekdays.where(F.col("weekday") < horizon_days).withColumn(
-        "offset", F.explode(F.sequence("weekday", F.lit(horizon_days - 1), F.lit(7)))
-    )
-    year_before = history.groupBy((offset + TRADING_YEAR).alias("offset")).agg(
-        F.sum(units).alias("old_units")
-    )
-    evidence = F.coalesce("old_units", F.lit(0)) + F.col("weekday_index") * HALF_TRUST_UNITS
-    return coming_days.join(year_before, "offset", "left").select(
-        offset, (evidence / (F.col("old_baseline") + HALF_TRUST_UNITS)).alias("day_index")
+    offset, ahead, units, usual = map(F.col, ("offset", "ahead", "units", "usual"))
+
+    def pace(first: Column | int, last: Column | int) -> Column:
+        return F.median(F.when(offset.between(first, last), units / usual))
+
+    usual_units = F.max(F.when(F.pmod(offset - ahead, F.lit(7)) == 0, usual))
+    year_before = ahead - TRADING_YEAR
+    old_day = usual_units * pace(year_before - SMOOTHING_DAYS, year_before + SMOOTHING_DAYS)
+    old_baseline = usual_units * pace(-TRADING_YEAR - BASELINE_DAYS, -TRADING_YEAR - 1)
+    season = (old_day + HALF_TRUST_UNITS) / (old_baseline + HALF_TRUST_UNITS)
+    expected = usual_units * pace(-BASELINE_DAYS, -1) * F.coalesce(season, F.lit(1))
+    return (
+        history.groupBy(offset)
+        .agg(F.sum(units).alias("units"))
+        .where(units > 0)
+        .withColumn("usual", F.median(units).over(Window.partitionBy(F.pmod(offset, F.lit(7)))))
+        .withColumn("ahead", F.explode(F.sequence(F.lit(0), F.lit(horizon_days - 1))))
+        .groupBy(ahead)
+        .agg(F.try_divide(expected, _baseline()).alias("day_index"))
+        .withColumnRenamed("ahead", "offset")
     )
 
 
-def _mean_before(offset: int) -> Column:
-    in_baseline = F.col("offset").between(offset - BASELINE_DAYS, offset - 1)
-    return sum_or_zero(F.when(in_baseline, F.col("units"))) / BASELINE_DAYS
+def _baseline() -> Column:
+    return sum_or_zero(F.when(F.col("offset") >= -BASELINE_DAYS, F.col("units"))) / BASELINE_DAYS

@@ -1,4 +1,4 @@
-"""Counts that account for what was loaded, stored or exported. Each takes one pass."""
+"""Counts that account for what was loaded, stored or exported."""
 
 from __future__ import annotations
 
@@ -45,14 +45,16 @@ def table_profile(rows: DataFrame, table: Table) -> DataFrame:
 def copy_profile(copy: DataFrame, original: DataFrame, table: Table) -> DataFrame:
     """One row: the copy's size, null cells and text, and its rows that the original lacks."""
     texts = (field.name for field in table.fields if field.data_type == TEXT)
-    originals = original.distinct().withColumn("is_original", F.lit(True))
-    return join_null_safe(copy, originals, table.columns, "left").agg(
+    whole_row = table.key, F.struct(*table.columns).alias("row")
+    differing = join_null_safe(
+        copy.select(*whole_row), original.select(*whole_row), [table.key, "row"], "left_anti"
+    )
+    return copy.agg(
         F.lit(table.name).alias("table_name"),
         F.count("*").alias("row_count"),
         _null_cells(table),
         _total(F.coalesce(F.length(name), F.lit(0)) for name in texts).alias("text_chars"),
-        F.count_if(F.isnull("is_original")).alias("differing_rows"),
-    )
+    ).withColumn("differing_rows", differing.agg(F.count("*")).scalar())
 
 
 def _null_cells(table: Table) -> Column:

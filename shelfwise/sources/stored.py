@@ -135,11 +135,10 @@ class StoredTable:
         with_reasons = StructType([*(schema or self._row_schema()), REASONS])
         return self._scan(self._required_commits(), with_reasons, _REJECTED).drop("commit")
 
-    def judged(self) -> DataFrame:
-        """All rows written since the table was replaced; the rejected ones have ``reasons``."""
+    def appended(self) -> DataFrame:
+        """Everything offered since the table was replaced; the rejected rows have ``reasons``."""
         with_reasons = StructType([*self._row_schema(), REASONS])
-        rows = self._scan(self._required_commits(), with_reasons, _ACCEPTED, _REJECTED)
-        return rows.drop("commit")
+        return self._scan(self.changes(), with_reasons, _ACCEPTED, _REJECTED).drop("commit")
 
     def _required_commits(self) -> list[Commit]:
         commits = self.commits()
@@ -179,9 +178,11 @@ class StoredTable:
             rows = rows.repartitionByRange(ranges, *self._arranged_by)
             rows = rows.sortWithinPartitions(*partition_by, *self._arranged_by)
         rows.write.partitionBy(*partition_by).parquet(folder)
+        self._publish(commit)
+        return commit
 
+    def _publish(self, commit: Commit) -> None:
         Location(self.spark, f"{self.path}/_commits/{commit.name}").touch()
-        return commit
 
 
 class KeyedTable(StoredTable):

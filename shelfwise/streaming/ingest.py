@@ -39,7 +39,7 @@ class LedgerIngest(StreamingJob):
         """Per day of arrival: deliveries landed, quarantined, and landed over a day late."""
         is_late = F.col("transaction_date") < days_before(F.col("received_at"), 1)
         return (
-            self.table.judged()
+            self.table.appended()
             .groupBy("received_date")
             .agg(
                 F.count_if(is_accepted()).alias("landed_count"),
@@ -55,7 +55,7 @@ class LedgerIngest(StreamingJob):
         unseen = deliveries(batch)
         if self.table.exists():
             days = batch.agg(F.collect_set("received_date")).first()[0]
-            seen = self.table.judged().where(F.col("received_date").isin(days))
+            seen = self.table.appended().where(F.col("received_date").isin(days))
             unseen = unseen.join(seen, "feed_id", "left_anti")
         screened = screen_rows(unseen, LEDGER_FEED, parents, LEDGER.key)
         self.table.append(screened.hint("rebalance", "received_date"), label)

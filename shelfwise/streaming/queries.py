@@ -16,7 +16,8 @@ from shelfwise.sources.tables import clean_codes, open_tables
 from shelfwise.streaming.ingest import LedgerIngest
 from shelfwise.streaming.inputs import replay
 from shelfwise.streaming.job import StreamingJob
-from shelfwise.streaming.sales import CustomerTotals, DailyKpis, ReturnedOrdersLog
+from shelfwise.streaming.returns import ReturnedOrdersLog
+from shelfwise.streaming.sales import CustomerTotals, DailyKpis
 from shelfwise.streaming.stock import DeadStockAlerts, StockBalances
 
 BATCHES = 3

@@ -1,4 +1,4 @@
-"""The live executive dashboard, live customer totals and the live log of returns."""
+"""The live executive dashboard and live customer totals."""
 
 from __future__ import annotations
 
@@ -12,8 +12,7 @@ from shelfwise.customers.rfm import customer_totals
 from shelfwise.operators.joins import lookup_join
 from shelfwise.plans.merges import order_changes
 from shelfwise.plans.refresh import HISTORY, DailyDashboard
-from shelfwise.returns.history import order_movements, returned_orders
-from shelfwise.schema import LEDGER, ORDERS
+from shelfwise.schema import ORDERS
 from shelfwise.sources.database import Database
 from shelfwise.sources.stored import KeyedTable
 from shelfwise.streaming.job import StreamingJob
@@ -83,40 +82,3 @@ class CustomerTotals(StreamingJob):
         return affected.join(known, "customer_id").join(
             customer_totals(theirs), "customer_id", "left"
         )
-
-
-class ReturnedOrdersLog(StreamingJob):
-    """The movements of returned orders, logged as soon as both the order and they have arrived.
-
-    Either side may wait for the other without limit, so both are kept in state. Each returned
-    order is kept under ``SALTS`` keys, which spreads an order with very many movements.
-    """
-
-    SALTS = 16
-    _COLUMNS = (
-        "ledger_id",
-        "order_id",
-        "order_date",
-        "transaction_type",
-        "quantity_change",
-        "transaction_date",
-    )
-
-    def start(self, orders: DataFrame, ledger: DataFrame) -> StreamingQuery:
-        one_salt = F.pmod(F.hash("ledger_id"), F.lit(self.SALTS))
-        every_salt = F.explode(F.sequence(F.lit(0), F.lit(self.SALTS - 1)))
-        matches = (
-            order_movements(ledger)
-            .withColumn("salt", one_salt)
-            .join(returned_orders(orders).withColumn("salt", every_salt), ["order_id", "salt"])
-            .select(*self._COLUMNS)
-        )
-        return self._start(matches.writeStream.format("parquet").option("path", self._log_folder))
-
-    def read(self) -> DataFrame:
-        schema = LEDGER.struct.add(ORDERS.struct["order_id"]).add(ORDERS.struct["order_date"])
-        return self.spark.read.schema(schema).parquet(self._log_folder).select(*self._COLUMNS)
-
-    @property
-    def _log_folder(self) -> str:
-        return f"{self.folder}/log"
