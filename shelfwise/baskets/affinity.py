@@ -1,7 +1,7 @@
 """How often two products are bought together.
 
 ``frequency`` counts pairs of lines: an order with m lines of one product and n of another adds
-m * n. Repeated lines are counted first and multiplied, never paired one by one.
+m * n.
 """
 
 from __future__ import annotations
@@ -9,22 +9,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfwise.baskets.contents import PAIR, basket_contents, stored_baskets, with_both_products
+from shelfwise.baskets.contents import frequencies, gather_baskets
+from shelfwise.operators.groups import PAIR, Groups, both_ways, with_both_items
 from shelfwise.operators.joins import lookup_join
-from shelfwise.operators.pairs import LARGE_SIZE, both_ways, pairs_within, recurring_pairs
 from shelfwise.runtime.scratch import materialize
 
 MIN_SEED_PRODUCTS = 32
 
 
-def pair_frequencies(contents: DataFrame) -> DataFrame:
-    """The frequency of every pair of products that share one of these baskets."""
-    return _frequencies(pairs_within(contents, ["order_id"], "product_id"))
-
-
 def basket_affinity(order_items: DataFrame, products: DataFrame) -> DataFrame:
     """Every pair's frequency by name, the lower id first. Namesakes keep separate rows."""
-    return _named(pair_frequencies(basket_contents(order_items, products)), products)
+    return _named(frequencies(gather_baskets(order_items, products).pairs()), products)
 
 
 def most_frequent(affinity: DataFrame, n: int = 10) -> DataFrame:
@@ -39,8 +34,8 @@ def top_basket_pairs(order_items: DataFrame, products: DataFrame, n: int = 10) -
 
 def top_pair_ids(order_items: DataFrame, products: DataFrame, n: int = 100) -> DataFrame:
     """The ``n`` most frequent pairs by id, found without counting all pairs."""
-    pairs = _contending_pairs(order_items, products, n)
-    return pairs.orderBy(F.desc("frequency"), *PAIR).limit(n)
+    pairs = _contending_pairs(order_items, products, n).toDF("product_a", "product_b", "frequency")
+    return pairs.orderBy(F.desc("frequency"), "product_a", "product_b").limit(n)
 
 
 def cross_sell_partners(order_items: DataFrame, products: DataFrame, n: int = 5) -> DataFrame:
@@ -49,26 +44,16 @@ def cross_sell_partners(order_items: DataFrame, products: DataFrame, n: int = 5)
     A partner that shares nothing but one large basket with a product can only be among its best
     if it has nearly the most lines in that basket, so only those leaders are paired with it.
     """
-    baskets = stored_baskets(order_items, products)
-    large = baskets.where(F.col(LARGE_SIZE).isNotNull())
-    most_lines = Window.partitionBy("order_id").orderBy(F.desc("lines"), "product_id")
-    leaders = (
-        large.withColumn("place", F.row_number().over(most_lines))
-        .where(F.col("place") <= n + 1)
-        .select("order_id", F.col("product_id").alias("leader"))
-    )
-    with_leaders = (
-        large.join(leaders, "order_id")
-        .where(F.col("product_id") != F.col("leader"))
-        .select(F.least("product_id", "leader"), F.greatest("product_id", "leader"))
-        .toDF(*PAIR)
-    )
-    pairs = _frequencies(recurring_pairs(baskets, "order_id", "product_id", 2, also=with_leaders))
+    baskets, with_leaders = gather_baskets(order_items, products), None
+    if baskets.large is not None:
+        baskets = baskets.stored()
+        with_leaders = _pairs_with_leaders(baskets.large, n + 1)
+    pairs = frequencies(baskets.recurring_pairs(2, also=with_leaders))
 
     best_first = Window.partitionBy("product_id").orderBy(F.desc("frequency"), "partner_id")
     names = products.select("product_id", "product_name").toDF("partner_id", "partner_name")
     return (
-        both_ways(pairs, "product_id", "product_id", "partner_id")
+        both_ways(pairs, "product_id", "partner_id")
         .withColumn("partner_rank", F.row_number().over(best_first))
         .where(F.col("partner_rank") <= n)
         .join(names, "partner_id")
@@ -76,37 +61,56 @@ def cross_sell_partners(order_items: DataFrame, products: DataFrame, n: int = 5)
     )
 
 
+def _pairs_with_leaders(large: DataFrame, leaders: int) -> DataFrame:
+    most_lines = Window.partitionBy("group").orderBy(F.desc("copies"), "item")
+    leading = (
+        large.withColumn("place", F.row_number().over(most_lines))
+        .where(F.col("place") <= leaders)
+        .select("group", F.col("item").alias("leader"))
+    )
+    return (
+        large.join(leading, "group")
+        .where(F.col("item") != F.col("leader"))
+        .select(F.least("item", "leader"), F.greatest("item", "leader"))
+        .toDF(*PAIR)
+    )
+
+
 def _contending_pairs(order_items: DataFrame, products: DataFrame, n: int) -> DataFrame:
     """Exact frequencies of a set of pairs that includes the top ``n`` and all their ties.
 
-    No pair of a product can be more frequent than its ``ceiling``: its lines times the most
-    lines of any product in the same basket. The pairs among the products with the highest
-    ceilings set a bar that the top ``n`` must reach, and products below the bar are not paired.
+    The pairs among the products with the highest ceilings set a bar that the top ``n`` must
+    reach, and products whose ceiling is below the bar are not paired at all.
     """
-    contents = materialize(basket_contents(order_items, products))
-    repeats = contents.where(F.col("lines") > 1).groupBy("order_id").agg(F.max("lines").alias("most"))
-    ceilings = materialize(
-        lookup_join(contents, repeats, "order_id", "left", spread_by="product_id")
-        .groupBy("product_id")
-        .agg(F.sum(F.col("lines") * F.coalesce("most", F.lit(1))).alias("ceiling"))
-    )
+    baskets = gather_baskets(order_items, products).stored()
+    ceilings = materialize(_ceilings(baskets))
 
     def pairs_among(chosen: DataFrame) -> DataFrame:
-        return pair_frequencies(
-            lookup_join(contents, chosen, "product_id", "left_semi", spread_by="order_id")
-        )
-
-    seeds = ceilings.orderBy(F.desc("ceiling"), "product_id").limit(max(n + 1, MIN_SEED_PRODUCTS))
-    best_seen = pairs_among(seeds).orderBy(F.desc("frequency")).limit(n)
-    found, lowest = best_seen.agg(F.count("*"), F.min("frequency")).first()
-    bar = lowest if found == n else 1
+        members = lookup_join(baskets.members(), chosen, "item", "left_semi", spread_by="group")
+        return frequencies(baskets.regroup(members).pairs())
+
+    seeds = ceilings.orderBy(F.desc("ceiling"), "item").limit(max(n + 1, MIN_SEED_PRODUCTS))
+    best_seen = pairs_among(seeds).orderBy(F.desc("frequency")).take(n)
+    bar = best_seen[-1].frequency if len(best_seen) == n else 1
     return pairs_among(ceilings.where(F.col("ceiling") >= bar)).where(F.col("frequency") >= bar)
 
 
-def _frequencies(pairs: DataFrame) -> DataFrame:
-    return pairs.groupBy(*PAIR).agg(F.sum(F.col("lines_a") * F.col("lines_b")).alias("frequency"))
+def _ceilings(baskets: Groups) -> DataFrame:
+    """Per product, a frequency that none of its pairs can exceed.
+
+    Each of its lines meets a partner at most as often as the basket's most repeated product.
+    """
+    items, kinds = F.col("items"), F.array_distinct("items")
+    copies = F.transform(kinds, lambda item: F.size(items) - F.size(F.array_remove(items, item)))
+    most = F.when(F.size(kinds) < F.size(items), F.array_max(copies)).otherwise(1)
+    shares = baskets.small.withColumn("share", most).select(F.explode(items).alias("item"), "share")
+    if baskets.large is not None:
+        repeats = baskets.large.groupBy("group").agg(F.max("copies").alias("most"))
+        in_large = lookup_join(baskets.large, repeats, "group", spread_by="item")
+        shares = shares.union(in_large.select("item", F.col("copies") * F.col("most")))
+    return shares.groupBy("item").agg(F.sum("share").alias("ceiling"))
 
 
 def _named(pairs: DataFrame, products: DataFrame) -> DataFrame:
-    names = products.select("product_id", F.col("product_name").alias("name"))
-    return with_both_products(pairs, names).select("name_a", "name_b", "frequency")
+    names = products.select("product_id", "product_name").toDF("item", "name")
+    return with_both_items(pairs, names).select("name_a", "name_b", "frequency")

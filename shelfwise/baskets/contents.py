@@ -1,51 +1,32 @@
-"""The contents of baskets, and the counts that several analyses start from."""
+"""Baskets as groups of product ids, and the counts that several analyses start from."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shelfwise.operators.groups import PAIR, Groups, with_both_items
 from shelfwise.operators.order_lines import order_lines
-from shelfwise.operators.pairs import mark_large_groups, recurring_pairs
-from shelfwise.runtime.scratch import materialize
 
-PAIR = ("product_id_a", "product_id_b")
 
-
-def basket_contents(order_items: DataFrame, products: DataFrame, *measures: Column) -> DataFrame:
-    """One row per order and known product, with its number of ``lines`` and any other measures."""
+def gather_baskets(order_items: DataFrame, products: DataFrame) -> Groups:
+    """Each order's known products, with one copy per line."""
     ordered = order_items.where(F.isnotnull("order_id"))
-    return (
-        order_lines(ordered, products=products.select("product_id"))
-        .groupBy("order_id", "product_id")
-        .agg(F.count("*").alias("lines"), *measures)
+    known = order_lines(ordered, products=products.select("product_id"))
+    return Groups.gather(
+        known, "order_id", "product_id", spread_by="order_item_id", drawn_from=ordered
     )
 
 
-def stored_baskets(order_items: DataFrame, products: DataFrame) -> DataFrame:
-    """``basket_contents`` computed once, with the large baskets marked."""
-    contents = materialize(basket_contents(order_items, products))
-    return mark_large_groups(contents, "order_id", "product_id")
+def frequencies(pairs: DataFrame) -> DataFrame:
+    return pairs.groupBy(*PAIR).agg(F.sum("copies").alias("frequency"))
 
 
-def shared_baskets(baskets: DataFrame, min_baskets: int) -> DataFrame:
-    """The pairs in at least ``min_baskets`` of the stored baskets.
+def shared_baskets(basket_sets: Groups, min_baskets: int) -> DataFrame:
+    """The pairs in at least ``min_baskets`` of the baskets, which must hold no repeats.
 
     ``basket_count`` hold both products, ``baskets_a`` the first and ``baskets_b`` the second.
     """
-    per_product = baskets.groupBy("product_id").agg(F.count("*").alias("baskets"))
-    pairs = (
-        recurring_pairs(baskets, "order_id", "product_id", min_baskets)
-        .groupBy(*PAIR)
-        .agg(F.count("*").alias("basket_count"))
-        .where(F.col("basket_count") >= min_baskets)
-    )
-    return with_both_products(pairs, per_product)
-
-
-def with_both_products(pairs: DataFrame, per_product: DataFrame) -> DataFrame:
-    """Add the columns of a per-product table for both sides, suffixed ``_a`` and ``_b``."""
-    for side in "ab":
-        columns = (f"{name}_{side}" for name in per_product.columns)
-        pairs = pairs.join(per_product.toDF(*columns), f"product_id_{side}")
-    return pairs
+    per_product = basket_sets.members().groupBy("item").agg(F.count("*").alias("baskets"))
+    pairs = frequencies(basket_sets.recurring_pairs(min_baskets)).toDF(*PAIR, "basket_count")
+    return with_both_items(pairs.where(F.col("basket_count") >= min_baskets), per_product)

@@ -7,10 +7,10 @@ from fractions import Fraction
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfwise.baskets.contents import PAIR, basket_contents, shared_baskets, stored_baskets
+from shelfwise.baskets.contents import frequencies, gather_baskets, shared_baskets
 from shelfwise.operators.graphs import connected_components, weighted_pagerank
+from shelfwise.operators.groups import PAIR, Groups, both_ways
 from shelfwise.operators.joins import lookup_join
-from shelfwise.operators.pairs import both_ways, pairs_within
 from shelfwise.runtime.scratch import materialize
 
 
@@ -28,7 +28,7 @@ def product_families(
     both = F.col("basket_count")
     either = F.col("baskets_a") + F.col("baskets_b") - both
     links = materialize(
-        shared_baskets(stored_baskets(order_items, products), min_baskets)
+        shared_baskets(gather_baskets(order_items, products).distinct().stored(), min_baskets)
         .where(both * min_overlap.denominator >= either * min_overlap.numerator)
         .select(*PAIR)
     )
@@ -51,11 +51,17 @@ def product_families(
 def product_centrality(
     order_items: DataFrame, products: DataFrame, rounds: int = 10, damping: float = 0.85
 ) -> DataFrame:
-    """PageRank of the products that share a basket, weighted by the baskets they share."""
-    weights = materialize(
-        pairs_within(basket_contents(order_items, products), ["order_id"], "product_id")
-        .groupBy(*PAIR)
-        .agg(F.count("*").alias("weight"))
-    )
-    ranks = weighted_pagerank(both_ways(weights, "product_id", "node", "neighbour"), rounds, damping)
-    return ranks.withColumnsRenamed({"node": "product_id", "degree": "partner_count"})
+    """PageRank of the products that share a basket, weighted by the baskets they share.
+
+    Only ordinary baskets are turned into links. A large one takes part as a whole.
+    """
+    baskets = gather_baskets(order_items, products).distinct()
+    cliques = None
+    if baskets.large is not None:
+        baskets = Groups(baskets.small, materialize(baskets.large.where(F.col("size") > 1)))
+        cliques = baskets.large.select("group", "item").toDF("clique", "node")
+    weights = materialize(frequencies(Groups(baskets.small).pairs()).toDF(*PAIR, "weight"))
+    edges = both_ways(weights, "node", "neighbour")
+    ranks = weighted_pagerank(edges, rounds, damping, cliques).withColumnRenamed("node", "item")
+    partners = baskets.partner_counts(both_ways(weights.select(*PAIR), "item", "partner"))
+    return partners.join(ranks, "item").toDF("product_id", "partner_count", "total_weight", "score")

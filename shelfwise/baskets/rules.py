@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfwise.baskets.contents import PAIR, shared_baskets, stored_baskets
-from shelfwise.operators.joins import union_all
-from shelfwise.operators.pairs import LARGE_SIZE, both_ways, recurring_pairs
+from shelfwise.baskets.contents import gather_baskets, shared_baskets
+from shelfwise.operators.groups import PAIR, both_ways
+from shelfwise.operators.joins import lookup_join, union_all
 from shelfwise.runtime.scratch import materialize
 
 
@@ -18,12 +18,12 @@ def basket_association_rules(
 
     A lift near 1 means that two products meet only because both sell well.
     """
-    baskets = stored_baskets(order_items, products)
-    all_baskets = baskets.select("order_id").distinct().count()
+    baskets = gather_baskets(order_items, products).distinct().stored()
+    all_baskets = baskets.count()
     both, first, second = F.col("basket_count"), F.col("baskets_a"), F.col("baskets_b")
     is_ascending = F.col("antecedent_id") < F.col("consequent_id")
     pairs = shared_baskets(baskets, min_baskets)
-    return both_ways(pairs, "product_id", "antecedent_id", "consequent_id").select(
+    return both_ways(pairs, "antecedent_id", "consequent_id").select(
         "antecedent_id",
         "consequent_id",
         both,
@@ -44,28 +44,29 @@ def frequent_bundles(
     would otherwise make every one of their subsets frequent.
     """
     slots = [f"product_{position}" for position in range(1, max_size + 1)]
-    occurrences = stored_baskets(order_items, products).drop("lines")
+    baskets = gather_baskets(order_items, products).distinct()
     levels = []
     for size in range(2, max_size + 1):
-        stem = slots[: size - 2]
-        candidates = recurring_pairs(
-            occurrences, "order_id", "product_id", min_baskets, within=stem
-        )
-        frequent = materialize(
-            candidates.groupBy(*stem, *PAIR)
-            .agg(F.count("*").alias("basket_count"))
-            .where(F.col("basket_count") >= min_baskets)
-        )
+        is_last = size == max_size
+        bundle = [*baskets.within, *PAIR]
+        if not is_last or baskets.large is not None:
+            baskets = baskets.stored()
+        candidates = baskets.recurring_pairs(min_baskets)
+        frequent = candidates.groupBy(*bundle).count().where(F.col("count") >= min_baskets)
+        if not is_last:
+            frequent = materialize(frequent)
+            grown = _occurrences(candidates, frequent, bundle)
+            stem = slots[: size - 1]
+            members = grown.withColumnsRenamed({"item_a": stem[-1], "item_b": "item"})
+            baskets = baskets.regroup(members, within=stem).with_pairs()
         unused = (F.lit(None).cast("long") for _ in slots[size:])
-        levels.append(
-            frequent.select(*stem, *PAIR, *unused, F.lit(size), "basket_count").toDF(
-                *slots, "bundle_size", "basket_count"
-            )
-        )
-        if size < max_size:
-            occurrences = materialize(
-                candidates.join(frequent, [*stem, *PAIR], "left_semi")
-                .select("order_id", f"{LARGE_SIZE}_a", *stem, *PAIR)
-                .toDF("order_id", LARGE_SIZE, *slots[: size - 1], "product_id")
-            )
+        padded = frequent.select(*bundle, *unused, F.lit(size), "count")
+        levels.append(padded.toDF(*slots, "bundle_size", "basket_count"))
     return union_all(levels)
+
+
+def _occurrences(candidates: DataFrame, frequent: DataFrame, bundle: list[str]) -> DataFrame:
+    """The candidate rows of frequent sets. A clash of hashes only keeps a needless candidate."""
+    digest = F.xxhash64(*bundle).alias("digest")
+    tagged = candidates.select("*", digest)
+    return lookup_join(tagged, frequent.select(digest), "digest", "left_semi", spread_by="group")

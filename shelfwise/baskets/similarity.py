@@ -11,10 +11,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfwise.baskets.contents import PAIR
 from shelfwise.functions.codes import is_standing_order
+from shelfwise.operators.groups import PAIR, Groups, with_both_items
 from shelfwise.operators.order_lines import order_lines
-from shelfwise.operators.pairs import pairs_within
 from shelfwise.runtime.scratch import materialize
 from shelfwise.runtime.session import shuffle_partitions
 
@@ -22,6 +21,8 @@ MIN_SIMILARITY = 0.3
 # These find a pair at the least similarity with a chance of 99%, and closer pairs more surely.
 BANDS = 96
 MIN_SHARED_BANDS = 2
+# As many bands as one aggregate can take and still be compiled into a single function.
+BANDS_PER_ROW = 24
 
 
 def similar_products(
@@ -56,24 +57,28 @@ def similar_products(
 
 
 def _candidates(purchases: DataFrame, min_buyers: int) -> DataFrame:
-    draw = F.xxhash64("customer_id", "band")
-    buckets = (
-        purchases.withColumn("band", F.explode(F.sequence(F.lit(1), F.lit(BANDS))))
-        .groupBy("product_id", "band")
+    """The pairs that share enough buckets and are near enough in size to be similar."""
+    draws = {f"draw_{band}": F.xxhash64(F.col("seed").bitwiseXOR(band)) for band in range(BANDS_PER_ROW)}
+    signatures = materialize(
+        purchases.withColumn("row", F.explode(F.sequence(F.lit(1), F.lit(BANDS // BANDS_PER_ROW))))
+        .withColumn("seed", F.xxhash64("customer_id", "row"))
+        .withColumns(draws)
+        .groupBy(F.col("product_id").alias("item"), "row")
         .agg(
             F.count("*").alias("buyers"),
-            F.min(draw).alias("lowest"),
-            F.max(draw).alias("highest"),
+            F.array(*(F.xxhash64(F.min(draw), F.max(draw)) for draw in draws)).alias("buckets"),
         )
         .where(F.col("buyers") >= min_buyers)
-        .select(F.xxhash64("lowest", "highest").alias("bucket"), "product_id", "buyers")
     )
-    sizes = "buyers_a", "buyers_b"
-    return (
-        pairs_within(buckets, ["bucket"], "product_id")
-        .where(F.least(*sizes) / F.greatest(*sizes) >= MIN_SIMILARITY)
-        .groupBy(*PAIR, *sizes)
-        .agg(F.count("*").alias("bands"))
-        .where(F.col("bands") >= MIN_SHARED_BANDS)
-        .drop("bands")
+    entries = signatures.select("item", F.explode("buckets").alias("bucket"))
+    close = (
+        Groups.gather(entries, "bucket", "item", spread_by="item")
+        .pairs()
+        .groupBy(*PAIR)
+        .count()
+        .where(F.col("count") >= MIN_SHARED_BANDS)
+        .drop("count")
     )
+    sized = with_both_items(close, signatures.where(F.col("row") == 1).select("item", "buyers"))
+    sizes = "buyers_a", "buyers_b"
+    return sized.where(F.least(*sizes) / F.greatest(*sizes) >= MIN_SIMILARITY)

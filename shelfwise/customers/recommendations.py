@@ -47,7 +47,8 @@ def recommend_products(
         .join(customers.select("customer_id"), "customer_id")
     )
     charts = _charts(purchases)
-    bought = lookup_join(purchases.drop("chart"), charts, "product_id", spread_by="customer_id")
+    places = charts.select("product_id", "place", "first_place", "last_place")
+    bought = lookup_join(purchases, places, "product_id", spread_by="customer_id")
     candidates = materialize(_first_unbought(bought, per_customer)).withColumn(
         "place", F.explode("places")
     )
@@ -55,10 +56,15 @@ def recommend_products(
     own_taste = F.when(F.col("chart") != _OVERALL_CHART, F.col("purchases")).otherwise(0)
     score = own_taste * F.col("chart_share") + PRIOR_PURCHASES * F.col("overall_share")
     best_first = Window.partitionBy("customer_id").orderBy(F.desc("score"), "product_id")
+    entries = charts.select("place", "product_id", "chart", "chart_share", "overall_share")
     return (
-        lookup_join(candidates, charts, "place", spread_by="customer_id")
+        lookup_join(candidates, entries, "place", spread_by="customer_id")
+        .select("customer_id", "product_id", score.alias("score"))
+        # A product is on two charts, so twice the wanted rows hold enough distinct products.
+        .withColumn("entry_rank", F.row_number().over(best_first))
+        .where(F.col("entry_rank") <= 2 * per_customer)
         .groupBy("customer_id", "product_id")
-        .agg(F.max(score).alias("score"))
+        .agg(F.max("score").alias("score"))
         .withColumn("recommendation_rank", F.row_number().over(best_first))
         .where(F.col("recommendation_rank") <= per_customer)
         .select("customer_id", "recommendation_rank", "product_id", "score")

@@ -1,8 +1,8 @@
 """Replaying the ledger to find the stretches in which a position had nothing to sell.
 
 A running balance needs a position's movements in order, and a best seller can have too many for
-one task. The ordered ledger is therefore cut into even slices, each slice is replayed from the
-balance carried into it, and the episodes that touch a cut are joined up afterwards.
+one task. The movements of such positions are therefore cut into even slices, each slice is
+replayed from the balance carried into it, and the episodes that touch a cut are joined up.
 """
 
 from __future__ import annotations
@@ -11,30 +11,43 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfwise.inventory import POSITION
+from shelfwise.operators.joins import SkewGuard
 from shelfwise.runtime.scratch import materialize
 from shelfwise.runtime.session import shuffle_partitions
 
 _BOOKING_ORDER = ("transaction_date", "ledger_id")
 
 
-def stockout_episodes(ledger: DataFrame, slices: int | None = None) -> DataFrame:
+def stockout_episodes(ledger: DataFrame) -> DataFrame:
     """Every unbroken run of movements that left a position's balance at zero or below.
 
     ``ended_at`` is the time of the movement that brought stock back, null if none has yet.
-    Movements that lack a warehouse, product, quantity or time are ignored. ``slices`` sets the
-    parallelism, by default the session's shuffle partitions, and never changes the result.
+    Movements that lack a warehouse, product, quantity or time are ignored.
     """
-    movements = materialize(
-        ledger.select(*POSITION, *_BOOKING_ORDER, "quantity_change")
-        .dropna()
-        .repartitionByRange(
-            slices or shuffle_partitions(ledger.sparkSession), *POSITION, *_BOOKING_ORDER
+    movements = ledger.select(*POSITION, *_BOOKING_ORDER, "quantity_change").dropna()
+    position = F.xxhash64(*POSITION)
+    guard = SkewGuard(movements.withColumn("position", position), "position", spread_by="ledger_id")
+    busy = guard.hot_values["position"]
+
+    whole = movements.where(~position.isin(busy)).withColumns({"slice": F.lit(0), "opening": F.lit(0)})
+    episodes = _episode_pieces(whole).drop("slice", "run")
+    if busy:
+        sliced = _sliced(movements.where(position.isin(busy)))
+        episodes = episodes.unionByName(_join_up(_episode_pieces(sliced)))
+    return episodes.where(F.col("movement_count") > 0)
+
+
+def _sliced(movements: DataFrame) -> DataFrame:
+    """Add each movement's ``slice`` and the ``opening`` balance of its position in that slice."""
+    slices = shuffle_partitions(movements.sparkSession)
+    # Range bounds come from a sample, so the slices are stored before anything relies on them.
+    sliced = materialize(
+        movements.repartitionByRange(slices, *POSITION, *_BOOKING_ORDER).withColumn(
+            "slice", F.spark_partition_id()
         )
-        .withColumn("slice", F.spark_partition_id())
     )
-    openings = _openings_at_cuts(movements)
-    sliced = movements.join(F.broadcast(openings), ["slice", *POSITION], "left")
-    return _join_up(_episode_pieces(sliced))
+    openings = F.broadcast(_openings_at_cuts(sliced))
+    return sliced.join(openings, ["slice", *POSITION], "left").fillna({"opening": 0})
 
 
 def _openings_at_cuts(movements: DataFrame) -> DataFrame:
@@ -66,12 +79,12 @@ def _episode_pieces(sliced: DataFrame) -> DataFrame:
     is_out, was_out = balance <= 0, balance - change <= 0
     restocks = (~is_out).cast("long")
     return (
-        sliced.withColumn("balance", F.coalesce("opening", F.lit(0)) + F.sum(change).over(so_far))
+        sliced.withColumn("balance", F.col("opening") + F.sum(change).over(so_far))
         .where(is_out | was_out)
         .withColumns(
             {"run": F.sum(restocks).over(so_far) - restocks, "step": F.count("*").over(so_far)}
         )
-        .groupBy("slice", *POSITION, "run", F.col("opening").isNotNull().alias("is_at_cut"))
+        .groupBy("slice", *POSITION, "run")
         .agg(
             F.min_by("ledger_id", F.when(is_out, F.col("step"))).alias("start_ledger_id"),
             F.min(F.when(is_out, time)).alias("started_at"),
@@ -79,7 +92,6 @@ def _episode_pieces(sliced: DataFrame) -> DataFrame:
             F.count_if(is_out).alias("movement_count"),
             F.min(F.when(is_out, balance)).alias("lowest_balance"),
         )
-        .where(F.col("is_at_cut") | (F.col("movement_count") > 0))
     )
 
 
@@ -93,7 +105,6 @@ def _join_up(pieces: DataFrame) -> DataFrame:
     is_whole = (F.col("run") > 0) & has_ended
     neighbours = Window.partitionBy(*POSITION, "alone").orderBy("slice", "run")
     endings = has_ended.cast("long")
-    has_movements = F.col("movement_count") > 0
     return (
         pieces.withColumn("alone", F.when(is_whole, F.col("start_ledger_id")))
         .withColumn("episode", F.sum(endings).over(neighbours) - endings)
@@ -105,6 +116,5 @@ def _join_up(pieces: DataFrame) -> DataFrame:
             F.sum("movement_count").alias("movement_count"),
             F.min("lowest_balance").alias("lowest_balance"),
         )
-        .where(has_movements)
         .drop("alone", "episode")
     )

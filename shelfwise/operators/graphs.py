@@ -7,8 +7,11 @@ from pyspark.sql import functions as F
 
 from shelfwise.operators.joins import SkewGuard, lookup_join
 from shelfwise.runtime.scratch import materialize
+from shelfwise.runtime.session import broadcast_limit
 
 ROUNDS_PER_CUT = 5
+# A row of a node id and a double, as Spark lays it out.
+BYTES_PER_SHARE = 24
 
 
 def connected_components(links: DataFrame, one: str, other: str) -> DataFrame:
@@ -58,25 +61,48 @@ def _are_stars(edges: DataFrame) -> bool:
     )
 
 
-def weighted_pagerank(edges: DataFrame, rounds: int, damping: float) -> DataFrame:
-    """Each ``node`` with its ``degree``, its ``total_weight`` and its PageRank ``score``.
+def weighted_pagerank(
+    edges: DataFrame, rounds: int, damping: float, cliques: DataFrame | None = None
+) -> DataFrame:
+    """Each ``node`` with its ``total_weight`` and its PageRank ``score``; scores add up to 1.
 
-    ``edges`` holds every link both ways as ``node``, ``neighbour`` and a positive ``weight``. It
-    is read in every round, so pass stored rows. Scores start equal and always add up to 1.
+    ``edges`` holds every link both ways as ``node``, ``neighbour`` and a positive ``weight``.
+    ``cliques`` lists the ``node`` rows of each ``clique``, which stands for a further link of
+    weight 1 between each two of them. Both are read in every round, so pass stored rows.
     """
-    measures = F.count("*").alias("degree"), F.sum("weight").alias("total_weight")
-    nodes = materialize(edges.groupBy("node").agg(*measures))
-    even_share = 1 / max(nodes.count(), 1)
+    weights = edges.select("node", "weight")
+    if cliques is not None:
+        by_clique = SkewGuard(cliques, "clique", spread_by="node")
+        in_cliques = _within_cliques(cliques.withColumn("share", F.lit(0.0)), by_clique)
+        weights = weights.unionByName(in_cliques.drop("flow"))
+    nodes = materialize(weights.groupBy("node").agg(F.sum("weight").alias("total_weight")))
+    node_count = nodes.count()
+    even_share = 1 / max(node_count, 1)
+    scores = nodes.withColumn("score", F.lit(even_share))
+    are_few = node_count * BYTES_PER_SHARE <= broadcast_limit(edges.sparkSession)
     guard = SkewGuard(edges, "node", spread_by="neighbour")
-    received = F.sum(F.col("score") * F.col("weight") / F.col("total_weight"))
 
-    scores = nodes.withColumn("score", F.lit(even_share))
     for finished in range(rounds):
-        if finished and finished % ROUNDS_PER_CUT == 0:
+        if finished and (cliques is not None or finished % ROUNDS_PER_CUT == 0):
             scores = materialize(scores)
-        scores = (
-            guard.join(edges, scores, "node")
-            .groupBy(F.col("neighbour").alias("node"))
-            .agg(*measures, ((1 - damping) * even_share + damping * received).alias("score"))
+        shares = scores.select("node", (F.col("score") / F.col("total_weight")).alias("share"))
+        sent = edges.join(F.broadcast(shares), "node") if are_few else guard.join(edges, shares, "node")
+        flows = sent.select("neighbour", "weight", F.col("weight") * F.col("share"))
+        flows = flows.toDF("node", "weight", "flow")
+        if cliques is not None:
+            flows = flows.unionByName(_within_cliques(cliques.join(shares, "node"), by_clique))
+        scores = flows.groupBy("node").agg(
+            F.sum("weight").alias("total_weight"),
+            ((1 - damping) * even_share + damping * F.sum("flow")).alias("score"),
         )
     return scores
+
+
+def _within_cliques(members: DataFrame, guard: SkewGuard) -> DataFrame:
+    """What each member gets from the others: its clique's total of shares, less its own."""
+    totals = members.groupBy("clique").agg(F.count("*").alias("size"), F.sum("share").alias("all"))
+    return (
+        guard.join(members, totals, "clique")
+        .select("node", F.col("size") - 1, F.col("all") - F.col("share"))
+        .toDF("node", "weight", "flow")
+    )

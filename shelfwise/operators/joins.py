@@ -31,21 +31,22 @@ class SkewGuard:
 
     @cached_property
     def hot_values(self) -> dict[str, list]:
-        """Per key, the values that would fill half a shuffle partition alone.
+        """Per key, the values, null among them, that would fill half a shuffle partition alone.
 
         They are judged from one sample, which only chooses what to split and affects no result.
         """
+        counted_key = F.coalesce(*(F.when(F.grouping(key) == 0, key) for key in self._keys))
         counts = (
             self._rows.select(*self._keys)
             .sample(SAMPLE_FRACTION, seed=0)
             .groupingSets([[], *([key] for key in self._keys)], *self._keys)
-            .agg(F.count("*").alias("sampled"))
+            .agg(counted_key.alias("counted_key"), F.count("*").alias("sampled"))
             .orderBy(F.desc("sampled"))
             .take(MAX_HOT_KEYS)
         )
         total = max((row.sampled for row in counts), default=0)
         hot = [row for row in counts if row.sampled >= max(2, total / (2 * self._partitions))]
-        return {key: [row[key] for row in hot if row[key] is not None] for key in self._keys}
+        return {key: [row[key] for row in hot if row.counted_key == key] for key in self._keys}
 
     def join(self, facts: DataFrame, lookup: DataFrame, key: str, how: str = "inner") -> DataFrame:
         """Join the table's rows, or rows derived from them, to a lookup with few rows per key.
@@ -54,7 +55,7 @@ class SkewGuard:
         of each hot key are dealt over many tasks, each with its own copy of the lookup row.
         ``how`` is inner, left, left_semi or left_anti.
         """
-        if fits_broadcast(lookup) or fits_broadcast(facts):
+        if fits_broadcast(lookup) or fits_broadcast(facts) or not self.hot_values[key]:
             return facts.join(lookup, key, how)
         is_hot = F.col(key).isin(self.hot_values[key])
         salts = self._partitions * SALTS_PER_PARTITION

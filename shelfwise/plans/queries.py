@@ -158,7 +158,7 @@ def refresh_basket_affinity(
     refresh.record_new_rows(log, tables.order_items, feed, schema.ORDER_ITEMS)
     counts = refresh.PairCounts(spark, f"{folder}/pair_counts")
     counts.refresh(tables.order_items, log, tables.products)
-    return counts.read().toDF("product_a", "product_b", "frequency", "added")
+    return counts.read()
 
 
 def _database_with(table: schema.Table, source: Tables, target: str | None) -> Database:

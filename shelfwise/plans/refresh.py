@@ -10,10 +10,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfwise.baskets.affinity import pair_frequencies
-from shelfwise.baskets.contents import PAIR, basket_contents
+from shelfwise.baskets.contents import frequencies, gather_baskets
 from shelfwise.operators.joins import lookup_join, rows_touched_by
-from shelfwise.operators.pairs import pairs_within
+from shelfwise.runtime.scratch import materialize
 from shelfwise.sales.daily import DAY_TOTALS, KPI_COLUMNS, day_totals, with_kpis
 from shelfwise.schema import Table
 from shelfwise.sources.feeds import first_per_key
@@ -21,6 +20,7 @@ from shelfwise.sources.stored import KeyedTable, StoredTable
 from shelfwise.sources.tables import clean_codes
 
 HISTORY = "history"
+_PAIR = ("product_a", "product_b")
 
 
 def record_new_rows(log: StoredTable, history: DataFrame, batch: DataFrame, table: Table) -> None:
@@ -72,12 +72,12 @@ class PairCounts:
     """The ``frequency`` of each product pair, and how much of it was ``added`` by refreshes."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        self._table = KeyedTable(spark, path, PAIR)
+        self._table = KeyedTable(spark, path, _PAIR)
 
     def refresh(self, history: DataFrame, log: StoredTable, products: DataFrame) -> None:
         """Catch up with a log of new order lines, pairing only the orders that gained a line."""
         if not self._table.exists():
-            counts = pair_frequencies(basket_contents(history, products))
+            counts = frequencies(gather_baskets(history, products).pairs()).toDF(*_PAIR, "frequency")
             self._table.replace(counts.withColumn("added", F.lit(0).cast("long")), HISTORY)
         commits = log.changes()
         for index, commit in enumerate(commits):
@@ -94,23 +94,16 @@ class PairCounts:
             (F.coalesce(name, F.lit(0)) + F.col("gain")).alias(name)
             for name in ("frequency", "added")
         )
-        self._table.upsert(gains.join(self.read(), [*PAIR], "left").select(*PAIR, *counts), label)
+        self._table.upsert(gains.join(self.read(), [*_PAIR], "left").select(*_PAIR, *counts), label)
 
 
 def _pair_gains(earlier_lines: DataFrame, new_lines: DataFrame, products: DataFrame) -> DataFrame:
     """By how much the new lines raise each pair's frequency."""
     touched = new_lines.select("order_id").distinct()
-    companions = lookup_join(
-        earlier_lines, touched, "order_id", "left_semi", spread_by="order_item_id"
-    )
-    lines = companions.withColumn("is_old", F.lit(True)).unionByName(
-        new_lines, allowMissingColumns=True
-    )
-    contents = basket_contents(lines, products, F.count("is_old").alias("old"))
-    gain = F.col("lines_a") * F.col("lines_b") - F.col("old_a") * F.col("old_b")
-    return (
-        pairs_within(contents, ["order_id"], "product_id")
-        .where(gain > 0)
-        .groupBy(*PAIR)
-        .agg(F.sum(gain).alias("gain"))
+    companions = materialize(
+        lookup_join(earlier_lines, touched, "order_id", "left_semi", spread_by="order_item_id")
     )
+    before = gather_baskets(companions, products).pairs()
+    after = gather_baskets(companions.unionByName(new_lines), products).pairs()
+    gains = frequencies(after.unionByName(before.withColumn("copies", -F.col("copies"))))
+    return gains.toDF(*_PAIR, "gain").where(F.col("gain") > 0)

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from shelfwise.functions.text import is_too_long, number_problem
 from shelfwise.operators.joins import lookup_join, union_all
+from shelfwise.operators.repeats import possible_repeats
 from shelfwise.quality.screening import TOO_LONG, breaks
 from shelfwise.schema import (
     NON_NEGATIVE_PRICES,
@@ -32,7 +33,8 @@ def check_primary_keys(tables: Tables, pending: Mapping[Table, DataFrame] | None
             offered = deliveries(pending[table].select("feed_id", table.key))
             keys = keys.unionByName(offered.select(table.key))
         return (
-            keys.groupBy(F.col(table.key).alias("key_value"))
+            possible_repeats(keys, table.key)
+            .groupBy(F.col(table.key).alias("key_value"))
             .agg(F.count("*").alias("row_count"))
             .where(F.isnull("key_value") | (F.col("row_count") > 1))
             .select(F.lit(table.name).alias("table_name"), "*")

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from shelfwise.functions.codes import CANCELLED, is_return, is_sale
 from shelfwise.functions.columns import sum_or_zero
 from shelfwise.functions.money import from_cents, money, to_cents
-from shelfwise.operators.joins import SkewGuard
+from shelfwise.operators.joins import lookup_join
 from shelfwise.operators.movements import net_units
 
 
@@ -46,14 +46,17 @@ def reconcile_orders_with_ledger(
 ) -> DataFrame:
     """Products of an order that were booked out too little or too much, or returned too much.
 
-    A cancelled order should have no sales at all. Lines and movements are stacked and summed in
-    one shuffle, which does the work of a full outer join.
+    A cancelled order should have no sales at all. Lines and movements are stacked, so one shuffle by
+    order serves both the join to the headers and the sums, which stand in for a full outer join.
     """
     key = ["order_id", "product_id"]
-    lines = order_items.select(*key, F.col("quantity").alias("ordered_units"))
+    lines = order_items.select(
+        *key, F.col("order_item_id").alias("row_id"), F.col("quantity").alias("ordered_units")
+    )
     movements = ledger.where(is_sale() | is_return()).select(
         F.col("reference_id").alias("order_id"),
         "product_id",
+        F.col("ledger_id").alias("row_id"),
         F.when(is_sale(), -net_units()).alias("sold_units"),
         F.when(is_return(), net_units()).alias("returned_units"),
     )
@@ -65,11 +68,12 @@ def reconcile_orders_with_ledger(
         .when(returned > sold, "OVER_RETURNED")
     )
     records = lines.unionByName(movements, allowMissingColumns=True).dropna(subset=key)
-    totals = records.groupBy(*key).agg(*(sum_or_zero(name).alias(name) for name in measures))
+    states = orders.select("order_id", (F.col("status") == CANCELLED).alias("is_cancelled"))
     return (
-        SkewGuard(records, "order_id", spread_by="product_id")
-        .join(totals, orders.select("order_id", "status"), "order_id")
-        .withColumn("ordered_units", F.when(F.col("status") == CANCELLED, 0).otherwise(ordered))
+        lookup_join(records, states, "order_id", spread_by="row_id")
+        .withColumn("ordered_units", F.when(F.col("is_cancelled"), 0).otherwise(ordered))
+        .groupBy(*key)
+        .agg(*(sum_or_zero(name).alias(name) for name in measures))
         .select(*key, *measures, problem.alias("problem"))
         .where(F.isnotnull("problem"))
     )

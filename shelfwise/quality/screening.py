@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from shelfwise.functions.text import is_too_long
 from shelfwise.operators.joins import SkewGuard, rows_touched_by
+from shelfwise.operators.repeats import possible_repeats
 from shelfwise.runtime.scratch import materialize
 from shelfwise.runtime.session import fits_broadcast
 from shelfwise.schema import Check, Table
@@ -67,28 +68,29 @@ def screen_table(rows: DataFrame, table: Table, parents: Tables) -> DataFrame:
     """
     key = F.col(table.key)
     screened = screen_rows(rows, table, parents, table.key)
+
+    def mark_repeats(value: Column, among: DataFrame, is_bad: Column, reason: str) -> DataFrame:
+        helpers = {"_value": value, "_content": F.xxhash64(*rows.columns)}
+        guard = SkewGuard(rows.withColumns(helpers), "_value", spread_by="_content")
+        repeated = _repeated_values(among, value, key)
+        joined = guard.join(screened.withColumns(helpers), repeated, "_value", "left")
+        return add_reasons(joined, F.when(is_bad, reason)).select(*screened.columns)
+
     for field in table.fields:
         if field.unique:
-            value = F.coalesce(F.concat(F.lit("="), field.name), F.lit(""))
-            screened = _with_first_holder(screened, rows, value, key)
-            is_later = key > F.col("_first_holder")
-            screened = add_reasons(screened, F.when(is_later, f"{DUPLICATE_VALUE}:{field.name}"))
-    screened = _with_first_holder(screened, rows, key, key)
-    screened = add_reasons(screened, F.when(F.isnotnull("_first_holder"), DUPLICATE_KEY))
-    return screened.select(*rows.columns, REASONS.name)
+            value_or_null = F.coalesce(F.concat(F.lit("="), field.name), F.lit(""))
+            is_later = key > F.col("_first_key")
+            screened = mark_repeats(value_or_null, rows, is_later, f"{DUPLICATE_VALUE}:{field.name}")
+    suspects = possible_repeats(rows, table.key)
+    return mark_repeats(key, suspects, F.isnotnull("_first_key"), DUPLICATE_KEY)
 
 
-def _with_first_holder(screened: DataFrame, rows: DataFrame, value: Column, key: Column) -> DataFrame:
-    """Add ``_first_holder``: the lowest key among the rows with this value, if it is repeated."""
+def _repeated_values(rows: DataFrame, value: Column, key: Column) -> DataFrame:
+    """Each ``_value`` that several rows have, with the lowest of their keys as ``_first_key``."""
     repeated = (
         rows.groupBy(value.alias("_value"))
-        .agg(F.when(F.count("*") > 1, F.min(key)).alias("_first_holder"))
+        .agg(F.when(F.count("*") > 1, F.min(key)).alias("_first_key"))
         .dropna()
     )
-    if not fits_broadcast(repeated):
-        # Repeats are rare. Once Spark has seen how few there are, it won't shuffle the table.
-        repeated = materialize(repeated)
-    helpers = {"_value": value, "_content": F.xxhash64(*rows.columns)}
-    guard = SkewGuard(rows.withColumns(helpers), "_value", spread_by="_content")
-    valued = screened.drop("_first_holder").withColumns(helpers)
-    return guard.join(valued, repeated, "_value", "left")
+    # Repeats are rare. Once Spark has seen how few there are, it won't shuffle the table.
+    return repeated if fits_broadcast(repeated) else materialize(repeated)

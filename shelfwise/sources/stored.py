@@ -61,7 +61,7 @@ class StoredTable:
     table. Both parts are written in one pass and appear together.
 
     ``schema`` is the schema to read with; columns that a commit lacks read as null. Without one,
-    the table has the schema that it was written with.
+    the table has the schema that it was written with. ``max_rows`` limits the rows per file.
     """
 
     def __init__(
@@ -72,12 +72,14 @@ class StoredTable:
         *,
         partition_by: Sequence[str] = (),
         arranged_by: Sequence[str] = (),
+        max_rows: int = 0,
     ) -> None:
         self.spark = spark
         self.path = path
         self._declared_schema = self._schema = schema
         self._partition_by = list(partition_by)
         self._arranged_by = list(arranged_by)
+        self._max_rows = max_rows
 
     def history(self) -> list[Commit]:
         """Every commit, oldest first."""
@@ -177,7 +179,10 @@ class StoredTable:
         if ranges and self._arranged_by:
             rows = rows.repartitionByRange(ranges, *self._arranged_by)
             rows = rows.sortWithinPartitions(*partition_by, *self._arranged_by)
-        rows.write.partitionBy(*partition_by).parquet(folder)
+        writer = rows.write.partitionBy(*partition_by)
+        if self._max_rows:
+            writer = writer.option("maxRecordsPerFile", self._max_rows)
+        writer.parquet(folder)
         self._publish(commit)
         return commit
 

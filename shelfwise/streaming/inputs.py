@@ -11,6 +11,8 @@ from shelfwise.schema import Table
 from shelfwise.sources.stored import StoredTable
 from shelfwise.sources.tables import read_table, table_path
 
+MIN_ROWS_PER_TASK = 60_000
+
 
 def file_stream(
     spark: SparkSession, path: str, table: Table, files_per_batch: int | None = None
@@ -26,12 +28,14 @@ def replay(spark: SparkSession, data_dir: str, table: Table, folder: str, batche
     """An existing table as a stream of about so many batches, to fill a new job with history.
 
     A table of many files is streamed where it lies. A stream can't divide a file, so a table of
-    too few is first spread over more, under ``folder``; the rows are the same.
+    too few is first copied into smaller ones under ``folder``; the rows are the same.
     """
     rows, path = read_table(spark, data_dir, table), table_path(data_dir, table)
     if len(rows.inputFiles()) <= batches:
-        spread = StoredTable(spark, f"{folder}/replayed_{table.name}", table.struct)
-        if not spread.exists():
-            spread.replace(rows.repartition(batches * math.ceil(file_count(rows) / batches)))
-        rows, path = spread.read(), spread.rows_folder(spread.commits()[0])
+        per_batch = math.ceil(rows.count() / batches)
+        per_file = min(per_batch, max(MIN_ROWS_PER_TASK, per_batch // file_count(rows)))
+        copy = StoredTable(spark, f"{folder}/replayed_{table.name}", table.struct, max_rows=per_file)
+        if not copy.exists():
+            copy.replace(rows)
+        rows, path = copy.read(), copy.rows_folder(copy.commits()[0])
     return file_stream(spark, path, table, math.ceil(len(rows.inputFiles()) / batches))

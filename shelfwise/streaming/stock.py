@@ -22,6 +22,7 @@ from shelfwise.inventory.dead_stock import (
 )
 from shelfwise.operators.joins import join_null_safe
 from shelfwise.operators.movements import at_known_warehouses
+from shelfwise.runtime.scratch import materialize
 from shelfwise.sources.stored import KeyedTable
 from shelfwise.streaming.job import StreamingJob
 
@@ -84,6 +85,7 @@ class DeadStockAlerts(StreamingJob):
                 return
             activity = holding_activity(movements, products, warehouses)
             if self.table.exists():
+                activity = materialize(activity)
                 stored = self.table.read().select(*activity.columns)
                 before = join_null_safe(stored, activity.select(*HOLDING), HOLDING, "left_semi")
                 activity = combined_activity(activity.unionByName(before), *HOLDING)

@@ -123,13 +123,14 @@ def assert_matches_twin(result: DataFrame, name: str, folder: str) -> None:
 
 @contextmanager
 def settings(spark: SparkSession, values: Mapping[str, str]):
-    for name, value in values.items():
-        spark.conf.set(name, value)
+    before = {name: spark.conf.get(name) for name in values}
     try:
+        for name, value in values.items():
+            spark.conf.set(name, value)
         yield
     finally:
-        for name in values:
-            spark.conf.unset(name)
+        for name, value in before.items():
+            spark.conf.set(name, value)
 
 
 class Interrupted(Exception):
@@ -184,7 +185,10 @@ class _AwkwardValues:
         "order_item_id": 700,
         "ledger_id": 900,
     }
-    NAMES = ("Mug", "mug", "Mug ", "", "NULL", 'a,"b"\\', "two\nlines", "Café", "Café", "🛒")
+    NAMES = (
+        *("Mug", "mug", "Mug ", "", "NULL", 'a,"b"\\', "two\nlines", "🛒"),
+        *("Caf\N{LATIN SMALL LETTER E WITH ACUTE}", "Cafe\N{COMBINING ACUTE ACCENT}"),
+    )
     TEXTS = {
         "status": ("COMPLETED",) * 4 + ("RETURNED", "returned  ", "Cancelled ", " CANCELLED"),
         "transaction_type": ("SALE", "SALE", "sale  ", " SALE", "RETURN", "Return ", "RESTOCK"),
