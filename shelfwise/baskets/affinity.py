@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from shelfwise.baskets.contents import frequencies, gather_baskets
 from shelfwise.operators.groups import PAIR, Groups, both_ways, with_both_items
-from shelfwise.operators.joins import lookup_join
+from shelfwise.operators.joins import SkewGuard, lookup_join
 from shelfwise.runtime.scratch import materialize
 
 MIN_SEED_PRODUCTS = 32
@@ -19,7 +19,8 @@ MIN_SEED_PRODUCTS = 32
 
 def basket_affinity(order_items: DataFrame, products: DataFrame) -> DataFrame:
     """Every pair's frequency by name, the lower id first. Namesakes keep separate rows."""
-    return _named(frequencies(gather_baskets(order_items, products).pairs()), products)
+    pairs = frequencies(gather_baskets(order_items, products).pairs())
+    return _named(pairs, order_items, products)
 
 
 def most_frequent(affinity: DataFrame, n: int = 10) -> DataFrame:
@@ -29,7 +30,8 @@ def most_frequent(affinity: DataFrame, n: int = 10) -> DataFrame:
 
 def top_basket_pairs(order_items: DataFrame, products: DataFrame, n: int = 10) -> DataFrame:
     """The ``n`` most frequent pairs by name, found without counting all pairs."""
-    return most_frequent(_named(_contending_pairs(order_items, products, n), products), n)
+    pairs = _contending_pairs(order_items, products, n)
+    return most_frequent(_named(pairs, order_items, products), n)
 
 
 def top_pair_ids(order_items: DataFrame, products: DataFrame, n: int = 100) -> DataFrame:
@@ -52,13 +54,14 @@ def cross_sell_partners(order_items: DataFrame, products: DataFrame, n: int = 5)
 
     best_first = Window.partitionBy("product_id").orderBy(F.desc("frequency"), "partner_id")
     names = products.select("product_id", "product_name").toDF("partner_id", "partner_name")
-    return (
+    best = (
         both_ways(pairs, "product_id", "partner_id")
         .withColumn("partner_rank", F.row_number().over(best_first))
         .where(F.col("partner_rank") <= n)
-        .join(names, "partner_id")
-        .select("product_id", "partner_rank", "partner_id", "partner_name", "frequency")
     )
+    sold = order_items.withColumnRenamed("product_id", "partner_id")
+    named = SkewGuard(sold, "partner_id", spread_by="product_id").join(best, names, "partner_id")
+    return named.select("product_id", "partner_rank", "partner_id", "partner_name", "frequency")
 
 
 def _pairs_with_leaders(large: DataFrame, leaders: int) -> DataFrame:
@@ -111,6 +114,7 @@ def _ceilings(baskets: Groups) -> DataFrame:
     return shares.groupBy("item").agg(F.sum("share").alias("ceiling"))
 
 
-def _named(pairs: DataFrame, products: DataFrame) -> DataFrame:
+def _named(pairs: DataFrame, order_items: DataFrame, products: DataFrame) -> DataFrame:
     names = products.select("product_id", "product_name").toDF("item", "name")
-    return with_both_items(pairs, names).select("name_a", "name_b", "frequency")
+    sold = order_items.withColumnRenamed("product_id", "item")
+    return with_both_items(pairs, names, sold).select("name_a", "name_b", "frequency")

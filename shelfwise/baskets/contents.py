@@ -27,6 +27,7 @@ def shared_baskets(basket_sets: Groups, min_baskets: int) -> DataFrame:
 
     ``basket_count`` hold both products, ``baskets_a`` the first and ``baskets_b`` the second.
     """
-    per_product = basket_sets.members().groupBy("item").agg(F.count("*").alias("baskets"))
+    members = basket_sets.members()
+    per_product = members.groupBy("item").agg(F.count("*").alias("baskets"))
     pairs = frequencies(basket_sets.recurring_pairs(min_baskets)).toDF(*PAIR, "basket_count")
-    return with_both_items(pairs.where(F.col("basket_count") >= min_baskets), per_product)
+    return with_both_items(pairs.where(F.col("basket_count") >= min_baskets), per_product, members)

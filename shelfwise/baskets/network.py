@@ -60,8 +60,8 @@ def product_centrality(
     if baskets.large is not None:
         baskets = Groups(baskets.small, materialize(baskets.large.where(F.col("size") > 1)))
         cliques = baskets.large.select("group", "item").toDF("clique", "node")
-    weights = materialize(frequencies(Groups(baskets.small).pairs()).toDF(*PAIR, "weight"))
-    edges = both_ways(weights, "node", "neighbour")
+    weights = frequencies(Groups(baskets.small).pairs()).toDF(*PAIR, "weight")
+    edges = materialize(both_ways(weights, "node", "neighbour"))
     ranks = weighted_pagerank(edges, rounds, damping, cliques).withColumnRenamed("node", "item")
-    partners = baskets.partner_counts(both_ways(weights.select(*PAIR), "item", "partner"))
+    partners = baskets.partner_counts(edges.select("node", "neighbour").toDF("item", "partner"))
     return partners.join(ranks, "item").toDF("product_id", "partner_count", "total_weight", "score")

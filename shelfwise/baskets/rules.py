@@ -44,24 +44,24 @@ def frequent_bundles(
     would otherwise make every one of their subsets frequent.
     """
     slots = [f"product_{position}" for position in range(1, max_size + 1)]
-    baskets = gather_baskets(order_items, products).distinct()
+    baskets = gather_baskets(order_items, products).distinct().with_pairs()
     levels = []
     for size in range(2, max_size + 1):
-        is_last = size == max_size
+        baskets = baskets.stored()
         bundle = [*baskets.within, *PAIR]
-        if not is_last or baskets.large is not None:
-            baskets = baskets.stored()
         candidates = baskets.recurring_pairs(min_baskets)
-        frequent = candidates.groupBy(*bundle).count().where(F.col("count") >= min_baskets)
-        if not is_last:
-            frequent = materialize(frequent)
-            grown = _occurrences(candidates, frequent, bundle)
-            stem = slots[: size - 1]
-            members = grown.withColumnsRenamed({"item_a": stem[-1], "item_b": "item"})
-            baskets = baskets.regroup(members, within=stem).with_pairs()
+        counts = candidates.groupBy(*bundle).count()
+        frequent = materialize(counts.where(F.col("count") >= min_baskets))
+
         unused = (F.lit(None).cast("long") for _ in slots[size:])
         padded = frequent.select(*bundle, *unused, F.lit(size), "count")
         levels.append(padded.toDF(*slots, "bundle_size", "basket_count"))
+
+        if size < max_size:
+            stem = slots[: size - 1]
+            grown = _occurrences(candidates, frequent, bundle)
+            members = grown.withColumnsRenamed({"item_a": stem[-1], "item_b": "item"})
+            baskets = baskets.regroup(members, within=stem).with_pairs()
     return union_all(levels)
 
 

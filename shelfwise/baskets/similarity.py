@@ -58,7 +58,8 @@ def similar_products(
 
 def _candidates(purchases: DataFrame, min_buyers: int) -> DataFrame:
     """The pairs that share enough buckets and are near enough in size to be similar."""
-    draws = {f"draw_{band}": F.xxhash64(F.col("seed").bitwiseXOR(band)) for band in range(BANDS_PER_ROW)}
+    seed = F.col("seed")
+    draws = {f"draw_{band}": F.xxhash64(seed.bitwiseXOR(band)) for band in range(BANDS_PER_ROW)}
     signatures = materialize(
         purchases.withColumn("row", F.explode(F.sequence(F.lit(1), F.lit(BANDS // BANDS_PER_ROW))))
         .withColumn("seed", F.xxhash64("customer_id", "row"))
@@ -79,6 +80,7 @@ def _candidates(purchases: DataFrame, min_buyers: int) -> DataFrame:
         .where(F.col("count") >= MIN_SHARED_BANDS)
         .drop("count")
     )
-    sized = with_both_items(close, signatures.where(F.col("row") == 1).select("item", "buyers"))
+    buyers = signatures.where(F.col("row") == 1).select("item", "buyers")
+    sized = with_both_items(close, buyers, purchases.withColumnRenamed("product_id", "item"))
     sizes = "buyers_a", "buyers_b"
     return sized.where(F.least(*sizes) / F.greatest(*sizes) >= MIN_SIMILARITY)

@@ -2,7 +2,10 @@ WITH RECURSIVE edges AS MATERIALIZED (
     SELECT *, basket_count / sum(basket_count) OVER (PARTITION BY product_a) AS share
     FROM ${line_pairs}
 ), nodes AS MATERIALIZED (
-    SELECT product_a AS product_id, count(*) AS partner_count, sum(basket_count)::BIGINT AS total_weight
+    SELECT
+        product_a AS product_id,
+        count(*) AS partner_count,
+        sum(basket_count)::BIGINT AS total_weight
     FROM edges
     GROUP BY ALL
 ), scores AS (

@@ -36,16 +36,14 @@ def recommend_products(
 ) -> DataFrame:
     """For each customer, the best products that others bought before ``cutoff`` and they didn't."""
     placed = orders.where(is_standing_order() & (F.col("order_date") < moment(cutoff)))
+    known = customers.select("customer_id")
+    buyers = lookup_join(placed, known, "customer_id", "left_semi", spread_by="order_id")
     lines = order_lines(
         order_items,
-        placed.select("order_id", "customer_id").dropna(),
+        buyers.select("order_id", "customer_id"),
         products.select("product_id", F.xxhash64(normalized("category")).alias("chart")),
     )
-    purchases = materialize(
-        lines.select("customer_id", "product_id", "chart")
-        .distinct()
-        .join(customers.select("customer_id"), "customer_id")
-    )
+    purchases = materialize(lines.select("customer_id", "product_id", "chart").distinct())
     charts = _charts(purchases)
     places = charts.select("product_id", "place", "first_place", "last_place")
     bought = lookup_join(purchases, places, "product_id", spread_by="customer_id")

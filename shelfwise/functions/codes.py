@@ -14,6 +14,8 @@ from shelfwise.functions.columns import ColumnOrName
 # The movement types and order statuses that reports single out.
 SALE = "SALE"
 RETURN = "RETURN"
+DAMAGE = "DAMAGE"
+ADJUSTMENT = "ADJUSTMENT"
 CANCELLED = "CANCELLED"
 RETURNED = "RETURNED"
 

@@ -3,5 +3,3 @@
 Stock on hand is never stored; it is the sum of the ledger's movements. A *position* is one
 product at one warehouse.
 """
-
-POSITION = ("warehouse_id", "product_id")

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from shelfwise.functions.dates import Moment, days_between, moment
 from shelfwise.functions.money import money
-from shelfwise.inventory import POSITION
+from shelfwise.inventory.positions import POSITION, per_position
 from shelfwise.operators.movements import at_known_warehouses, dated_between, net_units
 
 
@@ -28,7 +28,7 @@ def stock_aging(
         .agg(F.sum(net_units()).alias("units"))
     )
 
-    newest_first = Window.partitionBy(*POSITION).orderBy(age.asc_nulls_last())
+    newest_first = per_position().orderBy(age.asc_nulls_last())
     everything = newest_first.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     newer_units = F.col("newer_units")
 

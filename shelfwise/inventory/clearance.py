@@ -11,8 +11,8 @@ from shelfwise.functions.codes import category_code, is_sale
 from shelfwise.functions.columns import sum_or_zero
 from shelfwise.functions.dates import Moment, days_between, moment
 from shelfwise.functions.money import from_cents, money, to_cents, whole_quotient
-from shelfwise.inventory import POSITION
 from shelfwise.inventory.dead_stock import IDLE_DAYS, is_dead
+from shelfwise.inventory.positions import POSITION
 from shelfwise.operators.joins import join_null_safe
 from shelfwise.operators.movements import at_known_warehouses, gross_units, net_units
 from shelfwise.runtime.scratch import materialize
@@ -58,6 +58,7 @@ def clearance_markdown_plan(
             units.alias("units"),
         )
 
+    outcomes = F.transform(F.lit([*markdowns]), outcome)
     is_priced = F.col("unit_price") > 0
     positions = _dead_positions(ledger, warehouses, as_of, idle_days).join(
         products.select("product_id", category_code(), "unit_price", "unit_cost"), "product_id"
@@ -66,7 +67,7 @@ def clearance_markdown_plan(
         join_null_safe(positions, learned.select("category", "elasticity"), ["category"], "left")
         .withColumn("elasticity", elasticity)
         .withColumn("unchanged", F.when(is_priced, outcome(F.lit(0))))
-        .withColumn("best", F.when(is_priced, F.array_max(F.transform(F.lit([*markdowns]), outcome))))
+        .withColumn("best", F.when(is_priced, F.array_max(outcomes)))
         .select(
             *POSITION,
             "category",

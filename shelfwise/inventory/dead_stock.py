@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from shelfwise.functions.codes import is_sale
 from shelfwise.functions.dates import Moment, days_before, days_between, moment
 from shelfwise.functions.money import money
-from shelfwise.inventory import POSITION
+from shelfwise.inventory.positions import POSITION
 from shelfwise.operators.joins import join_null_safe
 from shelfwise.operators.movements import at_known_warehouses, gross_units, net_units
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from shelfwise.functions.codes import is_sale
 from shelfwise.functions.money import from_cents, percent, to_cents
-from shelfwise.inventory import POSITION
+from shelfwise.inventory.positions import POSITION
 from shelfwise.operators.movements import (
     at_known_warehouses,
     net_units,

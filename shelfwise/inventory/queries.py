@@ -9,10 +9,12 @@ from shelfwise.inventory import (
     aging,
     clearance,
     dead_stock,
+    losses,
     pareto,
     replenishment,
     stockouts,
     valuation,
+    variability,
 )
 from shelfwise.period import AS_OF, HISTORY_START, YEAR_END, YEAR_START
 from shelfwise.sales.pricing import price_elasticity
@@ -48,6 +50,18 @@ def stockout_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
     return stockouts.stockout_episodes(open_tables(spark, data_dir).ledger)
 
 
+def lost_sales(
+    spark: SparkSession, data_dir: str, start: Day = YEAR_START, end: Day = YEAR_END
+) -> DataFrame:
+    """The revenue that empty shelves are estimated to have cost, per warehouse and product."""
+    return losses.lost_sales(*_stock_tables(spark, data_dir), start, end)
+
+
+def shrinkage_by_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stock written off as damaged or missing, per warehouse and month."""
+    return losses.shrinkage_by_warehouse(*_stock_tables(spark, data_dir))
+
+
 def reorder_alerts(spark: SparkSession, data_dir: str, as_of: Moment = AS_OF) -> DataFrame:
     """Stock that won't last through its supplier's lead time."""
     tables = open_tables(spark, data_dir)
@@ -72,6 +86,12 @@ def abc_by_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     return pareto.abc_by_warehouse(*_stock_tables(spark, data_dir))
 
 
+def xyz_classification(spark: SparkSession, data_dir: str, end: Day = YEAR_END) -> DataFrame:
+    """Products classed X, Y or Z by the steadiness of their demand, to size safety stock."""
+    tables = open_tables(spark, data_dir)
+    return variability.xyz_classification(tables.ledger, tables.products, end)
+
+
 def dead_stock_alerts(spark: SparkSession, data_dir: str, as_of: Moment = AS_OF) -> DataFrame:
     """Stock without a sale at its location for 90 days, and the cash it ties up."""
     return dead_stock.dead_stock_alerts(*_stock_tables(spark, data_dir), as_of)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from shelfwise.functions.codes import is_sale
 from shelfwise.functions.dates import Moment, days_before, moment
 from shelfwise.functions.money import whole_quotient
-from shelfwise.inventory import POSITION
+from shelfwise.inventory.positions import POSITION
 from shelfwise.operators.movements import at_known_warehouses, dated_between, gross_units, net_units
 
 SALES_RATE_DAYS = 90
@@ -24,7 +24,7 @@ def reorder_alerts(
     """Positions that hold less than they will sell during their supplier's lead time.
 
     Demand continues at the rate of the last 90 days, rounded up to whole units. Products whose
-    supplier has no positive lead time can't be judged and are left out.
+    supplier has no positive lead time are left out.
     """
     now = moment(as_of)
     is_recent_sale = is_sale() & (F.col("transaction_date") >= days_before(now, SALES_RATE_DAYS))

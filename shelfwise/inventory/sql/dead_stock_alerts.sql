@@ -6,7 +6,8 @@ WITH holdings AS (
         unit_cost,
         sum(units)::BIGINT AS stock,
         max(transaction_date)::DATE AS last_moved,
-        count(*) FILTER (is_sale AND transaction_date >= TIMESTAMP '2023-10-02 12:00:00') AS recent_sales
+        count(*) FILTER (is_sale AND transaction_date >= TIMESTAMP '2023-10-02 12:00:00')
+            AS recent_sales
     FROM ${located_movements}
     GROUP BY ALL
 )

@@ -5,7 +5,7 @@ WITH positions AS (
         supplier_id,
         lead_time_days,
         sum(units)::BIGINT AS on_hand,
-        sum(if(is_sale AND transaction_date >= TIMESTAMP '2023-10-02 12:00:00', abs(units), 0))::BIGINT
+        sum(abs(units)) FILTER (is_sale AND transaction_date >= '2023-10-02 12:00:00')::BIGINT
             AS sold_90d
     FROM ${located_movements}
     JOIN suppliers USING (supplier_id)

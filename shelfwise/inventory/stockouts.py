@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfwise.inventory import POSITION
+from shelfwise.inventory.positions import POSITION, per_position
 from shelfwise.operators.joins import SkewGuard
 from shelfwise.runtime.scratch import materialize
 from shelfwise.runtime.session import shuffle_partitions
@@ -29,7 +29,8 @@ def stockout_episodes(ledger: DataFrame) -> DataFrame:
     guard = SkewGuard(movements.withColumn("position", position), "position", spread_by="ledger_id")
     busy = guard.hot_values["position"]
 
-    whole = movements.where(~position.isin(busy)).withColumns({"slice": F.lit(0), "opening": F.lit(0)})
+    one_slice = {"slice": F.lit(0), "opening": F.lit(0)}
+    whole = movements.where(~position.isin(busy)).withColumns(one_slice)
     episodes = _episode_pieces(whole).drop("slice", "run")
     if busy:
         sliced = _sliced(movements.where(position.isin(busy)))
@@ -56,7 +57,7 @@ def _openings_at_cuts(movements: DataFrame) -> DataFrame:
     No other position can reach into another slice.
     """
     part = F.struct(*POSITION, "change")
-    earlier = Window.partitionBy(*POSITION).orderBy("slice")
+    earlier = per_position().orderBy("slice")
     return (
         movements.groupBy("slice", *POSITION)
         .agg(F.sum("quantity_change").alias("change"))
@@ -71,7 +72,7 @@ def _openings_at_cuts(movements: DataFrame) -> DataFrame:
 def _episode_pieces(sliced: DataFrame) -> DataFrame:
     """The part of each episode that lies in one slice, with the restock that ends it there."""
     so_far = (
-        Window.partitionBy("slice", *POSITION)
+        per_position("slice")
         .orderBy(*_BOOKING_ORDER)
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
@@ -103,7 +104,7 @@ def _join_up(pieces: DataFrame) -> DataFrame:
     """
     has_ended = F.col("ended_at").isNotNull()
     is_whole = (F.col("run") > 0) & has_ended
-    neighbours = Window.partitionBy(*POSITION, "alone").orderBy("slice", "run")
+    neighbours = per_position("alone").orderBy("slice", "run")
     endings = has_ended.cast("long")
     return (
         pieces.withColumn("alone", F.when(is_whole, F.col("start_ledger_id")))

@@ -5,18 +5,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfwise.functions.codes import category_code, is_sale
-from shelfwise.functions.columns import sum_or_zero
-from shelfwise.functions.dates import Day, Moment, day, midnight, moment, month_start
+from shelfwise.functions.codes import category_code
+from shelfwise.functions.dates import Day, Moment, day, moment, month_start
 from shelfwise.functions.money import from_cents, money, ratio, to_cents
-from shelfwise.inventory import POSITION
-from shelfwise.operators.movements import (
-    at_known_warehouses,
-    dated_between,
-    gross_units,
-    movement_day,
-    net_units,
-)
+from shelfwise.inventory.positions import POSITION, closing_balances, daily_balances
+from shelfwise.operators.movements import dated_between, net_units
 
 
 def stock_valuation(
@@ -50,9 +43,9 @@ def month_end_stock_valuation(
     warehouse's figures in the months it moved, and those changes are accumulated per warehouse.
     """
     first_month, last_month = month_start(day(start)), month_start(day(end))
-    month = F.greatest(month_start("transaction_date"), first_month).alias("month")
+    month = F.greatest(month_start("transaction_date"), first_month)
     costs = products.select("product_id", "unit_cost")
-    balances = _closing_balances(ledger, costs, warehouses, month, F.last_day(last_month))
+    balances = closing_balances(ledger, costs, warehouses, month, F.last_day(last_month))
 
     def figures(balance: Column) -> dict[str, Column]:
         units = F.greatest(balance, F.lit(0))
@@ -70,7 +63,8 @@ def month_end_stock_valuation(
     return (
         balances.groupBy("warehouse_id", "period")
         .agg(*(F.sum(after[name] - before[name]).alias(name) for name in after))
-        .withColumns({"until": unchanged_until, **{name: F.sum(name).over(so_far) for name in after}})
+        .withColumns({name: F.sum(name).over(so_far) for name in after})
+        .withColumn("until", unchanged_until)
         .where(F.col("products_in_stock") > 0)
         .withColumn("month", F.explode(months_covered))
         .select(
@@ -91,23 +85,13 @@ def inventory_turnover(
     The mean is over the closing balances of all days from ``start`` through ``end``, a negative
     balance counting as none. Each balance is weighted by the days until it next changed.
     """
-    first_day, after_last_day = day(start), day(end) + 1
-    cost = F.col("unit_cost")
-    balances = _closing_balances(
-        ledger,
-        products.where(cost.isNotNull()).select("product_id", cost, category_code()),
-        warehouses,
-        F.greatest(movement_day(), first_day),
-        day(end),
-        sum_or_zero(F.when(is_sale() & (movement_day() >= first_day), gross_units())).alias("sold"),
-    )
-    next_change = F.lead("period").over(Window.partitionBy(*POSITION).orderBy("period"))
-    days_held = F.datediff(F.coalesce(next_change, after_last_day), "period")
-    days = F.datediff(after_last_day, first_day)
+    cost, days = F.col("unit_cost"), F.datediff(day(end), day(start)) + 1
+    costed = products.where(cost.isNotNull()).select("product_id", cost, category_code())
+    unit_days = F.greatest("balance", F.lit(0)) * F.col("days_held")
     return (
-        balances.withColumn("unit_days", F.greatest("balance", F.lit(0)) * days_held)
+        daily_balances(ledger, costed, warehouses, start, end)
         .groupBy(*POSITION, "category", cost)
-        .agg(F.sum("sold").alias("sold"), F.sum("unit_days").alias("unit_days"))
+        .agg(F.sum("sold").alias("sold"), F.sum(unit_days).alias("unit_days"))
         .groupBy("warehouse_id", "category")
         .agg(
             money(F.sum(F.col("sold") * cost)).alias("cogs"),
@@ -117,30 +101,3 @@ def inventory_turnover(
         .withColumn("turnover", ratio(F.col("cogs") * days, "value_days"))
         .drop("value_days")
     )
-
-
-def _closing_balances(
-    ledger: DataFrame,
-    products: DataFrame,
-    warehouses: DataFrame,
-    period: Column,
-    last_day: Column,
-    *measures: Column,
-) -> DataFrame:
-    """The ``change`` and closing ``balance`` of known positions in each period they moved.
-
-    The ledger is summed by period first, so a position's window has at most one row per period
-    however many movements it has.
-    """
-    changes = (
-        dated_between(ledger, last=midnight(last_day + 1))
-        .where((movement_day() <= last_day) & net_units().isNotNull())
-        .groupBy(*POSITION, period.alias("period"))
-        .agg(F.sum(net_units()).alias("change"), *measures)
-    )
-    so_far = Window.partitionBy(*POSITION).orderBy("period")
-    return (
-        at_known_warehouses(changes, warehouses)
-        .join(products, "product_id")
-        .withColumn("balance", F.sum("change").over(so_far))
-    )

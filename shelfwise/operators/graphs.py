@@ -79,14 +79,18 @@ def weighted_pagerank(
     node_count = nodes.count()
     even_share = 1 / max(node_count, 1)
     scores = nodes.withColumn("score", F.lit(even_share))
-    are_few = node_count * BYTES_PER_SHARE <= broadcast_limit(edges.sparkSession)
     guard = SkewGuard(edges, "node", spread_by="neighbour")
 
     for finished in range(rounds):
+        # Within one plan the edges are shuffled only once. Cliques use the scores several times,
+        # though, which would multiply the size of the plan with every round.
         if finished and (cliques is not None or finished % ROUNDS_PER_CUT == 0):
             scores = materialize(scores)
         shares = scores.select("node", (F.col("score") / F.col("total_weight")).alias("share"))
-        sent = edges.join(F.broadcast(shares), "node") if are_few else guard.join(edges, shares, "node")
+        if node_count * BYTES_PER_SHARE <= broadcast_limit(edges.sparkSession):
+            sent = edges.join(F.broadcast(shares), "node")
+        else:
+            sent = guard.join(edges, shares, "node")
         flows = sent.select("neighbour", "weight", F.col("weight") * F.col("share"))
         flows = flows.toDF("node", "weight", "flow")
         if cliques is not None:

@@ -58,8 +58,10 @@ class Groups:
 
     def regroup(self, members: DataFrame, within: Sequence[str] = ()) -> Groups:
         """Groups from a selection of these groups' members, which needs no new count."""
-        large_ids = None if self.large is None else materialize(self.large.select("group").distinct())
-        return self._split(members, large_ids, tuple(within), "item")
+        large_ids = None
+        if self.large is not None:
+            large_ids = materialize(self.large.select("group").distinct())
+        return self._split(members, large_ids, within, "item")
 
     def distinct(self) -> Groups:
         """The groups as sets."""
@@ -142,7 +144,7 @@ class Groups:
 
     @classmethod
     def _split(
-        cls, members: DataFrame, large_ids: DataFrame | None, within: tuple[str, ...], spread_by: str
+        cls, members: DataFrame, large_ids: DataFrame | None, within: Sequence[str], spread_by: str
     ) -> Groups:
         keys, large = [*within, "group"], None
         if large_ids is not None:
@@ -154,7 +156,9 @@ class Groups:
             )
             large = counted.join(counted.groupBy(*keys).agg(F.count("copies").alias("size")), keys)
             members = guard.join(members, large_ids, "group", "left_anti")
-        return cls(members.groupBy(*keys).agg(F.collect_list("item").alias("items")), large, within)
+        # The large groups have been taken out, so no list is longer than BLOCK_SIZE.
+        small = members.groupBy(*keys).agg(F.collect_list("item").alias("items"))
+        return cls(small, large, tuple(within))
 
     def _largest_and_others(self, count: int) -> tuple[DataFrame, DataFrame]:
         """The large rows of each item's ``count`` largest groups, and the remaining large rows."""
@@ -170,10 +174,11 @@ class Groups:
         """
         tile = [*self._keys, "block_a", "block_b"]
         blocks = F.ceil(F.col("size") / BLOCK_SIZE)
+        all_blocks = F.sequence(F.lit(0), blocks - 1)
 
         def dealt(members: DataFrame, own: str, other: str) -> DataFrame:
             placed = members.withColumn(f"block_{own}", F.pmod(F.xxhash64("item"), blocks))
-            copied = placed.withColumn(f"block_{other}", F.explode(F.sequence(F.lit(0), blocks - 1)))
+            copied = placed.withColumn(f"block_{other}", F.explode(all_blocks))
             # A fixed number keeps Spark from merging partitions that are small only in bytes.
             partitions = shuffle_partitions(members.sparkSession)
             return self._side(copied, own).repartition(partitions, *tile)
@@ -197,11 +202,17 @@ def both_ways(pairs: DataFrame, first: str, second: str) -> DataFrame:
     return pairs.select(F.inline(F.array(*ways)), "*").drop(*PAIR)
 
 
-def with_both_items(pairs: DataFrame, per_item: DataFrame) -> DataFrame:
-    """Add the columns of a table keyed by ``item`` for both sides, suffixed ``_a`` and ``_b``."""
+def with_both_items(pairs: DataFrame, per_item: DataFrame, occurrences: DataFrame) -> DataFrame:
+    """Add the columns of a table keyed by ``item`` for both sides, suffixed ``_a`` and ``_b``.
+
+    An item that is in very many groups is in very many pairs too. ``occurrences``, a cheap frame
+    with an ``item`` row per membership, shows which those are.
+    """
+    either_side = occurrences.select("item", "item").toDF(*PAIR)
+    guard = SkewGuard(either_side, *PAIR, spread_by=F.struct(*PAIR))
     for side in "ab":
         columns = (f"{name}_{side}" for name in per_item.columns)
-        pairs = pairs.join(per_item.toDF(*columns), f"item_{side}")
+        pairs = guard.join(pairs, per_item.toDF(*columns), f"item_{side}")
     return pairs
 
 

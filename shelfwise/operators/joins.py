@@ -8,6 +8,7 @@ from functools import cached_property, reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shelfwise.functions.columns import ColumnOrName
 from shelfwise.runtime.session import fits_broadcast, shuffle_partitions
 
 SAMPLE_FRACTION = 0.01
@@ -23,7 +24,7 @@ class SkewGuard:
     again sends every row to the same place.
     """
 
-    def __init__(self, rows: DataFrame, *keys: str, spread_by: str) -> None:
+    def __init__(self, rows: DataFrame, *keys: str, spread_by: ColumnOrName) -> None:
         self._rows = rows
         self._keys = keys
         self._spread_by = spread_by
@@ -33,7 +34,7 @@ class SkewGuard:
     def hot_values(self) -> dict[str, list]:
         """Per key, the values, null among them, that would fill half a shuffle partition alone.
 
-        They are judged from one sample, which only chooses what to split and affects no result.
+        They are estimated from one sample, which only chooses what to split and affects no result.
         """
         counted_key = F.coalesce(*(F.when(F.grouping(key) == 0, key) for key in self._keys))
         counts = (

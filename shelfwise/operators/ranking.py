@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import warnings
 from collections.abc import Sequence
+from contextlib import nullcontext
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -31,7 +32,9 @@ def with_position(rows: DataFrame, order_by: Sequence[ColumnOrName], name: str)
     After a range sort, Spark's distributed sequence counts the rows of each partition and
     numbers the partitions in parallel from those offsets. No row leaves the JVM.
     """
-    with pandas_on_spark.option_context("compute.default_index_type", "distributed-sequence"):
+    option, needed = "compute.default_index_type", "distributed-sequence"
+    is_set = pandas_on_spark.get_option(option) == needed
+    with nullcontext() if is_set else pandas_on_spark.option_context(option, needed):
         numbered = rows.orderBy(*order_by).pandas_api().to_spark(index_col=name)
     return numbered.select(*rows.columns, name)
 

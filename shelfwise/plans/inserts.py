@@ -42,13 +42,13 @@ def append_order_lines(
     Lines can overtake their order, so an order that is still waiting in ``order_feed`` is known.
     """
     if order_feed is not None:
-        orders = parents.orders.select("order_id").union(order_feed.select("order_id"))
+        orders = parents.orders.select("order_id").union(order_feed.select("order_id").distinct())
         parents = parents.replacing(ORDERS, rows_touched_by(orders, batch, "order_id").distinct())
     _append(database, ORDER_ITEMS, batch, ORDER_ITEM_FEED, parents)
 
 
 def delivery_outcomes(target: StoredTable, names: Mapping[str, str] | None = None) -> DataFrame:
-    """Every delivery that the table has judged, with its ``outcome``.
+    """Every delivery that the table has seen, with its ``outcome``.
 
     That is INSERTED or the code of its first reason; ``names`` gives some reasons another name.
     """
@@ -61,8 +61,10 @@ def delivery_outcomes(target: StoredTable, names: Mapping[str, str] | None = Non
     )
 
 
-def _append(database: Database, table: Table, batch: DataFrame, feed: Table, parents: Tables) -> None:
-    """Judge the deliveries that the table hasn't seen, and commit both verdicts together.
+def _append(
+    database: Database, table: Table, batch: DataFrame, feed: Table, parents: Tables
+) -> None:
+    """Screen the deliveries that the table hasn't seen, and commit good and bad together.
 
     A key goes to the first valid delivery that offers it, unless the table has it already.
     """
@@ -78,8 +80,9 @@ def _append(database: Database, table: Table, batch: DataFrame, feed: Table, par
         .join(rows_touched_by(target.read(), batch, key), key, "left_anti")
         .select("feed_id", F.lit(True).alias("wins"))
     )
-    judged = add_reasons(
+    decided = add_reasons(
         screened.join(winners, "feed_id", "left"),
         F.when(is_accepted() & F.isnull("wins"), DUPLICATE_KEY),
     )
-    target.append(main_layout(table).completed(clean_codes(judged.drop("wins"), table)))
+    cleaned = clean_codes(decided.drop("wins"), table, is_accepted())
+    target.append(main_layout(table).completed(cleaned))

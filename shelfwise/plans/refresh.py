@@ -77,7 +77,8 @@ class PairCounts:
     def refresh(self, history: DataFrame, log: StoredTable, products: DataFrame) -> None:
         """Catch up with a log of new order lines, pairing only the orders that gained a line."""
         if not self._table.exists():
-            counts = frequencies(gather_baskets(history, products).pairs()).toDF(*_PAIR, "frequency")
+            pairs = gather_baskets(history, products).pairs()
+            counts = frequencies(pairs).toDF(*_PAIR, "frequency")
             self._table.replace(counts.withColumn("added", F.lit(0).cast("long")), HISTORY)
         commits = log.changes()
         for index, commit in enumerate(commits):

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfwise.operators.joins import union_all
-from shelfwise.quality.screening import screen_table
+from shelfwise.quality.screening import is_accepted, screen_table
 from shelfwise.runtime.concurrency import map_concurrently
 from shelfwise.runtime.filesystem import Location
 from shelfwise.schema import GENERATIONS, TABLES, Table
@@ -57,7 +57,7 @@ def setup_database(source_dir: str, database: Database) -> None:
 
     def build(table: Table) -> None:
         if not database[table].has(label):
-            screened = clean_codes(screen_table(raw[table], table, stored), table)
+            screened = clean_codes(screen_table(raw[table], table, stored), table, is_accepted())
             database.arrange(table, screened, label, sized_like=raw[table])
 
     for generation in GENERATIONS:

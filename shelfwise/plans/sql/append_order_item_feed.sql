@@ -1,4 +1,4 @@
-WITH judged AS (
+WITH screened AS (
     SELECT
         *,
         CASE
@@ -21,8 +21,9 @@ SELECT
     CASE
         WHEN fault IS NOT NULL THEN fault
         WHEN order_item_id IN (SELECT order_item_id FROM order_items)
-            OR row_number() OVER (PARTITION BY order_item_id, fault ORDER BY received_at, feed_id) > 1
+            OR row_number() OVER arrivals > 1
             THEN 'DUPLICATE_KEY'
         ELSE 'INSERTED'
     END AS outcome
-FROM judged
+FROM screened
+WINDOW arrivals AS (PARTITION BY order_item_id, fault ORDER BY received_at, feed_id)

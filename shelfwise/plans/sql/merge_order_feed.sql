@@ -4,7 +4,9 @@ WITH winners AS (
     WHERE order_id IS NOT NULL
         AND (customer_id IS NULL OR customer_id IN (SELECT customer_id FROM customers))
         AND (length(rtrim(status, ' ')) > 20) IS NOT TRUE
-    QUALIFY row_number() OVER (PARTITION BY order_id ORDER BY changed_at DESC NULLS LAST, feed_id DESC) = 1
+    QUALIFY row_number() OVER (
+        PARTITION BY order_id ORDER BY changed_at DESC NULLS LAST, feed_id DESC
+    ) = 1
 )
 SELECT * REPLACE (upper(rtrim(status, ' ')) AS status)
 FROM (

@@ -7,7 +7,11 @@ WITH all_lines AS (
     WHERE order_item_id IS NOT NULL
     QUALIFY row_number() OVER (PARTITION BY order_item_id ORDER BY received_at, feed_id) = 1
 )
-SELECT product_a, product_b, fresh.frequency, fresh.frequency - coalesce(stale.frequency, 0) AS added
+SELECT
+    product_a,
+    product_b,
+    fresh.frequency,
+    fresh.frequency - coalesce(stale.frequency, 0) AS added
 FROM (WITH order_items AS (FROM all_lines) FROM ${line_pairs}) AS fresh
 LEFT JOIN ${line_pairs} AS stale USING (product_a, product_b)
 WHERE product_a < product_b

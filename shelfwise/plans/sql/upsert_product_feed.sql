@@ -38,7 +38,8 @@ FROM products
 JOIN winners USING (sku)
 UNION ALL
 SELECT
-    (SELECT coalesce(max(product_id), 0) FROM products) + row_number() OVER (ORDER BY received_at, feed_id),
+    (SELECT coalesce(max(product_id), 0) FROM products)
+        + row_number() OVER (ORDER BY received_at, feed_id),
     * EXCLUDE (received_at, feed_id),
     'INSERTED'
 FROM winners

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from contextlib import suppress
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -18,8 +19,8 @@ from shelfwise.returns.suppliers import supplier_performance
 from shelfwise.sales.daily import daily_business_kpis, daily_sales_trends
 from shelfwise.sales.monthly import monthly_sales_growth
 from shelfwise.sales.profitability import product_profitability
-from shelfwise.schema import BRANDS, TABLES
-from shelfwise.sources.tables import Tables
+from shelfwise.schema import TABLES
+from shelfwise.sources.tables import SourceError, Tables
 
 STANDARD_REPORTS: dict[str, Callable[[Tables, Moment | None], DataFrame]] = {
     "stock_valuation": lambda t, as_of: stock_valuation(t.ledger, t.products, t.warehouses, as_of),
@@ -37,8 +38,6 @@ STANDARD_REPORTS: dict[str, Callable[[Tables, Moment | None], DataFrame]] = {
     ),
 }
 
-REPORTED_TABLES = tuple(table for table in TABLES if table != BRANDS)
-
 # A view can't take arguments, so SQL users get the category report as a table function.
 _CATEGORY_FUNCTION = f"""
 CREATE OR REPLACE TEMPORARY FUNCTION category_performance(
@@ -69,8 +68,10 @@ def register_views(spark: SparkSession, tables: Tables, as_of: Moment | None = N
     The views hold no rows. Without ``as_of`` they read the clock each time they are queried. As
     with any file-based view, ``REFRESH TABLE`` on a table makes them see files added to it.
     """
-    for table in REPORTED_TABLES:
-        tables[table].createOrReplaceTempView(table.name)
+    for table in TABLES:
+        # A missing table is an error only if a report needs it.
+        with suppress(SourceError):
+            tables[table].createOrReplaceTempView(table.name)
     for name, report in STANDARD_REPORTS.items():
         report(tables, as_of).createOrReplaceTempView(name)
     spark.sql(_CATEGORY_FUNCTION)

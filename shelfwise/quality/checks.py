@@ -24,7 +24,9 @@ from shelfwise.sources.feeds import deliveries
 from shelfwise.sources.tables import Tables
 
 
-def check_primary_keys(tables: Tables, pending: Mapping[Table, DataFrame] | None = None) -> DataFrame:
+def check_primary_keys(
+    tables: Tables, pending: Mapping[Table, DataFrame] | None = None
+) -> DataFrame:
     """Keys that are null or repeated, counting the deliveries of any ``pending`` insert feeds."""
 
     def violations(table: Table) -> DataFrame:
@@ -63,7 +65,8 @@ def check_foreign_keys(tables: Tables) -> DataFrame:
         children = tables[table].select(table.key, field.name).toDF("row_id", "missing_id")
         parents = tables[field.parent].select(F.col(field.parent.key).alias("missing_id"))
         referring = children.where(F.isnotnull("missing_id"))
-        return lookup_join(referring, parents, "missing_id", "left_anti", spread_by="row_id").select(
+        unmatched = lookup_join(referring, parents, "missing_id", "left_anti", spread_by="row_id")
+        return unmatched.select(
             F.lit(table.name).alias("table_name"),
             F.lit(field.name).alias("column_name"),
             "row_id",
@@ -89,7 +92,9 @@ def check_column_bounds(tables: Tables, product_feed: DataFrame | None = None) -
     """Cells that don't fit their column: texts, and the numbers typed into a price list."""
     found = [_cells(tables[table], table) for table in TABLES if table.bounded_texts]
     if product_feed is not None:
-        numbers = {field.name: number_problem(field.name, field.data_type) for field in TYPED_NUMBERS}
+        numbers = {
+            field.name: number_problem(field.name, field.data_type) for field in TYPED_NUMBERS
+        }
         found.append(_cells(product_feed, PRODUCT_FEED, **numbers).distinct())
     return union_all(found)
 

@@ -54,3 +54,8 @@ def reconcile_orders_with_ledger(spark: SparkSession, data_dir: str) -> DataFram
     return reconciliation.reconcile_orders_with_ledger(
         tables.orders, tables.order_items, tables.ledger
     )
+
+
+def duplicate_postings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stock movements that seem to have been booked more than once."""
+    return reconciliation.duplicate_postings(open_tables(spark, data_dir).ledger)

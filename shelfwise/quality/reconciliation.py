@@ -10,6 +10,7 @@ from shelfwise.functions.columns import sum_or_zero
 from shelfwise.functions.money import from_cents, money, to_cents
 from shelfwise.operators.joins import lookup_join
 from shelfwise.operators.movements import net_units
+from shelfwise.schema import LEDGER
 
 
 def reconcile_order_totals(orders: DataFrame, order_items: DataFrame) -> DataFrame:
@@ -46,8 +47,8 @@ def reconcile_orders_with_ledger(
 ) -> DataFrame:
     """Products of an order that were booked out too little or too much, or returned too much.
 
-    A cancelled order should have no sales at all. Lines and movements are stacked, so one shuffle by
-    order serves both the join to the headers and the sums, which stand in for a full outer join.
+    A cancelled order should have no sales at all. Lines and movements are stacked instead of
+    joined, so one shuffle by order serves both their sums and the join to the headers.
     """
     key = ["order_id", "product_id"]
     lines = order_items.select(
@@ -77,3 +78,20 @@ def reconcile_orders_with_ledger(
         .select(*key, *measures, problem.alias("problem"))
         .where(F.isnotnull("problem"))
     )
+
+
+def duplicate_postings(ledger: DataFrame) -> DataFrame:
+    """Dated movements of a product that agree in everything but their id: likely double postings.
+
+    ``excess_quantity`` is by how much they distort the stock if only the first one is real.
+    """
+    content = [name for name in LEDGER.columns if name != LEDGER.key]
+    postings = F.col("posting_count")
+    return (
+        ledger.dropna(subset=["product_id", "transaction_date"])
+        .groupBy(*content)
+        .agg(F.min(LEDGER.key).alias("first_ledger_id"), F.count("*").alias("posting_count"))
+        .where(postings > 1)
+        .select("first_ledger_id", *content, postings)
+        .withColumn("excess_quantity", (postings - 1) * net_units())
+    )

@@ -79,8 +79,8 @@ def screen_table(rows: DataFrame, table: Table, parents: Tables) -> DataFrame:
     for field in table.fields:
         if field.unique:
             value_or_null = F.coalesce(F.concat(F.lit("="), field.name), F.lit(""))
-            is_later = key > F.col("_first_key")
-            screened = mark_repeats(value_or_null, rows, is_later, f"{DUPLICATE_VALUE}:{field.name}")
+            reason = f"{DUPLICATE_VALUE}:{field.name}"
+            screened = mark_repeats(value_or_null, rows, key > F.col("_first_key"), reason)
     suspects = possible_repeats(rows, table.key)
     return mark_repeats(key, suspects, F.isnotnull("_first_key"), DUPLICATE_KEY)
 

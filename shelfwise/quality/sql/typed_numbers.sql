@@ -6,7 +6,8 @@ WITH cells AS (
 SELECT
     feed_id,
     column_name,
-    try_cast(regexp_extract(typed, '-?[0-9]+(\.[0-9]{1,3})?') AS DECIMAL(30, 3))::DECIMAL(30, 2) AS number,
+    try_cast(regexp_extract(typed, '-?[0-9]+(\.[0-9]{1,3})?') AS DECIMAL(30, 3))
+        ::DECIMAL(30, 2) AS number,
     CASE
         WHEN NOT regexp_full_match(typed, ' *-?[0-9]+(\.[0-9]+)? *') THEN 'NOT_A_NUMBER'
         WHEN number IS NULL OR abs(number) >= if(column_name = 'weight_kg', 1000, 100000000)

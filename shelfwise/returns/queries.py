@@ -11,7 +11,7 @@ from shelfwise.sources.tables import open_tables
 
 
 def supplier_performance(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Units sold and returned per supplier, for contract negotiations."""
+    """Units sold and returned per supplier, for negotiating terms."""
     tables = open_tables(spark, data_dir)
     return suppliers.supplier_performance(tables.suppliers, tables.products, tables.ledger)
 

@@ -1,2 +1,2 @@
-SELECT order_id, order_date, 'RETURNED' AS order_status, transaction_type, quantity_change, transaction_date
+SELECT order_id, order_date, 'RETURNED' AS order_status, * EXCLUDE (ledger_id, order_id, order_date)
 FROM ${stream_returned_orders_log}

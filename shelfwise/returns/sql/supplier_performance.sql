@@ -1,4 +1,6 @@
-SELECT *, (100 * $ratio(total_units_returned, total_units_sold))::DECIMAL(18, 2) AS return_rate_percent
+SELECT
+    *,
+    (100 * $ratio(total_units_returned, total_units_sold))::DECIMAL(18, 2) AS return_rate_percent
 FROM (
     SELECT
         supplier_name,

@@ -1,4 +1,4 @@
-"""Suppliers judged by how much of what they supply comes back."""
+"""Suppliers compared by how much of what they supply comes back."""
 
 from __future__ import annotations
 

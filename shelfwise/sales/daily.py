@@ -157,13 +157,13 @@ def product_sales_anomalies(
     today, units, prior = F.col("day"), F.col("daily_qty"), F.col("prior_7d_qty")
     is_busy = F.sum(units).over(history.rangeBetween(1 - WEEK, 0)) >= min_units * WEEK
     quiet_until = F.least(today + WEEK, F.lead(today).over(history) - 1)
-    judged_days = (
+    filled_days = (
         sale_days.withColumn("until", F.when(is_busy, quiet_until).otherwise(today))
-        .withColumn("judged", F.explode(F.sequence(today, "until")))
+        .withColumn("filled", F.explode(F.sequence(today, "until")))
         .select(
             "product_id",
-            F.col("judged").alias("day"),
-            F.when(F.col("judged") == today, units).otherwise(0).alias("daily_qty"),
+            F.col("filled").alias("day"),
+            F.when(F.col("filled") == today, units).otherwise(0).alias("daily_qty"),
         )
     )
 
@@ -171,7 +171,7 @@ def product_sales_anomalies(
     is_spike = (units >= min_units) & (units * WEEK > prior * factor)
     is_drop = (prior >= min_units * WEEK) & (prior > units * factor * WEEK)
     return (
-        judged_days.select(
+        filled_days.select(
             "product_id",
             F.date_from_unix_date(today).alias("sale_date"),
             units,

@@ -1,6 +1,8 @@
 SELECT *, if(daily_qty > moving_avg_7days, 'ABOVE TREND', 'BELOW TREND') AS status
 FROM (
-    SELECT *, (sum(daily_qty) OVER recent // count(daily_qty) OVER recent)::BIGINT AS moving_avg_7days
+    SELECT
+        *,
+        (sum(daily_qty) OVER recent // count(daily_qty) OVER recent)::BIGINT AS moving_avg_7days
     FROM (
         SELECT transaction_date::DATE AS sale_date, abs(sum(quantity_change))::BIGINT AS daily_qty
         FROM inventory_ledger

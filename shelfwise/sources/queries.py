@@ -6,6 +6,8 @@ long as the application. Each returns a report that is read back from what it wr
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -32,9 +34,10 @@ def reload_text_export(spark: SparkSession, data_dir: str, target: str | None =
     """Export the tables as CSV, import them again, and show that nothing changed on the way."""
     folder = output_folder(spark, target)
     imported = Database(spark, f"{folder}/imported")
+    export = f"{folder}/export-{uuid.uuid4().hex[:8]}"
 
     def round_trip(table: Table) -> DataFrame:
-        original, csv_folder = read_table(spark, data_dir, table), f"{folder}/csv/{table.name}"
+        original, csv_folder = read_table(spark, data_dir, table), f"{export}/{table.name}"
         text_files.export_csv(original, csv_folder)
         text_files.import_csv(csv_folder, table, imported[table])
         return profiles.copy_profile(imported.read(table), original, table)

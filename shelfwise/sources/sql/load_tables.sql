@@ -6,7 +6,8 @@ SELECT
     END AS data_type,
     count(row_id) AS row_count,
     count(row_id) - count(text) AS null_count,
-    count(*) FILTER (column_name IN ('status', 'transaction_type') AND text <> upper(rtrim(text, ' ')))
-        AS changed_count
+    count(*) FILTER (
+        column_name IN ('status', 'transaction_type') AND text <> upper(rtrim(text, ' '))
+    ) AS changed_count
 FROM ${table_cells}
 GROUP BY 1, 2, 3

@@ -28,7 +28,7 @@ REASONS = StructField("reasons", ArrayType(StringType()))
 
 _SNAPSHOT, _CHANGES, _MERGED = "snapshot", "changes", "merged"
 _ACCEPTED, _REJECTED = "accepted", "rejected"
-_FOLDER_COLUMNS = (StructField("commit", StringType()), StructField("verdict", StringType()))
+_FOLDER_COLUMNS = (StructField("commit", StringType()), StructField("disposition", StringType()))
 
 
 class Commit(NamedTuple):
@@ -106,13 +106,13 @@ class StoredTable:
 
     def rows_folder(self, commit: Commit) -> str:
         """Where other tools find a commit's accepted rows as plain Parquet."""
-        return f"{self.folder(commit)}/verdict={_ACCEPTED}"
+        return f"{self.folder(commit)}/disposition={_ACCEPTED}"
 
     def obsolete_folders(self) -> list[str]:
         """Replaced and abandoned writes. Once no job is using the table, they can be removed."""
-        folders = [f"{self.path}/{name}" for name in Location(self.spark, self.path).names()]
-        needed = {f"{self.path}/_commits", *map(self.folder, self.commits())}
-        return [folder for folder in folders if folder not in needed]
+        names = Location(self.spark, self.path).names()
+        written = {f"{self.path}/{name}" for name in names if name.startswith("commit=")}
+        return sorted(written - set(map(self.folder, self.commits())))
 
     def replace(self, rows: DataFrame, label: str = "", *, ranges: int | None = None) -> Commit:
         """Replace the contents. With ``ranges``, cut them into that many sorted files.
@@ -151,15 +151,16 @@ class StoredTable:
     def _row_schema(self) -> StructType:
         if self._schema is None:
             newest = self.folder(self._required_commits()[-1])
-            self._schema = self.spark.read.parquet(newest).drop("verdict", REASONS.name).schema
+            written = self.spark.read.parquet(newest)
+            self._schema = written.drop("disposition", REASONS.name).schema
         return self._schema
 
-    def _scan(self, commits: Sequence[Commit], schema: StructType, *verdicts: str) -> DataFrame:
+    def _scan(self, commits: Sequence[Commit], schema: StructType, *dispositions: str) -> DataFrame:
         return (
             self.spark.read.schema(StructType([*schema, *_FOLDER_COLUMNS]))
             .option("basePath", self.path)
             .parquet(*map(self.folder, commits))
-            .where(F.col("verdict").isin(*verdicts))
+            .where(F.col("disposition").isin(*dispositions))
             .select(*schema.names, "commit")
         )
 
@@ -171,9 +172,9 @@ class StoredTable:
         self._schema = self._declared_schema or rows.drop(REASONS.name).schema
 
         if REASONS.name in rows.columns:
-            verdict = F.when(F.col(REASONS.name).isNull(), _ACCEPTED).otherwise(_REJECTED)
-            rows = rows.withColumn("verdict", verdict)
-            folder, partition_by = self.folder(commit), ["verdict", *self._partition_by]
+            disposition = F.when(F.col(REASONS.name).isNull(), _ACCEPTED).otherwise(_REJECTED)
+            rows = rows.withColumn("disposition", disposition)
+            folder, partition_by = self.folder(commit), ["disposition", *self._partition_by]
         else:
             folder, partition_by = self.rows_folder(commit), self._partition_by
         if ranges and self._arranged_by:

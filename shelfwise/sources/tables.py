@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable
 from functools import cache
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfwise import schema
@@ -113,11 +113,16 @@ def load_tables(spark: SparkSession, folder: str, *, clean: bool = True) -> Tabl
     return tables.with_clean_codes() if clean else tables
 
 
-def clean_codes(rows: DataFrame, table: Table) -> DataFrame:
-    """Normalise the table's codes, so that everything downstream can compare them plainly."""
-    return rows.withColumns(
-        {field.name: normalized(field.name) for field in table.fields if field.is_code}
-    )
+def clean_codes(rows: DataFrame, table: Table, only: Column | None = None) -> DataFrame:
+    """Normalise the table's codes, in all rows or ``only`` some, for plain comparison."""
+
+    def cleaned(name: str) -> Column:
+        if only is None:
+            return normalized(name)
+        return F.when(only, normalized(name)).otherwise(F.col(name))
+
+    codes = (field.name for field in table.fields if field.is_code)
+    return rows.withColumns({name: cleaned(name) for name in codes})
 
 
 def apply_defaults(rows: DataFrame, table: Table) -> DataFrame:

@@ -24,7 +24,9 @@ def file_stream(
     return reader.parquet(str(path))
 
 
-def replay(spark: SparkSession, data_dir: str, table: Table, folder: str, batches: int) -> DataFrame:
+def replay(
+    spark: SparkSession, data_dir: str, table: Table, folder: str, batches: int
+) -> DataFrame:
     """An existing table as a stream of about so many batches, to fill a new job with history.
 
     A table of many files is streamed where it lies. A stream can't divide a file, so a table of
@@ -34,7 +36,7 @@ def replay(spark: SparkSession, data_dir: str, table: Table, folder: str, batche
     if len(rows.inputFiles()) <= batches:
         per_batch = math.ceil(rows.count() / batches)
         per_file = min(per_batch, max(MIN_ROWS_PER_TASK, per_batch // file_count(rows)))
-        copy = StoredTable(spark, f"{folder}/replayed_{table.name}", table.struct, max_rows=per_file)
+        copy = StoredTable(spark, f"{folder}/input_{table.name}", table.struct, max_rows=per_file)
         if not copy.exists():
             copy.replace(rows)
         rows, path = copy.read(), copy.rows_folder(copy.commits()[0])

@@ -11,7 +11,6 @@ from pyspark.sql.streaming import StreamingQuery
 from shelfwise.functions.columns import sum_or_zero
 from shelfwise.functions.dates import Moment
 from shelfwise.functions.money import money
-from shelfwise.inventory import POSITION
 from shelfwise.inventory.dead_stock import (
     HOLDING,
     IDLE_DAYS,
@@ -20,9 +19,9 @@ from shelfwise.inventory.dead_stock import (
     holding_activity,
     is_dead,
 )
+from shelfwise.inventory.positions import POSITION
 from shelfwise.operators.joins import join_null_safe
 from shelfwise.operators.movements import at_known_warehouses
-from shelfwise.runtime.scratch import materialize
 from shelfwise.sources.stored import KeyedTable
 from shelfwise.streaming.job import StreamingJob
 
@@ -37,7 +36,9 @@ class StockBalances(StreamingJob):
     def table(self) -> KeyedTable:
         return KeyedTable(self.spark, f"{self.folder}/balances", POSITION)
 
-    def start(self, ledger: DataFrame, products: DataFrame, warehouses: DataFrame) -> StreamingQuery:
+    def start(
+        self, ledger: DataFrame, products: DataFrame, warehouses: DataFrame
+    ) -> StreamingQuery:
         totals = ledger.groupBy(*POSITION).agg(
             sum_or_zero("quantity_change").alias("on_hand"),
             F.count("*").alias("movement_count"),
@@ -80,20 +81,27 @@ class DeadStockAlerts(StreamingJob):
         as_of: Moment | None = None,
         idle_days: int = IDLE_DAYS,
     ) -> StreamingQuery:
+        is_alert = is_dead(as_of, idle_days).eqNullSafe(True)
+
         def update(movements: DataFrame, label: str) -> None:
             if self.table.has(label):
                 return
-            activity = holding_activity(movements, products, warehouses)
-            if self.table.exists():
-                activity = materialize(activity)
-                stored = self.table.read().select(*activity.columns)
-                before = join_null_safe(stored, activity.select(*HOLDING), HOLDING, "left_semi")
-                activity = combined_activity(activity.unionByName(before), *HOLDING)
-            is_alert = is_dead(as_of, idle_days).eqNullSafe(True)
-            self.table.upsert(activity.withColumn("is_alert", is_alert), label)
+            activity = holding_activity(movements, products, warehouses).persist()
+            try:
+                self.table.upsert(self._to_date(activity).withColumn("is_alert", is_alert), label)
+            finally:
+                activity.unpersist()
 
         return self._start_batches(ledger, update)
 
     def read(self, as_of: Moment | None = None, idle_days: int = IDLE_DAYS) -> DataFrame:
         """The alerts at ``as_of``, also of holdings that have gone idle since they last moved."""
         return alert_rows(self.table.read().where(is_dead(as_of, idle_days)), as_of)
+
+    def _to_date(self, activity: DataFrame) -> DataFrame:
+        """A batch's holdings with their earlier activity added."""
+        if not self.table.exists():
+            return activity
+        stored = self.table.read().select(*activity.columns)
+        before = join_null_safe(stored, activity.select(*HOLDING), HOLDING, "left_semi")
+        return combined_activity(activity.unionByName(before), *HOLDING)

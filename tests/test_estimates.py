@@ -44,7 +44,8 @@ def test_order_value_quantiles_are_real_values_near_their_rank(spark, folder, ex
         SELECT warehouse_id, strftime(order_date, '%Y-%m'), list_sort(list(total_amount))
         FROM standing WHERE order_date IS NOT NULL AND total_amount IS NOT NULL GROUP BY ALL
     """)
-    found = {row[:2]: row[2:] for row in tuples(queries.approx_order_value_quantiles(spark, folder))}
+    rows = tuples(queries.approx_order_value_quantiles(spark, folder))
+    found = {row[:2]: row[2:] for row in rows}
     assert len(found) == len(truth)
     for *key, values in truth:
         count, lowest, highest, *quantiles = found[tuple(key)]

@@ -85,7 +85,8 @@ def test_later_price_lists_keep_ids_and_ignore_stale_rows(spark, make, empty_dir
         database.read(schema.PRODUCTS), "product_id,sku,unit_price\n7,OLD,\n8,B,2\n9,A,5\n10,C,6"
     )
     rejected = merges.rejected_deliveries(database[schema.PRODUCTS], schema.PRODUCT_FEED)
-    assert tuples(rejected.select("unit_price", "reasons")) == [("n/a", ["NOT_A_NUMBER:unit_price"])]
+    (delivery,) = rejected.collect()
+    assert (delivery.unit_price, delivery.reasons) == ("n/a", ["NOT_A_NUMBER:unit_price"])
 
 
 @pytest.mark.parametrize(

@@ -33,7 +33,7 @@ def area_under_curve(outcomes, scores):
         ("predict_order_returns", "was_returned", 0.7, 0.02),
     ],
 )
-def test_probabilities_rank_and_add_up_well(spark, sample_dir, name, outcome, least_area, most_bias):
+def test_probabilities_rank_and_add_up(spark, sample_dir, name, outcome, least_area, most_bias):
     rows = run(spark, name, sample_dir)
     assert area_under_curve(rows[outcome], rows.probability) >= least_area
     assert rows.probability.mean() == pytest.approx(rows[outcome].mean(), abs=most_bias)

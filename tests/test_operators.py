@@ -47,8 +47,8 @@ def test_tiles_equal_ntile_for_every_small_population(spark):
 def test_standings_equal_plain_windows(spark):
     row = F.col("id")
     amount = F.when(row % 3 == 0, 100).when(row % 50 != 1, F.hash(row) % 90_000 / 100)
-    shop = F.when(row % 4 > 0, row % 2)
-    rows = spark.range(5000).select(row, shop.alias("shop"), amount.cast("decimal(18,2)").alias("x"))
+    shop = F.when(row % 4 > 0, row % 2).alias("shop")
+    rows = spark.range(5000).select(row, shop, amount.cast("decimal(18,2)").alias("x"))
     highest_first = Window.partitionBy("shop").orderBy(F.desc("x"))
     expected = rows.select(
         row,
@@ -136,8 +136,9 @@ def test_components_of_a_long_chain_a_hub_and_a_loop(spark):
 def test_a_clique_ranks_like_its_links(spark):
     links, cliques = {(1, 2): 3, (2, 3): 1, (7, 8): 2}, [[2, 3, 4, 5], [4, 5, 6]]
     edges = [(*ends, weight) for pair, weight in links.items() for ends in permutations(pair)]
+    implied = [(*ends, 1) for nodes in cliques for ends in permutations(nodes, 2)]
     weights = defaultdict(Counter)
-    for a, b, weight in edges + [(*ends, 1) for nodes in cliques for ends in permutations(nodes, 2)]:
+    for a, b, weight in edges + implied:
         weights[a][b] += weight
     scores = dict.fromkeys(weights, 1 / 8)
     for _ in range(3):

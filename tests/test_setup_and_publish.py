@@ -72,7 +72,7 @@ def test_strict_storing_refuses_broken_tables_and_takes_clean_ones(spark, awkwar
     assert_rows(database.read(schema.BRANDS), "brand_id\n1")
 
 
-def test_a_stopped_run_resumes_with_only_the_unfinished_work(spark, data_root, tmp_path, monkeypatch):
+def test_a_restart_does_only_the_unfinished_work(spark, data_root, tmp_path, monkeypatch):
     def run():
         return publish.build_and_publish(spark, data_root / "sf0.001", tmp_path / "out", *ARGUMENTS)
 

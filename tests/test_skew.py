@@ -38,7 +38,7 @@ def test_stockouts_of_busy_positions_are_joined_across_slices(spark, tmp_path, s
         2: lambda step: 1 if step % 2 == 0 else -1,
         3: lambda step: 10_000 if step == 1500 else -1,
     }
-    movements = [(product, change(step)) for product, change in patterns.items() for step in range(2000)]
+    movements = [(key, change(step)) for key, change in patterns.items() for step in range(2000)]
     movements += [(draw.randrange(10, 500), draw.randint(-3, 3)) for _ in range(1000)]
     ledger = [
         {

@@ -23,8 +23,10 @@ class Inbox:
         self.stream = file_stream(spark, self._folder, table)
 
     def deliver(self, rows):
-        number = len(list(self._folder.iterdir()))
-        pq.write_table(arrow_table(self._table, rows), self._folder / f"{number}.parquet")
+        """Write under a hidden name first, so that a running stream never sees half a file."""
+        number, hidden = len(list(self._folder.iterdir())), self._folder / ".incoming"
+        pq.write_table(arrow_table(self._table, rows), hidden)
+        hidden.rename(self._folder / f"{number}.parquet")
 
 
 @pytest.mark.parametrize(
@@ -61,7 +63,8 @@ def test_a_table_of_many_files_is_streamed_where_it_lies(spark, make, tmp_path):
 
 
 def test_alerts_are_withdrawn_by_a_sale_or_an_empty_shelf(spark, make, tmp_path):
-    inbox, job = Inbox(spark, tmp_path, LEDGER), DeadStockAlerts(spark, tmp_path / "job", "0 seconds")
+    inbox = Inbox(spark, tmp_path, LEDGER)
+    job = DeadStockAlerts(spark, tmp_path / "job", interval="0 seconds")
     products = make(PRODUCTS, "product_id,product_name\n1,Pen\n2,Ink\n3,Pad")
     header = "warehouse_id,product_id,quantity_change,transaction_type,transaction_date"
     stream = job.start(inbox.stream, products, make(WAREHOUSES, "warehouse_id\n1"), "2023-12-31")
