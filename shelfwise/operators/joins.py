@@ -12,6 +12,7 @@ from shelfwise.functions.columns import ColumnOrName
 from shelfwise.runtime.session import fits_broadcast, shuffle_partitions
 
 SAMPLE_FRACTION = 0.01
+MIN_SAMPLED_ROWS = 10
 MAX_HOT_KEYS = 256
 SALTS_PER_PARTITION = 8
 
@@ -46,7 +47,8 @@ class SkewGuard:
             .take(MAX_HOT_KEYS)
         )
         total = max((row.sampled for row in counts), default=0)
-        hot = [row for row in counts if row.sampled >= max(2, total / (2 * self._partitions))]
+        least = max(MIN_SAMPLED_ROWS, total / (2 * self._partitions))
+        hot = [row for row in counts if row.sampled >= least]
         return {key: [row[key] for row in hot if row.counted_key == key] for key in self._keys}
 
     def join(self, facts: DataFrame, lookup: DataFrame, key: str, how: str = "inner") -> DataFrame:

@@ -91,11 +91,13 @@ class PairCounts:
         return self._table.read()
 
     def _add(self, gains: DataFrame, label: str) -> None:
+        gains, key = materialize(gains), list(_PAIR)
+        before = self.read().join(gains, key, "left_semi")
         counts = (
             (F.coalesce(name, F.lit(0)) + F.col("gain")).alias(name)
             for name in ("frequency", "added")
         )
-        self._table.upsert(gains.join(self.read(), [*_PAIR], "left").select(*_PAIR, *counts), label)
+        self._table.upsert(gains.join(before, key, "left").select(*key, *counts), label)
 
 
 def _pair_gains(earlier_lines: DataFrame, new_lines: DataFrame, products: DataFrame) -> DataFrame:

@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shelfwise.functions.dates import moment
 from shelfwise.schema import ARRIVAL_ORDER
 
 
@@ -17,11 +18,11 @@ def deliveries(feed: DataFrame) -> DataFrame:
 
 def arrival_batches(feed: DataFrame, count: int) -> list[DataFrame]:
     """Cut a feed by arrival time into up to ``count`` batches of similar size, oldest first."""
-    arrived = F.timestamp_diff("SECOND", F.lit("1970-01-01").cast("timestamp_ntz"), "received_at")
+    arrived = F.col("received_at")
     shares = [step / count for step in range(1, count)]
     cuts = feed.agg(F.percentile_approx(arrived, shares, 100)).first()[0] if shares else None
     batches = []
-    for cut in sorted(set(cuts or ())):
+    for cut in map(moment, sorted(set(cuts or ()))):
         batches.append(feed.where(arrived <= cut))
         feed = feed.where(arrived > cut)
     return [*batches, feed]

@@ -1,21 +1,11 @@
-"""What the streaming jobs have in common: a folder, a trigger and a place for state."""
+"""What the streaming jobs have in common: a folder, a trigger and labelled batches."""
 
 from __future__ import annotations
 
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
-
-# State grows with the data, so it belongs on disk and not on the executors' heaps. These apply
-# only where the session hasn't chosen otherwise.
-STATE_SETTINGS = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
-}
+from pyspark.sql.streaming import StreamingQuery
 
 
 class StreamingJob:
@@ -38,17 +28,10 @@ class StreamingJob:
         def apply_labelled(rows: DataFrame, number: int) -> None:
             apply(rows, f"batch_{number}")
 
-        return self._start(stream.writeStream.outputMode(mode).foreachBatch(apply_labelled))
-
-    def _start(self, writer: DataStreamWriter) -> StreamingQuery:
-        settings = self.spark.conf
-        unset = [name for name in STATE_SETTINGS if settings.get(name, None) is None]
-        writer = writer.option("checkpointLocation", f"{self.folder}/checkpoint")
-        try:
-            # A query copies the session's settings as it starts.
-            for name in unset:
-                settings.set(name, STATE_SETTINGS[name])
-            return writer.trigger(**self._trigger).start()
-        finally:
-            for name in unset:
-                settings.unset(name)
+        return (
+            stream.writeStream.outputMode(mode)
+            .foreachBatch(apply_labelled)
+            .option("checkpointLocation", f"{self.folder}/checkpoint")
+            .trigger(**self._trigger)
+            .start()
+        )

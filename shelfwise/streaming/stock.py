@@ -22,9 +22,19 @@ from shelfwise.inventory.dead_stock import (
 from shelfwise.inventory.positions import POSITION
 from shelfwise.operators.joins import join_null_safe
 from shelfwise.operators.movements import at_known_warehouses
+from shelfwise.runtime.session import default_settings
 from shelfwise.sources.stored import KeyedTable
 from shelfwise.streaming.job import StreamingJob
 
+# State grows with the catalogue, so it belongs on disk and not on the executors' heaps.
+STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
+
 
 class StockBalances(StreamingJob):
     """Stock on hand and its value per position.
@@ -57,7 +67,8 @@ class StockBalances(StreamingJob):
         )
         # A repeated batch is written again: its rows are totals, so that is harmless, and Spark
         # saves the state of a batch only if the batch is read to its end.
-        return self._start_batches(balances, self.table.upsert, mode="update")
+        with default_settings(self.spark, STATE_SETTINGS):
+            return self._start_batches(balances, self.table.upsert, mode="update")
 
     def read(self) -> DataFrame:
         return self.table.read()
@@ -88,7 +99,8 @@ class DeadStockAlerts(StreamingJob):
                 return
             activity = holding_activity(movements, products, warehouses).persist()
             try:
-                self.table.upsert(self._to_date(activity).withColumn("is_alert", is_alert), label)
+                holdings = self._to_date(activity).withColumn("is_alert", is_alert)
+                self.table.upsert(holdings.hint("rebalance"), label)
             finally:
                 activity.unpersist()
 

@@ -53,4 +53,5 @@ def test_stockouts_of_busy_positions_are_joined_across_slices(spark, tmp_path, s
     folder = write_tables(tmp_path, {LEDGER: ledger})
     with settings(spark, {"spark.sql.shuffle.partitions": str(slices)}):
         episodes = named_queries()["stockout_episodes"](spark, folder)
+        assert len(episodes.inputFiles()) > slices / 2, "the busy positions were not sliced"
         assert_matches_twin(episodes, "stockout_episodes", folder)

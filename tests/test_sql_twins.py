@@ -1,30 +1,44 @@
-"""Every query against the SQL that states its result."""
+"""Every query against the SQL that states its result, on sample, awkward and empty tables."""
+
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
 from shelfwise.catalog import named_queries
 from shelfwise.sql_twins import has_sql_twin
-from tests.support import assert_matches_twin
+from tests.support import assert_matches_twin, settings
 
 QUERIES = named_queries()
-EXACT = [name for name in QUERIES if has_sql_twin(name)]
-
-
-@pytest.mark.parametrize("name", EXACT)
-def test_sample_tables(spark, data_root, name):
-    folder = str(data_root / "sf0.001")
-    assert_matches_twin(QUERIES[name](spark, folder), name, folder)
 
 
-@pytest.mark.parametrize("name", EXACT)
-def test_awkward_tables_without_broadcasts(spark, awkward_dir, no_broadcasts, name):
-    assert_matches_twin(QUERIES[name](spark, awkward_dir), name, awkward_dir)
+@pytest.fixture(scope="module", params=["sample", "awkward_without_broadcasts", "empty"])
+def comparisons(request, spark, sample_dir, awkward_dir, empty_dir):
+    """The selected queries, run side by side because each is too small to fill the cores."""
+    folder, broadcast_limit = {
+        "sample": (sample_dir, "10m"),
+        "awkward_without_broadcasts": (awkward_dir, "-1"),
+        "empty": (empty_dir, "10m"),
+    }[request.param]
+    selected = [
+        item.callspec.params["name"]
+        for item in request.session.items
+        if item.module is request.module and item.callspec.params["comparisons"] == request.param
+    ]
+
+    def compare(name):
+        result = QUERIES[name](spark, folder)
+        if has_sql_twin(name):
+            assert_matches_twin(result, name, folder)
+        else:
+            assert result.isEmpty() == (folder == empty_dir)
+
+    with (
+        settings(spark, {"spark.sql.autoBroadcastJoinThreshold": broadcast_limit}),
+        ThreadPoolExecutor(4) as pool,
+    ):
+        return {name: pool.submit(compare, name) for name in selected}
 
 
 @pytest.mark.parametrize("name", QUERIES)
-def test_empty_tables(spark, empty_dir, name):
-    result = QUERIES[name](spark, empty_dir)
-    if name in EXACT:
-        assert_matches_twin(result, name, empty_dir)
-    else:
-        assert result.isEmpty()
+def test_query(comparisons, name):
+    comparisons[name].result()

@@ -7,10 +7,9 @@ from pyspark.errors import StreamingQueryException
 from shelfwise.schema import CUSTOMERS, LEDGER, ORDER_FEED, ORDERS, PRODUCTS, WAREHOUSES
 from shelfwise.streaming import queries
 from shelfwise.streaming.inputs import file_stream, replay
-from shelfwise.streaming.job import STATE_SETTINGS
 from shelfwise.streaming.returns import ReturnedOrdersLog
 from shelfwise.streaming.sales import CustomerTotals
-from shelfwise.streaming.stock import DeadStockAlerts
+from shelfwise.streaming.stock import STATE_SETTINGS, DeadStockAlerts
 from tests.support import arrow_table, assert_matches_twin, assert_rows, interrupted_at
 
 
