@@ -72,7 +72,7 @@ def _pairs_with_leaders(large: DataFrame, leaders: int) -> DataFrame:
         .select("group", F.col("item").alias("leader"))
     )
     return (
-        large.join(leading, "group")
+        lookup_join(large, leading, "group", spread_by="item")
         .where(F.col("item") != F.col("leader"))
         .select(F.least("item", "leader"), F.greatest("item", "leader"))
         .toDF(*PAIR)

@@ -13,7 +13,7 @@ from shelfwise.functions.dates import Moment, days_between, moment
 from shelfwise.functions.money import from_cents, money, to_cents, whole_quotient
 from shelfwise.inventory.dead_stock import IDLE_DAYS, is_dead
 from shelfwise.inventory.positions import POSITION
-from shelfwise.operators.joins import join_null_safe
+from shelfwise.operators.joins import broadcast_if_tiny, join_null_safe
 from shelfwise.operators.movements import at_known_warehouses, gross_units, net_units
 from shelfwise.runtime.scratch import materialize
 
@@ -64,7 +64,7 @@ def clearance_markdown_plan(
         products.select("product_id", category_code(), "unit_price", "unit_cost"), "product_id"
     )
     return (
-        join_null_safe(positions, learned.select("category", "elasticity"), ["category"], "left")
+        join_null_safe(positions, broadcast_if_tiny(learned), ["category"], "left")
         .withColumn("elasticity", elasticity)
         .withColumn("unchanged", F.when(is_priced, outcome(F.lit(0))))
         .withColumn("best", F.when(is_priced, F.array_max(outcomes)))

@@ -44,7 +44,7 @@ def holding_activity(ledger: DataFrame, products: DataFrame, warehouses: DataFra
         time.alias("last_movement_at"),
     )
     positions = combined_activity(movements, *POSITION)
-    named = positions.join(warehouses, "warehouse_id").join(products, "product_id")
+    named = at_known_warehouses(positions, warehouses).join(products, "product_id")
     return combined_activity(named, *HOLDING)
 
 

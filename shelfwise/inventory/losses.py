@@ -71,6 +71,8 @@ def shrinkage_by_warehouse(
         cost(SALE, F.col("gross_units")).alias("cogs"),
     )
     lost = F.col("damage_cost") + F.col("recount_cost")
-    return at_known_warehouses(months, warehouses).withColumns(
-        {"period": month_label("period"), "shrinkage_percent": percent(lost, "cogs")}
+    return (
+        at_known_warehouses(months, warehouses)
+        .withColumn("period", month_label("period"))
+        .select(*months.columns, percent(lost, "cogs").alias("shrinkage_percent"))
     )

@@ -9,6 +9,7 @@ from shelfwise.functions.codes import is_sale
 from shelfwise.functions.dates import Moment, days_before, moment
 from shelfwise.functions.money import whole_quotient
 from shelfwise.inventory.positions import POSITION
+from shelfwise.operators.joins import broadcast_if_tiny
 from shelfwise.operators.movements import at_known_warehouses, dated_between, gross_units, net_units
 
 SALES_RATE_DAYS = 90
@@ -42,7 +43,7 @@ def reorder_alerts(
     return (
         at_known_warehouses(selling, warehouses)
         .join(products, "product_id")
-        .join(suppliers.where(lead_time > 0), "supplier_id")
+        .join(broadcast_if_tiny(suppliers.where(lead_time > 0)), "supplier_id")
         .select(*POSITION, "supplier_id", "on_hand", sold, demand.alias("lead_time_demand"))
         .withColumn("shortfall", F.col("lead_time_demand") - F.col("on_hand"))
         .where(F.col("shortfall") > 0)

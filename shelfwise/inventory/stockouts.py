@@ -41,12 +41,9 @@ def stockout_episodes(ledger: DataFrame) -> DataFrame:
 def _sliced(movements: DataFrame) -> DataFrame:
     """Add each movement's ``slice`` and the ``opening`` balance of its position in that slice."""
     slices = shuffle_partitions(movements.sparkSession)
+    ranges = movements.repartitionByRange(slices, *POSITION, *_BOOKING_ORDER)
     # Range bounds come from a sample, so the slices are stored before anything relies on them.
-    sliced = materialize(
-        movements.repartitionByRange(slices, *POSITION, *_BOOKING_ORDER).withColumn(
-            "slice", F.spark_partition_id()
-        )
-    )
+    sliced = materialize(ranges.withColumn("slice", F.spark_partition_id()))
     openings = F.broadcast(_openings_at_cuts(sliced))
     return sliced.join(openings, ["slice", *POSITION], "left").fillna({"opening": 0})
 

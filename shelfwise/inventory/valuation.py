@@ -9,7 +9,7 @@ from shelfwise.functions.codes import category_code
 from shelfwise.functions.dates import Day, Moment, day, moment, month_start
 from shelfwise.functions.money import from_cents, money, ratio, to_cents
 from shelfwise.inventory.positions import POSITION, closing_balances, daily_balances
-from shelfwise.operators.movements import dated_between, net_units
+from shelfwise.operators.movements import at_known_warehouses, dated_between, net_units
 
 
 def stock_valuation(
@@ -24,7 +24,7 @@ def stock_valuation(
         dated_between(ledger, last=moment(as_of))
         .groupBy(*POSITION)
         .agg(F.sum(net_units()).alias("units"))
-        .join(warehouses, "warehouse_id")
+        .transform(at_known_warehouses, warehouses)
         .join(products, "product_id")
         .groupBy("location_name", "product_name", "sku", "unit_cost")
         .agg(F.sum("units").alias("historical_quantity"))

@@ -8,7 +8,7 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfwise.operators.joins import SkewGuard, union_all
+from shelfwise.operators.joins import SALTS_PER_PARTITION, SkewGuard, union_all
 from shelfwise.runtime.scratch import materialize
 from shelfwise.runtime.session import shuffle_partitions
 
@@ -154,7 +154,7 @@ class Groups:
                 .groupBy(*keys, "item")
                 .agg(F.sum("copies").alias("copies"))
             )
-            large = counted.join(counted.groupBy(*keys).agg(F.count("copies").alias("size")), keys)
+            large = _with_size(counted, keys)
             members = guard.join(members, large_ids, "group", "left_anti")
         # The large groups have been taken out, so no list is longer than BLOCK_SIZE.
         small = members.groupBy(*keys).agg(F.collect_list("item").alias("items"))
@@ -216,5 +216,14 @@ def with_both_items(pairs: DataFrame, per_item: DataFrame, occurrences: DataFram
     return pairs
 
 
+def _with_size(members: DataFrame, keys: list[str]) -> DataFrame:
+    """Add the ``size`` of each row's group. It is counted and joined back in salted parts."""
+    salts = shuffle_partitions(members.sparkSession) * SALTS_PER_PARTITION
+    salted = members.withColumn("salt", F.pmod(F.hash("item"), F.lit(salts)))
+    parts = salted.groupBy(*keys, "salt").agg(F.count("copies").alias("size"))
+    sizes = parts.withColumn("size", F.sum("size").over(Window.partitionBy(*keys)))
+    return salted.join(sizes, [*keys, "salt"]).drop("salt")
+
+
 def _one_copy() -> Column:
     return F.lit(1).cast("long").alias("copies")

@@ -9,12 +9,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfwise.functions.columns import ColumnOrName
-from shelfwise.runtime.session import fits_broadcast, shuffle_partitions
+from shelfwise.runtime.session import estimated_bytes, fits_broadcast, shuffle_partitions
 
 SAMPLE_FRACTION = 0.01
 MIN_SAMPLED_ROWS = 10
 MAX_HOT_KEYS = 256
 SALTS_PER_PARTITION = 8
+TINY_BYTES = 256 * 1024
 
 
 class SkewGuard:
@@ -78,6 +79,14 @@ def lookup_join(
     return SkewGuard(facts, key, spread_by=spread_by).join(facts, lookup, key, how)
 
 
+def broadcast_if_tiny(rows: DataFrame) -> DataFrame:
+    """Broadcast rows that are measurably tiny, even where automatic broadcasts are off.
+
+    A shuffle on the few keys of such a table, warehouses for one, would use only as many tasks.
+    """
+    return F.broadcast(rows) if estimated_bytes(rows) <= TINY_BYTES else rows
+
+
 def join_null_safe(
     left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner"
 ) -> DataFrame:

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from shelfwise.functions.codes import is_sale
 from shelfwise.functions.columns import ColumnOrName
+from shelfwise.operators.joins import broadcast_if_tiny
 from shelfwise.runtime.session import fits_broadcast
 
 DAY_COLUMN = "transaction_day"
@@ -74,4 +75,6 @@ def units_with_product(ledger: DataFrame, products: DataFrame, *by: ColumnOrName
 
 
 def at_known_warehouses(rows: DataFrame, warehouses: DataFrame) -> DataFrame:
-    return rows.join(warehouses, "warehouse_id", "left_semi")
+    """The rows whose warehouse exists, with its ``location_name``."""
+    locations = warehouses.select("warehouse_id", "location_name")
+    return rows.join(broadcast_if_tiny(locations), "warehouse_id")

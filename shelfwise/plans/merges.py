@@ -39,15 +39,15 @@ ORDER_VERSION = ("changed_at", "feed_id")
 def merge_orders(database: Database, batch: DataFrame, parents: Tables) -> None:
     """Merge a batch of the order feed. Batches may come in any order."""
     orders = database[ORDERS]
-    screened = screen_rows(_wrapped(batch), ORDER_FEED, parents, ORDERS.key)
-    changes = order_changes(orders.read(), screened.where(is_accepted()))
+    screened = materialize(screen_rows(_wrapped(batch), ORDER_FEED, parents, ORDERS.key))
+    changes = order_changes(orders, screened.where(is_accepted()))
     _commit(orders, changes, screened, ORDER_FEED)
 
 
-def order_changes(stored: DataFrame, versions: DataFrame) -> DataFrame:
+def order_changes(orders: KeyedTable, versions: DataFrame) -> DataFrame:
     """The rows to upsert: each order's latest offered version, if it is newer than the stored."""
     offered = versions.select(*ORDER_FEED.columns)
-    current = rows_touched_by(stored, offered, "order_id").select(
+    current = orders.read_keys(offered).select(
         "order_id",
         F.col("customer_id").alias("previous_customer_id"),
         *_standing(ORDER_VERSION),

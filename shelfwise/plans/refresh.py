@@ -92,7 +92,7 @@ class PairCounts:
 
     def _add(self, gains: DataFrame, label: str) -> None:
         gains, key = materialize(gains), list(_PAIR)
-        before = self.read().join(gains, key, "left_semi")
+        before = self._table.read_keys(gains)
         counts = (
             (F.coalesce(name, F.lit(0)) + F.col("gain")).alias(name)
             for name in ("frequency", "added")

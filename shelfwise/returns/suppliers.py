@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from shelfwise.functions.codes import category_code, is_return, is_sale
 from shelfwise.functions.columns import sum_or_zero
 from shelfwise.functions.money import from_cents, money, ratio, to_cents
-from shelfwise.operators.joins import join_null_safe
+from shelfwise.operators.joins import broadcast_if_tiny, join_null_safe
 from shelfwise.operators.movements import gross_units, net_units
 from shelfwise.runtime.scratch import materialize
 
@@ -24,7 +24,7 @@ def supplier_performance(
     return (
         _sold_and_returned(ledger, net_units())
         .join(products, "product_id")
-        .join(suppliers, "supplier_id")
+        .join(broadcast_if_tiny(suppliers), "supplier_id")
         .groupBy("supplier_name")
         .agg(
             F.count("*").alias("products_supplied"),

@@ -12,7 +12,7 @@ from __future__ import annotations
 import hashlib
 import re
 import uuid
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -220,8 +220,17 @@ class KeyedTable(StoredTable):
         return self.append(rows, label)
 
     def read(self) -> DataFrame:
+        return self.read_some(lambda rows: rows)
+
+    def read_keys(self, wanted: DataFrame) -> DataFrame:
+        """The current rows of the keys that occur in ``wanted``."""
+        keys = wanted.select(*self.key).distinct()
+        return self.read_some(lambda rows: join_null_safe(rows, keys, self.key, "left_semi"))
+
+    def read_some(self, choose: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        """The current rows that pass a filter, which thins the snapshot before it is joined."""
         first, *later = self._layers(self._required_commits())
-        base = self.read_commits([first])
+        base = choose(self.read_commits([first]))
         if not later:
             return base
         changed = self._scan(later, self._row_schema(), _ACCEPTED)
@@ -229,7 +238,7 @@ class KeyedTable(StoredTable):
         if len(later) > 1:
             age = F.row_number().over(Window.partitionBy(*self.key).orderBy(F.desc("commit")))
             changed = changed.withColumn("_age", age).where(F.col("_age") == 1)
-        return kept.unionByName(changed.select(*base.columns))
+        return kept.unionByName(choose(changed.select(*base.columns)))
 
     def obsolete_folders(self) -> list[str]:
         commits = self.commits()

@@ -60,7 +60,7 @@ class CustomerTotals(StreamingJob):
         def update(versions: DataFrame, label: str) -> None:
             if not self.orders.has(label):
                 identified = versions.where(F.isnotnull("order_id"))
-                self.orders.upsert(order_changes(self.orders.read(), identified), label)
+                self.orders.upsert(order_changes(self.orders, identified), label)
             if not self.table.has(label):
                 self.table.upsert(self._recount(known), label)
 
@@ -76,8 +76,8 @@ class CustomerTotals(StreamingJob):
             .select(F.explode(F.array("customer_id", "previous_customer_id")).alias("customer_id"))
             .distinct()
         )
-        theirs = lookup_join(
-            self.orders.read(), affected, "customer_id", "left_semi", spread_by="order_id"
+        theirs = self.orders.read_some(
+            lambda rows: lookup_join(rows, affected, "customer_id", spread_by="order_id")
         )
         return affected.join(known, "customer_id").join(
             customer_totals(theirs), "customer_id", "left"

@@ -20,7 +20,6 @@ from shelfwise.inventory.dead_stock import (
     is_dead,
 )
 from shelfwise.inventory.positions import POSITION
-from shelfwise.operators.joins import join_null_safe
 from shelfwise.operators.movements import at_known_warehouses
 from shelfwise.runtime.session import default_settings
 from shelfwise.sources.stored import KeyedTable
@@ -114,6 +113,5 @@ class DeadStockAlerts(StreamingJob):
         """A batch's holdings with their earlier activity added."""
         if not self.table.exists():
             return activity
-        stored = self.table.read().select(*activity.columns)
-        before = join_null_safe(stored, activity.select(*HOLDING), HOLDING, "left_semi")
+        before = self.table.read_keys(activity).select(*activity.columns)
         return combined_activity(activity.unionByName(before), *HOLDING)

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from shelfwise.operators import groups
 from shelfwise.operators.graphs import connected_components, weighted_pagerank
 from shelfwise.operators.groups import PAIR, Groups
-from shelfwise.operators.joins import SkewGuard, lookup_join
+from shelfwise.operators.joins import SkewGuard, broadcast_if_tiny, lookup_join
 from shelfwise.operators.ranking import assign_identity, tile, with_standing
 from shelfwise.operators.repeats import possible_repeats
 from tests.support import assert_same_rows, settings, tuples
@@ -83,6 +83,11 @@ def test_salted_join_spreads_hot_and_null_keys(spark, skewed_facts, no_broadcast
     assert max(loads.values()) < 30_000 / 6
 
 
+def test_only_tiny_tables_are_marked_for_broadcast(spark):
+    tiny, large = spark.range(100), spark.range(1_000_000)
+    assert broadcast_if_tiny(tiny) is not tiny and broadcast_if_tiny(large) is large
+
+
 def test_possible_repeats_keep_every_repeat_and_little_else(spark):
     extra = [-1, 63, 64, 2**62, 2**62, None]
     ids = spark.range(-50_000, 50_000).union(spark.range(1).select(F.explode(F.lit(extra))))

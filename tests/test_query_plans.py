@@ -22,9 +22,12 @@ def plan_of(spark, sample_dir, capsys):
 
 
 @pytest.mark.parametrize("name", [*STANDARD_REPORTS, "category_performance", "assign_identity"])
-def test_plans_stay_parallel_and_force_no_broadcast(plan_of, no_broadcasts, name):
+def test_plans_stay_parallel_and_broadcast_nothing_that_grows(plan_of, no_broadcasts, name):
     plan = plan_of(name)
-    assert not [operator for operator in (*SLOW_OPERATORS, "Broadcast") if operator in plan]
+    assert not [operator for operator in SLOW_OPERATORS if operator in plan]
+    broadcast_keys = re.findall(r"\) BroadcastExchange\nInput \[\d+\]: \[(\w+)#", plan)
+    assert len(broadcast_keys) == plan.count(") BroadcastExchange")
+    assert set(broadcast_keys) <= {"warehouse_id", "supplier_id"}
     unpartitioned = re.findall(r"windowspecdefinition\((\w+)#\d+L? (?:ASC|DESC)", plan)
     assert set(unpartitioned) <= BOUNDED_ORDERINGS
 
