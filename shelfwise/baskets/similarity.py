@@ -1,34 +1,39 @@
 """Products bought by much the same customers, found by locality-sensitive hashing.
 
-In each band, a hash puts the customers in a random order. A product's bucket is its first and
-its last buyer, so two products with Jaccard similarity J share it with a chance of about J
-squared. The two buyers always differ, so a walk-in account that has bought everything can't fill
-a bucket by itself. Pairs that share several buckets are then compared exactly.
+In each band, a hash puts the customers in a random order, and a product is filed under the couple
+of its first and its last buyer. Two products with Jaccard similarity J pick the same couple with
+a chance of about J squared. Those that have two couples in common are then compared exactly.
+
+Accounts that have bought nearly everything count like any other, yet cause no flood of
+candidates: one such account can't make a couple, and two make only one.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfwise.functions.codes import is_standing_order
 from shelfwise.operators.groups import PAIR, Groups, with_both_items
+from shelfwise.operators.joins import lookup_join
 from shelfwise.operators.order_lines import order_lines
 from shelfwise.runtime.scratch import materialize
-from shelfwise.runtime.session import shuffle_partitions
+from shelfwise.runtime.session import file_count
 
+MIN_BUYERS = 5
 MIN_SIMILARITY = 0.3
 # These find a pair at the least similarity with a chance of 99%, and closer pairs more surely.
 BANDS = 96
-MIN_SHARED_BANDS = 2
-# As many bands as one aggregate can take and still be compiled into a single function.
-BANDS_PER_ROW = 24
+MIN_SHARED_COUPLES = 2
+# Few enough that one aggregate over them is still compiled into a single function.
+BANDS_PER_PART = 16
+
 
+def similar_products(orders: DataFrame, order_items: DataFrame, products: DataFrame) -> DataFrame:
+    """Nearly all pairs whose buyers overlap by ``MIN_SIMILARITY``, with their exact similarity.
 
-def similar_products(
-    orders: DataFrame, order_items: DataFrame, products: DataFrame, min_buyers: int = 5
-) -> DataFrame:
-    """Nearly all pairs whose buyers overlap by ``MIN_SIMILARITY``, with their exact similarity."""
+    Only products with at least ``MIN_BUYERS`` take part.
+    """
     lines = order_lines(
         order_items,
         orders.where(is_standing_order()).select("order_id", "customer_id").dropna(),
@@ -36,51 +41,62 @@ def similar_products(
     )
     # With each product's buyers stored together, its bands are reduced before any shuffle.
     purchases = materialize(
-        lines.select("product_id", "customer_id")
+        lines.select(F.col("product_id").alias("item"), "customer_id")
         .distinct()
-        .repartitionByRange(shuffle_partitions(orders.sparkSession), "product_id", "customer_id")
+        .repartitionByRange(file_count(order_items), "item", "customer_id")
     )
-    candidates = materialize(_candidates(purchases, min_buyers))
+    candidates = materialize(_candidates(purchases))
 
     a_is_smaller = F.col("buyers_a") <= F.col("buyers_b")
     product_a, product_b = map(F.col, PAIR)
     shared = F.count("*")
+    by_smaller = candidates.withColumn("item", F.when(a_is_smaller, product_a).otherwise(product_b))
     return (
-        candidates.withColumn("product_id", F.when(a_is_smaller, product_a).otherwise(product_b))
-        .join(purchases, "product_id")
-        .withColumn("product_id", F.when(a_is_smaller, product_b).otherwise(product_a))
-        .join(purchases, ["product_id", "customer_id"], "left_semi")
+        lookup_join(purchases, by_smaller, "item", spread_by="customer_id")
+        .withColumn("item", F.when(a_is_smaller, product_b).otherwise(product_a))
+        .join(purchases, ["item", "customer_id"], "left_semi")
         .groupBy(product_a.alias("product_a"), product_b.alias("product_b"), "buyers_a", "buyers_b")
         .agg((shared / (F.col("buyers_a") + F.col("buyers_b") - shared)).alias("similarity"))
         .where(F.col("similarity") >= MIN_SIMILARITY)
     )
 
 
-def _candidates(purchases: DataFrame, min_buyers: int) -> DataFrame:
-    """The pairs that share enough buckets and are near enough in size to be similar."""
-    seed = F.col("seed")
-    draws = {f"draw_{band}": F.xxhash64(seed.bitwiseXOR(band)) for band in range(BANDS_PER_ROW)}
-    signatures = materialize(
-        purchases.withColumn("row", F.explode(F.sequence(F.lit(1), F.lit(BANDS // BANDS_PER_ROW))))
-        .withColumn("seed", F.xxhash64("customer_id", "row"))
-        .withColumns(draws)
-        .groupBy(F.col("product_id").alias("item"), "row")
-        .agg(
-            F.count("*").alias("buyers"),
-            F.array(*(F.xxhash64(F.min(draw), F.max(draw)) for draw in draws)).alias("buckets"),
-        )
-        .where(F.col("buyers") >= min_buyers)
-    )
-    entries = signatures.select("item", F.explode("buckets").alias("bucket"))
+def _candidates(purchases: DataFrame) -> DataFrame:
+    """The pairs that share enough couples and are near enough in size to be similar."""
+    signatures = materialize(_signatures(purchases))
+    entries = signatures.select("item", F.explode("couples").alias("couple"))
     close = (
-        Groups.gather(entries, "bucket", "item", spread_by="item")
-        .pairs()
+        Groups.gather(entries, "couple", "item", spread_by="item")
+        .distinct()
+        .with_pairs()
+        .recurring_pairs(MIN_SHARED_COUPLES)
         .groupBy(*PAIR)
         .count()
-        .where(F.col("count") >= MIN_SHARED_BANDS)
+        .where(F.col("count") >= MIN_SHARED_COUPLES)
         .drop("count")
     )
-    buyers = signatures.where(F.col("row") == 1).select("item", "buyers")
-    sized = with_both_items(close, buyers, purchases.withColumnRenamed("product_id", "item"))
+    buyers = signatures.where(F.col("part") == 1).select("item", "buyers")
     sizes = "buyers_a", "buyers_b"
-    return sized.where(F.least(*sizes) / F.greatest(*sizes) >= MIN_SIMILARITY)
+    return with_both_items(close, buyers, purchases).where(
+        F.least(*sizes) / F.greatest(*sizes) >= MIN_SIMILARITY
+    )
+
+
+def _signatures(purchases: DataFrame) -> DataFrame:
+    """Per product and ``part`` of the bands: its ``buyers``, and the ``couples`` that it picks."""
+    parts = F.sequence(F.lit(1), F.lit(BANDS // BANDS_PER_PART))
+    seed = F.col("seed")
+    draws = {f"draw_{band}": F.xxhash64(seed.bitwiseXOR(band)) for band in range(BANDS_PER_PART)}
+
+    def couple(draw: str) -> Column:
+        return F.min_by("buyer", draw).bitwiseXOR(F.max_by("buyer", draw))
+
+    return (
+        purchases.select("item", F.xxhash64("customer_id").alias("buyer"))
+        .withColumn("part", F.explode(parts))
+        .withColumn("seed", F.xxhash64("buyer", "part"))
+        .withColumns(draws)
+        .groupBy("item", "part")
+        .agg(F.count("*").alias("buyers"), F.array(*map(couple, draws)).alias("couples"))
+        .where(F.col("buyers") >= MIN_BUYERS)
+    )

@@ -30,7 +30,8 @@ def cluster_customers(
     """Group the ordering customers by k-means on recency, frequency and spend.
 
     The measures are taken as logarithms, so that a few huge accounts don't get a cluster to
-    themselves, and standardised, so that each weighs the same.
+    themselves, and standardised, so that each weighs the same. Clusters are numbered from 0 in
+    order of spend.
     """
     measures = materialize(dated_measures(customers, orders, as_of))
     if measures.isEmpty():
@@ -39,7 +40,7 @@ def cluster_customers(
     learner = KMeans(k=clusters, maxIter=MAX_ITERATIONS, tol=TOLERANCE, seed=seed)
     model = learner.fit(points.select(array_to_vector(F.col("point")).alias("features")))
     fitted = [centre.tolist() for centre in model.clusterCenters()]
-    centres = _occupied_centres(points, fitted, clusters)
+    centres = sorted(_occupied_centres(points, fitted, clusters), key=lambda centre: centre[::-1])
     return points.select(*measures.columns, _nearest(centres)["cluster_id"].alias("cluster_id"))
 
 

@@ -7,8 +7,8 @@ import pytest
 
 from shelfwise.catalog import named_queries
 from shelfwise.operators import groups
-from shelfwise.schema import LEDGER
-from tests.support import assert_matches_twin, settings, write_tables
+from shelfwise.schema import LEDGER, ORDER_ITEMS, ORDERS, PRODUCTS
+from tests.support import assert_matches_twin, assert_rows, settings, write_tables
 
 
 @pytest.mark.parametrize(
@@ -30,6 +30,21 @@ def test_results_are_the_same_when_many_baskets_count_as_large(spark, data_root,
     assert_matches_twin(named_queries()[name](spark, folder), name, folder)
 
 
+def test_two_accounts_that_buy_everything_count_towards_similarity(spark, tmp_path):
+    products = range(2 * groups.BLOCK_SIZE)
+    buyers = {product: [-1, -2, *range(3 * product, 3 * product + 3)] for product in products}
+    buyers[1][-1] = buyers[0][-1]
+    lines = [(product, buyer) for product, theirs in buyers.items() for buyer in theirs]
+    rows = [
+        {"order_id": n, "order_item_id": n, "product_id": item, "customer_id": who, "status": "NEW"}
+        for n, (item, who) in enumerate(lines)
+    ]
+    catalogue = [{"product_id": product} for product in products]
+    folder = write_tables(tmp_path, {PRODUCTS: catalogue, ORDERS: rows, ORDER_ITEMS: rows})
+    similar = named_queries()["approx_similar_products"](spark, folder)
+    assert_rows(similar, f"product_a,product_b,similarity\n0,1,{3 / 7}")
+
+
 @pytest.mark.parametrize("slices", [3, 64])
 def test_stockouts_of_busy_positions_are_joined_across_slices(spark, tmp_path, slices):
     draw = random.Random(slices)
