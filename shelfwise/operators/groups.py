@@ -179,9 +179,9 @@ class Groups:
         def dealt(members: DataFrame, own: str, other: str) -> DataFrame:
             placed = members.withColumn(f"block_{own}", F.pmod(F.xxhash64("item"), blocks))
             copied = placed.withColumn(f"block_{other}", F.explode(all_blocks))
-            # A fixed number keeps Spark from merging partitions that are small only in bytes.
+            # These rows look small but aren't, so Spark may neither coalesce nor broadcast them.
             partitions = shuffle_partitions(members.sparkSession)
-            return self._side(copied, own).repartition(partitions, *tile)
+            return self._side(copied, own).repartition(partitions, *tile).hint("merge")
 
         return self._as_pairs(dealt(left, "a", "b").join(dealt(right, "b", "a"), tile))
 

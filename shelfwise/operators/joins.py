@@ -55,11 +55,13 @@ class SkewGuard:
     def join(self, facts: DataFrame, lookup: DataFrame, key: str, how: str = "inner") -> DataFrame:
         """Join the table's rows, or rows derived from them, to a lookup with few rows per key.
 
-        If a side is small enough, Spark broadcasts it and skew is harmless. Otherwise the rows
+        A lookup that is small enough is broadcast, and then skew is harmless. Otherwise the rows
         of each hot key are dealt over many tasks, each with its own copy of the lookup row.
         ``how`` is inner, left, left_semi or left_anti.
         """
-        if fits_broadcast(lookup) or fits_broadcast(facts) or not self.hot_values[key]:
+        if fits_broadcast(lookup):
+            return facts.join(F.broadcast(lookup), key, how)
+        if fits_broadcast(facts) or not self.hot_values[key]:
             return facts.join(lookup, key, how)
         is_hot = F.col(key).isin(self.hot_values[key])
         salts = self._partitions * SALTS_PER_PARTITION

@@ -50,7 +50,7 @@ def order_changes(orders: KeyedTable, versions: DataFrame) -> DataFrame:
     current = orders.read_keys(offered).select(
         "order_id",
         F.col("customer_id").alias("previous_customer_id"),
-        *_standing(ORDER_VERSION),
+        *_stored_state(ORDER_VERSION),
     )
     latest = last_per_key(offered, "order_id", ORDER_VERSION).join(current, "order_id", "left")
     return clean_codes(_newer(latest, ORDER_VERSION).fillna({"origin": INSERTED}), ORDERS)
@@ -68,7 +68,7 @@ def upsert_products(database: Database, batch: DataFrame, parents: Tables) -> No
     values = [name for name in PRODUCTS.columns if name != PRODUCTS.key]
     offers = last_per_key(screened.where(is_accepted()).select(*ARRIVAL_ORDER, *values), "sku")
 
-    current = stored.select("product_id", "sku", *_standing(ARRIVAL_ORDER))
+    current = stored.select("product_id", "sku", *_stored_state(ARRIVAL_ORDER))
     updates = _newer(lookup_join(current, offers, "sku", spread_by="product_id"), ARRIVAL_ORDER)
 
     known_skus = rows_touched_by(stored.select("sku").distinct(), screened, "sku")
@@ -110,7 +110,7 @@ def _wrapped(batch: DataFrame) -> DataFrame:
     return deliveries(batch).withColumn("delivery", F.struct(*batch.columns))
 
 
-def _standing(version: Sequence[str]) -> tuple[Column, Column]:
+def _stored_state(version: Sequence[str]) -> tuple[Column, Column]:
     """A stored row's version, all null if no feed has touched it, and its origin once changed."""
     return (
         F.struct(*version).alias("stored_version"),

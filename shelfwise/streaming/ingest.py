@@ -54,8 +54,9 @@ class LedgerIngest(StreamingJob):
             return
         unseen = deliveries(batch)
         if self.table.exists():
-            days = batch.agg(F.collect_set("received_date")).first()[0]
-            seen = self.table.appended().where(F.col("received_date").isin(days))
+            arrival_day = F.unix_date("received_date")
+            days = batch.agg(F.collect_set(arrival_day)).first()[0]
+            seen = self.table.appended().where(arrival_day.isin(days))
             unseen = unseen.join(seen, "feed_id", "left_anti")
         screened = screen_rows(unseen, LEDGER_FEED, parents, LEDGER.key)
         self.table.append(screened.hint("rebalance", "received_date"), label)

@@ -68,10 +68,12 @@ def test_hot_values_are_found_per_key(skewed_facts):
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
-def test_salted_join_equals_plain_join(spark, skewed_facts, no_broadcasts, how):
-    lookup = spark.range(1, 30_000, 2).select(F.col("id").alias("key"), F.hash("id").alias("value"))
+def test_salted_join_equals_plain_join(spark, skewed_facts, no_broadcasts, capsys, how):
+    lookup = spark.range(1, 90_000, 2).select(F.col("id").alias("key"), F.hash("id").alias("value"))
     plain = skewed_facts.join(lookup, "key", how)
     salted = lookup_join(skewed_facts, lookup, "key", how, spread_by="id")
+    salted.explain()
+    assert "_salt" in capsys.readouterr().out
     assert_same_rows(tuples(salted.select(*plain.columns)), tuples(plain))
 
 

@@ -56,11 +56,23 @@ def test_upserts_and_quarantine_survive_the_merging_of_changes(spark, tmp_path,
     assert not any(folder in file for folder in obsolete for file in table.read().inputFiles())
 
 
-def test_a_cluster_must_name_its_shared_folder():
-    def cluster(configuration):
-        context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
-        return SimpleNamespace(sparkContext=context, conf=configuration)
+def session_on(master, configuration):
+    """A stand-in for a session, with only what the choice of a shared folder looks at."""
+    chosen = [None]
+    context = SimpleNamespace(
+        master=master, getCheckpointDir=lambda: chosen[-1], setCheckpointDir=chosen.append
+    )
+    return SimpleNamespace(sparkContext=context, conf=configuration)
+
 
-    assert shared_folder(cluster({"spark.checkpoint.dir": "hdfs:///work/"})) == "hdfs:///work"
+def test_a_cluster_must_name_its_shared_folder():
+    named = session_on("yarn", {"spark.checkpoint.dir": "hdfs:///work/"})
+    assert shared_folder(named) == "hdfs:///work"
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
-        shared_folder(cluster({}))
+        shared_folder(session_on("yarn", {}))
+
+
+def test_a_local_session_gets_one_temporary_folder(tmp_path, monkeypatch):
+    monkeypatch.setattr("tempfile.tempdir", str(tmp_path))
+    local = session_on("local[2]", {})
+    assert shared_folder(local) == shared_folder(local) == str(next(tmp_path.iterdir()))
