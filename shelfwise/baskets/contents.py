@@ -19,6 +19,7 @@ def gather_baskets(order_items: DataFrame, products: DataFrame) -> Groups:
 
 
 def frequencies(pairs: DataFrame) -> DataFrame:
+    """Pairs from ``Groups`` summed over all baskets."""
     return pairs.groupBy(*PAIR).agg(F.sum("copies").alias("frequency"))
 
 

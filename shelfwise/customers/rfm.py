@@ -71,6 +71,7 @@ def customer_rfm(customers: DataFrame, orders: DataFrame, as_of: Moment | None =
 
 
 def customers_by_spend(rfm: DataFrame) -> DataFrame:
+    """The rows of ``customer_rfm`` with the highest spend first, and unknown spend last."""
     return rfm.orderBy(F.desc("monetary_total"))
 
 

@@ -26,6 +26,7 @@ def normalized(code: ColumnOrName) -> Column:
 
 
 def category_code() -> Column:
+    """The product's category in the form by which reports group it."""
     return normalized("category").alias("category")
 
 

@@ -50,4 +50,5 @@ def month_number(time: ColumnOrName) -> Column:
 
 
 def month_label(month: ColumnOrName) -> Column:
+    """A date's month as text, such as 2023-07."""
     return F.date_format(month, "yyyy-MM")

@@ -20,6 +20,7 @@ _WIDE = DecimalType(28, 2)
 
 
 def money(amount: ColumnOrName) -> Column:
+    """An amount in the type that reports return, rounded half away from zero."""
     return as_column(amount).cast(MONEY)
 
 

@@ -58,12 +58,14 @@ def combined_activity(parts: DataFrame, *key: str) -> DataFrame:
 
 
 def is_dead(as_of: Moment | None, idle_days: int = IDLE_DAYS) -> Column:
+    """Whether a row of activity has stock, and no sale from ``idle_days`` before ``as_of`` on."""
     last_sale = F.col("last_sale_at")
     is_idle = last_sale.isNull() | (last_sale < days_before(moment(as_of), idle_days))
     return (F.col("units") > 0) & is_idle
 
 
 def alert_rows(dead_holdings: DataFrame, as_of: Moment | None) -> DataFrame:
+    """Rows of holding activity in the columns of the alert report."""
     return dead_holdings.select(
         "product_name",
         "category",

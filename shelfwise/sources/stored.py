@@ -123,6 +123,7 @@ class StoredTable:
         return self._write(rows, _SNAPSHOT, label, ranges)
 
     def append(self, rows: DataFrame, label: str = "") -> Commit:
+        """Add rows. To do so only once across restarts, ask ``has(label)`` first."""
         return self._write(rows, _CHANGES, label)
 
     def read(self) -> DataFrame:

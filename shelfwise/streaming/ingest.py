@@ -32,6 +32,7 @@ class LedgerIngest(StreamingJob):
         return StoredTable(self.spark, path, schema, partition_by=["received_date"])
 
     def start(self, feed: DataFrame, parents: Tables) -> StreamingQuery:
+        """Follow the ledger feed, checking references against the tables in ``parents``."""
         dated = feed.withColumn("received_date", F.to_date("received_at"))
         return self._start_batches(dated, partial(self._land, parents))
 

@@ -44,6 +44,7 @@ class ReturnedOrdersLog(StreamingJob):
         return StoredTable(self.spark, f"{self.folder}/returns_log", _ENTRY)
 
     def start(self, orders: DataFrame, ledger: DataFrame) -> StreamingQuery:
+        """Follow a stream of orders and one of movements, both with normalised codes."""
         movements = order_movements(ledger).select("ledger_id", "order_id", *_MOVEMENT)
         both = movements.withColumn("side", F.lit("movement")).unionByName(
             returned_orders(orders).select(*_ORDER, F.lit("order").alias("side")),

@@ -4,8 +4,18 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from shelfwise.schema import CUSTOMERS, LEDGER, ORDER_FEED, ORDERS, PRODUCTS, WAREHOUSES
+from shelfwise.schema import (
+    CUSTOMERS,
+    LEDGER,
+    LEDGER_FEED,
+    ORDER_FEED,
+    ORDERS,
+    PRODUCTS,
+    WAREHOUSES,
+)
+from shelfwise.sources.tables import open_tables
 from shelfwise.streaming import queries
+from shelfwise.streaming.ingest import LedgerIngest
 from shelfwise.streaming.inputs import file_stream, replay
 from shelfwise.streaming.returns import ReturnedOrdersLog
 from shelfwise.streaming.sales import CustomerTotals
@@ -61,6 +71,17 @@ def test_a_table_of_many_files_is_streamed_where_it_lies(spark, make, tmp_path):
     assert not (tmp_path / "job").exists()
 
 
+def test_late_copies_are_dropped_whatever_their_day_of_arrival(spark, empty_dir, tmp_path):
+    inbox, job = Inbox(spark, tmp_path, LEDGER_FEED), LedgerIngest(spark, tmp_path / "job")
+    copies = "feed_id,received_at,ledger_id\n1,0001-01-02,10\n2,2024-01-01,"
+    for rows in (copies, f"{copies}\n3,2024-01-01,10"):
+        inbox.deliver(rows)
+        job.start(inbox.stream, open_tables(spark, empty_dir)).awaitTermination()
+    assert_rows(
+        job.read(), "received_date,landed_count,quarantined_count\n0001-01-02,1,0\n2024-01-01,1,1"
+    )
+
+
 def test_alerts_are_withdrawn_by_a_sale_or_an_empty_shelf(spark, make, tmp_path):
     inbox = Inbox(spark, tmp_path, LEDGER)
     job = DeadStockAlerts(spark, tmp_path / "job", interval="0 seconds")
