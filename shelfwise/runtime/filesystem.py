@@ -15,6 +15,10 @@ class Location:
     def exists(self) -> bool:
         return self._files.exists(self._path)
 
+    def uri(self) -> str:
+        """The full address, with the scheme and host that the session assumes for it."""
+        return self._files.makeQualified(self._path).toString()
+
     def names(self) -> list[str]:
         """The names of a folder's entries, in order; none if the folder is missing."""
         if not self.exists():
