@@ -9,17 +9,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfwise.baskets.contents import frequencies, gather_baskets
-from shelfwise.operators.groups import PAIR, Groups, both_ways, with_both_items
+from shelfwise.baskets.contents import deferred_baskets, frequencies, gather_baskets
+from shelfwise.baskets.top_pairs import contending_pairs
+from shelfwise.operators.groups import PAIR, both_ways, with_both_items
 from shelfwise.operators.joins import SkewGuard, lookup_join
-from shelfwise.runtime.scratch import materialize
-
-MIN_SEED_PRODUCTS = 32
 
 
 def basket_affinity(order_items: DataFrame, products: DataFrame) -> DataFrame:
     """Every pair's frequency by name, the lower id first. Namesakes keep separate rows."""
-    pairs = frequencies(gather_baskets(order_items, products).pairs())
+    pairs = frequencies(deferred_baskets(order_items, products).pairs())
     return _named(pairs, order_items, products)
 
 
@@ -29,15 +27,14 @@ def most_frequent(affinity: DataFrame, n: int = 10) -> DataFrame:
 
 
 def top_basket_pairs(order_items: DataFrame, products: DataFrame, n: int = 10) -> DataFrame:
-    """The ``n`` most frequent pairs by name, found without counting all pairs."""
-    pairs = _contending_pairs(order_items, products, n)
-    return most_frequent(_named(pairs, order_items, products), n)
+    """The ``n`` most frequent pairs by name.
 
-
-def top_pair_ids(order_items: DataFrame, products: DataFrame, n: int = 100) -> DataFrame:
-    """The ``n`` most frequent pairs by id, found without counting all pairs."""
-    pairs = _contending_pairs(order_items, products, n).toDF("product_a", "product_b", "frequency")
-    return pairs.orderBy(F.desc("frequency"), "product_a", "product_b").limit(n)
+    Ordinary baskets take one count and a top-n. Large ones make it worth the further passes that
+    rule most products out before any are paired.
+    """
+    baskets = gather_baskets(order_items, products)
+    pairs = frequencies(baskets.pairs()) if baskets.large is None else contending_pairs(baskets, n)
+    return most_frequent(_named(pairs, order_items, products), n)
 
 
 def cross_sell_partners(order_items: DataFrame, products: DataFrame, n: int = 5) -> DataFrame:
@@ -79,41 +76,6 @@ def _pairs_with_leaders(large: DataFrame, leaders: int) -> DataFrame:
     )
 
 
-def _contending_pairs(order_items: DataFrame, products: DataFrame, n: int) -> DataFrame:
-    """Exact frequencies of a set of pairs that includes the top ``n`` and all their ties.
-
-    The pairs among the products with the highest ceilings set a bar that the top ``n`` must
-    reach, and products whose ceiling is below the bar are not paired at all.
-    """
-    baskets = gather_baskets(order_items, products).stored()
-    ceilings = materialize(_ceilings(baskets))
-
-    def pairs_among(chosen: DataFrame) -> DataFrame:
-        members = lookup_join(baskets.members(), chosen, "item", "left_semi", spread_by="group")
-        return frequencies(baskets.regroup(members).pairs())
-
-    seeds = ceilings.orderBy(F.desc("ceiling"), "item").limit(max(n + 1, MIN_SEED_PRODUCTS))
-    best_seen = pairs_among(seeds).orderBy(F.desc("frequency")).take(n)
-    bar = best_seen[-1].frequency if len(best_seen) == n else 1
-    return pairs_among(ceilings.where(F.col("ceiling") >= bar)).where(F.col("frequency") >= bar)
-
-
-def _ceilings(baskets: Groups) -> DataFrame:
-    """Per product, a frequency that none of its pairs can exceed.
-
-    Each of its lines meets a partner at most as often as the basket's most repeated product.
-    """
-    items, kinds = F.col("items"), F.array_distinct("items")
-    copies = F.transform(kinds, lambda item: F.size(items) - F.size(F.array_remove(items, item)))
-    most = F.when(F.size(kinds) < F.size(items), F.array_max(copies)).otherwise(1)
-    shares = baskets.small.withColumn("share", most).select(F.explode(items).alias("item"), "share")
-    if baskets.large is not None:
-        repeats = baskets.large.groupBy("group").agg(F.max("copies").alias("most"))
-        in_large = lookup_join(baskets.large, repeats, "group", spread_by="item")
-        shares = shares.union(in_large.select("item", F.col("copies") * F.col("most")))
-    return shares.groupBy("item").agg(F.sum("share").alias("ceiling"))
-
-
 def _named(pairs: DataFrame, order_items: DataFrame, products: DataFrame) -> DataFrame:
     names = products.select("product_id", "product_name").toDF("item", "name")
     sold = order_items.withColumnRenamed("product_id", "item")

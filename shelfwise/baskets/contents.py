@@ -9,15 +9,25 @@ from shelfwise.operators.groups import PAIR, Groups, with_both_items
 from shelfwise.operators.order_lines import order_lines
 
 
+def basket_lines(order_items: DataFrame, products: DataFrame) -> DataFrame:
+    """The lines that belong to a basket: those with an order id and a known product."""
+    return order_lines(_ordered(order_items), products=products.select("product_id"))
+
+
 def gather_baskets(order_items: DataFrame, products: DataFrame) -> Groups:
     """Each order's known products, with one copy per line."""
-    ordered = order_items.where(F.isnotnull("order_id"))
-    known = order_lines(ordered, products=products.select("product_id"))
+    lines, counted = basket_lines(order_items, products), _ordered(order_items)
     return Groups.gather(
-        known, "order_id", "product_id", spread_by="order_item_id", drawn_from=ordered
+        lines, "order_id", "product_id", spread_by="order_item_id", drawn_from=counted
     )
 
 
+def deferred_baskets(order_items: DataFrame, products: DataFrame) -> Groups:
+    """``gather_baskets`` for a single pass: it stores nothing, so it can stand behind a view."""
+    lines, counted = basket_lines(order_items, products), _ordered(order_items)
+    return Groups.deferred(lines, "order_id", "product_id", drawn_from=counted)
+
+
 def frequencies(pairs: DataFrame) -> DataFrame:
     """Pairs from ``Groups`` summed over all baskets."""
     return pairs.groupBy(*PAIR).agg(F.sum("copies").alias("frequency"))
@@ -32,3 +42,7 @@ def shared_baskets(basket_sets: Groups, min_baskets: int) -> DataFrame:
     per_product = members.groupBy("item").agg(F.count("*").alias("baskets"))
     pairs = frequencies(basket_sets.recurring_pairs(min_baskets)).toDF(*PAIR, "basket_count")
     return with_both_items(pairs.where(F.col("basket_count") >= min_baskets), per_product, members)
+
+
+def _ordered(order_items: DataFrame) -> DataFrame:
+    return order_items.where(F.isnotnull("order_id"))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfwise.baskets import affinity, network, rules, similarity
+from shelfwise.baskets import affinity, network, rules, similarity, top_pairs
 from shelfwise.sources.tables import open_tables
 
 
@@ -20,7 +20,7 @@ def top_basket_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_top_basket_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hundred most frequent pairs, by id, without a count for every pair."""
-    top = affinity.top_pair_ids(*_basket_tables(spark, data_dir))
+    top = top_pairs.approx_top_pairs(*_basket_tables(spark, data_dir))
     return top.toDF("product_a", "product_b", "estimated_frequency")
 
 

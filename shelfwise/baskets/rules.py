@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfwise.baskets.contents import gather_baskets, shared_baskets
-from shelfwise.operators.groups import PAIR, both_ways
-from shelfwise.operators.joins import lookup_join, union_all
+from shelfwise.operators.groups import PAIR, Groups, both_ways
+from shelfwise.operators.joins import SkewGuard, union_all
 from shelfwise.runtime.scratch import materialize
 
 
@@ -38,13 +38,13 @@ def frequent_bundles(
 ) -> DataFrame:
     """Every set of 2 to ``max_size`` products that at least ``min_baskets`` baskets hold.
 
-    Sets grow by one product per pass. Two frequent sets in one basket that differ only in their
-    last product make a candidate, so the work follows the frequent sets and not all subsets of a
-    basket. Unlike FP-growth, the search stops at ``max_size``: ten identical wholesale orders
-    would otherwise make every one of their subsets frequent.
+    Sets grow by one product per pass, from the products that are frequent alone. Two frequent sets
+    in one basket that differ only in their last product make a candidate, so the work follows the
+    frequent sets and not all subsets of a basket. Unlike FP-growth, the search stops at
+    ``max_size``: ten identical wholesale orders would otherwise make all their subsets frequent.
     """
     slots = [f"product_{position}" for position in range(1, max_size + 1)]
-    baskets = gather_baskets(order_items, products).distinct().with_pairs()
+    baskets = _without_rare_items(gather_baskets(order_items, products).distinct(), min_baskets)
     levels = []
     for size in range(2, max_size + 1):
         baskets = baskets.stored()
@@ -65,8 +65,16 @@ def frequent_bundles(
     return union_all(levels)
 
 
+def _without_rare_items(basket_sets: Groups, min_baskets: int) -> Groups:
+    basket_sets = basket_sets.with_pairs().stored()
+    members = basket_sets.members()
+    frequent = materialize(members.groupBy("item").count().where(F.col("count") >= min_baskets))
+    return basket_sets.regroup(_occurrences(members, frequent, ["item"])).with_pairs()
+
+
 def _occurrences(candidates: DataFrame, frequent: DataFrame, bundle: list[str]) -> DataFrame:
     """The candidate rows of frequent sets. A clash of hashes only keeps a needless candidate."""
     digest = F.xxhash64(*bundle).alias("digest")
-    tagged = candidates.select("*", digest)
-    return lookup_join(tagged, frequent.select(digest), "digest", "left_semi", spread_by="group")
+    counts = frequent.select(digest, "count")
+    guard = SkewGuard.from_counts(counts, "digest", spread_by="group")
+    return guard.join(candidates.select("*", digest), counts, "digest", "left_semi")

@@ -4,18 +4,19 @@ In each band, a hash puts the customers in a random order, and a product is file
 of its first and its last buyer. Two products with Jaccard similarity J pick the same couple with
 a chance of about J squared. Those that have two couples in common are then compared exactly.
 
-Accounts that have bought nearly everything count like any other, yet cause no flood of
-candidates: one such account can't make a couple, and two make only one.
+Accounts that have bought nearly everything make couples that most products share. Such crowded
+couples are not expanded into pairs. Their products are searched exactly instead, by their rarest
+buyers (prefix filtering; Xiao et al., 2008). Every customer counts, and no pair is lost by that.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfwise.functions.codes import is_standing_order
 from shelfwise.operators.groups import PAIR, Groups, with_both_items
-from shelfwise.operators.joins import lookup_join
+from shelfwise.operators.joins import SkewGuard, lookup_join
 from shelfwise.operators.order_lines import order_lines
 from shelfwise.runtime.scratch import materialize
 from shelfwise.runtime.session import file_count
@@ -25,6 +26,8 @@ MIN_SIMILARITY = 0.3
 # These find a pair at the least similarity with a chance of 99%, and closer pairs more surely.
 BANDS = 96
 MIN_SHARED_COUPLES = 2
+# A couple that is picked more often than this is crowded.
+MAX_PICKS = 24
 # Few enough that one aggregate over them is still compiled into a single function.
 BANDS_PER_PART = 16
 
@@ -45,7 +48,7 @@ def similar_products(orders: DataFrame, order_items: DataFrame, products: DataFr
         .distinct()
         .repartitionByRange(file_count(order_items), "item", "customer_id")
     )
-    candidates = materialize(_candidates(purchases))
+    candidates = materialize(candidate_pairs(purchases))
 
     a_is_smaller = F.col("buyers_a") <= F.col("buyers_b")
     product_a, product_b = map(F.col, PAIR)
@@ -61,27 +64,61 @@ def similar_products(orders: DataFrame, order_items: DataFrame, products: DataFr
     )
 
 
-def _candidates(purchases: DataFrame) -> DataFrame:
-    """The pairs that share enough couples and are near enough in size to be similar."""
+def candidate_pairs(purchases: DataFrame) -> DataFrame:
+    """The pairs worth comparing, given each ``item`` and ``customer_id`` once.
+
+    A couple that isn't crowded gives a product fewer than ``MAX_PICKS`` partners.
+    """
     signatures = materialize(_signatures(purchases))
-    entries = signatures.select("item", F.explode("couples").alias("couple"))
-    close = (
-        Groups.gather(entries, "couple", "item", spread_by="item")
-        .distinct()
-        .with_pairs()
-        .recurring_pairs(MIN_SHARED_COUPLES)
-        .groupBy(*PAIR)
-        .count()
-        .where(F.col("count") >= MIN_SHARED_COUPLES)
-        .drop("count")
-    )
     buyers = signatures.where(F.col("part") == 1).select("item", "buyers")
+    picks = materialize(signatures.select("item", F.explode("couples").alias("group")).distinct())
+    crowded = materialize(picks.groupBy("group").count().where(F.col("count") > MAX_PICKS))
+    guard = SkewGuard.from_counts(crowded, "group", spread_by="item")
+
+    spacious = guard.join(picks, crowded, "group", "left_anti")
+    lists = spacious.groupBy("group").agg(F.collect_list("item").alias("items"))
+    shared = Groups(lists).with_pairs().pairs().groupBy(*PAIR).count()
+    close = shared.where(F.col("count") >= MIN_SHARED_COUPLES).drop("count")
+    if not crowded.isEmpty():
+        in_crowds = guard.join(picks, crowded, "group", "left_semi")
+        chosen = materialize(buyers.join(in_crowds, "item", "left_semi"))
+        theirs = lookup_join(purchases, chosen, "item", spread_by="customer_id")
+        close = close.union(_sharing_a_rare_buyer(theirs)).distinct()
     sizes = "buyers_a", "buyers_b"
     return with_both_items(close, buyers, purchases).where(
         F.least(*sizes) / F.greatest(*sizes) >= MIN_SIMILARITY
     )
 
 
+def _sharing_a_rare_buyer(purchases: DataFrame) -> DataFrame:
+    """Pairs that include all similar ones among these products.
+
+    With buyers ordered rarest first, the first buyer that two similar products share must leave
+    enough buyers, in both, for the overlap they need. So accounts that buy everything join only
+    products of which they are such a large part that those really are similar.
+    """
+    popularity = purchases.groupBy("customer_id").count()
+    commonest_first = Window.partitionBy("item").orderBy(F.desc("count"), "customer_id")
+    ranked = materialize(
+        lookup_join(purchases, popularity, "customer_id", spread_by="item")
+        .select("customer_id", "item", "buyers", F.row_number().over(commonest_first).alias("left"))
+        .where(F.col("left") / F.col("buyers") >= MIN_SIMILARITY)
+    )
+
+    def could_be_similar(overlap: Column, total: Column) -> Column:
+        return overlap / (total - overlap) >= MIN_SIMILARITY
+
+    early = ranked.where(could_be_similar(F.col("left"), 2 * F.col("buyers")))
+    smaller = early.toDF("customer_id", "other", "other_buyers", "other_left")
+    most_shared, total = F.least("left", "other_left"), F.col("buyers") + F.col("other_buyers")
+    return (
+        lookup_join(ranked, smaller, "customer_id", spread_by="item")
+        .where(F.array("other_buyers", "other") < F.array("buyers", "item"))
+        .where(could_be_similar(most_shared, total))
+        .select(F.least("item", "other"), F.greatest("item", "other"))
+    )
+
+
 def _signatures(purchases: DataFrame) -> DataFrame:
     """Per product and ``part`` of the bands: its ``buyers``, and the ``couples`` that it picks."""
     parts = F.sequence(F.lit(1), F.lit(BANDS // BANDS_PER_PART))

@@ -72,7 +72,7 @@ def weighted_pagerank(
     """
     weights = edges.select("node", "weight")
     if cliques is not None:
-        by_clique = SkewGuard(cliques, "clique", spread_by="node")
+        by_clique = SkewGuard(cliques, "clique", "node", spread_by=F.struct("clique", "node"))
         in_cliques = _within_cliques(cliques.withColumn("share", F.lit(0.0)), by_clique)
         weights = weights.unionByName(in_cliques.drop("flow"))
     nodes = materialize(weights.groupBy("node").agg(F.sum("weight").alias("total_weight")))
@@ -94,7 +94,8 @@ def weighted_pagerank(
         flows = sent.select("neighbour", "weight", F.col("weight") * F.col("share"))
         flows = flows.toDF("node", "weight", "flow")
         if cliques is not None:
-            flows = flows.unionByName(_within_cliques(cliques.join(shares, "node"), by_clique))
+            members = by_clique.join(cliques, shares, "node")
+            flows = flows.unionByName(_within_cliques(members, by_clique))
         scores = flows.groupBy("node").agg(
             F.sum("weight").alias("total_weight"),
             ((1 - damping) * even_share + damping * F.sum("flow")).alias("score"),

@@ -8,13 +8,15 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfwise.operators.joins import SALTS_PER_PARTITION, SkewGuard, union_all
+from shelfwise.operators.joins import SALTS_PER_PARTITION, SkewGuard, lookup_join, union_all
 from shelfwise.runtime.scratch import materialize
 from shelfwise.runtime.session import shuffle_partitions
 
 # The most items of one group that are ever held in one list or paired by one task.
 BLOCK_SIZE = 1024
 PAIR = ("item_a", "item_b")
+# The positions in one of Spark's bitmaps.
+_BITMAP_BITS = 32_768
 
 
 @dataclass(frozen=True)
@@ -56,6 +58,27 @@ class Groups:
         members = members.toDF("group", "item", "copies", "entry")
         return cls._split(members, None if large_ids.isEmpty() else large_ids, (), "entry")
 
+    @classmethod
+    def deferred(cls, rows: DataFrame, group: str, item: str, *, drawn_from: DataFrame) -> Groups:
+        """Like ``gather``, but nothing runs now: the large groups are found whenever the plan is.
+
+        They are marked in a bitmap by their hash. A small group with the same hash is then held as
+        a large one, which changes no pair.
+        """
+        bit = F.pmod(F.hash(group), F.lit(_BITMAP_BITS))
+        crowded = drawn_from.groupBy(group).count().where(F.col("count") > BLOCK_SIZE)
+        bitmap = crowded.agg(F.bitmap_construct_agg(bit.cast("long")).alias("bitmap"))
+
+        def is_set(position: Column) -> Column:
+            byte = F.conv(F.hex(F.substr("bitmap", F.shiftright(position, 3) + 1, F.lit(1))), 16, 10)
+            return F.getbit(byte.cast("int"), position % 8) == 1
+
+        last = F.when(F.bitmap_count("bitmap") > 0, _BITMAP_BITS - 1)
+        flags = bitmap.select(F.transform(F.sequence(F.lit(0), last), is_set)).scalar()
+        members = rows.select(group, item, _one_copy(), F.get(flags, bit).eqNullSafe(True))
+        members = members.toDF("group", "item", "copies", "is_large")
+        return cls._of(members.where(~F.col("is_large")), members.where("is_large"), ())
+
     def regroup(self, members: DataFrame, within: Sequence[str] = ()) -> Groups:
         """Groups from a selection of these groups' members, which needs no new count."""
         large_ids = None
@@ -89,8 +112,10 @@ class Groups:
 
     def pairs(self) -> DataFrame:
         """Every pair of every group, for results that have to list them all."""
-        each = self.small.withColumn("item_a", F.explode("items"))
-        listed = each.select(*self._keys, "item_a", F.explode("items").alias("item_b"), _one_copy())
+        ordered = self.small.withColumn("items", F.sort_array("items"))
+        each = ordered.select("*", F.posexplode("items").alias("place", "item_a"))
+        later = F.slice("items", F.col("place") + 2, F.size("items"))
+        listed = each.select(*self._keys, "item_a", F.explode(later).alias("item_b"), _one_copy())
         if self.large is not None:
             listed = listed.unionByName(self._tiled(self.large, self.large))
         return listed.where(F.col("item_a") < F.col("item_b"))
@@ -112,9 +137,11 @@ class Groups:
         named = (rows.select(*self.within, *PAIR) for rows in (met, also) if rows is not None)
         known = materialize(union_all(named).distinct())
 
+        hubs = SkewGuard(known, *PAIR, spread_by=F.struct(*PAIR))
+
         def looked_up(own: str, other: str, partners: DataFrame) -> DataFrame:
-            in_group = known.join(self._side(sat_out, own), [*self.within, f"item_{own}"])
-            both = in_group.join(self._side(partners, other), [*self._keys, f"item_{other}"])
+            in_group = hubs.join(known, _side(sat_out, own), f"item_{own}", also_on=self.within)
+            both = hubs.join(in_group, _side(partners, other), f"item_{other}", also_on=self._keys)
             return self._as_pairs(both)
 
         return union_all([met, looked_up("a", "b", self.large), looked_up("b", "a", playing)])
@@ -128,9 +155,12 @@ class Groups:
         if self.large is None:
             return small_links.groupBy("item").agg(F.count("*").alias("partners"))
         largest, others = self._largest_and_others(1)
-        links = small_links.union(self._tiled(others, self.large).select(*PAIR)).distinct()
+        in_others = self._tiled(others, self.large).select(*PAIR)
+        links = materialize(small_links.union(in_others).distinct())
+        hubs = SkewGuard(links, "item", "partner", spread_by=F.struct("item", "partner"))
         insiders = self.large.select("group", F.col("item").alias("partner"))
-        outside = links.join(largest, "item", "left").join(insiders, insiders.columns, "left_anti")
+        placed = hubs.join(links, largest, "item", "left")
+        outside = hubs.join(placed, insiders, "partner", "left_anti", also_on=["group"])
         return (
             outside.select("item", F.lit(1).alias("partners"))
             .union(largest.select("item", F.col("size") - 1))
@@ -146,19 +176,21 @@ class Groups:
     def _split(
         cls, members: DataFrame, large_ids: DataFrame | None, within: Sequence[str], spread_by: str
     ) -> Groups:
-        keys, large = [*within, "group"], None
-        if large_ids is not None:
-            guard = SkewGuard(members, "group", spread_by=spread_by)
-            counted = (
-                guard.join(members, large_ids, "group", "left_semi")
-                .groupBy(*keys, "item")
-                .agg(F.sum("copies").alias("copies"))
-            )
+        if large_ids is None:
+            return cls._of(members, None, within)
+        guard = SkewGuard(members, "group", spread_by=spread_by)
+        small, large = (guard.join(members, large_ids, "group", how) for how in ("anti", "semi"))
+        return cls._of(small, large, within)
+
+    @classmethod
+    def _of(cls, small: DataFrame, large: DataFrame | None, within: Sequence[str]) -> Groups:
+        keys = [*within, "group"]
+        if large is not None:
+            counted = large.groupBy(*keys, "item").agg(F.sum("copies").alias("copies"))
             large = _with_size(counted, keys)
-            members = guard.join(members, large_ids, "group", "left_anti")
         # The large groups have been taken out, so no list is longer than BLOCK_SIZE.
-        small = members.groupBy(*keys).agg(F.collect_list("item").alias("items"))
-        return cls(small, large, tuple(within))
+        lists = small.groupBy(*keys).agg(F.collect_list("item").alias("items"))
+        return cls(lists, large, tuple(within))
 
     def _largest_and_others(self, count: int) -> tuple[DataFrame, DataFrame]:
         """The large rows of each item's ``count`` largest groups, and the remaining large rows."""
@@ -168,31 +200,35 @@ class Groups:
         return largest, self.large.join(largest, [*self._keys, "item"], "left_anti")
 
     def _tiled(self, left: DataFrame, right: DataFrame) -> DataFrame:
-        """Each left member of a large group with each right one, spread over the cluster.
-
-        The members are hashed into blocks, and each pair of blocks is a join key of its own.
-        """
-        tile = [*self._keys, "block_a", "block_b"]
-        blocks = F.ceil(F.col("size") / BLOCK_SIZE)
-        all_blocks = F.sequence(F.lit(0), blocks - 1)
-
-        def dealt(members: DataFrame, own: str, other: str) -> DataFrame:
-            placed = members.withColumn(f"block_{own}", F.pmod(F.xxhash64("item"), blocks))
-            copied = placed.withColumn(f"block_{other}", F.explode(all_blocks))
-            # These rows look small but aren't, so Spark may neither coalesce nor broadcast them.
-            partitions = shuffle_partitions(members.sparkSession)
-            return self._side(copied, own).repartition(partitions, *tile).hint("merge")
-
-        return self._as_pairs(dealt(left, "a", "b").join(dealt(right, "b", "a"), tile))
+        sizes = {"size_a": F.col("size"), "size_b": F.col("size")}
+        return self._as_pairs(_tiles(left.withColumns(sizes), right.withColumns(sizes), self._keys))
 
     def _as_pairs(self, sides: DataFrame) -> DataFrame:
         copies = F.col("copies_a") * F.col("copies_b")
         return sides.select(*self._keys, *PAIR, copies.alias("copies"))
 
-    @staticmethod
-    def _side(members: DataFrame, suffix: str) -> DataFrame:
-        names = {name: f"{name}_{suffix}" for name in ("item", "copies")}
-        return members.drop("size").withColumnsRenamed(names)
+
+def added_pairs(old: DataFrame, new: DataFrame, group: str, item: str) -> DataFrame:
+    """The pairs that ``new`` entries add to their groups: with ``old`` ones and with each other.
+
+    Old entries are never paired with each other, so one new entry costs as many rows as its group
+    has items.
+    """
+
+    def flagged(rows: DataFrame, is_new: bool) -> DataFrame:
+        return rows.select(group, item, F.lit(is_new)).toDF("group", "item", "is_new")
+
+    entries = flagged(old, False).union(flagged(new, True))
+    members = materialize(entries.groupBy(entries.columns).agg(F.count("*").alias("copies")))
+    sizes = members.groupBy("group").agg(F.count_if("is_new"), F.count("*"))
+    sized = lookup_join(members, sizes.toDF("group", "size_a", "size_b"), "group", spread_by="item")
+    a, b = map(F.col, PAIR)
+    return (
+        _tiles(sized.where("is_new").drop("is_new"), sized, ["group"])
+        .where(F.when(F.col("is_new"), a < b).otherwise(a != b))
+        .select("group", F.least(a, b), F.greatest(a, b), F.col("copies_a") * F.col("copies_b"))
+        .toDF("group", *PAIR, "copies")
+    )
 
 
 def both_ways(pairs: DataFrame, first: str, second: str) -> DataFrame:
@@ -216,6 +252,32 @@ def with_both_items(pairs: DataFrame, per_item: DataFrame, occurrences: DataFram
     return pairs
 
 
+def _tiles(left: DataFrame, right: DataFrame, keys: list[str]) -> DataFrame:
+    """Each of a group's ``size_a`` left members with each of its ``size_b`` right ones.
+
+    The members are hashed into blocks, and each pair of blocks is a join key of its own.
+    """
+    tile = [*keys, "block_a", "block_b"]
+    blocks = {side: F.ceil(F.col(f"size_{side}") / BLOCK_SIZE) for side in "ab"}
+
+    def dealt(members: DataFrame, own: str, other: str) -> DataFrame:
+        copied = (
+            members.where(blocks[other] > 0)
+            .withColumn(f"block_{own}", F.pmod(F.xxhash64("item"), blocks[own]))
+            .withColumn(f"block_{other}", F.explode(F.sequence(F.lit(0), blocks[other] - 1)))
+        )
+        # These rows look small but aren't, so Spark may neither coalesce nor broadcast them.
+        partitions = shuffle_partitions(members.sparkSession)
+        return _side(copied, own).repartition(partitions, *tile).hint("merge")
+
+    return dealt(left, "a", "b").join(dealt(right, "b", "a"), tile)
+
+
+def _side(members: DataFrame, suffix: str) -> DataFrame:
+    names = {name: f"{name}_{suffix}" for name in ("item", "copies")}
+    return members.drop("size", "size_a", "size_b").withColumnsRenamed(names)
+
+
 def _with_size(members: DataFrame, keys: list[str]) -> DataFrame:
     """Add the ``size`` of each row's group. It is counted and joined back in salted parts."""
     salts = shuffle_partitions(members.sparkSession) * SALTS_PER_PARTITION

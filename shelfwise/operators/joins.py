@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Iterable, Sequence
 from functools import cached_property, reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfwise.functions.columns import ColumnOrName
@@ -13,9 +13,9 @@ from shelfwise.runtime.session import estimated_bytes, fits_broadcast, shuffle_p
 
 SAMPLE_FRACTION = 0.01
 MIN_SAMPLED_ROWS = 10
-MAX_HOT_KEYS = 256
 SALTS_PER_PARTITION = 8
 TINY_BYTES = 256 * 1024
+MAX_KEY_RANGES = 48
 
 
 class SkewGuard:
@@ -32,11 +32,21 @@ class SkewGuard:
         self._spread_by = spread_by
         self._partitions = shuffle_partitions(rows.sparkSession)
 
+    @classmethod
+    def from_counts(cls, counts: DataFrame, key: str, *, spread_by: ColumnOrName) -> SkewGuard:
+        """A guard for rows whose ``count`` per ``key`` is known, so that they need no sampling."""
+        guard = cls(counts, key, spread_by=spread_by)
+        share = counts.agg(F.sum("count") / (2 * guard._partitions)).scalar()
+        is_hot = F.col("count") >= F.greatest(share, F.lit(MIN_SAMPLED_ROWS / SAMPLE_FRACTION))
+        guard.hot_values = {key: [row[key] for row in counts.where(is_hot).collect()]}
+        return guard
+
     @cached_property
     def hot_values(self) -> dict[str, list]:
         """Per key, the values, null among them, that would fill half a shuffle partition alone.
 
         They are estimated from one sample, which only chooses what to split and affects no result.
+        At most twice as many values as there are partitions can be that frequent, and all are kept.
         """
         counted_key = F.coalesce(*(F.when(F.grouping(key) == 0, key) for key in self._keys))
         counts = (
@@ -45,31 +55,36 @@ class SkewGuard:
             .groupingSets([[], *([key] for key in self._keys)], *self._keys)
             .agg(counted_key.alias("counted_key"), F.count("*").alias("sampled"))
             .orderBy(F.desc("sampled"))
-            .take(MAX_HOT_KEYS)
+            .take(1 + 2 * self._partitions * len(self._keys))
         )
         total = max((row.sampled for row in counts), default=0)
         least = max(MIN_SAMPLED_ROWS, total / (2 * self._partitions))
         hot = [row for row in counts if row.sampled >= least]
         return {key: [row[key] for row in hot if row.counted_key == key] for key in self._keys}
 
-    def join(self, facts: DataFrame, lookup: DataFrame, key: str, how: str = "inner") -> DataFrame:
+    def join(
+        self,
+        facts: DataFrame,
+        lookup: DataFrame,
+        key: str,
+        how: str = "inner",
+        also_on: Sequence[str] = (),
+    ) -> DataFrame:
         """Join the table's rows, or rows derived from them, to a lookup with few rows per key.
 
-        A lookup that is small enough is broadcast, and then skew is harmless. Otherwise the rows
+        Spark broadcasts a side that is small enough, and then skew is harmless. Otherwise the rows
         of each hot key are dealt over many tasks, each with its own copy of the lookup row.
-        ``how`` is inner, left, left_semi or left_anti.
+        ``how`` is inner, left, left_semi or left_anti, and ``also_on`` names further equal columns.
         """
-        if fits_broadcast(lookup):
-            return facts.join(F.broadcast(lookup), key, how)
-        if fits_broadcast(facts) or not self.hot_values[key]:
-            return facts.join(lookup, key, how)
+        if fits_broadcast(lookup) or fits_broadcast(facts) or not self.hot_values[key]:
+            return facts.join(lookup, [key, *also_on], how)
         is_hot = F.col(key).isin(self.hot_values[key])
         salts = self._partitions * SALTS_PER_PARTITION
         one_salt = F.when(is_hot | F.isnull(key), F.pmod(F.hash(self._spread_by), F.lit(salts)))
         all_salts = F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0))
         return (
             facts.withColumn("_salt", one_salt.otherwise(0))
-            .join(lookup.withColumn("_salt", F.explode(all_salts)), [key, "_salt"], how)
+            .join(lookup.withColumn("_salt", F.explode(all_salts)), [key, *also_on, "_salt"], how)
             .drop("_salt")
         )
 
@@ -107,5 +122,21 @@ def rows_touched_by(stored: DataFrame, batch: DataFrame, key: str) -> DataFrame:
     return stored.join(batch.select(key).distinct(), key, "left_semi")
 
 
+def near_keys(batch: DataFrame, key: str) -> Column:
+    """A few narrow ranges of an id column that contain all of the batch's ids, null included.
+
+    As a filter they reach the scan, which then skips most of a table that is sorted by that id.
+    """
+    cells = [F.shiftright(key, bits) for bits in range(0, 64, 6)]
+    counts = batch.agg(*(F.approx_count_distinct(cell, 0.1) for cell in cells)).first()
+    finest = next(cell for cell, count in zip(cells, counts) if count <= MAX_KEY_RANGES)
+    ranges = batch.groupBy(finest).agg(F.min(key), F.max(key)).collect()
+    tests = (
+        f"`{key}` IS NULL" if low is None else f"(`{key}` >= {low} AND `{key}` <= {high})"
+        for _, low, high in ranges
+    )
+    return F.expr(" OR ".join(tests) or "false")
+
+
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, frames)
