@@ -2,25 +2,25 @@
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfwise.functions.codes import category_code, is_standing_order
 from shelfwise.functions.columns import sum_or_zero
 from shelfwise.functions.dates import Moment, days_between, moment
-from shelfwise.functions.money import from_cents, money, percent, to_cents
+from shelfwise.functions.money import from_cents, percent, to_cents
 from shelfwise.operators.order_lines import order_lines
-from shelfwise.operators.ranking import tile, with_position
+from shelfwise.operators.ranking import with_tiles
 from shelfwise.runtime.scratch import materialize
 
 BEST_SCORE = 4
 QUANTILE_ACCURACY = 2000
 MEASURES = ("recency_days", "frequency_orders", "monetary_total")
+SCORES = ("r_score", "f_score", "m_score")
+_MOST_RECENT = 2**62
 
 
-def customer_totals(orders: DataFrame) -> DataFrame:
+def customer_totals(orders: DataFrame, *also: Column) -> DataFrame:
     """Per customer id on a standing order: order count, spend and the latest order's date."""
     return (
         orders.where(is_standing_order() & F.col("customer_id").isNotNull())
@@ -29,6 +29,7 @@ def customer_totals(orders: DataFrame) -> DataFrame:
             F.count("*").alias("frequency_orders"),
             from_cents(F.sum(to_cents("total_amount"))).alias("monetary_total"),
             F.max("order_date").alias("last_order_date"),
+            *also,
         )
     )
 
@@ -42,25 +43,10 @@ def customer_segments(
     id, so they can fall on both sides of a boundary, but always the same way. The best quarter
     in everything is CHAMPION; otherwise the least recent is LOST and the most frequent is LOYAL.
     """
-    scored = _with_recency(customer_totals(orders).join(customers, "customer_id"), as_of)
-    population = scored.agg(F.count("*")).scalar()
-    merits = _merits()
-    for score, merit in merits.items():
-        scored = with_position(scored, [merit, "customer_id"], score)
-
-    recency, frequency, _ = map(F.col, merits)
-    segment = (
-        F.when(F.least(*merits) == BEST_SCORE, "CHAMPION")
-        .when(recency == 1, "LOST")
-        .when(frequency == BEST_SCORE, "LOYAL")
-        .otherwise("STANDARD")
-    )
-    return (
-        scored.withColumn("population", population)
-        .withColumns({name: tile(F.col(name), F.col("population"), BEST_SCORE) for name in merits})
-        .withColumn("customer_segment", segment)
-        .drop("population")
-    )
+    measured = _with_recency(customer_totals(orders).join(customers, "customer_id"), as_of)
+    orderings = {score: _ordering(merit) for score, merit in _merits().items()}
+    scored = with_tiles(measured, orderings, BEST_SCORE)
+    return scored.withColumn("customer_segment", _segment(*map(F.col, SCORES)))
 
 
 def customer_rfm(customers: DataFrame, orders: DataFrame, as_of: Moment | None = None) -> DataFrame:
@@ -82,24 +68,39 @@ def rfm_segment_migration(
 
     Each moment sees only the orders placed by then. Customers without one at first are NEW.
     """
-
-    def segments_at(time: Moment, side: str) -> DataFrame:
-        placed = orders.where(F.col("order_date") <= moment(time))
-        return customer_segments(customers.select("customer_id"), placed, time).select(
-            "customer_id",
-            F.col("customer_segment").alias(f"{side}_segment"),
-            F.col("monetary_total").alias(f"{side}_spend"),
+    moments = {"from": moment(earlier), "to": moment(later)}
+
+    def merits_at(time: Column) -> Column:
+        is_placed = F.col("order_date") <= time
+        merits = (
+            -days_between(F.max(F.when(is_placed, F.col("order_date"))), time),
+            F.count_if(is_placed),
+            F.sum(F.when(is_placed, to_cents("total_amount"))),
         )
+        named = (merit.alias(score) for merit, score in zip(merits, SCORES))
+        return F.when(F.count_if(is_placed) > 0, F.struct(*named))
+
+    def segment(side: str) -> Column:
+        known = _segment(*(F.col(f"{side}_{score}") for score in SCORES))
+        return F.when(F.isnull(side), "NEW").otherwise(known).alias(f"{side}_segment")
 
+    measured = (
+        orders.where(is_standing_order())
+        .groupBy("customer_id")
+        .agg(*(merits_at(time).alias(side) for side, time in moments.items()))
+        .join(customers.select("customer_id"), "customer_id")
+    )
+    orderings = {
+        f"{side}_{score}": F.when(F.isnotnull(side), _ordering(F.col(side)[score]))
+        for side in moments
+        for score in SCORES
+    }
+    growth = sum_or_zero("to.m_score") - sum_or_zero("from.m_score")
     return (
-        segments_at(later, "to")
-        .join(segments_at(earlier, "from"), "customer_id", "left")
-        .fillna({"from_segment": "NEW"})
-        .groupBy("from_segment", "to_segment")
-        .agg(
-            F.count("*").alias("customer_count"),
-            money(sum_or_zero("to_spend") - sum_or_zero("from_spend")).alias("spend_change"),
-        )
+        with_tiles(measured, orderings, BEST_SCORE)
+        .where(F.isnotnull("to"))
+        .groupBy(*map(segment, moments))
+        .agg(F.count("*").alias("customer_count"), from_cents(growth).alias("spend_change"))
     )
 
 
@@ -177,7 +178,20 @@ def _merits() -> dict[str, Column]:
     An unknown spend is the worst, but a customer whose orders are all undated isn't called lost.
     """
     return {
-        "r_score": F.coalesce(-F.col("recency_days"), F.lit(math.inf)),
+        "r_score": F.coalesce(-F.col("recency_days"), F.lit(_MOST_RECENT)),
         "f_score": F.col("frequency_orders"),
-        "m_score": F.col("monetary_total"),
+        "m_score": (F.col("monetary_total") * 100).cast("long"),
     }
+
+
+def _ordering(merit: Column) -> Column:
+    return F.struct(merit.cast("long").alias("merit"), "customer_id")
+
+
+def _segment(recency: Column, frequency: Column, spend: Column) -> Column:
+    return (
+        F.when(F.least(recency, frequency, spend) == BEST_SCORE, "CHAMPION")
+        .when(recency == 1, "LOST")
+        .when(frequency == BEST_SCORE, "LOYAL")
+        .otherwise("STANDARD")
+    )

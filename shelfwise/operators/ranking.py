@@ -7,10 +7,11 @@ answers in parallel, and they stay lazy, so they can stand behind a view.
 from __future__ import annotations
 
 import warnings
-from collections.abc import Sequence
+from collections.abc import Callable, Mapping, Sequence
 from contextlib import nullcontext
+from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from shelfwise.functions.columns import ColumnOrName
@@ -46,12 +47,87 @@ def assign_identity(
     return with_position(rows, order_by, name).withColumn(name, F.col(name) + start)
 
 
-def tile(position: Column, row_count: Column, tiles: int) -> Column:
-    """The tile, from 1, of a position from 0. Earlier tiles take the remainder, as in NTILE."""
-    size = whole_quotient(row_count, F.lit(tiles))
-    remainder = row_count % tiles
-    starts = (size * passed + F.least(remainder, F.lit(passed)) for passed in range(1, tiles))
-    return sum(((position >= start).cast("int") for start in starts), F.lit(1))
+def tile_start(tile: Column | int, row_count: Column, tiles: int) -> Column:
+    """The position, from 0, at which a tile from 1 begins. As in NTILE, early tiles are larger."""
+    passed = F.lit(tile) - 1
+    return whole_quotient(row_count, F.lit(tiles)) * passed + F.least(row_count % tiles, passed)
+
+
+def with_tiles(rows: DataFrame, orderings: Mapping[str, Column], tiles: int) -> DataFrame:
+    """Add a column for each ordering, with the tile that NTILE would give the row in it.
+
+    The orderings are structs of one type, without ties. A row for which one is null takes no part
+    in it and gets null. Only these structs are sorted, all at once, to find the first of each tile.
+    The rows are then compared with those few, where they lie.
+    """
+    keys = rows.select(F.posexplode(F.array(*orderings.values())).alias("ordering", "key"))
+    keys, ordering = keys.where(F.isnotnull("key")), F.col("ordering")
+    numbers, later_tiles = range(len(orderings)), range(2, tiles + 1)
+
+    sizes = [F.count_if(ordering == number) for number in numbers]
+    positions = [
+        before + tile_start(tile, size, tiles)
+        for before, size in zip(accumulate(sizes, initial=F.lit(0)), sizes)
+        for tile in later_tiles
+    ]
+    fields = [f"key.{name}" for name in keys.schema["key"].dataType.names]
+    at_starts = (
+        with_position(keys, [ordering, *fields], "position")
+        .withColumn("starts", keys.agg(F.array(*positions)).scalar())
+        .where(F.array_contains("starts", F.col("position")))
+    )
+    slots = [number for number in numbers for _ in later_tiles]
+    is_first = (
+        (ordering == number) & (F.col("position") == F.col("starts")[slot])
+        for slot, number in enumerate(slots)
+    )
+    firsts = at_starts.agg(F.array(*(F.max(F.when(test, F.col("key"))) for test in is_first)))
+
+    def tile_of(number: int, key: Column) -> Column:
+        own = (slot for slot, owner in enumerate(slots) if owner == number)
+        reached = (F.when(key >= F.col("_firsts")[slot], 1).otherwise(0) for slot in own)
+        return F.when(key.isNotNull(), sum(reached, F.lit(1)))
+
+    scores = {name: tile_of(number, key) for number, (name, key) in enumerate(orderings.items())}
+    return rows.withColumn("_firsts", firsts.scalar()).withColumns(scores).drop("_firsts")
+
+
+def with_earlier(
+    rows: DataFrame,
+    values: Mapping[str, Column],
+    *,
+    within: Sequence[str],
+    order_by: Sequence[ColumnOrName],
+    period: Column,
+    combine: Callable[[Column], Column] = F.sum,
+) -> DataFrame:
+    """Add the ``F.sum`` or ``F.max`` of each value over the rows before this one in its group.
+
+    ``period`` must never fall along the order, as the day of a time doesn't. Each period of a group
+    is a window of its own, so that a very busy group is spread out; the totals of the earlier
+    periods are carried into it. With nothing before it, a sum is 0 and a maximum null.
+    """
+    sliced = rows.withColumn("_part", F.struct(*within, period.alias("_period")))
+
+    def before(window: WindowSpec) -> WindowSpec:
+        return window.rowsBetween(Window.unboundedPreceding, -1)
+
+    group = (f"_part.{name}" for name in within)
+    periods = before(Window.partitionBy(*group).orderBy("_part._period"))
+    carried = (
+        sliced.groupBy("_part")
+        .agg(*(combine(value).alias(name) for name, value in values.items()))
+        .select("_part", *(combine(name).over(periods).alias(f"_{name}") for name in values))
+    )
+
+    def total(name: str) -> Column:
+        own = combine(values[name]).over(before(Window.partitionBy("_part").orderBy(*order_by)))
+        if combine is F.max:
+            return F.greatest(own, f"_{name}")
+        return F.coalesce(own, F.lit(0)) + F.coalesce(f"_{name}", F.lit(0))
+
+    joined = sliced.join(carried, "_part")
+    return joined.select(*rows.columns, *(total(name).alias(name) for name in values))
 
 
 def with_standing(
