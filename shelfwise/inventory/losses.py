@@ -2,47 +2,74 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfwise.functions.codes import ADJUSTMENT, DAMAGE, SALE
+from shelfwise.functions.codes import ADJUSTMENT, DAMAGE, SALE, is_sale
 from shelfwise.functions.columns import sum_or_zero
 from shelfwise.functions.dates import Day, month_label, month_start
 from shelfwise.functions.money import from_cents, percent, ratio, to_cents
 from shelfwise.inventory.positions import POSITION, daily_balances
-from shelfwise.operators.movements import at_known_warehouses, dated_between, units_with_product
+from shelfwise.operators.movements import (
+    at_known_warehouses,
+    dated_between,
+    net_units,
+    units_with_product,
+)
+
+# What the product sells elsewhere weighs as much as this many of a position's own stocked days.
+PRIOR_DAYS = 28
 
 
 def lost_sales(
-    ledger: DataFrame,
-    products: DataFrame,
-    warehouses: DataFrame,
-    start: Day,
-    end: Day,
-    min_stocked_days: int = 28,
+    ledger: DataFrame, products: DataFrame, warehouses: DataFrame, start: Day, end: Day
 ) -> DataFrame:
-    """The sales that each active position missed on the days that it had nothing to sell.
+    """The sales that each active position missed; every one that had an empty day gets a row.
+
+    From a position's first movement on, a day is stocked if it opened with stock or goods came in,
+    and otherwise empty. Whether anything sold plays no part in that, or the rate would be inflated.
 
-    A day is stocked if it closed with stock or had a sale. The other days, from the position's
-    first movement on, are valued at the stocked days' rate of sale and at list price. A rate
-    that rests on fewer than ``min_stocked_days`` isn't trusted, and gives no row.
+    The ``daily_rate`` is that of the stocked days, drawn towards the product's rate at the other
+    warehouses (0 if there is none). What it predicts for the empty days, less what was
+    ``sold_while_empty``, is lost, and is valued at list price. An estimate ``is_reliable`` if its
+    own days weigh at least as much as the prior, and the book stock never ``went_negative``.
     """
     prices = products.where("is_active").select("product_id", "unit_price")
-    days, sold = F.col("days_held"), F.col("sold")
-    stocked = F.when(F.col("balance") > 0, days).otherwise((sold > 0).cast("int"))
-    missed = F.col("units_sold") * F.col("empty_days")
-    return (
-        daily_balances(ledger, prices, warehouses, start, end)
+    inflow = F.when(~is_sale().eqNullSafe(True) & (net_units() > 0), net_units())
+    days, sold, balance = F.col("days_held"), F.col("sold"), F.col("balance")
+    opens_stocked = (balance - F.col("moved") > 0) | (F.col("received") > 0)
+    stocked = opens_stocked.cast("int") + F.when(balance > 0, days - 1).otherwise(0)
+    positions = (
+        daily_balances(ledger, prices, warehouses, start, end, moved=net_units(), received=inflow)
         .groupBy(*POSITION, "unit_price")
         .agg(
             F.sum(stocked).alias("stocked_days"),
             F.sum(days - stocked).alias("empty_days"),
-            F.sum(sold).alias("units_sold"),
+            sum_or_zero(F.when(opens_stocked, sold)).alias("units_sold"),
+            sum_or_zero(F.when(~opens_stocked, sold)).alias("sold_while_empty"),
+            (F.min(balance) < 0).alias("went_negative"),
         )
-        .where((F.col("stocked_days") >= min_stocked_days) & (missed > 0))
-        .withColumn("lost_units", ratio(missed, "stocked_days"))
-        .withColumn("lost_revenue", ratio(missed * F.col("unit_price"), "stocked_days"))
-        .drop("unit_price")
+    )
+
+    def elsewhere(name: str) -> Column:
+        return F.sum(name).over(Window.partitionBy("product_id")) - F.col(name)
+
+    # The rate is kept as the fraction units / span, so that each result is rounded only once.
+    other_days = F.greatest(elsewhere("stocked_days"), F.lit(1))
+    rate = {
+        "units": F.col("units_sold") * other_days + PRIOR_DAYS * elsewhere("units_sold"),
+        "span": (F.col("stocked_days") + PRIOR_DAYS) * other_days,
+    }
+    unserved = F.col("units") * F.col("empty_days") - F.col("sold_while_empty") * F.col("span")
+    missed = F.greatest(unserved, F.lit(0))
+    return (
+        positions.withColumns(rate)
+        .where(F.col("empty_days") > 0)
+        .withColumn("daily_rate", F.col("units") / F.col("span"))
+        .withColumn("lost_units", ratio(missed, "span"))
+        .withColumn("lost_revenue", ratio(missed * F.col("unit_price"), "span"))
+        .withColumn("is_reliable", (F.col("stocked_days") >= PRIOR_DAYS) & ~F.col("went_negative"))
+        .drop("unit_price", *rate)
     )
 
 

@@ -51,14 +51,22 @@ def closing_balances(
 
 
 def daily_balances(
-    ledger: DataFrame, products: DataFrame, warehouses: DataFrame, start: Day, end: Day
+    ledger: DataFrame,
+    products: DataFrame,
+    warehouses: DataFrame,
+    start: Day,
+    end: Day,
+    **units: Column,
 ) -> DataFrame:
     """Each closing ``balance`` from ``start`` through ``end``, with the ``days_held`` unchanged.
 
-    ``sold`` is the units sold on the day of the change. Earlier history is folded into ``start``.
+    ``sold`` and any further ``units`` are summed over the day of the change. Earlier history is
+    folded into the balance of ``start``.
     """
-    sold = sum_or_zero(F.when(is_sale() & (movement_day() >= day(start)), gross_units()))
+    in_range = movement_day() >= day(start)
+    sums = {"sold": F.when(is_sale(), gross_units()), **units}
+    measures = (sum_or_zero(F.when(in_range, value)).alias(name) for name, value in sums.items())
     on_day = F.greatest(movement_day(), day(start))
-    balances = closing_balances(ledger, products, warehouses, on_day, day(end), sold.alias("sold"))
+    balances = closing_balances(ledger, products, warehouses, on_day, day(end), *measures)
     next_change = F.coalesce(F.lead("period").over(per_position().orderBy("period")), day(end) + 1)
     return balances.withColumn("days_held", F.datediff(next_change, "period"))
