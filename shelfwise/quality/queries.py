@@ -57,5 +57,6 @@ def reconcile_orders_with_ledger(spark: SparkSession, data_dir: str) -> DataFram
 
 
 def duplicate_postings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stock movements that seem to have been booked more than once."""
-    return reconciliation.duplicate_postings(open_tables(spark, data_dir).ledger)
+    """Stock movements that were booked more often than their order lines explain."""
+    tables = open_tables(spark, data_dir)
+    return reconciliation.duplicate_postings(tables.ledger, tables.order_items)

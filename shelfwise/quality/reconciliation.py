@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from shelfwise.functions.codes import CANCELLED, is_return, is_sale
 from shelfwise.functions.columns import sum_or_zero
 from shelfwise.functions.money import from_cents, money, to_cents
-from shelfwise.operators.joins import lookup_join
+from shelfwise.operators.joins import SkewGuard, lookup_join
 from shelfwise.operators.movements import net_units
+from shelfwise.runtime.scratch import materialize
 from shelfwise.schema import LEDGER
 
 
@@ -80,18 +81,45 @@ def reconcile_orders_with_ledger(
     )
 
 
-def duplicate_postings(ledger: DataFrame) -> DataFrame:
-    """Dated movements of a product that agree in everything but their id: likely double postings.
+def duplicate_postings(ledger: DataFrame, order_items: DataFrame) -> DataFrame:
+    """Movements that agree in everything but their id, where there are more than can be explained.
 
-    ``excess_quantity`` is by how much they distort the stock if only the first one is real.
+    A product can be on several lines of an order, and then so many equal postings are right. A
+    sale is explained by each line of its quantity or of none, and a return, which may be partial,
+    also by larger lines. At least one posting is always taken as real. ``excess_quantity`` is by
+    how much the others distort the stock. The ``evidence`` is one of:
+
+    * ORDER_LINES: the order has lines of the product, but too few;
+    * SAME_INSTANT: there are no lines to compare with, but the times agree to the microsecond;
+    * UNVERIFIABLE: there are neither lines nor times, so the postings may be separate events.
     """
-    content = [name for name in LEDGER.columns if name != LEDGER.key]
-    postings = F.col("posting_count")
-    return (
-        ledger.dropna(subset=["product_id", "transaction_date"])
-        .groupBy(*content)
-        .agg(F.min(LEDGER.key).alias("first_ledger_id"), F.count("*").alias("posting_count"))
+    content, key = [name for name in LEDGER.columns if name != LEDGER.key], LEDGER.key
+    postings, size = F.col("posting_count"), F.abs(net_units())
+    repeated = materialize(
+        ledger.groupBy(*content)
+        .agg(F.min(key).alias("first_ledger_id"), F.count("*").alias("posting_count"))
         .where(postings > 1)
-        .select("first_ledger_id", *content, postings)
-        .withColumn("excess_quantity", (postings - 1) * net_units())
+        .withColumn("order_id", F.when(is_sale() | is_return(), F.col("reference_id")))
+    )
+    orders = repeated.select("order_id").distinct()
+    lines = (
+        lookup_join(order_items, orders, "order_id", "left_semi", spread_by="order_item_id")
+        .groupBy("order_id", "product_id", F.abs(F.col("quantity").cast("long")).alias("ordered"))
+        .agg(F.count("*").alias("line_count"))
+    )
+    ordered = F.col("ordered")
+    explains = ordered.isNull() | (ordered == size) | (is_return() & (ordered > size))
+    evidence = (
+        F.when(F.count("line_count") > 0, "ORDER_LINES")
+        .when(F.isnotnull("transaction_date"), "SAME_INSTANT")
+        .otherwise("UNVERIFIABLE")
+    )
+    expected = F.coalesce(F.sum(F.when(explains, F.col("line_count"))), F.lit(1))
+    return (
+        SkewGuard(repeated, "order_id", spread_by="first_ledger_id")
+        .join(repeated, lines, "order_id", "left", also_on=["product_id"])
+        .groupBy("first_ledger_id", *content, postings)
+        .agg((postings - expected).alias("excess_count"), evidence.alias("evidence"))
+        .where(F.col("excess_count") > 0)
+        .withColumn("excess_quantity", F.col("excess_count") * net_units())
     )
