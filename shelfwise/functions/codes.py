@@ -16,6 +16,8 @@ SALE = "SALE"
 RETURN = "RETURN"
 DAMAGE = "DAMAGE"
 ADJUSTMENT = "ADJUSTMENT"
+TRANSFER_OUT = "TRANSFER_OUT"
+TRANSFER_IN = "TRANSFER_IN"
 CANCELLED = "CANCELLED"
 RETURNED = "RETURNED"
 

@@ -13,6 +13,7 @@ from shelfwise.inventory import (
     pareto,
     replenishment,
     stockouts,
+    transfers,
     valuation,
     variability,
 )
@@ -62,6 +63,12 @@ def shrinkage_by_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     return losses.shrinkage_by_warehouse(*_stock_tables(spark, data_dir))
 
 
+def unbalanced_transfers(spark: SparkSession, data_dir: str, as_of: Moment = AS_OF) -> DataFrame:
+    """Each transfer between warehouses: matched, in transit, lost or arrived unexplained."""
+    tables = open_tables(spark, data_dir)
+    return transfers.unbalanced_transfers(tables.ledger, tables.products, as_of)
+
+
 def reorder_alerts(spark: SparkSession, data_dir: str, as_of: Moment = AS_OF) -> DataFrame:
     """Stock that won't last through its supplier's lead time."""
     tables = open_tables(spark, data_dir)
