@@ -8,7 +8,7 @@ from collections.abc import Callable, Sequence
 
 from shelfwise.catalog import named_queries
 from shelfwise.runtime.session import start_session
-from shelfwise.sources.tables import SourceError
+from shelfwise.sources.table_set import SourceError
 from shelfwise.sources.text_files import export_csv
 
 

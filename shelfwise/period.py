@@ -3,6 +3,7 @@
 from datetime import date, datetime
 
 AS_OF = datetime(2023, 12, 31, 12)
+MONTH_END_CLOSE = datetime(2024, 1, 31, 12)
 MID_YEAR = datetime(2023, 6, 30, 12)
 
 HISTORY_START = date(2022, 1, 1)

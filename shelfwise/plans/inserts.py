@@ -22,7 +22,7 @@ from shelfwise.schema import (
 from shelfwise.sources.database import LEDGER_BY_PRODUCT, Database, main_layout
 from shelfwise.sources.feeds import deliveries, first_per_key
 from shelfwise.sources.stored import REASONS, StoredTable
-from shelfwise.sources.tables import Tables, clean_codes
+from shelfwise.sources.table_set import Tables, clean_codes
 
 INSERTED = "INSERTED"
 

@@ -30,7 +30,8 @@ from shelfwise.schema import (
 from shelfwise.sources.database import Database
 from shelfwise.sources.feeds import deliveries, last_per_key
 from shelfwise.sources.stored import REASONS, KeyedTable, StoredTable
-from shelfwise.sources.tables import Tables, apply_defaults, clean_codes
+from shelfwise.sources.table_set import Tables, clean_codes
+from shelfwise.sources.tables import apply_defaults
 
 KEPT, UPDATED, INSERTED = "KEPT", "UPDATED", "INSERTED"
 ORDER_VERSION = ("changed_at", "feed_id")
@@ -40,16 +41,19 @@ def merge_orders(database: Database, batch: DataFrame, parents: Tables) -> None:
     """Merge a batch of the order feed. Batches may come in any order."""
     orders = database[ORDERS]
     screened = materialize(screen_rows(_wrapped(batch), ORDER_FEED, parents, ORDERS.key))
-    changes = order_changes(orders, screened.where(is_accepted()))
+    changes = order_changes(orders, screened.where(is_accepted())).drop("previous")
     _commit(orders, changes, screened, ORDER_FEED)
 
 
 def order_changes(orders: KeyedTable, versions: DataFrame) -> DataFrame:
-    """The rows to upsert: each order's latest offered version, if it is newer than the stored."""
+    """The rows to upsert: each order's latest offered version, if it is newer than the stored.
+
+    ``previous`` holds the version that it replaces, if any.
+    """
     offered = versions.select(*ORDER_FEED.columns)
     current = orders.read_keys(offered).select(
         "order_id",
-        F.col("customer_id").alias("previous_customer_id"),
+        F.struct(*ORDERS.columns).alias("previous"),
         *_stored_state(ORDER_VERSION),
     )
     latest = last_per_key(offered, "order_id", ORDER_VERSION).join(current, "order_id", "left")
@@ -64,7 +68,7 @@ def upsert_products(database: Database, batch: DataFrame, parents: Tables) -> No
     """
     catalogue = database[PRODUCTS]
     stored = catalogue.read()
-    screened = materialize(_screened_price_list(batch, parents))
+    screened = materialize(screen_price_list(batch, parents))
     values = [name for name in PRODUCTS.columns if name != PRODUCTS.key]
     offers = last_per_key(screened.where(is_accepted()).select(*ARRIVAL_ORDER, *values), "sku")
 
@@ -92,7 +96,8 @@ def rejected_deliveries(target: StoredTable, feed: Table) -> DataFrame:
     return wrapped.where(F.isnotnull("delivery")).select("delivery.*", REASONS.name)
 
 
-def _screened_price_list(batch: DataFrame, parents: Tables) -> DataFrame:
+def screen_price_list(batch: DataFrame, parents: Tables) -> DataFrame:
+    """Each delivery once, with its numbers converted and the ``reasons`` to reject it."""
     screened = screen_rows(_wrapped(batch), PRODUCT_FEED, parents, "sku")
     problems = (
         F.concat(number_problem(field.name, field.data_type), F.lit(f":{field.name}"))

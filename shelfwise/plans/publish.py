@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -47,19 +47,28 @@ def build_and_publish(
 def publish_reports(
     database: Database, folder: str, as_of: Moment, category: str, start: Day, end: Day
 ) -> dict[str, StoredTable]:
-    """Write the standard reports, one category report and the shortlists, each to its own table.
-
-    Every output is labelled with the state of the database and the arguments it was made from.
-    A run skips the outputs that carry its label, so a restart does only what is unfinished.
-    """
-    spark, tables = database.spark, database.tables()
-    state = (database[table].history()[-1].id for table in TABLES)
-    label = label_for(*state, as_of, category, start, end)
-
+    """Write the standard reports, one category report and the shortlists, each to its own table."""
+    tables = database.tables().pinned()
     reports = {name: partial(report, tables, as_of) for name, report in STANDARD_REPORTS.items()}
     reports["category_performance"] = partial(
         category_performance, tables.ledger, tables.products, category, start, end
     )
+    return write_outputs(database, folder, reports, as_of, category, start, end)
+
+
+def write_outputs(
+    database: Database,
+    folder: str,
+    reports: Mapping[str, Callable[[], DataFrame]],
+    *arguments: object,
+) -> dict[str, StoredTable]:
+    """Store reports on a database, and the shortlists that are cut from them.
+
+    Every output is labelled with the state of the database and the arguments it was made from.
+    A run skips the outputs that carry its label, so a restart does only what is unfinished.
+    """
+    spark = database.spark
+    label = label_for(*(database[table].latest().id for table in TABLES), *arguments)
     outputs = {name: StoredTable(spark, f"{folder}/{name}") for name in (*reports, *SHORTLISTS)}
 
     def publish(name: str) -> None:

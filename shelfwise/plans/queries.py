@@ -13,15 +13,26 @@ from pyspark.sql import functions as F
 from shelfwise import schema
 from shelfwise.functions.dates import Day, Moment
 from shelfwise.operators.joins import union_all
-from shelfwise.period import AS_OF, FEATURED_CATEGORY, YEAR_END, YEAR_START
-from shelfwise.plans import extracts, inserts, merges, publish, refresh, setup, views
+from shelfwise.period import AS_OF, FEATURED_CATEGORY, MONTH_END_CLOSE, YEAR_END, YEAR_START
+from shelfwise.plans import (
+    extracts,
+    inserts,
+    merges,
+    month_end,
+    price_history,
+    publish,
+    refresh,
+    setup,
+    views,
+)
 from shelfwise.quality.screening import UNKNOWN_PARENT
 from shelfwise.runtime.scratch import output_folder
 from shelfwise.sources.database import Database
 from shelfwise.sources.feeds import arrival_batches
 from shelfwise.sources.profiles import table_profile
 from shelfwise.sources.stored import StoredTable
-from shelfwise.sources.tables import Tables, load_tables, open_raw_tables, open_tables
+from shelfwise.sources.table_set import Tables
+from shelfwise.sources.tables import load_tables, open_raw_tables, open_tables
 
 _LINE_OUTCOMES = {
     f"{UNKNOWN_PARENT}:order_id": "UNKNOWN_ORDER",
@@ -65,13 +76,26 @@ def build_and_publish(
     )
 
 
+def apply_feeds_and_report(
+    spark: SparkSession,
+    data_dir: str,
+    target: str | None = None,
+    as_of: Moment = MONTH_END_CLOSE,
+    category: str = FEATURED_CATEGORY,
+    start: Day = YEAR_START,
+    end: Day = YEAR_END,
+) -> DataFrame:
+    """Apply all feeds to the database, publish every output, and give control totals of each."""
+    folder = output_folder(spark, target)
+    stored = month_end.close_month(spark, data_dir, folder, as_of, category, start, end)
+    return month_end.control_totals(stored)
+
+
 def register_views(spark: SparkSession, data_dir: str, as_of: Moment = AS_OF) -> DataFrame:
     """Define the reports for SQL users, and show the size of each as SQL sees it."""
     views.register_views(spark, open_tables(spark, data_dir), as_of)
-    reports = {name: spark.sql(f"SELECT * FROM {name}") for name in views.STANDARD_REPORTS}
-    reports["category_performance"] = spark.sql(
-        "SELECT * FROM category_performance(?, ?, ?)", [FEATURED_CATEGORY, YEAR_START, YEAR_END]
-    )
+    readers = views.reports_by_sql(spark, FEATURED_CATEGORY, YEAR_START, YEAR_END)
+    reports = {name: read() for name, read in readers.items()}
     return union_all(
         rows.agg(
             F.lit(name).alias("report_name"),
@@ -138,6 +162,18 @@ def upsert_product_feed(spark: SparkSession, data_dir: str, target: str | None =
     return merges.rows_with_origin(database, schema.PRODUCTS)
 
 
+def price_history_valuation(
+    spark: SparkSession, data_dir: str, target: str | None = None
+) -> DataFrame:
+    """Store each product's periods of price and cost, and value its sales and stock in each."""
+    tables = open_tables(spark, data_dir)
+    history = StoredTable(spark, f"{output_folder(spark, target)}/price_history")
+    history.replace(price_history.price_history(tables, tables[schema.PRODUCT_FEED]))
+    arrived = refresh.new_rows(tables.ledger, tables[schema.LEDGER_FEED], schema.LEDGER)
+    ledger = tables.ledger.select(*arrived.columns).union(arrived)
+    return price_history.value_at_historical_prices(history.read(), ledger)
+
+
 def refresh_daily_kpis(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Update the stored daily dashboard from the ledger feed, without summing the past again."""
     tables, folder = open_tables(spark, data_dir), output_folder(spark, target)
@@ -166,5 +202,5 @@ def _database_with(table: schema.Table, source: Tables, target: str | None) -> D
     spark = source[table].sparkSession
     database = Database(spark, output_folder(spark, target))
     if not database[table].exists():
-        database[table].replace(source[table])
+        database.replace(table, source[table])
     return database

@@ -10,29 +10,34 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfwise.baskets.contents import frequencies, gather_baskets
+from shelfwise.baskets.contents import basket_lines, frequencies, gather_baskets
+from shelfwise.operators.groups import added_pairs
 from shelfwise.operators.joins import lookup_join, rows_touched_by
 from shelfwise.runtime.scratch import materialize
 from shelfwise.sales.daily import DAY_TOTALS, KPI_COLUMNS, day_totals, with_kpis
 from shelfwise.schema import Table
 from shelfwise.sources.feeds import first_per_key
 from shelfwise.sources.stored import KeyedTable, StoredTable
-from shelfwise.sources.tables import clean_codes
+from shelfwise.sources.table_set import clean_codes
 
 HISTORY = "history"
 _PAIR = ("product_a", "product_b")
 
 
+def new_rows(taken: DataFrame, batch: DataFrame, table: Table) -> DataFrame:
+    """The batch's first delivery of each key that isn't among those ``taken``, unvalidated."""
+    key = table.key
+    firsts = first_per_key(batch.where(F.isnotnull(key)), key)
+    unseen = firsts.join(rows_touched_by(taken.select(key), batch, key), key, "left_anti")
+    return clean_codes(unseen.select(*table.columns), table)
+
+
 def record_new_rows(log: StoredTable, history: DataFrame, batch: DataFrame, table: Table) -> None:
     """Append the batch's first delivery of each key that neither the history nor the log has."""
-    key = table.key
-    taken = history.select(key)
+    taken = history.select(table.key)
     if log.exists():
-        taken = taken.union(log.read().select(key))
-    new_rows = first_per_key(batch.where(F.isnotnull(key)), key).join(
-        rows_touched_by(taken, batch, key), key, "left_anti"
-    )
-    log.append(clean_codes(new_rows.select(*table.columns), table))
+        taken = taken.union(log.read().select(table.key))
+    log.append(new_rows(taken, batch, table))
 
 
 class DailyDashboard:
@@ -47,7 +52,7 @@ class DailyDashboard:
 
     def fold_in(self, movements: DataFrame, products: DataFrame, label: str) -> None:
         """Add movements to the dashboard, unless a set with this label has been added before."""
-        if any(commit.label == label for commit in self._table.history()):
+        if self._table.labelled(label):
             return
         totals = day_totals(movements, products)
         if self._table.exists():
@@ -106,7 +111,5 @@ def _pair_gains(earlier_lines: DataFrame, new_lines: DataFrame, products: DataFr
     companions = materialize(
         lookup_join(earlier_lines, touched, "order_id", "left_semi", spread_by="order_item_id")
     )
-    before = gather_baskets(companions, products).pairs()
-    after = gather_baskets(companions.unionByName(new_lines), products).pairs()
-    gains = frequencies(after.unionByName(before.withColumn("copies", -F.col("copies"))))
-    return gains.toDF(*_PAIR, "gain").where(F.col("gain") > 0)
+    old, new = (basket_lines(lines, products) for lines in (companions, new_lines))
+    return frequencies(added_pairs(old, new, "order_id", "product_id")).toDF(*_PAIR, "gain")

@@ -12,7 +12,8 @@ from shelfwise.runtime.filesystem import Location
 from shelfwise.schema import GENERATIONS, TABLES, Table
 from shelfwise.sources.database import Database
 from shelfwise.sources.stored import REASONS, label_for
-from shelfwise.sources.tables import Tables, clean_codes, load_tables, table_path
+from shelfwise.sources.table_set import Tables, clean_codes
+from shelfwise.sources.tables import load_tables, table_path
 
 
 class ConstraintError(Exception):
@@ -29,7 +30,7 @@ def store_tables(tables: Tables, database: Database, *, strict: bool = False) ->
         if counts:
             listed = (f"{row.table_name} {row.reason} in {row.row_count} rows" for row in counts)
             raise ConstraintError("nothing was stored: " + "; ".join(listed))
-    map_concurrently(database.spark, lambda table: database[table].replace(tables[table]), TABLES)
+    map_concurrently(database.spark, lambda table: database.replace(table, tables[table]), TABLES)
 
 
 def violation_counts(tables: Tables) -> DataFrame:

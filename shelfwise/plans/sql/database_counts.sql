@@ -21,16 +21,16 @@ WITH good_suppliers AS (
             length(rtrim(sku, ' ')) > 30 OR length(rtrim(product_name, ' ')) > 100
             OR length(rtrim(category, ' ')) > 50 OR least(unit_cost, unit_price) < 0
         ) IS NOT TRUE
-), good_orders AS (
+), good_store_orders AS (
     FROM store_orders
     WHERE (customer_id IS NULL OR customer_id IN (SELECT customer_id FROM good_customers))
         AND (length(rtrim(status, ' ')) > 20) IS NOT TRUE
-), good_items AS (
+), good_order_items AS (
     FROM order_items
-    WHERE (order_id IS NULL OR order_id IN (SELECT order_id FROM good_orders))
+    WHERE (order_id IS NULL OR order_id IN (SELECT order_id FROM good_store_orders))
         AND (product_id IS NULL OR product_id IN (SELECT product_id FROM good_products))
         AND (quantity <= 0) IS NOT TRUE
-), good_ledger AS (
+), good_inventory_ledger AS (
     FROM inventory_ledger
     WHERE (warehouse_id IS NULL OR warehouse_id IN (SELECT warehouse_id FROM good_warehouses))
         AND (product_id IS NULL OR product_id IN (SELECT product_id FROM good_products))
@@ -43,17 +43,17 @@ FROM (
     UNION ALL SELECT 'warehouses', count(*) FROM good_warehouses
     UNION ALL SELECT 'customers', count(*) FROM good_customers
     UNION ALL SELECT 'products', count(*) FROM good_products
-    UNION ALL SELECT 'store_orders', count(*) FROM good_orders
-    UNION ALL SELECT 'order_items', count(*) FROM good_items
-    UNION ALL SELECT 'inventory_ledger', count(*) FROM good_ledger
+    UNION ALL SELECT 'store_orders', count(*) FROM good_store_orders
+    UNION ALL SELECT 'order_items', count(*) FROM good_order_items
+    UNION ALL SELECT 'inventory_ledger', count(*) FROM good_inventory_ledger
 )
 UNION ALL
 SELECT 'report', report_name, row_count
 FROM (
     WITH suppliers AS (FROM good_suppliers), warehouses AS (FROM good_warehouses),
         customers AS (FROM good_customers), products AS (FROM good_products),
-        store_orders AS (FROM good_orders), order_items AS (FROM good_items),
-        inventory_ledger AS (FROM good_ledger)
+        store_orders AS (FROM good_store_orders), order_items AS (FROM good_order_items),
+        inventory_ledger AS (FROM good_inventory_ledger)
     SELECT report_name, row_count FROM ${register_views}
     UNION ALL SELECT 'class_a_products', count(*) FROM ${class_a_products}
 )

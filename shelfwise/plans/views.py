@@ -4,23 +4,26 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from contextlib import suppress
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfwise.baskets.affinity import basket_affinity
 from shelfwise.customers.rfm import customer_rfm
 from shelfwise.functions.codes import SALE
-from shelfwise.functions.dates import Moment
+from shelfwise.functions.dates import Day, Moment
 from shelfwise.inventory.dead_stock import dead_stock_alerts
 from shelfwise.inventory.pareto import abc_classification
 from shelfwise.inventory.valuation import stock_valuation
+from shelfwise.operators.movements import DAY_COLUMN
 from shelfwise.returns.history import returned_orders_log
 from shelfwise.returns.suppliers import supplier_performance
 from shelfwise.sales.daily import daily_business_kpis, daily_sales_trends
 from shelfwise.sales.monthly import monthly_sales_growth
 from shelfwise.sales.profitability import product_profitability
-from shelfwise.schema import TABLES
-from shelfwise.sources.tables import SourceError, Tables
+from shelfwise.schema import LEDGER, TABLES, Table
+from shelfwise.sources.table_set import SourceError, Tables
+from shelfwise.sources.watchers import watch_folder
 
 STANDARD_REPORTS: dict[str, Callable[[Tables, Moment | None], DataFrame]] = {
     "stock_valuation": lambda t, as_of: stock_valuation(t.ledger, t.products, t.warehouses, as_of),
@@ -52,6 +55,7 @@ RETURN
         WHERE transaction_type = '{SALE}'
             AND transaction_date >= CAST(start_date AS TIMESTAMP_NTZ)
             AND transaction_date <= CAST(end_date AS TIMESTAMP_NTZ)
+            AND {{within_days}}
         GROUP BY product_id
     )
     JOIN products USING (product_id)
@@ -59,19 +63,58 @@ RETURN
     GROUP BY product_name
     ORDER BY revenue DESC
 """
+# Bounds on the day let the scan of a stored ledger skip the other days; see ``dated_between``.
+_WITHIN_DAYS = f"({DAY_COLUMN} IS NULL OR {DAY_COLUMN} >= start_date AND {DAY_COLUMN} <= end_date)"
 
 
 def register_views(spark: SparkSession, tables: Tables, as_of: Moment | None = None) -> None:
     """Create or replace session views of the reports and of the tables behind them.
 
     Also defines ``category_performance(category, start_date, end_date)`` for use after FROM.
-    The views hold no rows. Without ``as_of`` they read the clock each time they are queried. As
-    with any file-based view, ``REFRESH TABLE`` on a table makes them see files added to it.
+    The views hold no rows. Without ``as_of`` they read the clock each time they are queried.
+
+    Views over a database follow every write that this application makes to it; to see those of
+    another, call this again. Views over plain files see new files after ``REFRESH TABLE``.
     """
-    for table in TABLES:
-        # A missing table is an error only if a report needs it.
-        with suppress(SourceError):
-            tables[table].createOrReplaceTempView(table.name)
-    for name, report in STANDARD_REPORTS.items():
-        report(tables, as_of).createOrReplaceTempView(name)
-    spark.sql(_CATEGORY_FUNCTION)
+    layer = _ViewLayer(spark, tables, as_of)
+    watch_folder(spark, tables.stored_in, layer.define)
+    layer.define()
+
+
+def reports_by_sql(
+    spark: SparkSession, category: str, start: Day, end: Day
+) -> dict[str, Callable[[], DataFrame]]:
+    """Ways to read the twelve registered reports as a SQL user does."""
+    reports = {name: partial(spark.sql, f"SELECT * FROM {name}") for name in STANDARD_REPORTS}
+    call = "SELECT * FROM category_performance(?, CAST(? AS DATE), CAST(? AS DATE))"
+    return {**reports, "category_performance": partial(spark.sql, call, [category, start, end])}
+
+
+class _ViewLayer:
+    """Defines the views, and notes which tables each has read so as to renew only those."""
+
+    def __init__(self, spark: SparkSession, tables: Tables, as_of: Moment | None) -> None:
+        self._spark = spark
+        self._tables = tables
+        self._as_of = as_of
+        self._uses: set[tuple[str, str]] = set()
+
+    def define(self, changed: str | None = None) -> None:
+        """Define all views, or those that rest on the table named ``changed``."""
+        current = self._tables.pinned()
+        for table in TABLES:
+            if changed in (None, table.name):
+                # A missing table is an error only if a report needs it.
+                with suppress(SourceError):
+                    current[table].createOrReplaceTempView(table.name)
+        for name, report in STANDARD_REPORTS.items():
+            if changed is None or (name, changed) in self._uses:
+                noting = Tables(partial(self._use, name, current))
+                report(noting, self._as_of).createOrReplaceTempView(name)
+        if changed is None:
+            within_days = _WITHIN_DAYS if DAY_COLUMN in current[LEDGER].columns else "true"
+            self._spark.sql(_CATEGORY_FUNCTION.format(within_days=within_days))
+
+    def _use(self, view: str, tables: Tables, table: Table) -> DataFrame:
+        self._uses.add((view, table.name))
+        return tables[table]

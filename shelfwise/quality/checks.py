@@ -21,7 +21,7 @@ from shelfwise.schema import (
     Table,
 )
 from shelfwise.sources.feeds import deliveries
-from shelfwise.sources.tables import Tables
+from shelfwise.sources.table_set import Tables
 
 
 def check_primary_keys(

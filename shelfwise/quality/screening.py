@@ -17,7 +17,7 @@ from shelfwise.runtime.scratch import materialize
 from shelfwise.runtime.session import fits_broadcast
 from shelfwise.schema import Check, Table
 from shelfwise.sources.stored import REASONS
-from shelfwise.sources.tables import Tables
+from shelfwise.sources.table_set import Tables
 
 NULL_KEY = "NULL_KEY"
 DUPLICATE_KEY = "DUPLICATE_KEY"

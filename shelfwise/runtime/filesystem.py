@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import SparkSession
 
 
@@ -25,9 +27,25 @@ class Location:
             return []
         return sorted(status.getPath().getName() for status in self._files.listStatus(self._path))
 
-    def touch(self) -> None:
-        """Create an empty file, which must not exist yet."""
-        self._files.create(self._path, False).close()
+    def is_folder(self) -> bool:
+        return self._files.getFileStatus(self._path).isDirectory()
+
+    def create(self, text: str) -> None:
+        """Make a small file appear whole or not at all. It must not exist yet."""
+        draft = self._path.getParent().suffix(f"/.draft-{uuid.uuid4().hex}")
+        self._write(draft, text)
+        if self.exists() or not self._files.rename(draft, self._path):
+            raise FileExistsError(self.uri())
+
+    def overwrite(self, text: str) -> None:
+        self._write(self._path, text)
+
+    def read(self) -> str:
+        stream = self._files.open(self._path)
+        try:
+            return bytes(stream.readAllBytes()).decode()
+        finally:
+            stream.close()
 
     def signature(self) -> str:
         """Text that changes when the contents are rewritten, extended or reduced."""
@@ -39,3 +57,10 @@ class Location:
     def remove_at_exit(self) -> None:
         self._files.mkdirs(self._path)
         self._files.deleteOnExit(self._path)
+
+    def _write(self, path: object, text: str) -> None:
+        stream = self._files.create(path, True)
+        try:
+            stream.write(bytearray(text.encode()))
+        finally:
+            stream.close()

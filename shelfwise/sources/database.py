@@ -16,7 +16,7 @@ from shelfwise.operators.movements import DAY_COLUMN, movement_day
 from shelfwise.runtime.session import file_count
 from shelfwise.schema import ID, LEDGER, ORDER_ITEMS, ORDERS, PRODUCTS, TEXT, TIME, Table
 from shelfwise.sources.stored import KeyedTable, StoredTable
-from shelfwise.sources.tables import Tables
+from shelfwise.sources.table_set import Tables
 
 
 @dataclass(frozen=True)
@@ -32,6 +32,10 @@ class Layout:
     extras: tuple[StructField, ...] = ()
     takes_updates: bool = False
 
+    @property
+    def struct(self) -> StructType:
+        return StructType([*self.table.struct, *self.extras])
+
     def completed(self, rows: DataFrame) -> DataFrame:
         """The rows with the columns that this layout derives from them."""
         return rows.withColumn(DAY_COLUMN, movement_day()) if _DAY in self.extras else rows
@@ -40,13 +44,12 @@ class Layout:
 _DAY = StructField(DAY_COLUMN, DateType())
 _DELIVERED_BY = (StructField("feed_id", ID), StructField("received_at", TIME))
 _ORIGIN = StructField("origin", TEXT)
-_ORDER_VERSION = (StructField("changed_at", TIME), StructField("previous_customer_id", ID))
 
 ORDERS_BY_CUSTOMER = Layout(
     ORDERS.name,
     ORDERS,
     ("customer_id", "order_date", "order_id"),
-    (*_DELIVERED_BY, *_ORDER_VERSION, _ORIGIN),
+    (*_DELIVERED_BY, StructField("changed_at", TIME), _ORIGIN),
     takes_updates=True,
 )
 PRODUCTS_BY_SKU = Layout(
@@ -79,13 +82,16 @@ class Database:
 
     def __getitem__(self, stored: Table | Layout) -> StoredTable:
         layout = _as_layout(stored)
-        path = f"{self.folder}/{layout.name}"
-        schema = StructType([*layout.table.struct, *layout.extras])
+        path, schema = f"{self.folder}/{layout.name}", layout.struct
         if layout.takes_updates:
             key = [layout.table.key]
             return KeyedTable(self.spark, path, key, schema, arranged_by=layout.arranged_by)
         return StoredTable(self.spark, path, schema, arranged_by=layout.arranged_by)
 
+    def replace(self, table: Table, rows: DataFrame) -> None:
+        """Replace a table with these rows in the order in which they come, without a shuffle."""
+        self[table].replace(main_layout(table).completed(rows))
+
     def arrange(
         self,
         stored: Table | Layout,
@@ -108,7 +114,7 @@ class Database:
         return self[layout].read().drop(*(extra.name for extra in layout.extras if extra != _DAY))
 
     def tables(self) -> Tables:
-        return Tables(self.read)
+        return Tables(self.read, stored_in=self.folder)
 
     def sync_ledger_by_product(self) -> None:
         """Bring the ledger's second copy up to date, doing only what is still missing."""

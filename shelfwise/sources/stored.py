@@ -1,10 +1,13 @@
 """Parquet tables that a job can write again, after any failure, without harm.
 
-Every write goes to a new folder, ``commit=<number>-<kind>-<label>-<attempt>``, and counts only
-once an empty file of that name exists under ``_commits``. Readers therefore never see half a
-write, the earlier contents stay readable until the new ones are whole, and nothing is renamed or
-deleted, which also suits object stores. A label names the unit of work behind a write, such as a
-micro-batch, so that a restarted job can tell what is done. A table has one writer at a time.
+Every write goes to a new folder, ``commit=<name>``, and counts only once a marker with the next
+free number under ``_commits`` names it. Readers therefore never see half a write, the earlier
+contents stay readable until the new ones are whole, and no data is renamed or deleted, which also
+suits object stores. A label names the unit of work behind a write, such as a micro-batch, so that
+a restarted job can tell what is done. A table has one writer at a time.
+
+Markers and labels are looked up by name and never listed, so a write costs about the same however
+many came before it.
 """
 
 from __future__ import annotations
@@ -12,6 +15,7 @@ from __future__ import annotations
 import hashlib
 import re
 import uuid
+from bisect import bisect_left
 from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
@@ -19,10 +23,11 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType, StructField, StructType
 
-from shelfwise.operators.joins import join_null_safe
+from shelfwise.operators.joins import join_null_safe, near_keys
 from shelfwise.runtime.filesystem import Location
 from shelfwise.runtime.session import file_count
-from shelfwise.sources.tables import SourceError
+from shelfwise.sources.table_set import SourceError
+from shelfwise.sources.watchers import announce_change
 
 REASONS = StructField("reasons", ArrayType(StringType()))
 
@@ -32,21 +37,33 @@ _FOLDER_COLUMNS = (StructField("commit", StringType()), StructField("disposition
 
 
 class Commit(NamedTuple):
-    """One finished write."""
+    """One finished write, which stands for the commits from ``first`` through its own number.
 
-    number: str
+    The table's contents at that point begin with the commit ``base``. ``tier`` counts the merges
+    that lie behind this one.
+    """
+
+    number: int
+    first: int
+    base: int
+    tier: int
     kind: str
     label: str
     attempt: str
 
+    @classmethod
+    def named(cls, name: str) -> Commit:
+        parts = name.split("-")
+        return cls(*map(int, parts[:4]), *parts[4:])
+
     @property
     def name(self) -> str:
-        return "-".join(self)
+        return "-".join([f"{self.number:09d}", *map(str, self[1:])])
 
     @property
     def id(self) -> str:
         """A label for work that is derived from this write."""
-        return f"{self.number}_{self.attempt}"
+        return f"{self.number:09d}_{self.attempt}"
 
 
 def label_for(*inputs: object) -> str:
@@ -64,6 +81,9 @@ class StoredTable:
     the table has the schema that it was written with. ``max_rows`` limits the rows per file.
     """
 
+    MAX_CHANGES = 5
+    _REMEMBERED_MARKERS = 4096
+
     def __init__(
         self,
         spark: SparkSession,
@@ -80,26 +100,48 @@ class StoredTable:
         self._partition_by = list(partition_by)
         self._arranged_by = list(arranged_by)
         self._max_rows = max_rows
+        self._markers: dict[int, Commit] = {}
 
-    def history(self) -> list[Commit]:
-        """Every commit, oldest first."""
-        names = Location(self.spark, f"{self.path}/_commits").names()
-        return [Commit(*name.split("-")) for name in names]
+    def exists(self) -> bool:
+        return self._marker(1).exists()
+
+    def latest(self) -> Commit | None:
+        """The newest commit, found by doubling and halving steps from the newest one known."""
+        known, step = max(self._markers, default=0), 1
+        while self._marker(known + step).exists():
+            known, step = known + step, 2 * step
+        later = range(known + 1, known + step)
+        number = known + bisect_left(later, True, key=lambda n: not self._marker(n).exists())
+        return self._commit(number) if number else None
 
     def commits(self) -> list[Commit]:
-        """The commits that make up the table now: the last snapshot and the changes since."""
-        return _from_last(self.history(), _SNAPSHOT)
+        """The writes that make up the table now: the last snapshot and all changes since."""
+        latest = self.latest()
+        numbers = range(latest.base, latest.number + 1) if latest else ()
+        return [commit for commit in map(self._commit, numbers) if commit.kind != _MERGED]
 
     def changes(self) -> list[Commit]:
         """The commits appended since the table was last replaced."""
         return [commit for commit in self.commits() if commit.kind == _CHANGES]
 
-    def exists(self) -> bool:
-        return bool(self.history())
+    def layers(self) -> list[Commit]:
+        """The fewest commits that hold the table now: merged ones stand for their parts."""
+        layers = [self._required_latest()]
+        while layers[-1].first > layers[-1].base:
+            layers.append(self._commit(layers[-1].first - 1))
+        return layers[::-1]
+
+    def labelled(self, label: str) -> Commit | None:
+        """The write with this label, even if the table has been replaced since."""
+        pointer = Location(self.spark, f"{self.path}/_labels/{label}")
+        number = int(pointer.read() or 0) if pointer.exists() else 0
+        commit = self._commit(number) if self._marker(number).exists() else None
+        return commit if commit and commit.label == label else None
 
     def has(self, label: str) -> bool:
         """Whether the table's present contents include the write with this label."""
-        return any(commit.label == label for commit in self.commits())
+        commit = self.labelled(label)
+        return commit is not None and commit.number >= self._required_latest().base
 
     def folder(self, commit: Commit) -> str:
         return f"{self.path}/commit={commit.name}"
@@ -109,10 +151,12 @@ class StoredTable:
         return f"{self.folder(commit)}/disposition={_ACCEPTED}"
 
     def obsolete_folders(self) -> list[str]:
-        """Replaced and abandoned writes. Once no job is using the table, they can be removed."""
-        names = Location(self.spark, self.path).names()
+        """Replaced, merged and abandoned rows. Once no job uses the table, they can be removed."""
+        names, commits = Location(self.spark, self.path).names(), set(self.commits())
+        layers = set(self.layers() if commits else ())
         written = {f"{self.path}/{name}" for name in names if name.startswith("commit=")}
-        return sorted(written - set(map(self.folder, self.commits())))
+        unused = written - set(map(self.folder, commits | layers))
+        return sorted([*unused, *map(self.rows_folder, commits - layers)])
 
     def replace(self, rows: DataFrame, label: str = "", *, ranges: int | None = None) -> Commit:
         """Replace the contents. With ``ranges``, cut them into that many sorted files.
@@ -127,7 +171,7 @@ class StoredTable:
         return self._write(rows, _CHANGES, label)
 
     def read(self) -> DataFrame:
-        return self.read_commits(self._required_commits())
+        return self.read_commits(self.layers())
 
     def read_commits(self, commits: Sequence[Commit]) -> DataFrame:
         """The rows that these commits added."""
@@ -136,22 +180,42 @@ class StoredTable:
     def rejected(self, schema: StructType | None = None) -> DataFrame:
         """The quarantined rows with their ``reasons``, read with ``schema`` if they differ."""
         with_reasons = StructType([*(schema or self._row_schema()), REASONS])
-        return self._scan(self._required_commits(), with_reasons, _REJECTED).drop("commit")
+        commits = self.commits() or [self._required_latest()]
+        return self._scan(commits, with_reasons, _REJECTED).drop("commit")
 
     def appended(self) -> DataFrame:
         """Everything offered since the table was replaced; the rejected rows have ``reasons``."""
         with_reasons = StructType([*self._row_schema(), REASONS])
         return self._scan(self.changes(), with_reasons, _ACCEPTED, _REJECTED).drop("commit")
 
-    def _required_commits(self) -> list[Commit]:
-        commits = self.commits()
-        if not commits:
+    def _marker(self, number: int) -> Location:
+        return Location(self.spark, f"{self.path}/_commits/{number:09d}")
+
+    def _commit(self, number: int) -> Commit:
+        if number not in self._markers:
+            if len(self._markers) >= self._REMEMBERED_MARKERS:
+                self._markers.clear()
+            self._markers[number] = Commit.named(self._marker(number).read())
+        return self._markers[number]
+
+    def _required_latest(self) -> Commit:
+        latest = self.latest()
+        if latest is None:
             raise SourceError(f"no table has been stored at {self.path}")
-        return commits
+        return latest
+
+    def _due_for_merge(self) -> list[Commit]:
+        """The newest layers, once more than ``MAX_CHANGES`` of them are of one tier.
+
+        That leaves O(log n) layers after n writes, and rewrites each row O(log n) times.
+        """
+        newest = self.layers()[-self.MAX_CHANGES - 1 :] if self.exists() else []
+        is_full = len(newest) > self.MAX_CHANGES and newest[0].tier == newest[-1].tier
+        return newest if is_full else []
 
     def _row_schema(self) -> StructType:
         if self._schema is None:
-            newest = self.folder(self._required_commits()[-1])
+            newest = self.folder(self._required_latest())
             written = self.spark.read.parquet(newest)
             self._schema = written.drop("disposition", REASONS.name).schema
         return self._schema
@@ -165,11 +229,21 @@ class StoredTable:
             .select(*schema.names, "commit")
         )
 
-    def _write(self, rows: DataFrame, kind: str, label: str, ranges: int | None = None) -> Commit:
+    def _write(
+        self,
+        rows: DataFrame,
+        kind: str,
+        label: str,
+        ranges: int | None = None,
+        merged: Sequence[Commit] = (),
+    ) -> Commit:
         if not re.fullmatch(r"\w*", label, re.ASCII):
             raise ValueError(f"a label may hold only letters, digits and underscores: {label!r}")
-        number = max((int(commit.number) for commit in self.history()), default=0) + 1
-        commit = Commit(f"{number:09d}", kind, label, uuid.uuid4().hex[:8])
+        latest = self.latest()
+        number = latest.number + 1 if latest else 1
+        base = latest.base if latest and kind != _SNAPSHOT else number
+        first, tier = (merged[0].first, merged[0].tier + 1) if merged else (number, 0)
+        commit = Commit(number, first, base, tier, kind, label, uuid.uuid4().hex[:8])
         self._schema = self._declared_schema or rows.drop(REASONS.name).schema
 
         if REASONS.name in rows.columns:
@@ -179,7 +253,10 @@ class StoredTable:
         else:
             folder, partition_by = self.rows_folder(commit), self._partition_by
         if ranges and self._arranged_by:
-            rows = rows.repartitionByRange(ranges, *self._arranged_by)
+            rows = rows.repartitionByRange(ranges, *self._partition_by, *self._arranged_by)
+        elif merged:
+            rows = rows.coalesce(ranges)
+        if self._arranged_by and (ranges or kind == _CHANGES):
             rows = rows.sortWithinPartitions(*partition_by, *self._arranged_by)
         writer = rows.write.partitionBy(*partition_by)
         if self._max_rows:
@@ -189,18 +266,37 @@ class StoredTable:
         return commit
 
     def _publish(self, commit: Commit) -> None:
-        Location(self.spark, f"{self.path}/_commits/{commit.name}").touch()
+        if commit.label:
+            Location(self.spark, f"{self.path}/_labels/{commit.label}").overwrite(f"{commit.number}")
+        self._marker(commit.number).create(commit.name)
+        announce_change(self.spark, self.path)
+
+
+class LogTable(StoredTable):
+    """A table that a stream appends to for ever. Its many small commits are merged on the way."""
+
+    def append(self, rows: DataFrame, label: str = "") -> Commit:
+        while due := self._due_for_merge():
+            merged = self._offered(due)
+            self._write(merged, _MERGED, "", file_count(merged), due)
+        return super().append(rows, label)
+
+    def offered(self) -> DataFrame:
+        """All rows, accepted or not; the rejected ones have ``reasons``."""
+        return self._offered(self.layers())
+
+    def _offered(self, commits: Sequence[Commit]) -> DataFrame:
+        with_reasons = StructType([*self._row_schema(), REASONS])
+        return self._scan(commits, with_reasons, _ACCEPTED, _REJECTED).drop("commit")
 
 
 class KeyedTable(StoredTable):
     """A table with one row per key, where an upsert writes only the rows that changed.
 
-    Reading lays the newest change of each key over the snapshot. Every ``MAX_CHANGES`` upserts
-    the changes are merged into a new full copy, which bounds the work of a read.
+    Reading lays the newest change of each key over the oldest layer. Layers are merged as they
+    pile up, which bounds the work of a read.
     """
 
-    MAX_CHANGES = 24
-
     def __init__(
         self,
         spark: SparkSession,
@@ -215,43 +311,36 @@ class KeyedTable(StoredTable):
 
     def upsert(self, rows: DataFrame, label: str = "") -> Commit:
         """Insert or replace whole rows; ``rows`` holds each key at most once."""
-        layers = self._layers(self.commits())
-        if len(layers) > self.MAX_CHANGES:
-            self._write(self.read(), _MERGED, "", file_count(self.read_commits(layers)))
+        while due := self._due_for_merge():
+            self._write(self._overlaid(due), _MERGED, "", file_count(self.read_commits(due)), due)
         return self.append(rows, label)
 
     def read(self) -> DataFrame:
-        return self.read_some(lambda rows: rows)
+        return self._overlaid(self.layers())
 
     def read_keys(self, wanted: DataFrame) -> DataFrame:
-        """The current rows of the keys that occur in ``wanted``."""
+        """The current rows of the keys that occur in ``wanted``.
+
+        A table that is arranged by its key, which must then be an id, is read only near those.
+        """
         keys = wanted.select(*self.key).distinct()
-        return self.read_some(lambda rows: join_null_safe(rows, keys, self.key, "left_semi"))
+        is_near = near_keys(wanted, self.key[0]) if self._arranged_by == self.key else F.lit(True)
 
-    def read_some(self, choose: Callable[[DataFrame], DataFrame]) -> DataFrame:
-        """The current rows that pass a filter, which thins the snapshot before it is joined."""
-        first, *later = self._layers(self._required_commits())
-        base = choose(self.read_commits([first]))
+        def choose(rows: DataFrame) -> DataFrame:
+            return join_null_safe(rows.where(is_near), keys, self.key, "left_semi")
+
+        return self._overlaid(self.layers(), choose)
+
+    def _overlaid(
+        self, layers: Sequence[Commit], by_key: Callable[[DataFrame], DataFrame] = lambda rows: rows
+    ) -> DataFrame:
+        first, *later = layers
+        base = by_key(self.read_commits([first]))
         if not later:
             return base
-        changed = self._scan(later, self._row_schema(), _ACCEPTED)
+        changed = by_key(self._scan(later, self._row_schema(), _ACCEPTED))
         kept = join_null_safe(base, changed.select(*self.key), self.key, "left_anti")
         if len(later) > 1:
             age = F.row_number().over(Window.partitionBy(*self.key).orderBy(F.desc("commit")))
             changed = changed.withColumn("_age", age).where(F.col("_age") == 1)
-        return kept.unionByName(choose(changed.select(*base.columns)))
-
-    def obsolete_folders(self) -> list[str]:
-        commits = self.commits()
-        merged_away = commits[: len(commits) - len(self._layers(commits))]
-        return [*super().obsolete_folders(), *map(self.rows_folder, merged_away)]
-
-    @staticmethod
-    def _layers(commits: list[Commit]) -> list[Commit]:
-        return _from_last(commits, _MERGED)
-
-
-def _from_last(commits: list[Commit], kind: str) -> list[Commit]:
-    """The last commit of a kind and those after it; all commits if there is none."""
-    matches = [index for index, commit in enumerate(commits) if commit.kind == kind]
-    return commits[max(matches, default=0) :]
+        return kept.unionByName(changed.select(*base.columns))

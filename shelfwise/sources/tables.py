@@ -1,87 +1,39 @@
-"""Reading the declared tables from a folder that holds ``<table>.parquet`` for each."""
+"""Reading the declared tables from a folder: either ``<table>.parquet`` for each, or a database."""
 
 from __future__ import annotations
 
-from collections.abc import Callable
-from functools import cache
-
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfwise import schema
-from shelfwise.functions.codes import normalized
 from shelfwise.runtime.concurrency import map_concurrently
 from shelfwise.runtime.filesystem import Location
 from shelfwise.schema import Table
-
-
-class SourceError(Exception):
-    """An input lacks a table or a key column."""
-
-
-class Tables:
-    """The eight tables of one business. Each is opened when it is first used."""
-
-    def __init__(self, read: Callable[[Table], DataFrame]) -> None:
-        self._read = cache(read)
-
-    def __getitem__(self, table: Table) -> DataFrame:
-        return self._read(table)
-
-    def replacing(self, table: Table, rows: DataFrame) -> Tables:
-        return Tables(lambda wanted: rows if wanted == table else self[wanted])
-
-    def with_clean_codes(self) -> Tables:
-        return Tables(lambda table: clean_codes(self[table], table))
-
-    @property
-    def suppliers(self) -> DataFrame:
-        return self[schema.SUPPLIERS]
-
-    @property
-    def brands(self) -> DataFrame:
-        return self[schema.BRANDS]
-
-    @property
-    def warehouses(self) -> DataFrame:
-        return self[schema.WAREHOUSES]
-
-    @property
-    def customers(self) -> DataFrame:
-        return self[schema.CUSTOMERS]
-
-    @property
-    def products(self) -> DataFrame:
-        return self[schema.PRODUCTS]
-
-    @property
-    def orders(self) -> DataFrame:
-        return self[schema.ORDERS]
-
-    @property
-    def order_items(self) -> DataFrame:
-        return self[schema.ORDER_ITEMS]
-
-    @property
-    def ledger(self) -> DataFrame:
-        return self[schema.LEDGER]
+from shelfwise.sources.database import Database
+from shelfwise.sources.table_set import SourceError, Tables
 
 
 def table_path(folder: str, table: Table) -> str:
     return f"{folder}/{table.name}.parquet"
 
 
-def read_table(spark: SparkSession, folder: str, table: Table) -> DataFrame:
-    """A table or feed with its declared schema and its values exactly as they are stored."""
+def read_files(spark: SparkSession, folder: str, table: Table) -> DataFrame:
+    """The Parquet files of a table or feed, with its declared schema and unchanged values."""
     path = table_path(folder, table)
     if not Location(spark, path).exists():
         raise SourceError(f"table {table.name} is missing: there is no {path}")
     return spark.read.schema(table.struct).parquet(path)
 
 
+def read_table(spark: SparkSession, folder: str, table: Table) -> DataFrame:
+    """A table's present contents if the folder is a database that has it, else its files."""
+    database = Database(spark, folder)
+    return database.read(table) if database[table].exists() else read_files(spark, folder, table)
+
+
 def open_raw_tables(spark: SparkSession, folder: str) -> Tables:
     """The tables and feeds of a folder, unchanged. Those that aren't used need not be there."""
-    return Tables(lambda table: read_table(spark, folder, table))
+    return Tables(lambda table: read_table(spark, folder, table)).pinned()
 
 
 def open_tables(spark: SparkSession, folder: str) -> Tables:
@@ -97,7 +49,7 @@ def load_tables(spark: SparkSession, folder: str, *, clean: bool = True) -> Tabl
     """
 
     def load(table: Table) -> DataFrame:
-        rows = read_table(spark, folder, table)
+        rows = read_files(spark, folder, table)
         present = {name.lower() for name in spark.read.parquet(table_path(folder, table)).columns}
         if table.key not in present:
             raise SourceError(f"table {table.name} in {folder} lacks its key column {table.key}")
@@ -113,18 +65,6 @@ def load_tables(spark: SparkSession, folder: str, *, clean: bool = True) -> Tabl
     return tables.with_clean_codes() if clean else tables
 
 
-def clean_codes(rows: DataFrame, table: Table, only: Column | None = None) -> DataFrame:
-    """Normalise the table's codes, in all rows or ``only`` some, for plain comparison."""
-
-    def cleaned(name: str) -> Column:
-        if only is None:
-            return normalized(name)
-        return F.when(only, normalized(name)).otherwise(F.col(name))
-
-    codes = (field.name for field in table.fields if field.is_code)
-    return rows.withColumns({name: cleaned(name) for name in codes})
-
-
 def apply_defaults(rows: DataFrame, table: Table) -> DataFrame:
     """Give omitted values their declared default. An explicit null is a value and stays.
 

@@ -10,11 +10,12 @@ from pyspark.sql.streaming import StreamingQuery
 
 from shelfwise.functions.columns import sum_or_zero
 from shelfwise.functions.dates import days_before
+from shelfwise.operators.joins import rows_touched_by
 from shelfwise.quality.screening import is_accepted, screen_rows
 from shelfwise.schema import LEDGER, LEDGER_FEED
 from shelfwise.sources.feeds import deliveries
-from shelfwise.sources.stored import StoredTable
-from shelfwise.sources.tables import Tables
+from shelfwise.sources.stored import LogTable
+from shelfwise.sources.table_set import Tables
 from shelfwise.streaming.job import StreamingJob
 
 
@@ -26,10 +27,10 @@ class LedgerIngest(StreamingJob):
     """
 
     @cached_property
-    def table(self) -> StoredTable:
+    def table(self) -> LogTable:
         schema = LEDGER_FEED.struct.add("received_date", "date")
-        path = f"{self.folder}/deliveries"
-        return StoredTable(self.spark, path, schema, partition_by=["received_date"])
+        layout = {"partition_by": ["received_date"], "arranged_by": ["feed_id"]}
+        return LogTable(self.spark, f"{self.folder}/deliveries", schema, **layout)
 
     def start(self, feed: DataFrame, parents: Tables) -> StreamingQuery:
         """Follow the ledger feed, checking references against the tables in ``parents``."""
@@ -40,7 +41,7 @@ class LedgerIngest(StreamingJob):
         """Per day of arrival: deliveries landed, quarantined, and landed over a day late."""
         is_late = F.col("transaction_date") < days_before(F.col("received_at"), 1)
         return (
-            self.table.appended()
+            self.table.offered()
             .groupBy("received_date")
             .agg(
                 F.count_if(is_accepted()).alias("landed_count"),
@@ -57,7 +58,7 @@ class LedgerIngest(StreamingJob):
         if self.table.exists():
             arrival_day = F.unix_date("received_date")
             days = batch.agg(F.collect_set(arrival_day)).first()[0]
-            seen = self.table.appended().where(arrival_day.isin(days))
-            unseen = unseen.join(seen, "feed_id", "left_anti")
+            seen = self.table.offered().where(arrival_day.isin(days))
+            unseen = unseen.join(rows_touched_by(seen, batch, "feed_id"), "feed_id", "left_anti")
         screened = screen_rows(unseen, LEDGER_FEED, parents, LEDGER.key)
         self.table.append(screened.hint("rebalance", "received_date"), label)

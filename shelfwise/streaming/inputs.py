@@ -2,42 +2,92 @@
 
 from __future__ import annotations
 
+import json
 import math
+from functools import reduce
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from shelfwise.runtime.session import file_count
+from shelfwise.runtime.filesystem import Location
+from shelfwise.runtime.session import MAX_FILE_BYTES, estimated_bytes, file_count
 from shelfwise.schema import Table
 from shelfwise.sources.stored import StoredTable
-from shelfwise.sources.tables import read_table, table_path
+from shelfwise.sources.table_set import SourceError
+from shelfwise.sources.tables import read_files, table_path
 
 MIN_ROWS_PER_TASK = 60_000
 
 
 def file_stream(
-    spark: SparkSession, path: str, table: Table, files_per_batch: int | None = None
+    spark: SparkSession, path: str, table: Table, batch_bytes: int | None = None
 ) -> DataFrame:
-    """The files in a folder, and those that land there later, with the declared schema."""
-    reader = spark.readStream.schema(table.struct)
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    """The files in a folder, and those that land there later, with the declared schema.
+
+    A batch takes files up to ``batch_bytes``, and never more than one full task for each core.
+    """
+    limit = min(batch_bytes or math.inf, _largest_batch(spark))
+    reader = spark.readStream.schema(table.struct).option("maxBytesPerTrigger", limit)
     return reader.parquet(str(path))
 
 
 def replay(
     spark: SparkSession, data_dir: str, table: Table, folder: str, batches: int
 ) -> DataFrame:
-    """An existing table as a stream of about so many batches, to fill a new job with history.
+    """A table as a stream that brings every file once, over all runs of the job in ``folder``.
 
-    A table of many files is streamed where it lies. A stream can't divide a file, so a table of
-    too few is first copied into smaller ones under ``folder``; the rows are the same.
+    Files are streamed where they lie. A stream can't divide a file, though. If the first run finds
+    too few for about ``batches`` batches, those files are read from a copy in smaller parts, and
+    it is an error if they change. Files that land later are never copied.
     """
-    rows, path = read_table(spark, data_dir, table), table_path(data_dir, table)
-    if len(rows.inputFiles()) <= batches:
+    rows, path = read_files(spark, data_dir, table), table_path(data_dir, table)
+    staging = f"{folder}/input_{table.name}"
+    divided = _divided_files(rows, staging, batches)
+    streams = [_in_parts(spark, divided, table, staging, batches)] if divided else []
+    if Location(spark, path).is_folder():
+        in_place = file_stream(spark, path, table, math.ceil(estimated_bytes(rows) / batches))
+        addresses = [Location(spark, file).uri() for file in divided]
+        streams.append(in_place.where(~F.col("_metadata.file_path").isin(addresses)))
+    return reduce(DataFrame.unionByName, streams)
+
+
+def _divided_files(rows: DataFrame, staging: str, batches: int) -> list[str]:
+    """The files that the first run chose to divide. Later runs must keep to that choice."""
+    spark = rows.sparkSession
+    record = Location(spark, f"{staging}/_divided")
+    if not record.exists():
+        files = rows.inputFiles()
+        chosen = files if len(files) < max(batches, 2) else ()
+        record.create(json.dumps({file: _at(spark, file).signature() for file in chosen}))
+    signatures = json.loads(record.read())
+    for file, signature in signatures.items():
+        if _at(spark, file).exists() and _at(spark, file).signature() != signature:
+            raise SourceError(f"{file} has changed since it was streamed; add rows as new files")
+    return list(signatures)
+
+
+def _in_parts(
+    spark: SparkSession, files: list[str], table: Table, staging: str, batches: int
+) -> DataFrame:
+    copy = StoredTable(spark, staging, table.struct)
+    if not copy.exists():
+        rows = spark.read.schema(table.struct).parquet(*map(unquote, files))
         per_batch = math.ceil(rows.count() / batches)
         per_file = min(per_batch, max(MIN_ROWS_PER_TASK, per_batch // file_count(rows)))
-        copy = StoredTable(spark, f"{folder}/input_{table.name}", table.struct, max_rows=per_file)
-        if not copy.exists():
-            copy.replace(rows)
-        rows, path = copy.read(), copy.rows_folder(copy.commits()[0])
-    return file_stream(spark, path, table, math.ceil(len(rows.inputFiles()) / batches))
+        StoredTable(spark, staging, table.struct, max_rows=per_file).replace(rows)
+    parts = copy.read()
+    batches = max(batches, math.ceil(estimated_bytes(parts) / _largest_batch(spark)))
+    return (
+        spark.readStream.schema(table.struct)
+        .option("maxFilesPerTrigger", math.ceil(len(parts.inputFiles()) / batches))
+        .parquet(copy.rows_folder(copy.latest()))
+    )
+
+
+def _at(spark: SparkSession, uri: str) -> Location:
+    return Location(spark, unquote(uri))
+
+
+def _largest_batch(spark: SparkSession) -> int:
+    return spark.sparkContext.defaultParallelism * MAX_FILE_BYTES

@@ -12,12 +12,14 @@ from shelfwise.functions.dates import Moment
 from shelfwise.period import AS_OF
 from shelfwise.runtime.scratch import output_folder
 from shelfwise.schema import LEDGER, LEDGER_FEED, ORDER_FEED, ORDERS, Table
-from shelfwise.sources.tables import clean_codes, open_tables
+from shelfwise.sources.table_set import clean_codes
+from shelfwise.sources.tables import open_tables
+from shelfwise.streaming.customers import CustomerTotals
 from shelfwise.streaming.ingest import LedgerIngest
 from shelfwise.streaming.inputs import replay
 from shelfwise.streaming.job import StreamingJob
 from shelfwise.streaming.returns import ReturnedOrdersLog
-from shelfwise.streaming.sales import CustomerTotals, DailyKpis
+from shelfwise.streaming.sales import DailyKpis
 from shelfwise.streaming.stock import DeadStockAlerts, StockBalances
 
 BATCHES = 3

@@ -9,10 +9,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructField, StructType
 
-from shelfwise.operators.joins import lookup_join
+from shelfwise.operators.joins import lookup_join, near_keys
 from shelfwise.returns.history import order_movements, returned_orders
 from shelfwise.schema import LEDGER, ORDERS, TEXT
-from shelfwise.sources.stored import StoredTable
+from shelfwise.sources.stored import LogTable
 from shelfwise.streaming.job import StreamingJob
 
 _ORDER = ("order_id", "order_date")
@@ -31,17 +31,19 @@ class ReturnedOrdersLog(StreamingJob):
 
     Either side may wait for the other without limit, so a stream-to-stream join would have to
     hold the whole ledger in its state store. Arrivals are kept as Parquet instead, and a match
-    is logged by the batch that brings the later of its two sides.
+    is logged by the batch that brings the later of its two sides. They are kept sorted by order,
+    so that a batch reads only the parts near its own orders.
     """
 
     @cached_property
-    def arrivals(self) -> StoredTable:
+    def arrivals(self) -> LogTable:
         schema = StructType([*_ENTRY, StructField("side", TEXT)])
-        return StoredTable(self.spark, f"{self.folder}/arrivals", schema, partition_by=["side"])
+        layout = {"partition_by": ["side"], "arranged_by": ["order_id", "ledger_id"]}
+        return LogTable(self.spark, f"{self.folder}/arrivals", schema, **layout)
 
     @cached_property
-    def table(self) -> StoredTable:
-        return StoredTable(self.spark, f"{self.folder}/returns_log", _ENTRY)
+    def table(self) -> LogTable:
+        return LogTable(self.spark, f"{self.folder}/returns_log", _ENTRY)
 
     def start(self, orders: DataFrame, ledger: DataFrame) -> StreamingQuery:
         """Follow a stream of orders and one of movements, both with normalised codes."""
@@ -60,22 +62,24 @@ class ReturnedOrdersLog(StreamingJob):
             self.arrivals.append(batch, label)
         if self.table.has(label):
             return
-        *earlier, latest = self.arrivals.commits()
-        new = self.arrivals.read_commits([latest])
-        matches = _matches(new, self.arrivals.read())
+        *earlier, latest = self.arrivals.layers()
+        orders, movements = _sides(self.arrivals.read_commits([latest]))
         if earlier:
-            # Where ids grow with time, their range lets the scan skip most earlier batches.
-            ids = _orders(new).agg(F.min("order_id"), F.max("order_id")).first()
-            waiting = self.arrivals.read_commits(earlier).where(F.col("order_id").between(*ids))
-            matches = matches.unionByName(_matches(waiting, new))
+            old_orders, waiting = _sides(self.arrivals.read_commits(earlier))
+            known = orders.union(old_orders.where(near_keys(movements, "order_id")))
+            released = _matches(waiting.where(near_keys(orders, "order_id")), orders)
+            matches = _matches(movements, known).union(released)
+        else:
+            matches = _matches(movements, orders)
         self.table.append(matches, label)
 
 
-def _orders(arrivals: DataFrame) -> DataFrame:
-    return arrivals.where(F.col("side") == "order").select(*_ORDER)
+def _sides(arrivals: DataFrame) -> tuple[DataFrame, DataFrame]:
+    return (
+        arrivals.where(F.col("side") == "order").select(*_ORDER),
+        arrivals.where(F.col("side") == "movement").drop("order_date"),
+    )
 
 
-def _matches(with_movements: DataFrame, with_orders: DataFrame) -> DataFrame:
-    movements = with_movements.where(F.col("side") == "movement").drop("order_date")
-    matched = lookup_join(movements, _orders(with_orders), "order_id", spread_by="ledger_id")
-    return matched.select(*_ENTRY.names)
+def _matches(movements: DataFrame, orders: DataFrame) -> DataFrame:
+    return lookup_join(movements, orders, "order_id", spread_by="ledger_id").select(*_ENTRY.names)

@@ -1,20 +1,13 @@
-"""The live executive dashboard and live customer totals."""
+"""The live executive dashboard."""
 
 from __future__ import annotations
 
 from functools import cached_property
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from shelfwise.customers.rfm import customer_totals
-from shelfwise.operators.joins import lookup_join
-from shelfwise.plans.merges import order_changes
-from shelfwise.plans.refresh import HISTORY, DailyDashboard
-from shelfwise.schema import ORDERS
-from shelfwise.sources.database import Database
-from shelfwise.sources.stored import KeyedTable
+from shelfwise.plans.refresh import DailyDashboard
 from shelfwise.streaming.job import StreamingJob
 
 
@@ -32,53 +25,3 @@ class DailyKpis(StreamingJob):
 
     def read(self) -> DataFrame:
         return self.dashboard.read()
-
-
-class CustomerTotals(StreamingJob):
-    """Each customer's order count, spend and latest order, as order versions arrive.
-
-    A latest date can't be taken back by subtracting. The job therefore keeps the current version
-    of every order, and recounts the customers who gained or lost one in a batch.
-    """
-
-    @cached_property
-    def orders(self) -> KeyedTable:
-        return Database(self.spark, self.folder)[ORDERS]
-
-    @cached_property
-    def table(self) -> KeyedTable:
-        return KeyedTable(self.spark, f"{self.folder}/customer_totals", ["customer_id"])
-
-    def start(self, feed: DataFrame, orders: DataFrame, customers: DataFrame) -> StreamingQuery:
-        """Follow the order feed. ``orders`` is the state before it, used on the first start."""
-        known = customers.select("customer_id")
-        if not self.orders.exists():
-            self.orders.replace(orders, HISTORY)
-        if not self.table.exists():
-            self.table.replace(customer_totals(orders).join(known, "customer_id"), HISTORY)
-
-        def update(versions: DataFrame, label: str) -> None:
-            if not self.orders.has(label):
-                identified = versions.where(F.isnotnull("order_id"))
-                self.orders.upsert(order_changes(self.orders, identified), label)
-            if not self.table.has(label):
-                self.table.upsert(self._recount(known), label)
-
-        return self._start_batches(feed, update)
-
-    def read(self) -> DataFrame:
-        return self.table.read().where(F.isnotnull("frequency_orders"))
-
-    def _recount(self, known: DataFrame) -> DataFrame:
-        """New totals for the customers of the last order changes; null if no order is left."""
-        affected = (
-            self.orders.read_commits(self.orders.changes()[-1:])
-            .select(F.explode(F.array("customer_id", "previous_customer_id")).alias("customer_id"))
-            .distinct()
-        )
-        theirs = self.orders.read_some(
-            lambda rows: lookup_join(rows, affected, "customer_id", spread_by="order_id")
-        )
-        return affected.join(known, "customer_id").join(
-            customer_totals(theirs), "customer_id", "left"
-        )
