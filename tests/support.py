@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 import random
 from collections.abc import Iterable, Mapping
+from configparser import ConfigParser
 from contextlib import contextmanager
 from datetime import date, datetime, timedelta
 from decimal import Decimal
@@ -25,6 +26,9 @@ from shelfwise.sql_twins import sql_twin
 FEEDS = (schema.ORDER_FEED, schema.ORDER_ITEM_FEED, schema.LEDGER_FEED, schema.PRODUCT_FEED)
 INPUTS = (*schema.TABLES, *FEEDS)
 
+_RESULT_TYPES = ConfigParser()
+_RESULT_TYPES.read(Path(__file__).with_name("result_types.ini"))
+
 _PARSERS = {
     "long": int,
     "integer": int,
@@ -114,13 +118,46 @@ def assert_rows(result: DataFrame, expected: str, *, ordered: bool = False) -> N
     assert_same_rows(found, wanted)
 
 
+def assert_column_types(result: DataFrame, name: str) -> None:
+    found = ", ".join(f"{column} {kind}" for column, kind in result.dtypes)
+    assert found == " ".join(_RESULT_TYPES["queries"][name].split()), found
+
+
 def assert_matches_twin(result: DataFrame, name: str, folder: str) -> None:
+    assert_column_types(result, name)
     with duck(folder) as connection:
         twin = connection.sql(sql_twin(name))
         assert result.columns == twin.columns, f"{result.columns} != {twin.columns}"
         assert_same_rows(tuples(result), twin.fetchall())
 
 
+def executed_nodes(rows: DataFrame) -> list:
+    """Run a query, and list the operators of its final plan and subqueries, reused parts once."""
+
+    def members(sequence) -> list:
+        return [sequence.apply(index) for index in range(sequence.size())]
+
+    def below(node) -> list:
+        name = node.nodeName()
+        if name == "AdaptiveSparkPlan":
+            return [node.executedPlan()]
+        if name.endswith("QueryStage"):
+            return [node.plan()]
+        return members(node.children()) + members(node.subqueries())
+
+    rows.collect()
+    nodes = [rows._jdf.queryExecution().executedPlan()]
+    for node in nodes:
+        nodes += below(node)
+    return list({node.id(): node for node in nodes}.values())
+
+
+def rows_made_by(rows: DataFrame, operator: str) -> list[int]:
+    """How many rows each operator whose name starts so puts out when the query is run."""
+    nodes = (node for node in executed_nodes(rows) if node.nodeName().startswith(operator))
+    return [node.metrics().apply("numOutputRows").value() for node in nodes]
+
+
 @contextmanager
 def settings(spark: SparkSession, values: Mapping[str, str]):
     before = {name: spark.conf.get(name) for name in values}

@@ -8,13 +8,19 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from shelfwise.operators import groups
+from shelfwise.operators import groups, queues
 from shelfwise.operators.graphs import connected_components, weighted_pagerank
-from shelfwise.operators.groups import PAIR, Groups
-from shelfwise.operators.joins import SkewGuard, broadcast_if_tiny, lookup_join
-from shelfwise.operators.ranking import assign_identity, tile, with_standing
+from shelfwise.operators.groups import PAIR, Groups, added_pairs
+from shelfwise.operators.joins import SkewGuard, broadcast_if_tiny, lookup_join, near_keys
+from shelfwise.operators.ranking import (
+    assign_identity,
+    tile_start,
+    with_earlier,
+    with_standing,
+    with_tiles,
+)
 from shelfwise.operators.repeats import possible_repeats
-from tests.support import assert_same_rows, settings, tuples
+from tests.support import assert_same_rows, rows_made_by, settings, tuples
 
 UNMERGED_PARTITIONS = {
     "spark.sql.adaptive.coalescePartitions.enabled": "false",
@@ -40,10 +46,69 @@ def test_identity_is_consecutive_across_partitions(spark):
 def test_tiles_equal_ntile_for_every_small_population(spark):
     positions = spark.range(1, 41).select("id", F.explode(F.sequence(F.lit(0), F.col("id") - 1)))
     in_order = Window.partitionBy("id").orderBy("col")
-    agrees = tile(F.col("col"), F.col("id"), 4) == F.ntile(4).over(in_order)
+    reached = ((F.col("col") >= tile_start(n, F.col("id"), 4)).cast("int") for n in range(1, 5))
+    agrees = sum(reached) == F.ntile(4).over(in_order)
     assert tuples(positions.select(agrees).distinct()) == [(True,)]
 
 
+def test_tiles_equal_ntile_with_ties_nulls_and_absent_rows(spark):
+    row, populations = F.col("id"), (0, 1, 3, 6, 5003)
+    rows = spark.range(5003).withColumn("x", F.when(row % 3 > 0, F.hash(row) % 4))
+    orderings = {f"of_{size}": F.when(row < size, F.struct("x", row)) for size in populations}
+    plain = (
+        F.when(row < size, F.ntile(4).over(Window.partitionBy(row < size).orderBy("x", row)))
+        for size in populations
+    )
+    with settings(spark, UNMERGED_PARTITIONS):
+        assert_same_rows(tuples(with_tiles(rows, orderings, 4)), tuples(rows.select("*", *plain)))
+
+
+@pytest.mark.parametrize(("combine", "start"), [(F.sum, 0), (F.max, None)])
+def test_earlier_totals_equal_a_plain_window(skewed_facts, combine, start):
+    row, value = F.col("id"), F.when(F.col("id") % 7 > 0, F.hash("id"))
+    earlier = Window.partitionBy("key").orderBy(row).rowsBetween(Window.unboundedPreceding, -1)
+    found = with_earlier(
+        skewed_facts,
+        {"total": value},
+        within=["key"],
+        order_by=[row],
+        period=F.when(row >= 500, F.floor(row / 500)),
+        combine=combine,
+    )
+    plain = skewed_facts.select("*", F.coalesce(combine(value).over(earlier), F.lit(start)))
+    assert_same_rows(tuples(found), tuples(plain))
+
+
+def test_requests_are_served_as_by_a_replay_of_the_queue(spark, monkeypatch):
+    monkeypatch.setattr(queues, "CHUNK_SIZE", 5)
+    draw, requests, expected = random.Random(4), [], []
+    for queue, length in enumerate([1, 5, 6, 300, 300]):
+        expired = offered = free = 0
+        for turn in range(length):
+            offered += draw.choice([0, 0, 0, 1, 5])
+            expired = min(offered, expired + draw.choice([0, 0, 0, 4]))
+            free = max(free, expired)
+            requests.append((queue, turn, expired, offered))
+            expected.append((queue, turn, free if free < offered else None))
+            free += free < offered
+    rows = spark.createDataFrame(requests, ["queue", "turn", "expired", "offered"])
+    assert_same_rows(tuples(queues.serve_in_order(rows)), expected)
+
+
+def test_key_ranges_hold_every_key_and_little_else(spark):
+    keys = [None, -(2**63), -5, 2**63 - 1, *range(70_000, 71_000, 3)]
+    batch = spark.createDataFrame([(key,) for key in keys], "id long")
+    kept = {row.id for row in spark.range(10**5).union(batch).where(near_keys(batch, "id")).collect()}
+    assert kept >= set(keys) and len(kept) < 1010
+    assert batch.where(near_keys(batch.limit(0), "id")).isEmpty()
+
+
+def test_no_hot_value_is_left_out_on_a_large_cluster(spark):
+    facts = spark.range(1_500_000).withColumn("key", F.col("id") % 400)
+    with settings(spark, {"spark.sql.shuffle.partitions": "1000"}):
+        assert len(SkewGuard(facts, "key", spread_by="id").hot_values["key"]) == 400
+
+
 def test_standings_equal_plain_windows(spark):
     row = F.col("id")
     amount = F.when(row % 3 == 0, 100).when(row % 50 != 1, F.hash(row) % 90_000 / 100)
@@ -122,6 +187,24 @@ def test_all_pairs_multiply_copies(mixed_groups):
     assert gathered.count() == len(lists)
 
 
+def test_one_late_entry_costs_as_many_rows_as_its_group_has(spark):
+    old = spark.range(5000).select(F.lit(1).alias("g"), "id")
+    gained = added_pairs(old, old.where("id = 0").withColumn("id", F.lit(9999)), "g", "id")
+    assert summed(gained) == {(item, 9999): 1 for item in range(5000)}
+    assert max(rows_made_by(gained, "SortMergeJoin") + rows_made_by(gained, "Generate")) <= 5001
+
+
+def test_a_hub_in_a_large_group_is_spread_over_the_tasks(spark, no_broadcasts):
+    spokes = spark.range(1, 20_001)
+    with_hub = spokes.select(F.col("id").alias("g"), F.explode(F.array(F.lit(0), "id")).alias("i"))
+    rows = with_hub.union(spark.range(20_001).select(F.lit(0), "id")).withColumn("n", F.hash("g", "i"))
+    with settings(spark, {**UNMERGED_PARTITIONS, "spark.sql.adaptive.skewJoin.enabled": "false"}):
+        pairs = Groups.gather(rows, "g", "i", spread_by="n").stored().recurring_pairs(2)
+        found = tuples(pairs.select("group", F.spark_partition_id()))
+    loads = Counter(task for group, task in found if group == 0)
+    assert loads.total() == 20_000 and max(loads.values()) < 20_000 / 6
+
+
 def test_recurring_pairs_skip_rare_pairs_and_miss_nothing_else(mixed_groups):
     lists, gathered = mixed_groups
     expected = Counter(pair for items in lists for pair in combinations(sorted(set(items)), 2))

@@ -6,6 +6,7 @@ import pytest
 
 from shelfwise.catalog import named_queries
 from shelfwise.plans.views import STANDARD_REPORTS
+from tests.support import executed_nodes
 
 SLOW_OPERATORS = ("CartesianProduct", "BroadcastNestedLoopJoin", "EvalPython", "InPandas")
 # A window over a whole table may only run over days, months or bands of amounts.
@@ -41,3 +42,12 @@ def test_scans_read_only_the_columns_in_use(plan_of):
 def test_filters_reach_the_scan(plan_of):
     assert "LessThanOrEqual(transaction_date" in plan_of("category_performance")
     assert "LessThanOrEqual(quantity,0)" in plan_of("check_item_quantities")
+
+
+@pytest.mark.parametrize("name", ["customer_rfm", "rfm_segment_migration"])
+def test_quartiles_take_one_scan_of_the_orders_and_one_narrow_sort(spark, sample_dir, name):
+    nodes = executed_nodes(named_queries()[name](spark, sample_dir))
+    outputs = [(node.nodeName(), node.output().mkString(",")) for node in nodes]
+    assert sum(kind.startswith("Scan") and "total_amount" in out for kind, out in outputs) == 1
+    (sorted_columns,) = (out for kind, out in outputs if kind == "Sort")
+    assert re.sub(r"#\d+", "", sorted_columns) == "ordering,key"

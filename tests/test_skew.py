@@ -1,14 +1,20 @@
 """The paths that only very large baskets and very busy positions take."""
 
 import random
+from collections import Counter
 from datetime import datetime
+from itertools import combinations
 
 import pytest
+from pyspark.sql import functions as F
 
+from shelfwise.baskets import similarity
+from shelfwise.baskets.contents import gather_baskets
+from shelfwise.baskets.top_pairs import approx_top_pairs, in_heavy_counters
 from shelfwise.catalog import named_queries
 from shelfwise.operators import groups
 from shelfwise.schema import LEDGER, ORDER_ITEMS, ORDERS, PRODUCTS
-from tests.support import assert_matches_twin, assert_rows, settings, write_tables
+from tests.support import assert_matches_twin, assert_rows, settings, tuples, write_tables
 
 
 @pytest.mark.parametrize(
@@ -45,6 +51,45 @@ def test_two_accounts_that_buy_everything_count_towards_similarity(spark, tmp_pa
     assert_rows(similar, f"product_a,product_b,similarity\n0,1,{3 / 7}")
 
 
+@pytest.mark.parametrize("accounts", [3, 10, 50])
+def test_accounts_that_buy_everything_cause_no_flood_of_candidates(spark, accounts):
+    """Any two products have a similarity of 1/5, except that the first hundred come as twins."""
+    catalogue, item = 1500, F.col("id")
+    first = F.when(item < 100, item - item % 2).otherwise(item) * 2 * accounts
+    everywhere, own = F.lit([*range(-accounts, 0)]), F.sequence(first, first + 2 * accounts - 1)
+    purchases = spark.range(catalogue).select(item, F.explode(F.concat(everywhere, own)))
+    found = similarity.candidate_pairs(purchases.toDF("item", "customer_id"))
+    pairs = set(tuples(found.select(*groups.PAIR)))
+    assert pairs >= {(n, n + 1) for n in range(0, 100, 2)} and len(pairs) < catalogue
+
+
+def test_the_search_among_crowded_products_misses_no_similar_pair(spark, monkeypatch):
+    monkeypatch.setattr(similarity, "MAX_PICKS", 0)
+    draw = random.Random(5)
+    buyers = [set(draw.sample(range(40), draw.randrange(5, 14))) for _ in range(200)]
+    rows = [(item, who) for item, theirs in enumerate(buyers) for who in theirs]
+    found = similarity.candidate_pairs(spark.createDataFrame(rows, ["item", "customer_id"]))
+    compared = combinations(enumerate(buyers), 2)
+    similar = {(a, b) for (a, x), (b, y) in compared if len(x & y) / len(x | y) >= 0.3}
+    assert set(tuples(found.select(*groups.PAIR))) >= similar and len(similar) > 100
+
+
+def test_top_pairs_of_flat_sales_need_few_single_counts(make):
+    draw, catalogue = random.Random(6), range(1000)
+    baskets = [draw.sample(catalogue, 4) for _ in range(15_000)]
+    baskets += [[900 + n, 950 + n] for n in range(20) for _ in range(11 + n % 3)]
+    entries = enumerate((order, item) for order, items in enumerate(baskets) for item in items)
+    lines = make(ORDER_ITEMS, (dict(zip(ORDER_ITEMS.columns, (n, *line))) for n, line in entries))
+    products = make(PRODUCTS, ({"product_id": product} for product in catalogue))
+    truth = Counter(pair for items in baskets for pair in combinations(sorted(items), 2))
+
+    found = {(a, b): frequency for a, b, frequency in approx_top_pairs(lines, products).collect()}
+    assert len(found) == 100 and found.items() <= truth.items()
+    assert found.keys() >= {pair for pair, frequency in truth.items() if frequency > 10}
+    counted = in_heavy_counters(gather_baskets(lines, products), 11).select(*groups.PAIR)
+    assert counted.distinct().count() < len(truth) / 20
+
+
 @pytest.mark.parametrize("slices", [3, 64])
 def test_stockouts_of_busy_positions_are_joined_across_slices(spark, tmp_path, slices):
     draw = random.Random(slices)

@@ -13,7 +13,8 @@ from shelfwise.schema import BRANDS, CUSTOMERS, LEDGER, LEDGER_FEED, PRODUCTS, S
 from shelfwise.sources import database
 from shelfwise.sources.database import Database
 from shelfwise.sources.feeds import arrival_batches
-from shelfwise.sources.tables import SourceError, apply_defaults, load_tables, read_table
+from shelfwise.sources.table_set import SourceError
+from shelfwise.sources.tables import apply_defaults, load_tables, read_table
 from shelfwise.sources.text_files import export_csv, import_csv, unreadable_lines
 from tests.support import arrow_table, assert_rows, assert_same_rows, tuples, write_tables
 

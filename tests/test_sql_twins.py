@@ -1,14 +1,18 @@
 """Every query against the SQL that states its result, on sample, awkward and empty tables."""
 
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import nullcontext
+from threading import Lock
 
 import pytest
 
 from shelfwise.catalog import named_queries
 from shelfwise.sql_twins import has_sql_twin
-from tests.support import assert_matches_twin, settings
+from tests.support import assert_column_types, assert_matches_twin, settings
 
 QUERIES = named_queries()
+# These define the same views in the session, so they take turns.
+TURNS = dict.fromkeys(["register_views", "apply_feeds_and_report"], Lock())
 
 
 @pytest.fixture(scope="module", params=["sample", "awkward_without_broadcasts", "empty"])
@@ -26,11 +30,14 @@ def comparisons(request, spark, sample_dir, awkward_dir, empty_dir):
     ]
 
     def compare(name):
-        result = QUERIES[name](spark, folder)
+        with TURNS.get(name, nullcontext()):
+            result = QUERIES[name](spark, folder)
+        assert_column_types(result, name)
         if has_sql_twin(name):
             assert_matches_twin(result, name, folder)
         else:
-            assert result.isEmpty() == (folder == empty_dir)
+            filled = result.where("row_count > 0") if "row_count" in result.columns else result
+            assert filled.isEmpty() == (folder == empty_dir)
 
     with (
         settings(spark, {"spark.sql.autoBroadcastJoinThreshold": broadcast_limit}),

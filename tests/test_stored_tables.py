@@ -5,10 +5,11 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
+from shelfwise.runtime.filesystem import Location
 from shelfwise.runtime.scratch import shared_folder
-from shelfwise.sources.stored import KeyedTable, StoredTable
-from shelfwise.sources.tables import SourceError
-from tests.support import Interrupted, assert_rows, interrupted_at, tuples
+from shelfwise.sources.stored import KeyedTable, LogTable, StoredTable
+from shelfwise.sources.table_set import SourceError
+from tests.support import Interrupted, assert_rows, interrupted_at, rows_made_by, tuples
 
 
 def test_an_unfinished_write_is_invisible_and_can_be_repeated(spark, tmp_path, monkeypatch):
@@ -56,6 +57,28 @@ def test_upserts_and_quarantine_survive_the_merging_of_changes(spark, tmp_path,
     assert not any(folder in file for folder in obsolete for file in table.read().inputFiles())
 
 
+def test_a_long_log_is_kept_in_few_files_and_is_never_listed(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(LogTable, "MAX_CHANGES", 2)
+    monkeypatch.delattr(Location, "names")
+    bad, files = F.when(F.col("id") == 4, F.array(F.lit("BAD"))), []
+    for number in range(29):
+        table = LogTable(spark, str(tmp_path / "log"), spark.range(0).schema)
+        table.append(spark.range(number, number + 1, 1, 1).withColumn("reasons", bad), f"n{number}")
+        files.append(len(table.offered().inputFiles()))
+    assert files[28] <= files[4] + 1 and max(files) <= 8
+    assert sorted(tuples(table.read())) == [(n,) for n in range(29) if n != 4]
+    assert tuples(table.rejected()) == tuples(table.offered().where("id = 4")) == [(4, ["BAD"])]
+    assert table.has("n0") and table.has("n28") and not table.has("n29")
+
+
+def test_a_table_arranged_by_its_key_is_read_only_near_the_wanted_keys(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path / "keyed"), ["id"], arranged_by=["id"])
+    table.replace(spark.range(100_000), ranges=20)
+    found = table.read_keys(spark.range(7, 100_000, 60_000))
+    assert sum(rows_made_by(found, "Scan")) < 15_000
+    assert_rows(found, "id\n7\n60007")
+
+
 def session_on(master, configuration):
     """A stand-in for a session, with only what the choice of a shared folder looks at."""
     chosen = [None]

@@ -1,5 +1,7 @@
 """Streams resume after a failure, and react to rows that arrive later."""
 
+import shutil
+
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -13,14 +15,21 @@ from shelfwise.schema import (
     PRODUCTS,
     WAREHOUSES,
 )
+from shelfwise.sources.table_set import SourceError
 from shelfwise.sources.tables import open_tables
 from shelfwise.streaming import queries
+from shelfwise.streaming.customers import CustomerTotals
 from shelfwise.streaming.ingest import LedgerIngest
 from shelfwise.streaming.inputs import file_stream, replay
 from shelfwise.streaming.returns import ReturnedOrdersLog
-from shelfwise.streaming.sales import CustomerTotals
 from shelfwise.streaming.stock import STATE_SETTINGS, DeadStockAlerts
-from tests.support import arrow_table, assert_matches_twin, assert_rows, interrupted_at
+from tests.support import (
+    arrow_table,
+    assert_matches_twin,
+    assert_rows,
+    interrupted_at,
+    write_tables,
+)
 
 
 class Inbox:
@@ -68,7 +77,44 @@ def test_a_table_of_many_files_is_streamed_where_it_lies(spark, make, tmp_path):
     rows = make(LEDGER, [{"ledger_id": number} for number in range(60)])
     rows.repartition(6).write.parquet(str(tmp_path / f"{LEDGER.name}.parquet"))
     assert replay(spark, tmp_path, LEDGER, tmp_path / "job", batches=3).isStreaming
-    assert not (tmp_path / "job").exists()
+    assert not list((tmp_path / "job").rglob("*.parquet"))
+
+
+@pytest.mark.parametrize(
+    ("name", "growing"),
+    [
+        ("stream_ledger_ingest", [LEDGER_FEED]),
+        ("stream_stock_balances", [LEDGER]),
+        ("stream_dead_stock_alerts", [LEDGER]),
+        ("stream_daily_kpis", [LEDGER]),
+        ("stream_customer_totals", [ORDER_FEED]),
+        ("stream_returned_orders_log", [ORDERS, LEDGER]),
+    ],
+)
+def test_a_resumed_stream_reads_the_files_that_have_landed(spark, awkward_dir, tmp_path, name, growing):
+    live, so_far = (shutil.copytree(awkward_dir, tmp_path / own) for own in ("live data", "so_far"))
+    contents = {}
+    for table in growing:
+        file = f"{table.name}.parquet"
+        contents[file] = pq.read_table(live / file)
+        (live / file).unlink()
+        (live / file).mkdir()
+    for arriving in ([0], [1], [2, 3, 4]):
+        for file, rows in contents.items():
+            size = len(rows) // 5
+            for number in arriving:
+                pq.write_table(rows.slice(number * size, size), live / file / f"{number}.parquet")
+            pq.write_table(rows[: (arriving[-1] + 1) * size], so_far / file)
+        result = getattr(queries, name)(spark, str(live), str(tmp_path / "job"), batches=2)
+        assert_matches_twin(result, name, str(so_far))
+
+
+def test_a_file_that_changes_after_it_was_streamed_is_refused(spark, tmp_path):
+    folder = write_tables(tmp_path / "data", {LEDGER: "ledger_id\n1"})
+    replay(spark, folder, LEDGER, tmp_path / "job", batches=3)
+    write_tables(tmp_path / "data", {LEDGER: "ledger_id\n1\n2"})
+    with pytest.raises(SourceError, match="has changed"):
+        replay(spark, folder, LEDGER, tmp_path / "job", batches=3)
 
 
 def test_late_copies_are_dropped_whatever_their_day_of_arrival(spark, empty_dir, tmp_path):
@@ -111,6 +157,16 @@ def test_a_corrected_order_is_taken_back_from_its_customer(spark, make, tmp_path
         assert_rows(job.read(), "customer_id,frequency_orders,monetary_total\n2,1,20")
 
 
+def test_a_cancelled_latest_order_brings_back_the_date_before_it(spark, make, tmp_path):
+    inbox, job = Inbox(spark, tmp_path, ORDER_FEED), CustomerTotals(spark, tmp_path / "job")
+    header = "order_id,customer_id,order_date,total_amount,status"
+    orders = make(ORDERS, f"{header}\n1,1,2023-01-01,,NEW\n2,1,2023-02-01,5,NEW\n3,1,2023-02-01,7,NEW")
+    for cancelled, expected in ((2, "2,7,2023-02-01"), (3, "1,,2023-01-01")):
+        inbox.deliver(f"feed_id,{header}\n{cancelled},{cancelled},1,2023-02-01,5,cancelled")
+        job.start(inbox.stream, orders, make(CUSTOMERS, "customer_id\n1")).awaitTermination()
+        assert_rows(job.read(), f"frequency_orders,monetary_total,last_order_date\n{expected}")
+
+
 def test_a_return_is_logged_whichever_side_comes_first(spark, tmp_path):
     orders, ledger = Inbox(spark, tmp_path, ORDERS), Inbox(spark, tmp_path, LEDGER)
     job = ReturnedOrdersLog(spark, tmp_path / "job")
