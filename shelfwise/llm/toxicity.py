@@ -22,6 +22,7 @@ from shelfwise.llm.arrays import (
     grouped_structs,
     offsets_of,
     ranges,
+    run_starts,
     scrambled,
 )
 from shelfwise.llm.crf import FEATURE_BITS, UNKNOWN, Tagger, fit_tagger, minimise
@@ -34,11 +35,11 @@ FINDINGS = (
     "spans array<struct<start: long, end: long, probability: double>>"
 )
 # A word is known by its whole spelling, by beginnings of these many bytes, and by its ending.
-STEM_BYTES = (4, 6)
+STEM_BYTES = (4, 6, 7)
 ENDING_BYTES = 4
 # A toxic word is taken to have this share of its uses in toxic documents, and is labelled as such
 # once that explains its counts so many times better than chance does.
-TOXIC_USE = 0.97
+TOXIC_USE = 0.95
 MIN_EVIDENCE = 3000.0
 
 
@@ -47,7 +48,7 @@ class SampleBounds:
     """The most that fitting holds in memory, chosen among the labelled rows by a hash of the id.
 
     ``documents`` and ``text_bytes`` apply to the toxic documents, and twice as much to the clean
-    ones. The field itself is fitted on at most ``tagged_words`` of their words.
+    ones. The field itself is fitted on at most ``tagged_words``, half of them from each kind.
     """
 
     documents: int = 3000
@@ -80,8 +81,11 @@ def fit_toxicity_model(
     tags = _tags_by_association(words, features, is_toxic)
     _apply_spans(tags, words, sample["spans"].to_pylist())
 
-    offsets = np.unique(np.minimum(words.offsets, bounds.tagged_words))
-    tagger = fit_tagger(features[:, : offsets[-1]], tags[: offsets[-1]], offsets)
+    in_toxic = is_toxic[words.owners]
+    halves = (np.flatnonzero(side)[: bounds.tagged_words // 2] for side in (in_toxic, ~in_toxic))
+    tagged = np.concatenate(list(halves))
+    offsets = np.append(np.flatnonzero(run_starts(words.owners[tagged])), len(tagged))
+    tagger = fit_tagger(features[:, tagged], tags[tagged], offsets)
     summaries = _summaries(tagger.marginals(features, words.offsets), words)
     return ToxicityModel(tagger, _fit_curve(summaries, is_toxic))
 
@@ -155,15 +159,16 @@ def _tags_by_association(words: Words, features: np.ndarray, is_toxic: np.ndarra
     weights, in_toxic = _independence(words, features[0]), is_toxic[words.owners]
     volume = weights * words.counts
     chance = (volume[is_toxic].sum() + 1) / (volume.sum() + 2)
-    support = weights * np.log(np.where(is_toxic, TOXIC_USE / chance, (1 - TOXIC_USE) / (1 - chance)))
+    odds = np.where(is_toxic, TOXIC_USE / chance, (1 - TOXIC_USE) / (1 - chance))
+    uses = (words.owners << FEATURE_BITS) + features[0]
+    _, first, counts = np.unique(uses, return_index=True, return_counts=True)
+    # Words come in bursts, so further uses in one document count less and less.
+    backing = np.sqrt(counts.clip(max=4)) * (weights * np.log(odds))[words.owners[first]]
 
     is_offensive = np.zeros(len(words), bool)
     for spellings in features[: 1 + len(STEM_BYTES)]:
-        uses, counts = np.unique((words.owners << FEATURE_BITS) + spellings, return_counts=True)
-        # Words come in bursts, so further uses in one document count less and less.
-        backing = np.sqrt(counts.clip(max=4)) * support[uses >> FEATURE_BITS]
-        evidence = np.bincount(uses % (1 << FEATURE_BITS), backing)
-        is_offensive |= evidence[spellings] >= np.log(MIN_EVIDENCE)
+        evidence = np.bincount(spellings[first], backing)
+        is_offensive |= (evidence >= np.log(MIN_EVIDENCE))[spellings]
 
     is_harmless = np.isin(features[0], features[0][~in_toxic], kind="table")
     return np.select([in_toxic & is_offensive, is_harmless], [1, 0], UNKNOWN).astype(np.int8)
