@@ -59,7 +59,7 @@ _KINDS = {"text": Text, "image": Image, "audio": Audio, "document": Document}
 
 
 def read_part(record: Mapping[str, Any] | None) -> Part:
-    """A part from its ``type`` and fields. Of unknown type, it is a document if it has a ``uri``."""
+    """A part by its ``type``. If that is unknown, it is a document with a ``uri``, else text."""
     record = record or {}
     kind = _KINDS.get(record.get("type"), Document if record.get("uri") else Text)
     return kind(*(record.get(field.name) for field in fields(kind)))

@@ -117,11 +117,11 @@ class SuffixIndex:
             .select(F.col("_metadata.file_name").alias("file"), "prefix")
             .transform(map_batches, _file_ranges, "file string, low binary, high binary, size long")
             .groupBy("file")
-            .agg(F.min("low").alias("low"), F.max("high").alias("high"), F.sum("size").alias("size"))
+            .agg(F.min("low"), F.max("high"), F.sum("size"))
             .collect()
         )
-        listed = sorted((row.file, row.low.hex(), row.high.hex()) for row in files)
-        return Level(folder, sum(row.size for row in files), listed)
+        listed = sorted((name, low.hex(), high.hex()) for name, low, high, _ in files)
+        return Level(folder, sum(size for *_, size in files), listed)
 
     def _read(self, *folders: str) -> DataFrame:
         if not folders:

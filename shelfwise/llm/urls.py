@@ -96,7 +96,8 @@ class UrlFilter:
         """Write the arrays, a share of the digests each, and offer them to the executors."""
         spark = self._rules.sparkSession
         ship_library(spark)
-        folder, files = shared_scratch(spark, "rules"), [None] * (math.ceil(size / SHARD_BYTES) or 1)
+        folder = shared_scratch(spark, "rules")
+        files = [None] * (math.ceil(size / SHARD_BYTES) or 1)
 
         def write(key: tuple, entries: pa.Table) -> pa.Table:
             name = f"rules-{uuid.uuid4().hex}.arrow"

@@ -16,7 +16,8 @@ from tests.support import assert_same_rows, tuples
 
 TURNS = "conv_id long, turn long, role string, text string"
 TYPED_TURNS = """conv_id long, turn long, role string, block string, parts array<struct<
-    type: string, text: string, uri: string, width: int, height: int, seconds: double, pages: int>>"""
+    type: string, text: string, uri: string, width: int, height: int, seconds: double, pages: int
+>>"""
 HOSTILE = st.lists(
     st.sampled_from([*chat_template.CONTROL_STRINGS, *"\\[<>]/x\n", "INST]", "/s>"]), max_size=8
 ).map("".join)
@@ -61,7 +62,8 @@ def test_attachments_cost_tokens_by_their_size():
     costs = TokenCosts()
     images = [Image("", 28, 29), Image("", 2240, 560), Image("", 100_000, 1), Image("", None, -1)]
     assert list(map(costs.image, images)) == [2, 400, 40, 1600]
-    assert [costs.audio(Audio("", seconds)) for seconds in (0.5, None, float("nan"))] == [13, 750, 750]
+    clips = [Audio("", seconds) for seconds in (0.5, None, float("nan"))]
+    assert list(map(costs.audio, clips)) == [13, 750, 750]
     assert [costs.document(Document("", pages)) for pages in (3, 0)] == [2400, 800]
     assert read_part({"type": "video", "uri": "v"}) == Document("v") and read_part(None) == Text()
 

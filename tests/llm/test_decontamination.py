@@ -30,8 +30,8 @@ def test_suffixes_are_sorted(symbols):
 def test_hits_and_items_are_exact_however_the_corpus_is_sharded(spark, shard_bytes):
     draw = random.Random(1)
     items = [(n % 25, prose(draw, draw.randrange(5, 30), vocabulary=3)) for n in range(30)]
-    items += [(None, "école NO\u00a0break"), (90, "Two, words!"), (91, None), (92, "?"), (93, "one")]
-    items += [(94, "ho " * 40), (93, "one")]
+    items += [(None, "école NO\u00a0break"), (90, "Two, words!"), (91, None), (92, "?")]
+    items += [(93, "one"), (93, "one"), (94, "ho " * 40)]
     rows = [(n, prose(draw, draw.randrange(80), vocabulary=4)) for n in range(60)]
     rows += [(70, "ho " * 100_000), (71, items[0][1].upper()), *odd_rows(100)]
     with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):

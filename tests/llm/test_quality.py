@@ -2,6 +2,7 @@
 
 import math
 import random
+import zlib
 
 import numpy as np
 import pytest
@@ -67,7 +68,7 @@ def test_each_stratum_gets_the_strictest_cutoff_that_its_labels_support(spark):
     rows = [(n, prose(draw, 60) + "#" * symbols) for n, (_, symbols, _) in enumerate(kinds)]
     languages = F.lit([kind[0] for kind in kinds])[F.col("doc_id").cast("int")]
     docs = documents(spark, rows).withColumn("lang", languages)
-    proposing = {row.id for row in spark.range(1500, 1650).where("crc32(string(id)) % 3 = 0").collect()}
+    proposing = {n for n in range(1500, 1650) if zlib.crc32(b"%d" % n) % 3 == 0}
     known = [(n, kind[2]) for n, kind in enumerate(kinds) if n not in proposing]
     labels = label_table(spark, [*known, (0, 0), (1, None), (None, 1), (10**6, 0)])
 

@@ -1,6 +1,7 @@
 """Repeated passages against a count of every window."""
 
 import hashlib
+import operator
 import random
 from collections import defaultdict
 
@@ -18,7 +19,7 @@ from tests.llm.corpus import documents, odd_rows, prose, sample_rows
 from tests.support import Interrupted, assert_same_rows, tuples
 
 SHORT = Sampling(length=20, depth=8)
-PERIODIC = st.builds(lambda unit, times: unit * times, st.text("ab\n", max_size=9), st.integers(1, 30))
+PERIODIC = st.builds(operator.mul, st.text("ab\n", max_size=9), st.integers(1, 30))
 
 
 @given(st.lists(st.lists(PERIODIC, max_size=4).map("".join), max_size=4))

@@ -35,7 +35,8 @@ def rows():
 
 def test_groups_are_the_components_of_all_links(spark, rows):
     found = tuples(near_duplicate_groups(documents(spark, rows)))
-    assert_same_rows([(n, value % 2**64, group) for n, value, group in found], expected_groups(rows))
+    unsigned = [(doc_id, value % 2**64, group) for doc_id, value, group in found]
+    assert_same_rows(unsigned, expected_groups(rows))
 
 
 def test_exactly_one_row_of_each_group_stays(spark, rows):

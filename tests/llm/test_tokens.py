@@ -105,7 +105,7 @@ def test_pieces_tile_both_the_documents_and_the_sequences(spark, vocabulary):
 
 
 @pytest.mark.parametrize(("text", "ids"), [("a a", [64, 257, 0, 7, 7, 7]), ("a", [64, 0])])
-def test_a_short_sequence_is_padded_unless_its_length_is_a_power_of_two(spark, vocabulary, text, ids):
+def test_a_short_sequence_is_padded_except_at_a_power_of_two(spark, vocabulary, text, ids):
     pieces = pack_documents(documents(spark, [(5, text)]), vocabulary, length=6)
     (sequence,) = assemble_sequences(pieces, length=6, pad_id=7).collect()
     assert as_ids(sequence.ids) == ids

@@ -63,7 +63,8 @@ def test_document_labels_lead_to_scores_and_offsets(spark):
     long_text = f"{prose(draw, 50_000)} {'wuzzle ' * 30}"
     rows = [(1, "Ça—“Blugg”, wuzzle! et 🙂 quopf"), (2, long_text), (3, text(0)), *odd_rows(10)]
     first, second, *clean = score_toxicity(documents(spark, rows), model).collect()
-    assert [rows[0][1][span.start : span.end] for span in first.spans] == ["Blugg”, wuzzle", "quopf"]
+    offending = [rows[0][1][span.start : span.end] for span in first.spans]
+    assert offending == ["Blugg”, wuzzle", "quopf"]
     assert second.spans[-1].end == len(long_text) - 1
     assert min(first.score, second.score) > 0.7
     assert len(clean) == len(rows) - 2 and all(0 < r.score < 0.1 and not r.spans for r in clean)
@@ -82,7 +83,8 @@ def test_without_labels_nothing_is_toxic(spark):
     nothing = documents(spark, [])
     model = fit_toxicity_model(nothing, spark.createDataFrame([], "doc_id long, toxic int"))
     assert score_toxicity(nothing, model).isEmpty()
-    assert all(r.score < 0.1 for r in score_toxicity(documents(spark, odd_rows(5)), model).collect())
+    scored = score_toxicity(documents(spark, odd_rows(5)), model)
+    assert all(row.score < 0.1 for row in scored.collect())
 
 
 def test_the_query_on_held_out_sample_documents(spark, data_root):

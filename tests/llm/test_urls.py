@@ -18,9 +18,10 @@ from tests.support import assert_same_rows, tuples
 RULES = "verdict string, host string, path string"
 PAGES = "page_id long, url string, host string, keys string, best string"
 ODD_URLS = [
-    *(None, "", "a.example/x", "://", "http://", "http:///x", "http://a.example", "x://a.example?/"),
+    *(None, "", "a.example/x", "://", "http://", "http:///x", "http://a.example"),
     *("HTTP://B.A.EXAMPLE/X#/", "http://É.example/é/x", "http://.example/", "http://aexample/x"),
-    *("http://a.example:80/x", "a?u=http://a.example/x\ny://z", "http://a.example/" + "x" * 100_000),
+    *("x://a.example?/", "http://a.example:80/x", "a?u=http://a.example/x\ny://z"),
+    "http://a.example/" + "x" * 100_000,
 ]
 
 
