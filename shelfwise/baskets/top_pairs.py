@@ -78,8 +78,9 @@ class _Search:
 
     def reaching(self, bar: int) -> Groups:
         """The baskets without the products that can be in no pair of this frequency."""
-        chosen, members = self._ceilings.where(F.col("ceiling") >= bar), self._baskets.members()
-        return self._baskets.regroup(lookup_join(members, chosen, "item", "semi", spread_by="group"))
+        chosen = self._ceilings.where(F.col("ceiling") >= bar)
+        kept = lookup_join(self._baskets.members(), chosen, "item", "left_semi", spread_by="group")
+        return self._baskets.regroup(kept)
 
     def _paired_items(self, n: int) -> set[int]:
         """The products of any ``n`` different pairs, so that the seeds are sure to have as many."""

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import argparse
 import inspect
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from shelfwise.catalog import named_queries
 from shelfwise.runtime.session import start_session
@@ -12,10 +12,13 @@ from shelfwise.sources.table_set import SourceError
 from shelfwise.sources.text_files import export_csv
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
-    parser = _parser()
+def main(
+    arguments: Sequence[str] | None = None, queries: Mapping[str, Callable] | None = None
+) -> None:
+    queries = queries or named_queries()
+    parser = _parser(queries)
     options = parser.parse_args(arguments)
-    query = named_queries()[options.query]
+    query = queries[options.query]
     settings = {option.name: getattr(options, option.name) for option in _options_of(query)}
     try:
         result = query(start_session(master=options.master), options.data_dir, **settings)
@@ -29,9 +32,9 @@ def main(arguments: Sequence[str] | None = None) -> None:
         result.write.parquet(options.output)
 
 
-def _parser() -> argparse.ArgumentParser:
+def _parser(queries: Mapping[str, Callable]) -> argparse.ArgumentParser:
     common = argparse.ArgumentParser(add_help=False)
-    common.add_argument("data_dir", help="folder that holds the tables")
+    common.add_argument("data_dir", help="folder of Parquet tables, or of a stored database")
     common.add_argument("--output", help="new folder for the result; without it, rows are printed")
     common.add_argument("--format", choices=["parquet", "csv"], default="parquet")
     common.add_argument("--show", type=int, default=20, help="rows to print (default: 20)")
@@ -39,7 +42,7 @@ def _parser() -> argparse.ArgumentParser:
 
     parser = argparse.ArgumentParser(prog="shelfwise", description=__doc__)
     commands = parser.add_subparsers(dest="query", required=True, metavar="QUERY")
-    for name, query in named_queries().items():
+    for name, query in queries.items():
         summary = inspect.getdoc(query).splitlines()[0]
         command = commands.add_parser(
             name, parents=[common], help=summary.replace("%", "%%"), description=summary

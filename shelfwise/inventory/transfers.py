@@ -55,7 +55,8 @@ def unbalanced_transfers(
     )
     rows = judged.union(unverifiable).select("*", "queue.*")
     guard = SkewGuard(transfers.select("queue.*"), "product_id", spread_by=F.struct("out", "in"))
-    return guard.join(rows, products.select("product_id", "unit_cost"), "product_id", "left").select(
+    costs = products.select("product_id", "unit_cost")
+    return guard.join(rows, costs, "product_id", "left").select(
         F.col("out.ledger_id").alias("out_ledger_id"),
         F.col("in.ledger_id").alias("in_ledger_id"),
         "product_id",
@@ -100,6 +101,10 @@ def _paired(transfers: DataFrame, limit: Column) -> DataFrame:
     )
     # An arrival without a partner gets a number of its own, so that those don't pile up in a task.
     number = F.coalesce("taken", -1 - F.col("turn")).alias("sent")
-    arrivals = requests.join(serve_in_order(requests), ["queue", "turn"]).select("queue", number, "in")
-    departures = counted.where(step == _SENT).select("queue", "sent", F.col("movement").alias("out"))
-    return departures.join(arrivals, ["queue", "sent"], "full").drop("sent")
+    served = requests.join(serve_in_order(requests), ["queue", "turn"])
+    return (
+        counted.where(step == _SENT)
+        .select("queue", "sent", F.col("movement").alias("out"))
+        .join(served.select("queue", number, "in"), ["queue", "sent"], "full")
+        .drop("sent")
+    )

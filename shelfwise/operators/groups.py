@@ -70,8 +70,8 @@ class Groups:
         bitmap = crowded.agg(F.bitmap_construct_agg(bit.cast("long")).alias("bitmap"))
 
         def is_set(position: Column) -> Column:
-            byte = F.conv(F.hex(F.substr("bitmap", F.shiftright(position, 3) + 1, F.lit(1))), 16, 10)
-            return F.getbit(byte.cast("int"), position % 8) == 1
+            byte = F.hex(F.substr("bitmap", F.shiftright(position, 3) + 1, F.lit(1)))
+            return F.getbit(F.conv(byte, 16, 10).cast("int"), position % 8) == 1
 
         last = F.when(F.bitmap_count("bitmap") > 0, _BITMAP_BITS - 1)
         flags = bitmap.select(F.transform(F.sequence(F.lit(0), last), is_set)).scalar()

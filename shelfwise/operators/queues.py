@@ -32,7 +32,7 @@ def serve_in_order(requests: DataFrame) -> DataFrame:
 
 
 def _with_value_before(steps: DataFrame) -> DataFrame:
-    """Each step raises a value to ``low`` and then caps it at ``high``; add the value ``before``."""
+    """Each step raises a value to ``low``, then caps it at ``high``; add the value ``before``."""
     chunks = steps.groupBy("queue", whole_quotient("turn", F.lit(CHUNK_SIZE)).alias("turn")).agg(
         F.sort_array(F.collect_list(F.struct("turn", "low", "high"))).alias("steps")
     )

@@ -70,7 +70,7 @@ def value_at_historical_prices(history: DataFrame, ledger: DataFrame) -> DataFra
             F.sum(net_units()).alias("change"),
         )
     )
-    openings = history.select("product_id", F.col("valid_from").alias("at"), F.lit(1).alias("opens"))
+    openings = history.selectExpr("product_id", "valid_from AS at", "1 AS opens")
     events = materialize(movements.unionByName(openings, allowMissingColumns=True))
     number = (F.col("opened") + F.coalesce("opens", F.lit(0))).cast("int").alias("period_number")
     totals = (

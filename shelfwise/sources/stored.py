@@ -133,7 +133,7 @@ class StoredTable:
 
     def labelled(self, label: str) -> Commit | None:
         """The write with this label, even if the table has been replaced since."""
-        pointer = Location(self.spark, f"{self.path}/_labels/{label}")
+        pointer = self._pointer(label)
         number = int(pointer.read() or 0) if pointer.exists() else 0
         commit = self._commit(number) if self._marker(number).exists() else None
         return commit if commit and commit.label == label else None
@@ -191,6 +191,10 @@ class StoredTable:
     def _marker(self, number: int) -> Location:
         return Location(self.spark, f"{self.path}/_commits/{number:09d}")
 
+    def _pointer(self, label: str) -> Location:
+        """Holds the number of the last write that was attempted under a label."""
+        return Location(self.spark, f"{self.path}/_labels/{label}")
+
     def _commit(self, number: int) -> Commit:
         if number not in self._markers:
             if len(self._markers) >= self._REMEMBERED_MARKERS:
@@ -267,7 +271,7 @@ class StoredTable:
 
     def _publish(self, commit: Commit) -> None:
         if commit.label:
-            Location(self.spark, f"{self.path}/_labels/{commit.label}").overwrite(f"{commit.number}")
+            self._pointer(commit.label).overwrite(str(commit.number))
         self._marker(commit.number).create(commit.name)
         announce_change(self.spark, self.path)
 

@@ -98,7 +98,8 @@ def test_requests_are_served_as_by_a_replay_of_the_queue(spark, monkeypatch):
 def test_key_ranges_hold_every_key_and_little_else(spark):
     keys = [None, -(2**63), -5, 2**63 - 1, *range(70_000, 71_000, 3)]
     batch = spark.createDataFrame([(key,) for key in keys], "id long")
-    kept = {row.id for row in spark.range(10**5).union(batch).where(near_keys(batch, "id")).collect()}
+    nearby = spark.range(10**5).union(batch).where(near_keys(batch, "id"))
+    kept = {row.id for row in nearby.collect()}
     assert kept >= set(keys) and len(kept) < 1010
     assert batch.where(near_keys(batch.limit(0), "id")).isEmpty()
 
@@ -197,7 +198,8 @@ def test_one_late_entry_costs_as_many_rows_as_its_group_has(spark):
 def test_a_hub_in_a_large_group_is_spread_over_the_tasks(spark, no_broadcasts):
     spokes = spark.range(1, 20_001)
     with_hub = spokes.select(F.col("id").alias("g"), F.explode(F.array(F.lit(0), "id")).alias("i"))
-    rows = with_hub.union(spark.range(20_001).select(F.lit(0), "id")).withColumn("n", F.hash("g", "i"))
+    everything = spark.range(20_001).select(F.lit(0), "id")
+    rows = with_hub.union(everything).withColumn("n", F.hash("g", "i"))
     with settings(spark, {**UNMERGED_PARTITIONS, "spark.sql.adaptive.skewJoin.enabled": "false"}):
         pairs = Groups.gather(rows, "g", "i", spread_by="n").stored().recurring_pairs(2)
         found = tuples(pairs.select("group", F.spark_partition_id()))

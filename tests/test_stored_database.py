@@ -63,16 +63,18 @@ def test_views_show_an_append_a_merge_and_a_replace(spark, make, database):
     merges.merge_orders(writer, make(schema.ORDER_FEED, correction), writer.tables())
     assert_rows(spark.table("customer_rfm"), "frequency_orders,monetary_total\n1,25")
 
-    writer.replace(schema.PRODUCTS, make(schema.PRODUCTS, "product_id,category,unit_price\n1,Toys,5"))
+    repriced = make(schema.PRODUCTS, "product_id,category,unit_price\n1,Toys,5")
+    writer.replace(schema.PRODUCTS, repriced)
     report = spark.sql("SELECT * FROM category_performance('toys', '2023-01-01', '2024-01-01')")
     assert_rows(report, "total_units_sold,total_revenue\n4,20")
 
 
-def test_a_giant_order_that_lands_after_the_view_is_tiled(spark, make, database, tmp_path, monkeypatch):
+def test_a_giant_order_that_lands_later_is_tiled(spark, make, database, tmp_path, monkeypatch):
     monkeypatch.setattr(groups, "BLOCK_SIZE", 8)
     folder = str(tmp_path / "lines")
     database.read(schema.ORDER_ITEMS).write.parquet(folder)
-    register_views(spark, database.tables().replacing(schema.ORDER_ITEMS, spark.read.parquet(folder)))
+    lines = spark.read.parquet(folder)
+    register_views(spark, database.tables().replacing(schema.ORDER_ITEMS, lines))
     giant = ({"order_item_id": 10 + n, "order_id": 2, "product_id": n} for n in range(30))
     make(schema.ORDER_ITEMS, giant).write.mode("append").parquet(folder)
     spark.sql("REFRESH TABLE order_items")
@@ -92,7 +94,8 @@ def test_the_category_report_skips_other_days_when_called_from_sql(spark, sample
     stored.arrange(schema.LEDGER, tables.ledger)
     register_views(spark, tables.replacing(schema.LEDGER, stored.read(schema.LEDGER)))
     call = "SELECT * FROM category_performance('Electronics', '2023-01-01', '{}')"
-    assert max(rows_made_by(spark.sql(call.format("2023-01-08")), "Scan")) < tables.ledger.count() / 3
+    one_week = spark.sql(call.format("2023-01-08"))
+    assert max(rows_made_by(one_week, "Scan")) < tables.ledger.count() / 3
     assert_matches_twin(spark.sql(call.format("2023-12-31")), "category_performance", sample_dir)
 
 
@@ -109,13 +112,14 @@ def closed_by_sql(folder):
             keep(table.name, f"{checked} FROM good_{table.name}", raw)
         for feed in ("product_feed", "order_feed", "order_item_feed", "ledger_feed"):
             keep(feed, f"FROM {feed}", raw)
-        for name, job in (("products", "upsert_product_feed"), ("store_orders", "merge_order_feed")):
+        versioned = {"products": "upsert_product_feed", "store_orders": "merge_order_feed"}
+        for name, job in versioned.items():
             keep(name, f"SELECT * EXCLUDE (origin) FROM ({sql_twin(job)})")
         database.sql("DELETE FROM order_feed")
         for name, feed in (("order_items", "order_item_feed"), ("inventory_ledger", "ledger_feed")):
-            inserted = f"SELECT feed_id FROM ({sql_twin(f'append_{feed}')}) WHERE outcome = 'INSERTED'"
-            added = f"SELECT * EXCLUDE (feed_id, received_at) FROM {feed} WHERE feed_id IN ({inserted})"
-            keep(name, f"FROM {name} UNION {added}")
+            inserted = f"FROM ({sql_twin(f'append_{feed}')}) WHERE outcome = 'INSERTED'"
+            offered = f"SELECT * EXCLUDE (feed_id, received_at) FROM {feed}"
+            keep(name, f"FROM {name} UNION {offered} SEMI JOIN ({inserted}) USING (feed_id)")
 
         statements = {table.name: f"FROM {table.name}" for table in schema.TABLES}
         for name in (*STANDARD_REPORTS, "category_performance", *SHORTLISTS):

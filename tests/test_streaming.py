@@ -91,7 +91,7 @@ def test_a_table_of_many_files_is_streamed_where_it_lies(spark, make, tmp_path):
         ("stream_returned_orders_log", [ORDERS, LEDGER]),
     ],
 )
-def test_a_resumed_stream_reads_the_files_that_have_landed(spark, awkward_dir, tmp_path, name, growing):
+def test_a_resumed_stream_reads_newly_landed_files(spark, awkward_dir, tmp_path, name, growing):
     live, so_far = (shutil.copytree(awkward_dir, tmp_path / own) for own in ("live data", "so_far"))
     contents = {}
     for table in growing:
@@ -160,7 +160,8 @@ def test_a_corrected_order_is_taken_back_from_its_customer(spark, make, tmp_path
 def test_a_cancelled_latest_order_brings_back_the_date_before_it(spark, make, tmp_path):
     inbox, job = Inbox(spark, tmp_path, ORDER_FEED), CustomerTotals(spark, tmp_path / "job")
     header = "order_id,customer_id,order_date,total_amount,status"
-    orders = make(ORDERS, f"{header}\n1,1,2023-01-01,,NEW\n2,1,2023-02-01,5,NEW\n3,1,2023-02-01,7,NEW")
+    placed = "1,1,2023-01-01,,NEW\n2,1,2023-02-01,5,NEW\n3,1,2023-02-01,7,NEW"
+    orders = make(ORDERS, f"{header}\n{placed}")
     for cancelled, expected in ((2, "2,7,2023-02-01"), (3, "1,,2023-01-01")):
         inbox.deliver(f"feed_id,{header}\n{cancelled},{cancelled},1,2023-02-01,5,cancelled")
         job.start(inbox.stream, orders, make(CUSTOMERS, "customer_id\n1")).awaitTermination()
