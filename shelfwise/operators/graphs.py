@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfwise.operators.joins import SkewGuard, lookup_join
-from shelfwise.runtime.scratch import materialize
+from shelfwise.runtime.scratch import Rounds, materialize
 from shelfwise.runtime.session import broadcast_limit
 
 ROUNDS_PER_CUT = 5
@@ -24,8 +24,9 @@ def connected_components(links: DataFrame, one: str, other: str) -> DataFrame:
     """
     edges = links.select(F.greatest(one, other).alias("high"), F.least(one, other).alias("low"))
     edges = edges.where(F.col("high") != F.col("low"))
+    results = Rounds()
     while not _are_stars(edges):
-        edges = materialize(_star_round(edges))
+        edges = results.advance(_star_round(edges))
     centres = edges.select("low", "low").toDF("node", "component").distinct()
     return edges.toDF("node", "component").unionByName(centres)
 
@@ -80,12 +81,13 @@ def weighted_pagerank(
     even_share = 1 / max(node_count, 1)
     scores = nodes.withColumn("score", F.lit(even_share))
     guard = SkewGuard(edges, "node", spread_by="neighbour")
+    results = Rounds()
 
     for finished in range(rounds):
         # Within one plan the edges are shuffled only once. Cliques use the scores several times,
         # though, which would multiply the size of the plan with every round.
         if finished and (cliques is not None or finished % ROUNDS_PER_CUT == 0):
-            scores = materialize(scores)
+            scores = results.advance(scores)
         shares = scores.select("node", (F.col("score") / F.col("total_weight")).alias("share"))
         if node_count * BYTES_PER_SHARE <= broadcast_limit(edges.sparkSession):
             sent = edges.join(F.broadcast(shares), "node")

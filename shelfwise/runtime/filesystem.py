@@ -1,4 +1,4 @@
-"""Metadata calls on any file system that Spark can read: HDFS, object stores or local disk."""
+"""Metadata and small files on any file system that Spark can read, object stores included."""
 
 from __future__ import annotations
 
@@ -30,15 +30,15 @@ class Location:
     def is_folder(self) -> bool:
         return self._files.getFileStatus(self._path).isDirectory()
 
-    def create(self, text: str) -> None:
+    def create(self, content: str | bytes) -> None:
         """Make a small file appear whole or not at all. It must not exist yet."""
         draft = self._path.getParent().suffix(f"/.draft-{uuid.uuid4().hex}")
-        self._write(draft, text)
+        self._write(draft, content)
         if self.exists() or not self._files.rename(draft, self._path):
             raise FileExistsError(self.uri())
 
-    def overwrite(self, text: str) -> None:
-        self._write(self._path, text)
+    def overwrite(self, content: str | bytes) -> None:
+        self._write(self._path, content)
 
     def read(self) -> str:
         stream = self._files.open(self._path)
@@ -54,13 +54,16 @@ class Location:
         parts = status.getPath().toString(), status.getModificationTime(), summary.getLength()
         return "|".join(map(str, parts))
 
+    def remove(self) -> None:
+        self._files.delete(self._path, True)
+
     def remove_at_exit(self) -> None:
         self._files.mkdirs(self._path)
         self._files.deleteOnExit(self._path)
 
-    def _write(self, path: object, text: str) -> None:
+    def _write(self, path: object, content: str | bytes) -> None:
         stream = self._files.create(path, True)
         try:
-            stream.write(bytearray(text.encode()))
+            stream.write(content.encode() if isinstance(content, str) else content)
         finally:
             stream.close()

@@ -43,7 +43,21 @@ def materialize(rows: DataFrame) -> DataFrame:
     This cuts the lineage in a way that outlives any executor, and it gives the planner the
     rows' true size, so that it broadcasts them only if they really are small.
     """
-    spark = rows.sparkSession
-    folder = f"{scratch_folder(spark, 'step')}/rows"
-    rows.write.parquet(folder)
-    return spark.read.schema(rows.schema).parquet(folder)
+    return Rounds().advance(rows)
+
+
+class Rounds:
+    """The results of an iteration, of which only the latest is kept on shared storage."""
+
+    def __init__(self) -> None:
+        self._latest: Location | None = None
+
+    def advance(self, rows: DataFrame) -> DataFrame:
+        """Like ``materialize``, but the result of the call before can't be read any more."""
+        spark = rows.sparkSession
+        folder = f"{scratch_folder(spark, 'step')}/rows"
+        rows.write.parquet(folder)
+        if self._latest is not None:
+            self._latest.remove()
+        self._latest = Location(spark, folder)
+        return spark.read.schema(rows.schema).parquet(folder)
