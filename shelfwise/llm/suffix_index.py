@@ -25,16 +25,7 @@ from pyspark.sql import functions as F
 from shelfwise.llm.anchors import Sampling, find_anchors
 from shelfwise.llm.arrays import byte_matrix, in_long_runs, matrix_rows, run_starts, sortable_rows
 from shelfwise.llm.documents import row_key, text_of
-from shelfwise.llm.tasks import (
-    Columns,
-    create_file,
-    in_chunks,
-    locate,
-    map_batches,
-    open_file,
-    store,
-    with_texts,
-)
+from shelfwise.llm.tasks import Columns, in_chunks, locate, map_batches, store, with_texts
 from shelfwise.runtime.filesystem import Location
 
 SUFFIXES = (
@@ -71,8 +62,7 @@ class SuffixIndex:
         self._folder = Location(spark, folder).uri()
         self._batches: dict[str, str] = {}
         if states := [name for name in Location(spark, folder).names() if name.endswith(".json")]:
-            with open_file(f"{self._folder}/{states[-1]}") as file:
-                state = json.loads(file.read())
+            state = json.loads(Location(spark, f"{self._folder}/{states[-1]}").read())
             if Sampling(**state["sampling"]) != sampling:
                 raise ValueError(f"the index in {folder} was built with {state['sampling']}")
             self.levels = [Level(**level) for level in state["levels"]]
@@ -136,11 +126,7 @@ class SuffixIndex:
             "batches": batches,
         }
         address = f"{self._folder}/state-{len(batches):09d}.json"
-        ending = f".{uuid.uuid4().hex}"
-        with create_file(address + ending) as file:
-            file.write(json.dumps(state).encode())
-        files, path = locate(address)
-        files.move(path + ending, path)
+        Location(self._spark, address).create(json.dumps(state))
         self.levels, self._batches = levels, batches
 
 

@@ -72,8 +72,7 @@ def ship_library(spark: SparkSession) -> None:
         for module in root.rglob("*.py"):
             archive.write(module, module.relative_to(root.parent))
     address = f"{shared_scratch(spark, 'library')}/{_ARCHIVE}"
-    with create_file(address) as file:
-        file.write(contents.getvalue())
+    Location(spark, address).create(contents.getvalue())
     context.addPyFile(address)
 
 

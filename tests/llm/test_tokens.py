@@ -64,7 +64,7 @@ def checksum(ids):
     return zlib.crc32(np.array(ids, "<u4").tobytes())
 
 
-@search_settings(deadline=None, max_examples=300)
+@search_settings(max_examples=300)
 @given(st.lists(st.lists(FRAGMENTS | st.text(max_size=3), max_size=25).map("".join), max_size=5))
 def test_encoding_word_by_word_changes_no_id(either, texts):
     vocabulary, encode = either
