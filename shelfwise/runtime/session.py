@@ -16,6 +16,10 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Hash instead of sorting a join whose smaller side turns out to fit in each task.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+    # Small shuffles often feed steps that multiply their rows, so keep them spread over the cores.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
+    # With one session there is nothing to isolate, and its class loader slows code generation.
+    "spark.sql.artifact.isolation.enabled": "false",
     # Micro-batches and iterations repeat more generated code than the default cache holds.
     "spark.sql.codegen.cache.maxEntries": "1000",
     # Recording the Python call site of every expression slows the building of large plans.
