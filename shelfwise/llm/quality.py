@@ -24,6 +24,7 @@ from shelfwise.llm.risk_control import binomial_upper_bound, last_certified
 from shelfwise.llm.tasks import Columns, map_batches, store, text_function
 from shelfwise.llm.text import NON_SPACE, TextBatch, Words
 from shelfwise.operators.joins import lookup_join
+from shelfwise.runtime.session import fits_broadcast
 
 MIN_WORDS = 50
 MAX_REPEAT_PERCENT = 50
@@ -101,8 +102,14 @@ def assess_quality(
 def remove_low_quality(
     docs: DataFrame, labels: DataFrame, guarantee: Guarantee = Guarantee()
 ) -> DataFrame:
-    """The documents that ``assess_quality`` keeps. Texts are measured again, not shuffled."""
-    rules = fit_quality_rules(text_counts(docs, guarantee.stratify_by), labels, guarantee)
+    """The documents that ``assess_quality`` keeps.
+
+    Texts are measured again rather than shuffled. If the labels are few enough to be broadcast, the
+    first pass measures only the documents that have one.
+    """
+    ids = labels.select("doc_id")
+    to_fit = docs.join(ids, "doc_id", "left_semi") if fits_broadcast(ids) else docs
+    rules = fit_quality_rules(text_counts(to_fit, guarantee.stratify_by), labels, guarantee)
     counted = text_counts(docs, guarantee.stratify_by, whole_row())
     return _judged(counted, rules).where("kept").select("row.*")
 
