@@ -5,46 +5,49 @@ from __future__ import annotations
 import hashlib
 from collections.abc import Iterable, Iterator
 from functools import partial
-from itertools import groupby
+from itertools import chain, groupby, islice
 from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shelfwise.functions.columns import ColumnOrName, as_column
 from shelfwise.llm import chat_template as template
 from shelfwise.llm.arrays import offsets_of
 from shelfwise.llm.chat_parts import Audio, Document, Image, Part, Text, TokenCosts, read_part
-from shelfwise.llm.tasks import Columns, map_batches
+from shelfwise.llm.tasks import Columns, map_batches, store
 from shelfwise.llm.text import BATCH_BYTES, TextBatch
 from shelfwise.llm.tokens import Vocabulary
+from shelfwise.operators.joins import SkewGuard
 
 SEGMENTS = """
-    conv_id long, block long, segment long, n_turns long, text string, n_tokens long,
-    loss_spans array<struct<start: long, end: long>>,
+    conv_id long, is_whole boolean, block int, segment int, n_turns long, text string,
+    n_tokens long, loss_spans array<struct<start: long, end: long>>,
     attachments array<struct<
         number: int, kind: string, uri: string, turn: long, start: long, end: long, n_tokens: long>>
 """
-DIGESTS = """
-    conv_id long, n_turns long, turns_sha256 string, loss_chars long, loss_sha256 string,
-    formatted_chars long, n_tokens long, n_attachments long
+DIGEST = """digest struct<
+    n_turns: long, turns_sha256: string, loss_chars: long, loss_sha256: string,
+    formatted_chars: long, n_tokens: long, n_attachments: long>
 """
 TRAINED_ROLE = "assistant"
 _ROWS_PER_BATCH = 5000
 
 
-def text_parts(text: Column | str) -> Column:
+def text_parts(text: ColumnOrName) -> Column:
     """The ``parts`` of a message that is just text."""
-    text = F.col(text) if isinstance(text, str) else text
-    return F.array(F.struct(F.lit("text").alias("type"), text.cast("string").alias("text")))
+    content = as_column(text).cast("string").alias("text")
+    return F.array(F.struct(F.lit("text").alias("type"), content))
 
 
 def format_conversations(
     turns: DataFrame,
     vocabulary: Vocabulary,
     costs: TokenCosts = TokenCosts(),
-    block_turns: int = 4096,
+    max_turns: int = 4096,
     segment_chars: int = 1_000_000,
 ) -> DataFrame:
     """Training text from rows of ``conv_id``, ``turn``, ``role`` and ``parts``.
@@ -54,34 +57,43 @@ def format_conversations(
     the order of their placeholders; offsets count code points. ``n_tokens`` has one token per
     marker, those of the texts, and those that the attachments expand to.
 
-    A conversation is one row, unless it is huge. Every ``block_turns`` turn numbers are a ``block``
-    with a task of its own, and in a block a new ``segment`` starts with the first turn after
-    ``segment_chars``. No turn is cut or dropped.
+    A conversation is one row, which ``is_whole``, unless it is huge. One of more than ``max_turns``
+    is cut into ranges of turns, each a ``block`` with a task of its own. In a block, a new
+    ``segment`` starts with the first turn after ``segment_chars``. No turn is cut or dropped.
 
     A null role or text is empty, and null parts are none. Null turns come last, equal turns are
     ordered by role and parts, a repeated row is another turn, and null is a ``conv_id`` too.
     """
-    block = F.floor(F.col("turn") / block_turns).alias("block")
-    ordered = (
-        turns.select(F.col("conv_id").cast("long"), block, "turn", "role", "parts")
-        .repartition("conv_id", "block")
-        .sortWithinPartitions("conv_id", *map(F.asc_nulls_last, ("turn", "role", "parts")))
-    )
+    rows = turns.select(F.col("conv_id").cast("long"), "turn", "role", "parts")
+    order = [F.asc_nulls_last(name) for name in rows.columns]
+    # Unlike the id, its hash is never null.
+    rows = rows.withColumn("key", F.xxhash64("conv_id"))
+    huge = store(rows.groupBy("key").count().where(F.col("count") > max_turns))
+    guard = SkewGuard.from_counts(huge, "key", spread_by=F.struct("turn", "parts"))
+
+    ordinary = guard.join(rows, huge, "key", "left_anti").repartition("conv_id")
+    blocks = ordinary.sortWithinPartitions(*order).withColumn("block", F.lit(None).cast("int"))
+    if not huge.isEmpty():
+        ranges = guard.join(rows, huge, "key", "left_semi").repartitionByRange(*order)
+        in_order = ranges.sortWithinPartitions(*order)
+        blocks = blocks.unionByName(in_order.withColumn("block", F.spark_partition_id()))
     flatten = partial(_flatten, vocabulary=vocabulary, costs=costs, limit=segment_chars)
-    return map_batches(ordered, flatten, SEGMENTS)
+    return map_batches(blocks, flatten, SEGMENTS)
 
 
 def audit_conversations(segments: DataFrame) -> DataFrame:
     """Read formatted conversations back, and digest each to show that nothing was lost.
 
     ``turns_sha256`` covers role, line break, content and line break of every parsed turn.
-    ``loss_chars`` and ``loss_sha256`` cover the unescaped text under the loss mask. A digest can't
-    be split, so one task streams through each conversation, holding one segment at a time.
+    ``loss_chars`` and ``loss_sha256`` cover the unescaped text under the loss mask.
+
+    Whole conversations are digested where they lie. A digest can't be split, so one task streams
+    through the segments of a huge one, holding a batch of them at a time.
     """
-    ordered = segments.repartition("conv_id").sortWithinPartitions(
-        "conv_id", F.asc_nulls_last("block"), "segment"
-    )
-    return map_batches(ordered, _audit, DIGESTS)
+    begun = map_batches(segments, _digest_whole, f"{SEGMENTS}, {DIGEST}")
+    ordered = begun.repartition("conv_id").sortWithinPartitions("conv_id", "block", "segment")
+    digests = map_batches(ordered, _digest_rest, f"conv_id long, {DIGEST}")
+    return digests.select("conv_id", "digest.*")
 
 
 class Transcript:
@@ -165,23 +177,24 @@ def _flatten(
 def _transcripts(
     rows: Iterator[dict], costs: TokenCosts, limit: int
 ) -> Iterator[tuple[tuple, Transcript]]:
-    for block, turns in groupby(rows, itemgetter("conv_id", "block")):
+    for (conv_id, block), turns in groupby(rows, itemgetter("conv_id", "block")):
         segment, transcript = 0, Transcript(costs)
         for row in turns:
             if transcript.n_turns and transcript.length >= limit:
-                yield (*block, segment), transcript
+                yield (conv_id, False, block, segment), transcript
                 segment, transcript = segment + 1, Transcript(costs)
             transcript.add_turn(row["turn"], row["role"] or "", map(read_part, row["parts"] or ()))
-        yield (*block, segment), transcript
+        yield (conv_id, block is None and segment == 0, block, segment), transcript
 
 
 def _segments(finished: list[tuple], vocabulary: Vocabulary) -> Columns:
-    conv_ids, blocks, segments, transcripts = zip(*finished)
+    conv_ids, are_whole, blocks, segments, transcripts = zip(*finished)
     texts = TextBatch.of(text for transcript in transcripts for text in transcript.texts)
     first_texts = offsets_of([len(transcript.texts) for transcript in transcripts])
     text_tokens = np.diff(vocabulary.encode(texts)[1][first_texts])
     return {
         "conv_id": conv_ids,
+        "is_whole": are_whole,
         "block": blocks,
         "segment": segments,
         "n_turns": [transcript.n_turns for transcript in transcripts],
@@ -192,12 +205,24 @@ def _segments(finished: list[tuple], vocabulary: Vocabulary) -> Columns:
     }
 
 
-def _audit(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-    conversations = groupby(_records(batches), itemgetter("conv_id"))
-    digests = ({"conv_id": conv_id, **_digest(segments)} for conv_id, segments in conversations)
-    for _, some in groupby(enumerate(digests), lambda pair: pair[0] // _ROWS_PER_BATCH):
-        rows = [row for _, row in some]
-        yield {name: [row[name] for row in rows] for name in rows[0]}
+def _digest_whole(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+    for rows in batches:
+        whole, rest = rows.filter(rows["is_whole"]), rows.filter(pc.invert(rows["is_whole"]))
+        digests = [_digest([segment]) for segment in _records([whole])]
+        emptied = dict.fromkeys(rows.schema.names, [None] * len(whole))
+        yield {**emptied, "conv_id": whole["conv_id"], "digest": digests}
+        yield {**dict(zip(rest.schema.names, rest.columns)), "digest": [None] * len(rest)}
+
+
+def _digest_rest(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+    def finished() -> Iterator[tuple]:
+        for conv_id, segments in groupby(_records(batches), itemgetter("conv_id")):
+            first = next(segments)
+            yield conv_id, first["digest"] or _digest(chain([first], segments))
+
+    results = finished()
+    while some := list(islice(results, _ROWS_PER_BATCH)):
+        yield dict(zip(("conv_id", "digest"), zip(*some)))
 
 
 def _digest(segments: Iterable[dict]) -> dict:
@@ -225,7 +250,7 @@ def _digest(segments: Iterable[dict]) -> dict:
     }
 
 
-def _records(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+def _records(batches: Iterable[pa.RecordBatch]) -> Iterator[dict]:
     for batch in batches:
         for start in range(0, len(batch), 256):
             yield from batch[start : start + 256].to_pylist()

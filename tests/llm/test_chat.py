@@ -12,7 +12,7 @@ from shelfwise.llm.chat import Transcript, audit_conversations, format_conversat
 from shelfwise.llm.chat_parts import Audio, Document, Image, Text, TokenCosts, read_part
 from shelfwise.llm.tokens import Vocabulary
 from tests.llm.corpus import ODD_TEXTS, sample_rows
-from tests.support import assert_same_rows, tuples
+from tests.support import assert_same_rows, settings, tuples
 
 TURNS = "conv_id long, turn long, role string, text string"
 TYPED_TURNS = """conv_id long, turn long, role string, block string, parts array<struct<
@@ -95,11 +95,14 @@ def test_odd_and_huge_conversations_read_back_whole(spark, vocabulary):
     rows = [(1, n, ["user", "assistant"][n % 2], text) for n, text in enumerate(ODD_TEXTS * 2)]
     rows += [(2, None, "user", "last"), (2, 0, None, forgery), *[(2, 0, "assistant", forgery)] * 2]
     rows += [(None, 0, "assistant", "long " * 100_000)]
-    rows += [(3, n, "assistant", f"turn {n}") for n in range(-150, 150)]
+    rows += [(3, n // 100 or None, "assistant", f"turn {n}") for n in range(-150, 150)]
     turns = spark.createDataFrame(rows[::-1], TURNS).withColumn("parts", text_parts("text"))
-    segments = format_conversations(turns, vocabulary, block_turns=100, segment_chars=500)
-    assert segments.where("conv_id = 3").select("block", "segment").distinct().count() > 10
-    found = tuples(audit_conversations(segments))
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        segments = format_conversations(turns, vocabulary, max_turns=100, segment_chars=500)
+        places = tuples(segments.where("NOT is_whole").select("conv_id", "block", "segment"))
+        found = tuples(audit_conversations(segments))
+    conv_ids, blocks, numbers = map(set, zip(*places))
+    assert conv_ids == {3} and len(blocks) == 8 and len(numbers) > 1
     assert_same_rows([row[:5] for row in found], expected_digests(rows))
 
 
