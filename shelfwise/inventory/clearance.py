@@ -12,12 +12,12 @@ from shelfwise.functions.columns import sum_or_zero
 from shelfwise.functions.dates import Moment, days_between, moment
 from shelfwise.functions.money import from_cents, money, to_cents, whole_quotient
 from shelfwise.inventory.dead_stock import IDLE_DAYS, is_dead
+from shelfwise.inventory.markdowns import MARKDOWNS, SALE_DAYS, MarkdownResponse
 from shelfwise.inventory.positions import POSITION
 from shelfwise.operators.joins import broadcast_if_tiny, join_null_safe
 from shelfwise.operators.movements import at_known_warehouses, gross_units, net_units
 from shelfwise.runtime.scratch import materialize
 
-MARKDOWNS = (0, 10, 20, 30, 40, 50, 60, 70)
 # A position starts out as if it had sold one unit in this many days, so that stock which has
 # never sold still has some demand.
 PRIOR_DAYS_PER_UNIT = 90
@@ -30,15 +30,16 @@ def clearance_markdown_plan(
     elasticities: DataFrame,
     as_of: Moment | None = None,
     *,
-    sale_days: int = 90,
+    response: MarkdownResponse | None = None,
     markdowns: Sequence[int] = MARKDOWNS,
     idle_days: int = IDLE_DAYS,
 ) -> DataFrame:
     """For each dead position, the markdown with the highest expected takings in a sale.
 
-    At list price a position is expected to sell at its own lifetime rate. A markdown multiplies
-    that by ``(1 - markdown) ** elasticity``, up to the stock on hand, so it pays only where
-    demand is elastic and stock would otherwise be left. Ties go to the smaller markdown.
+    Where the ``response`` to past markdowns says what share of the stock will sell, that is the
+    ``basis``. Without it, a position is expected to sell at its own lifetime rate, which a markdown
+    multiplies by ``(1 - markdown) ** elasticity`` up to the stock on hand. Ties go to the smaller
+    markdown.
 
     ``elasticities`` comes from ``price_elasticity``; a category without an estimate takes the
     mean of the others. A position without a positive list price has a row but no proposal.
@@ -47,15 +48,20 @@ def clearance_markdown_plan(
     weighted = F.sum(F.col("elasticity") * F.col("line_count")) / F.sum("line_count")
     elasticity = F.coalesce("elasticity", learned.agg(weighted).scalar(), F.lit(0.0))
 
+    def observed(markdown: Column) -> Column:
+        return response.sell_through(markdown) if response else F.lit(None)
+
     def outcome(markdown: Column) -> Column:
         price = whole_quotient(to_cents("unit_price") * (100 - markdown) + 50, F.lit(100))
-        demand = F.col("daily_rate") * sale_days * F.pow(1 - markdown / 100, "elasticity")
-        units = F.least(demand, "units")
+        demand = F.col("daily_rate") * SALE_DAYS * F.pow(1 - markdown / 100, "elasticity")
+        units = F.coalesce(observed(markdown) * F.col("units"), F.least(demand, "units"))
+        basis = F.when(observed(markdown).isNull(), "ELASTICITY").otherwise("PAST_MARKDOWNS")
         return F.struct(
             (units * price).alias("cents"),
             (100 - markdown).alias("percent_kept"),
             price.alias("price"),
             units.alias("units"),
+            basis.alias("basis"),
         )
 
     outcomes = F.transform(F.lit([*markdowns]), outcome)
@@ -63,6 +69,8 @@ def clearance_markdown_plan(
     positions = _dead_positions(ledger, warehouses, as_of, idle_days).join(
         products.select("product_id", category_code(), "unit_price", "unit_cost"), "product_id"
     )
+    if response:
+        positions = response.beside(positions)
     return (
         join_null_safe(positions, broadcast_if_tiny(learned), ["category"], "left")
         .withColumn("elasticity", elasticity)
@@ -80,6 +88,7 @@ def clearance_markdown_plan(
             F.col("best.units").alias("expected_units"),
             from_cents("best.cents").alias("expected_cash"),
             from_cents("unchanged.cents").alias("cash_without_markdown"),
+            "best.basis",
         )
     )
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from contextlib import suppress
+
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfwise.functions.dates import Day, Moment
@@ -10,6 +12,7 @@ from shelfwise.inventory import (
     clearance,
     dead_stock,
     losses,
+    markdowns,
     pareto,
     replenishment,
     stockouts,
@@ -19,6 +22,8 @@ from shelfwise.inventory import (
 )
 from shelfwise.period import AS_OF, HISTORY_START, YEAR_END, YEAR_START
 from shelfwise.sales.pricing import price_elasticity
+from shelfwise.schema import MARKDOWN_HISTORY
+from shelfwise.sources.table_set import SourceError
 from shelfwise.sources.tables import open_tables
 
 
@@ -125,8 +130,12 @@ def clearance_markdown_plan(spark: SparkSession, data_dir: str, as_of: Moment =
     """The markdown that should raise the most cash from each dead position."""
     tables = open_tables(spark, data_dir)
     elasticities = price_elasticity(tables.order_items, tables.orders, tables.products)
+    response = None
+    # A chain that has never marked down has no such record.
+    with suppress(SourceError):
+        response = markdowns.markdown_response(tables[MARKDOWN_HISTORY], tables.products, as_of)
     return clearance.clearance_markdown_plan(
-        tables.ledger, tables.products, tables.warehouses, elasticities, as_of
+        tables.ledger, tables.products, tables.warehouses, elasticities, as_of, response=response
     )
 
 

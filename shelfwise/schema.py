@@ -209,6 +209,20 @@ PRODUCT_FEED = Table(
     ),
 )
 
+# A side record, not part of the database: lots of idle stock that were offered at a markdown.
+MARKDOWN_HISTORY = Table(
+    "markdown_history",
+    (
+        Field("markdown_id", ID),
+        Field("warehouse_id", ID, parent=WAREHOUSES),
+        Field("product_id", ID, parent=PRODUCTS),
+        Field("started_at", TIME),
+        Field("markdown_percent", INTEGER),
+        Field("units_offered", INTEGER),
+        Field("units_sold", INTEGER),
+    ),
+)
+
 # The catalogue's decimal columns, which price lists deliver as typed text.
 TYPED_NUMBERS = tuple(
     field for field in PRODUCTS.fields if isinstance(field.data_type, DecimalType)

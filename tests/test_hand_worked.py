@@ -531,7 +531,10 @@ def test_price_history_valuation(run):
     tables = {
         "products": "sku,unit_price,unit_cost\nA,10,4",
         "inventory_ledger": f"{MOVES}\n1,1,9,RESTOCK,\n1,1,-1,SALE,2024-01-02 23:59",
-        "ledger_feed": f"ledger_id,{MOVES}\n1,1,1,-7,SALE,\n3,1,1,-2,sale,2024-01-03\n3,1,1,-7,SALE,",
+        "ledger_feed": f"""ledger_id,{MOVES}
+            1,1,1,-7,SALE,
+            3,1,1,-2,sale,2024-01-03
+            3,1,1,-7,SALE,""",
     }
     assert_rows(
         run("price_history_valuation", product_feed=feed, **tables),

@@ -11,6 +11,7 @@ from shelfwise.catalog import named_queries
 from shelfwise.customers import recommendations
 from shelfwise.customers.clustering import cluster_customers
 from shelfwise.inventory.clearance import clearance_markdown_plan
+from shelfwise.inventory.markdowns import markdown_response
 from shelfwise.sql_twins import sql_twin
 from tests.support import assert_rows, assert_same_rows, awkward_tables, duck, tuples, write_tables
 
@@ -215,6 +216,67 @@ def test_a_markdown_is_proposed_only_where_it_raises_takings(spark, make):
     )
 
 
+def test_past_markdowns_decide_where_there_are_any(spark, make):
+    products = make(schema.PRODUCTS, "product_id,category,unit_price\n1,Toys,10\n2,Tools,10\n3,,10")
+    history = make(
+        schema.MARKDOWN_HISTORY,
+        """
+        markdown_id,product_id,started_at,markdown_percent,units_offered,units_sold
+        1,1,,0,150,30
+        2,1,,48,150,130
+        3,1,,48,150,130
+        4,2,,0,150,30
+        5,2,2023-10-02,50,150,20
+        6,2,2023-10-03,50,900,900
+        7,2,,50,5,6
+        8,2,,100,9,9
+        """,
+    )
+    plan = clearance_markdown_plan(
+        make(schema.LEDGER, "warehouse_id,product_id,quantity_change\n1,1,40\n1,2,40\n1,3,40"),
+        products,
+        make(schema.WAREHOUSES, "warehouse_id\n1"),
+        spark.createDataFrame([], "category string, line_count long, elasticity double"),
+        response=markdown_response(history, products, "2023-12-31"),
+    )
+    assert_rows(
+        plan,
+        """
+        product_id,markdown_percent,expected_units,expected_cash,cash_without_markdown,basis
+        1,50,31,155,80,PAST_MARKDOWNS
+        2,0,8,80,80,PAST_MARKDOWNS
+        3,50,20,100,80,PAST_MARKDOWNS
+        """,
+    )
+
+
+def test_the_plan_beats_every_uniform_markdown_on_later_lots(spark, sample_dir):
+    plan = QUERIES["clearance_markdown_plan"](spark, sample_dir, "2023-03-01")
+    with duck(sample_dir) as connection:
+        connection.register("plan", plan.toArrow())
+        connection.sql(f"""
+            SELECT upper(rtrim(category)) AS category, markdown_percent,
+                count(*) OVER (PARTITION BY upper(rtrim(category))) AS category_lots,
+                units_sold / units_offered * (1 - markdown_percent / 100) AS takings
+            FROM '{sample_dir}/markdown_history.parquet' JOIN products USING (product_id)
+            WHERE started_at > '2022-12-01' AND units_offered > 0
+                AND units_sold BETWEEN 0 AND units_offered
+        """).create_view("lots")
+        uniform, planned = connection.sql("""
+            WITH steps AS (
+                SELECT avg(takings) AS mean FROM lots GROUP BY markdown_percent HAVING count(*) > 50
+            ), chosen AS (
+                SELECT avg(takings) AS mean, any_value(category_lots) AS weight
+                FROM lots NATURAL JOIN (
+                    SELECT category, mode(markdown_percent) AS markdown_percent FROM plan GROUP BY 1
+                )
+                GROUP BY category
+            )
+            SELECT (SELECT max(mean) FROM steps), sum(mean * weight) / sum(weight) FROM chosen
+        """).fetchall()[0]
+    assert planned > 1.05 * uniform
+
+
 def test_every_dead_position_is_in_the_clearance_plan(spark, awkward_dir):
     key = ["warehouse_id", "product_id", "stock_quantity"]
     plan = QUERIES["clearance_markdown_plan"](spark, awkward_dir)
