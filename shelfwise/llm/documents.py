@@ -18,11 +18,12 @@ def text_of() -> Column:
 def row_key() -> Column:
     """A struct of ``doc_id`` and a ``checksum`` of the text, by which findings rejoin their row.
 
-    Unlike the id alone, it is never null, and it tells apart different texts under one id.
+    Unlike the id alone, it is never null, and it tells apart different texts under one id. Its
+    fields can be null, as in a stored key, so a join of the two needs no cast and no new shuffle.
     """
     return F.struct(
         F.col("doc_id").cast("long").alias("doc_id"),
-        F.xxhash64(F.coalesce(text_of(), F.lit(""))).alias("checksum"),
+        F.when(text_of().isNotNull(), F.xxhash64(text_of())).alias("checksum"),
     )
 
 

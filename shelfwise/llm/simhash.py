@@ -46,7 +46,7 @@ def remove_near_duplicates(docs: DataFrame, shingle_words: int = 4, radius: int
     return (
         docs.select(row_key().alias("key"), whole_row())
         .dropDuplicates(["key"])
-        .join(store(leaders), "key", "left_semi")
+        .join(store(leaders), "key")
         .select("row.*")
     )
 
