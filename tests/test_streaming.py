@@ -15,6 +15,7 @@ from shelfwise.schema import (
     PRODUCTS,
     WAREHOUSES,
 )
+from shelfwise.sources.stored import StoredTable
 from shelfwise.sources.table_set import SourceError
 from shelfwise.sources.tables import open_tables
 from shelfwise.streaming import queries
@@ -91,7 +92,11 @@ def test_a_table_of_many_files_is_streamed_where_it_lies(spark, make, tmp_path):
         ("stream_returned_orders_log", [ORDERS, LEDGER]),
     ],
 )
-def test_a_resumed_stream_reads_newly_landed_files(spark, awkward_dir, tmp_path, name, growing):
+def test_a_resumed_stream_reads_newly_landed_files(
+    spark, awkward_dir, tmp_path, monkeypatch, name, growing
+):
+    # So that these few batches also go through merges of the stored layers.
+    monkeypatch.setattr(StoredTable, "MAX_CHANGES", 1)
     live, so_far = (shutil.copytree(awkward_dir, tmp_path / own) for own in ("live data", "so_far"))
     contents = {}
     for table in growing:
