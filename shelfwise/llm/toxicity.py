@@ -74,7 +74,7 @@ def fit_toxicity_model(
     Null labels are ignored, a document with conflicting labels is toxic, and equal texts count
     once. With no toxic example, every score is near zero.
     """
-    sample = _labelled_sample(docs, labels, bounds)
+    sample = labelled_sample(docs, labels, bounds)
     words = _words(TextBatch.from_arrow(sample["text"].combine_chunks()))
     is_toxic = sample["is_toxic"].to_numpy()
     features = _features(words)
@@ -219,7 +219,8 @@ def _logistic(scores: np.ndarray) -> np.ndarray:
     return np.exp(-np.logaddexp(0, -scores))
 
 
-def _labelled_sample(docs: DataFrame, labels: DataFrame, bounds: SampleBounds) -> pa.Table:
+def labelled_sample(docs: DataFrame, labels: DataFrame, bounds: SampleBounds) -> pa.Table:
+    """The distinct texts that a model is fitted on, each with ``is_toxic`` and its ``spans``."""
     spans = F.col("spans") if "spans" in labels.columns else F.lit(None).cast("array<int>")
     verdicts = labels.groupBy("doc_id").agg(
         (F.max("toxic") > 0).alias("is_toxic"), F.max(spans).alias("spans")
@@ -237,9 +238,11 @@ def _labelled_sample(docs: DataFrame, labels: DataFrame, bounds: SampleBounds) -
         .withColumns({"draw": F.xxhash64("text"), "size": F.octet_length("text")})
         .where(F.col("size") <= bounds.text_bytes)
     )
-    sizes, fits = sorted(drawn.select("draw", "is_toxic", "size").collect()), F.lit(False)
+    fits = F.lit(False)
     for label, share in shares.items():
-        own = [row for row in sizes if row.is_toxic == label]
+        # One id may stand for many texts, so their number is bounded again.
+        sizes = drawn.where(F.col("is_toxic") == label).select("draw", "size")
+        own = sizes.orderBy("draw").take(share * bounds.documents)
         totals = accumulate(row.size for row in own)
         if count := sum(total <= share * bounds.text_bytes for total in totals):
             fits |= (F.col("is_toxic") == label) & (F.col("draw") <= own[count - 1].draw)

@@ -9,7 +9,7 @@ import pytest
 
 from shelfwise.llm import queries
 from shelfwise.llm.crf import UNKNOWN, fit_tagger, forward_backward
-from shelfwise.llm.toxicity import SampleBounds, fit_toxicity_model, score_toxicity
+from shelfwise.llm.toxicity import SampleBounds, fit_toxicity_model, labelled_sample, score_toxicity
 from tests.llm.corpus import documents, odd_rows, prose, sample_rows
 
 # Made-up words that stand in for insults.
@@ -79,6 +79,13 @@ def test_marked_spans_label_words_directly(spark):
     assert [(r.doc_id, 1, [span[:2] for span in r.spans]) for r in found.collect()] == marked
 
 
+def test_the_sample_keeps_its_bounds_when_many_texts_share_an_id(spark):
+    docs = documents(spark, [(n % 2, f"text {n}") for n in range(400)])
+    labels = spark.createDataFrame([(0, 0), (1, 1)], "doc_id long, toxic int")
+    sample = labelled_sample(docs, labels, SampleBounds(documents=5))
+    assert sorted(sample["is_toxic"].to_pylist()) == [False] * 10 + [True] * 5
+
+
 def test_without_labels_nothing_is_toxic(spark):
     nothing = documents(spark, [])
     model = fit_toxicity_model(nothing, spark.createDataFrame([], "doc_id long, toxic int"))
