@@ -10,10 +10,11 @@ O(log n) times. Adding a batch neither reads earlier texts nor shuffles the leve
 from __future__ import annotations
 
 import json
+import math
 import uuid
 from collections.abc import Iterator
 from dataclasses import asdict, dataclass
-from functools import partial
+from functools import cached_property, partial
 
 import numpy as np
 import pyarrow as pa
@@ -27,12 +28,15 @@ from shelfwise.llm.arrays import byte_matrix, in_long_runs, matrix_rows, run_sta
 from shelfwise.llm.documents import row_key, text_of
 from shelfwise.llm.tasks import Columns, in_chunks, locate, map_batches, store, with_texts
 from shelfwise.runtime.filesystem import Location
+from shelfwise.runtime.session import shuffle_partitions
 
 SUFFIXES = (
     "prefix binary, doc_id long, checksum long, position int, behind int, windows int, repeats int"
 )
 SCANNED = f"{SUFFIXES}, is_indexed boolean, is_matched boolean"
 SCAN_ROWS = 250_000
+# One task's share of the stored suffixes in a scan or a merge.
+SUFFIXES_PER_TASK = 10_000_000
 # Levels count as equal in size up to this ratio.
 EQUAL_SIZE_RATIO = 1.5
 # Small row groups let a scan skip what lies outside its range.
@@ -47,6 +51,19 @@ class Level:
     size: int
     files: list[tuple[str, str, str]]
 
+    def ranges_around(self, prefixes: np.ndarray) -> Iterator[tuple[str, bytes, bytes]]:
+        """Each file that may hold some of the sorted prefixes, with the first and last of those."""
+        lows, highs = (np.frombuffer(edges, prefixes.dtype) for edges in self._edges)
+        first, end = np.searchsorted(prefixes, lows), np.searchsorted(prefixes, highs, "right")
+        for number in np.flatnonzero(first < end):
+            own = prefixes[first[number] : end[number]]
+            yield self.files[number][0], own[:1].tobytes(), own[-1:].tobytes()
+
+    @cached_property
+    def _edges(self) -> tuple[bytes, bytes]:
+        _, lows, highs = zip(*self.files)
+        return bytes.fromhex("".join(lows)), bytes.fromhex("".join(highs))
+
 
 class SuffixIndex:
     """The index in ``folder``, which may be new or left by an earlier application.
@@ -75,7 +92,7 @@ class SuffixIndex:
         keyed = docs.select(row_key().alias("key"), text_of()).select("key.*", "text")
         suffixes = map_batches(keyed, partial(_suffixes, sampling=self.sampling), SUFFIXES)
         # The checksum lets a prefix that very many documents share run on over several tasks.
-        array = suffixes.repartitionByRange("prefix", "checksum", "doc_id")
+        array = _in_ranges(suffixes, self.levels, "prefix", "checksum", "doc_id")
         scan = partial(_merge_scan, root=self._folder, levels=self.levels, size=SCAN_ROWS)
         newest = self._write_level(map_batches(array.sortWithinPartitions("prefix"), scan, SCANNED))
 
@@ -96,7 +113,7 @@ class SuffixIndex:
 
     def _merge(self, older: Level, newer: Level) -> Level:
         both = self._read(older.folder, newer.folder).where("is_indexed")
-        merged = both.repartitionByRange("prefix").dropDuplicates(["prefix"])
+        merged = _in_ranges(both, [older, newer], "prefix").dropDuplicates(["prefix"])
         return self._write_level(merged.sortWithinPartitions("prefix"))
 
     def _write_level(self, rows: DataFrame) -> Level:
@@ -130,6 +147,18 @@ class SuffixIndex:
         self.levels, self._batches = levels, batches
 
 
+def _in_ranges(suffixes: DataFrame, levels: list[Level], *order: str) -> DataFrame:
+    """Enough ranges for the rows and for the levels that their tasks go through.
+
+    Spark sizes tasks by the shuffled rows alone, and would leave a few to scan a huge level.
+    """
+    tasks = math.ceil(sum(level.size for level in levels) / SUFFIXES_PER_TASK)
+    if tasks <= 1:
+        return suffixes.repartitionByRange(*order)
+    tasks = max(tasks, shuffle_partitions(suffixes.sparkSession))
+    return suffixes.repartitionByRange(tasks, *order)
+
+
 def _suffixes(batches: Iterator[pa.RecordBatch], sampling: Sampling) -> Iterator[Columns]:
     for rows, batch in with_texts(batches):
         anchors = find_anchors(batch, sampling)
@@ -154,7 +183,6 @@ def _merge_scan(
     Of suffixes that begin alike all are reported as matched, so the level needs only one of them.
     """
     for rows in in_chunks(batches, size):
-        low, high = rows["prefix"][0].as_py(), rows["prefix"][-1].as_py()
         prefixes = _prefixes(rows)
         is_first = run_starts(prefixes)
         is_matched = in_long_runs(is_first) | (rows["repeats"].to_numpy() > 1)
@@ -162,7 +190,7 @@ def _merge_scan(
         is_matched[[0, -1]] = True
 
         for level in levels:
-            for older in _suffixes_between(root, level, low, high):
+            for older in _suffixes_around(root, level, prefixes):
                 older_prefixes = _prefixes(older)
                 places = np.searchsorted(prefixes, older_prefixes)
                 meets = prefixes[places] == older_prefixes
@@ -172,13 +200,12 @@ def _merge_scan(
         yield _flagged(rows, is_first, is_matched)
 
 
-def _suffixes_between(root: str, level: Level, low: bytes, high: bytes) -> Iterator[pa.RecordBatch]:
+def _suffixes_around(root: str, level: Level, prefixes: np.ndarray) -> Iterator[pa.RecordBatch]:
     files, folder = locate(f"{root}/{level.folder}")
-    wanted = ds.field("is_indexed") & (ds.field("prefix") >= low) & (ds.field("prefix") <= high)
-    for name, first, last in level.files:
-        if first <= high.hex() and last >= low.hex():
-            sorted_file = ds.dataset(f"{folder}/{name}", format="parquet", filesystem=files)
-            yield from filter(len, sorted_file.to_batches(filter=wanted, use_threads=False))
+    for name, low, high in level.ranges_around(prefixes):
+        wanted = ds.field("is_indexed") & (ds.field("prefix") >= low) & (ds.field("prefix") <= high)
+        sorted_file = ds.dataset(f"{folder}/{name}", format="parquet", filesystem=files)
+        yield from filter(len, sorted_file.to_batches(filter=wanted, use_threads=False))
 
 
 def _prefixes(rows: pa.RecordBatch) -> np.ndarray:

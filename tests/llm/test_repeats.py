@@ -5,6 +5,7 @@ import operator
 import random
 from collections import defaultdict
 
+import numpy as np
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
@@ -12,7 +13,7 @@ from hypothesis import strategies as st
 from shelfwise.llm import queries, repeats, suffix_index
 from shelfwise.llm.anchors import Sampling, find_anchors
 from shelfwise.llm.repeats import index_corpus, remove_repeated_passages, repeated_passages
-from shelfwise.llm.suffix_index import SuffixIndex
+from shelfwise.llm.suffix_index import Level, SuffixIndex
 from shelfwise.llm.text import TextBatch
 from tests.llm import brute_force
 from tests.llm.corpus import documents, odd_rows, prose, sample_rows
@@ -79,6 +80,26 @@ def test_batches_meet_across_levels_and_restarts(spark, tmp_path, monkeypatch):
         SuffixIndex(spark, str(tmp_path))
 
 
+def test_a_small_batch_scans_a_large_level_in_many_tasks(spark, tmp_path, monkeypatch):
+    draw = random.Random(5)
+    rows = [(n, prose(draw, 300)) for n in range(30)]
+    late = (30, prose(draw, 40) + rows[4][1][50:250] + "\0" * 9 + rows[20][1][:20])
+    index = SuffixIndex(spark, str(tmp_path), SHORT)
+    index.add("large", documents(spark, rows))
+    monkeypatch.setattr(suffix_index, "SUFFIXES_PER_TASK", index.levels[0].size // 12)
+    index.add("small", documents(spark, [late]))
+    assert len(index.levels[-1].files) >= 12
+    found = repeated_passages(documents(spark, [*rows, late]), index)
+    assert_same_rows(tuples(found), brute_force.repeats([*rows, late], SHORT.length))
+
+
+def test_a_scan_skips_the_files_between_its_prefixes():
+    level = Level("", 6, [("a", "0100", "0200"), ("b", "0201", "04ff"), ("c", "0500", "ffff")])
+    prefixes = np.frombuffer(bytes.fromhex("0001 0200 0500 8000"), "S2")
+    found = [(name, low.hex(), high.hex()) for name, low, high in level.ranges_around(prefixes)]
+    assert found == [("a", "0200", "0200"), ("c", "0500", "8000")]
+
+
 def test_removal_keeps_whole_characters_and_untouched_rows(spark):
     passage = " the very same passage "
     rows = [(1, f"first{passage}é!"), (2, f"second{passage}è?"), (3, passage), (4, None), (5, "")]
