@@ -16,9 +16,12 @@ from shelfwise.llm.quality import remove_low_quality
 from shelfwise.llm.queries import pack_for_training, read_table
 from shelfwise.llm.repeats import remove_repeated_passages
 from shelfwise.llm.simhash import remove_near_duplicates
-from shelfwise.llm.tasks import store
+from shelfwise.llm.stages import run_stages
+from shelfwise.runtime.filesystem import Location
 from shelfwise.runtime.scratch import output_folder
 
+TABLES = ("documents", "labels", "benchmark")
+
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop what the quality rules reject, which includes null, empty and very short texts."""
@@ -61,8 +64,12 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str, target: str | None = None) -> DataFrame:
-    """Apply the stages to ``documents``. Each writes Parquet under ``target`` for the next."""
-    folder, docs = output_folder(spark, target), read_table(spark, sf_dir, "documents")
-    for name, stage in STAGES:
-        docs = store(stage(spark, docs, sf_dir), f"{folder}/{name}")
-    return docs
+    """Apply the stages to ``documents``. Each writes Parquet under ``target`` for the next.
+
+    Run again with the same target and unchanged tables, it skips the stages that have finished.
+    Choose a new target after changing what a stage does.
+    """
+    tables = (Location(spark, f"{sf_dir}/{name}.parquet") for name in TABLES)
+    inputs = "\n".join(table.signature() for table in tables) if target else ""
+    docs = read_table(spark, sf_dir, "documents")
+    return run_stages(STAGES, docs, sf_dir, output_folder(spark, target), inputs)
