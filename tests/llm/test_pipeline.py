@@ -2,6 +2,9 @@
 
 import random
 
+import pytest
+from pyspark.errors import PySparkException
+
 import corpus_pipeline
 from tests.llm.corpus import documents, odd_rows, prose
 
@@ -43,5 +46,31 @@ def test_each_stage_acts_on_what_the_one_before_it_kept(spark, tmp_path):
     assert {row.doc_id for row in pieces.collect()} == {None, 1, 3, 4, 7}
 
 
+def test_a_stopped_run_continues_and_changed_tables_start_anew(spark, tmp_path, monkeypatch):
+    folder, _ = data_folder(spark, tmp_path, [(1, "a"), (2, "b"), (3, "c")])
+    called = []
+
+    def stage(name, condition):
+        def keep(_spark, docs, _folder):
+            called.append(name)
+            return docs.where(condition)
+
+        return name, keep
+
+    def run(last_condition):
+        stages = [stage("first", "doc_id > 1"), stage("last", last_condition)]
+        monkeypatch.setattr(corpus_pipeline, "STAGES", stages)
+        kept = corpus_pipeline.run(spark, folder, str(tmp_path / "out"))
+        return sorted(row.doc_id for row in kept.collect())
+
+    with pytest.raises(PySparkException):
+        run("assert_true(doc_id < 3) IS NULL")
+    assert run("doc_id != 3") == run("doc_id != 3") == [2]
+    assert called == ["first", "last", "last"]
+
+    documents(spark, [(4, "d")]).write.parquet(f"{folder}/documents.parquet", mode="append")
+    assert run("doc_id != 3") == [2, 4]
+
+
 def test_no_documents_give_no_pieces(spark, tmp_path):
     assert corpus_pipeline.run(spark, data_folder(spark, tmp_path, [])[0]).isEmpty()
