@@ -1,15 +1,17 @@
 """Token ids in compressed files from which single documents can be read.
 
-A data set is a folder of shards in the seekable format and a Parquet ``manifest`` that lists them.
+A data set is a folder of shards in the seekable format and ``manifest.parquet``, which lists them.
 In a shard, each document is one frame of little-endian ids. The closing note holds the width of
 an id, the number of documents without a ``doc_id``, which come first, and the ids of the others.
 
 Every attempt at a task writes a file of a new name, and only successful attempts reach the
 manifest. A lost executor can thus leave an unlisted file, but never a partial or doubled shard.
+The manifest appears last and whole, so a stopped export can't be read and can be run again.
 """
 
 from __future__ import annotations
 
+import io
 import struct
 import uuid
 from collections.abc import Collection, Iterator
@@ -19,8 +21,9 @@ from typing import BinaryIO
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfwise.llm.arrays import binary_array, offsets_of, run_starts
@@ -30,9 +33,11 @@ from shelfwise.llm.tasks import Columns, create_file, map_batches, open_file, st
 from shelfwise.llm.tokens import Vocabulary
 from shelfwise.runtime.filesystem import Location
 
-MANIFEST = (
+SHARDS = (
     "shard int, file string, first_doc_id long, last_doc_id long, n_documents long, n_tokens long"
 )
+MANIFEST = f"{SHARDS}, start long"
+MANIFEST_FILE = "manifest.parquet"
 DOCUMENTS = "doc_id long, start long, n_tokens long, ids binary"
 _NOTE_HEADER = struct.Struct("<BQ")
 _TOKENS_PER_BATCH = 1_000_000
@@ -72,10 +77,26 @@ def write_token_files(
     text is just the end id. A folder that already holds a data set is refused.
     """
     folder = Location(docs.sparkSession, folder).uri()
+    manifest = Location(docs.sparkSession, f"{folder}/{MANIFEST_FILE}")
+    if manifest.exists():
+        raise FileExistsError(f"{folder} already holds token files")
     order = "doc_id", F.xxhash64("text")
     ordered = id_and_text(docs).repartitionByRange(*order).sortWithinPartitions(*order)
     write = partial(_write_shard, vocabulary=vocabulary, folder=folder, level=level)
-    return store(map_batches(ordered, write, MANIFEST), f"{folder}/manifest")
+
+    shards = store(map_batches(ordered, write, SHARDS)).toArrow().sort_by("shard")
+    starts, contents = offsets_of(shards["n_tokens"].to_numpy())[:-1], io.BytesIO()
+    pq.write_table(shards.append_column("start", pa.array(starts)), contents)
+    manifest.create(contents.getvalue())
+    return read_manifest(docs.sparkSession, folder)
+
+
+def read_manifest(spark: SparkSession, folder: str) -> DataFrame:
+    """One row per shard of a finished data set; ``start`` counts the tokens of those before it."""
+    manifest = Location(spark, f"{folder}/{MANIFEST_FILE}")
+    if not manifest.exists():
+        raise FileNotFoundError(f"{folder} holds no finished token files")
+    return spark.read.schema(MANIFEST).parquet(manifest.uri())
 
 
 def read_token_files(
@@ -87,12 +108,12 @@ def read_token_files(
     ``n_tokens`` as little-endian unsigned 32-bit integers. Ids that aren't there give no row.
     """
     folder = Location(spark, folder).uri()
-    manifest = spark.read.schema(MANIFEST).parquet(f"{folder}/manifest")
-    so_far = F.sum("n_tokens").over(Window.orderBy("shard"))
-    shards = manifest.withColumn("start", so_far - F.col("n_tokens"))
-    wanted = None if doc_ids is None else np.array(sorted(doc_ids), np.int64)
+    shards, wanted = read_manifest(spark, folder), None
+    if doc_ids is not None:
+        wanted = np.array(sorted(doc_ids), np.int64)
+        shards = map_batches(shards, partial(_shards_around, wanted=wanted), MANIFEST)
     read = partial(_read_shards, folder=folder, wanted=wanted)
-    return map_batches(shards.repartition(max(manifest.count(), 1)), read, DOCUMENTS)
+    return map_batches(shards.repartition(max(shards.count(), 1)), read, DOCUMENTS)
 
 
 def _write_shard(
@@ -126,13 +147,19 @@ def _write_shard(
     }
 
 
+def _shards_around(batches: Iterator[pa.RecordBatch], wanted: np.ndarray) -> Iterator[Columns]:
+    """The rows of a manifest whose range of ids includes one of the sorted ``wanted`` ids."""
+    for rows in batches:
+        named = rows.drop_null()
+        first = np.searchsorted(wanted, named["first_doc_id"].to_numpy())
+        end = np.searchsorted(wanted, named["last_doc_id"].to_numpy(), "right")
+        yield named.filter(first < end).to_pydict()
+
+
 def _read_shards(
     batches: Iterator[pa.RecordBatch], folder: str, wanted: np.ndarray | None
 ) -> Iterator[Columns]:
     for listed in chain.from_iterable(rows.to_pylist() for rows in batches):
-        low, high = listed["first_doc_id"], listed["last_doc_id"]
-        if wanted is not None and (low is None or not ((wanted >= low) & (wanted <= high)).any()):
-            continue
         with open_file(f"{folder}/{listed['file']}") as file:
             shard = TokenShard(file)
             starts = listed["start"] + offsets_of(shard.lengths)

@@ -12,6 +12,7 @@ import zstandard
 from hypothesis import given
 from hypothesis import settings as search_settings
 from hypothesis import strategies as st
+from pyspark.errors import PySparkException
 from tokenizers import Tokenizer
 
 from shelfwise.llm import queries, tokens
@@ -134,6 +135,29 @@ def test_token_files_read_back_in_the_order_of_their_ids(spark, vocabulary, data
     assert_same_rows(tuples(some), [tuple(row) for row in found if row.doc_id in (3, 58)])
 
 
+def test_a_failed_export_is_not_read_as_empty_and_can_be_run_again(spark, vocabulary, tmp_path):
+    docs, folder = documents(spark, ROWS), str(tmp_path)
+    with pytest.raises(PySparkException):
+        # Deliberately corrupted for the test, so that the tasks fail.
+        write_token_files(docs, replace(vocabulary, definition="{}"), folder)
+    with pytest.raises(FileNotFoundError):
+        read_token_files(spark, folder)
+
+    write_token_files(docs, vocabulary, folder)
+    with pytest.raises(FileExistsError):
+        write_token_files(docs, vocabulary, folder)
+    assert read_token_files(spark, folder).count() == len(ROWS)
+
+
+def test_only_shards_that_can_hold_a_wanted_document_get_a_task(spark, data_set):
+    folder, manifest = data_set
+    wanted = [manifest[1].last_doc_id, manifest[3].first_doc_id, -5, 10**9]
+    found = read_token_files(spark, str(folder), wanted)
+    assert found.rdd.getNumPartitions() == 2
+    assert {row.doc_id for row in found.collect()} == set(wanted[:2])
+    assert read_token_files(spark, str(folder), []).isEmpty()
+
+
 def test_a_shard_is_plain_zstandard_and_damage_stays_in_its_frame(data_set):
     folder, manifest = data_set
     data = (folder / manifest[1].file).read_bytes()
