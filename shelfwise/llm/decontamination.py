@@ -1,35 +1,31 @@
 """Finding and removing training documents that quote a benchmark.
 
 The training text is cut into shards where it lies, and each shard gets a suffix array over its
-words. Every suffix of every test item is binary-searched in every shard. The items are streamed
-from shared storage in blocks, so neither the corpus nor the benchmark is shuffled or held whole.
+words. Every suffix of every test item is binary-searched in every shard. The items come from shared
+storage in blocks, so the corpus is never shuffled and the benchmark may have any size.
 """
 
 from __future__ import annotations
 
 from collections import defaultdict
-from collections.abc import Iterator
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import pyarrow.parquet as pq
 from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
 
 from shelfwise.llm.arrays import grouped_structs, ranges
+from shelfwise.llm.benchmark import ItemBlock, StoredBenchmark, comparable_words
 from shelfwise.llm.documents import id_and_text, text_of
 from shelfwise.llm.suffix_array import SuffixArray
-from shelfwise.llm.tasks import Columns, open_file, shared_scratch, store, text_function
-from shelfwise.llm.text import ALPHANUMERIC, BATCH_BYTES, TextBatch, Words, text_slices
-from shelfwise.runtime.filesystem import Location
+from shelfwise.llm.tasks import Columns, text_function
+from shelfwise.llm.text import BATCH_BYTES, TextBatch, Words
 
 FINDINGS = (
     "n_words long, n_hit long, item_ids array<string>,"
     "matches array<struct<start: long, length: long, item_id: string, item_start: long>>"
 )
-BLOCK_BYTES = 1024 * 1024
 _ABSENT = -2
 
 
@@ -63,32 +59,15 @@ def remove_contaminated(
 def _findings(benchmark: DataFrame, window: int, shard_bytes: int) -> Column:
     if window < 1:
         raise ValueError("a window needs at least one word")
-    spark = benchmark.sparkSession
-    item_id = F.coalesce(F.col("item_id").cast("string"), F.lit("")).alias("item_id")
-    folder = f"{shared_scratch(spark, 'benchmark')}/items"
-    store(benchmark.select(item_id, text_of()).distinct().orderBy("item_id", "text"), folder)
-    names = [name for name in Location(spark, folder).names() if name.startswith("part-")]
-    search = partial(_search_shard, files=[f"{folder}/{name}" for name in names], window=window)
-    return text_function(spark, search, FINDINGS, shard_bytes)(text_of())
-
-
-def _search_shard(batch: TextBatch, files: list[str], window: int) -> Columns:
-    shard = _Shard(_words(batch))
-    for item_ids, items in _item_blocks(files):
-        shard.search(np.array(item_ids.to_pylist(), object), _words(items), window)
-    return shard.findings()
-
+    search = partial(_search_shard, benchmark=StoredBenchmark(benchmark), window=window)
+    return text_function(benchmark.sparkSession, search, FINDINGS, shard_bytes)(text_of())
 
-def _words(batch: TextBatch) -> Words:
-    return batch.lowered().words(ALPHANUMERIC)
 
-
-def _item_blocks(files: list[str]) -> Iterator[tuple[pa.Array, TextBatch]]:
-    for address in files:
-        with open_file(address) as file:
-            for rows in pq.ParquetFile(file).iter_batches(4096, use_threads=False):
-                for part, items in text_slices(rows["text"], BLOCK_BYTES):
-                    yield rows["item_id"][part], items
+def _search_shard(batch: TextBatch, benchmark: StoredBenchmark, window: int) -> Columns:
+    shard = _Shard(comparable_words(batch))
+    for items in benchmark:
+        shard.search(items, window)
+    return shard.findings()
 
 
 class _Shard:
@@ -111,47 +90,64 @@ class _Shard:
         self._item_id = np.empty(len(symbols), object)
         self._item_start = np.zeros(len(symbols), np.int64)
 
-    def search(self, item_ids: np.ndarray, items: Words, window: int) -> None:
-        """Follow every suffix of the items through the array, one word deeper in each step."""
-        owners = np.repeat(np.arange(len(item_ids)), items.counts + 1)
-        item_starts = ranges(np.zeros(len(item_ids), np.int64), items.counts + 1)
-        shortest = np.minimum(items.counts, window)[owners]
+    def search(self, items: ItemBlock, window: int) -> None:
+        """Look up each suffix of the items that has enough of the shard's words for a match."""
         symbols = self._symbols_of(items)
-
-        tests, depth = np.flatnonzero(symbols != _ABSENT), 0
-        low, high = np.zeros_like(tests), np.full_like(tests, len(self._owners))
-        while len(tests):
+        shortest = np.repeat(items.counts.clip(1, window), items.counts + 1)
+        absent = np.flatnonzero(symbols == _ABSENT)
+        known_ahead = np.repeat(absent, np.diff(absent, prepend=-1)) - np.arange(len(symbols))
+        tests = np.flatnonzero(known_ahead >= shortest)
+
+        # Fewer words than the shortest match give no finding, so they are searched in one step.
+        depths = np.minimum(shortest[tests] - 1, self._suffixes.head_size)
+        for depth in np.flatnonzero(np.bincount(depths)).tolist():
+            self._follow(items, symbols, shortest, tests[depths == depth], depth)
+
+    def _follow(
+        self,
+        items: ItemBlock,
+        symbols: np.ndarray,
+        shortest: np.ndarray,
+        tests: np.ndarray,
+        depth: int,
+    ) -> None:
+        """Find the first ``depth`` words of each suffix, then go one word deeper in each step."""
+        low, high = self._suffixes.find(symbols, tests, depth)
+        going_on = high > low
+        while going_on.any():
+            tests, low, high = tests[going_on], low[going_on], high[going_on]
             earlier_count = high - low
             low, high = self._suffixes.narrow(low, high, depth, symbols[tests + depth])
             depth += 1
-            occurs = high > low
+            occurs, is_long = high > low, depth >= shortest[tests]
 
             is_window = occurs & (depth == shortest[tests])
-            self._note_items(low[is_window], high[is_window], item_ids[owners[tests[is_window]]])
-            counted = np.flatnonzero(occurs & (depth >= shortest[tests]))
+            self._note_items(low[is_window], high[is_window], items.locate(tests[is_window])[0])
+            counted = np.flatnonzero(occurs & is_long)
             counted = counted[np.unique(low[counted], return_index=True)[1]]
-            sizes = high[counted] - low[counted]
-            places = self._suffixes.order[ranges(low[counted], sizes)]
-            is_longer = self._length[places] < depth
-            places, sources = places[is_longer], np.repeat(tests[counted], sizes)[is_longer]
-            self._length[places] = depth
-            self._item_id[places] = item_ids[owners[sources]]
-            self._item_start[places] = item_starts[sources]
+            self._note_matches(low[counted], high[counted], depth, *items.locate(tests[counted]))
 
             # A suffix that occurs only as the tail of the one before it can add nothing more.
             is_tail = (np.diff(tests, prepend=-2) == 1) & (np.roll(high - low, 1) == earlier_count)
-            going_on = occurs & ~(is_tail & (depth >= shortest[tests]))
-            tests, low, high = tests[going_on], low[going_on], high[going_on]
+            going_on = occurs & ~(is_tail & is_long)
 
-    def _symbols_of(self, items: Words) -> np.ndarray:
-        numbers, vocabulary = items.numbered()
-        places = pc.index_in(self._vocabulary, vocabulary).fill_null(-1).to_numpy()
+    def _symbols_of(self, items: ItemBlock) -> np.ndarray:
+        places = pc.index_in(self._vocabulary, items.vocabulary).fill_null(-1).to_numpy()
         shared = np.flatnonzero(places >= 0)
-        in_shard = np.full(len(vocabulary), _ABSENT)
+        in_shard = np.full(len(items.vocabulary) + 1, _ABSENT)
         in_shard[places[shared]] = shared + self._size
-        symbols = np.full(len(items) + len(items.batch), _ABSENT)
-        symbols[np.arange(len(items)) + items.owners] = in_shard[numbers]
-        return symbols
+        return in_shard[items.numbers]
+
+    def _note_matches(
+        self, low: np.ndarray, high: np.ndarray, length: int, ids: np.ndarray, starts: np.ndarray
+    ) -> None:
+        """Record matches of one length at all places where none so long has been found."""
+        places = self._suffixes.order[ranges(low, high - low)]
+        is_longer = self._length[places] < length
+        places, sources = places[is_longer], np.repeat(np.arange(len(low)), high - low)[is_longer]
+        self._length[places] = length
+        self._item_id[places] = ids[sources]
+        self._item_start[places] = starts[sources]
 
     def _note_items(self, low: np.ndarray, high: np.ndarray, item_ids: np.ndarray) -> None:
         """Credit documents with items, treating a phrase that many items share only once."""

@@ -8,11 +8,34 @@ from shelfwise.llm.arrays import in_long_runs, run_starts
 
 
 class SuffixArray:
-    """All suffixes of a sequence of non-negative symbols; ``order`` lists their starts, sorted."""
+    """All suffixes of a sequence of non-negative symbols; ``order`` lists their starts, sorted.
+
+    The first ``head_size`` symbols of each are also kept as one number, to be compared at once.
+    """
 
     def __init__(self, symbols: np.ndarray) -> None:
-        self.order = _sorted_suffixes(symbols)
-        self._symbols = np.append(symbols, -1)
+        self._bits = (int(symbols.max(initial=0)) + 1).bit_length()
+        self.head_size = 63 // self._bits
+        self._symbols = np.append(symbols, np.full(self.head_size, -1))
+        heads = self._packed(self._symbols, np.arange(len(symbols)), self.head_size)
+        self.order = _sorted_suffixes(heads, self.head_size)
+        self._heads = heads[self.order]
+
+    def find(
+        self, symbols: np.ndarray, starts: np.ndarray, length: int
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """The range of suffixes that begin with the ``length`` symbols from each of the starts.
+
+        ``length`` is at most ``head_size``, and no symbol may exceed all those of the array.
+        """
+        lowest = self._packed(symbols, starts, length)
+        any_rest = (1 << self._bits * (self.head_size - length)) - 1
+        # Searches in ascending order find most of their path still in the processor's cache.
+        order = np.argsort(lowest)
+        lowest, (low, high) = lowest[order], np.empty((2, len(starts)), np.int64)
+        low[order] = np.searchsorted(self._heads, lowest)
+        high[order] = np.searchsorted(self._heads, lowest | any_rest, "right")
+        return low, high
 
     def narrow(
         self, low: np.ndarray, high: np.ndarray, depth: int, wanted: np.ndarray
@@ -21,6 +44,12 @@ class SuffixArray:
         first = self._first_at_least(low, high, depth, wanted)
         return first, self._first_at_least(first, high, depth, wanted + 1)
 
+    def _packed(self, symbols: np.ndarray, starts: np.ndarray, length: int) -> np.ndarray:
+        heads = np.zeros(len(starts), np.int64)
+        for step in range(length):
+            heads |= (symbols[starts + step] + 1) << self._bits * (self.head_size - 1 - step)
+        return heads
+
     def _first_at_least(
         self, low: np.ndarray, high: np.ndarray, depth: int, wanted: np.ndarray
     ) -> np.ndarray:
@@ -35,16 +64,12 @@ class SuffixArray:
         return low
 
 
-def _sorted_suffixes(symbols: np.ndarray) -> np.ndarray:
-    """Prefix doubling (Manber and Myers, 1993), sorting again only the suffixes still tied."""
-    size = len(symbols)
-    bits = (int(symbols.max(initial=0)) + 1).bit_length()
-    depth = 63 // bits
-    padded = np.concatenate([symbols + 1, np.zeros(depth, np.int64)])
-    keys = np.zeros(size, np.int64)
-    for step in range(depth):
-        keys = (keys << bits) | padded[step : step + size]
+def _sorted_suffixes(keys: np.ndarray, depth: int) -> np.ndarray:
+    """Prefix doubling (Manber and Myers, 1993), sorting again only the suffixes still tied.
 
+    ``keys`` orders the suffixes by their first ``depth`` symbols.
+    """
+    size = len(keys)
     order, tied, rank = np.arange(size), np.arange(size), np.zeros(size + 1, np.int64)
     while len(tied):
         by_key = np.argsort(keys)

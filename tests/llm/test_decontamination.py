@@ -8,6 +8,7 @@ import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
+from shelfwise.llm import benchmark as stored
 from shelfwise.llm import queries
 from shelfwise.llm.decontamination import benchmark_matches, remove_contaminated
 from shelfwise.llm.suffix_array import SuffixArray
@@ -26,6 +27,36 @@ def test_suffixes_are_sorted(symbols):
     assert order == sorted(range(len(symbols)), key=lambda start: symbols[start:])
 
 
+@given(st.lists(st.sampled_from([0, 1, 2**19]), max_size=60), st.integers(0, 3))
+def test_a_pattern_leads_to_the_suffixes_that_begin_with_it(symbols, length):
+    symbols, patterns = [*symbols, 2**19], [0, 0, 1, 2**19, 2**19, 0, 1, 1, 5, 0]
+    array = SuffixArray(np.array(symbols))
+    for start, (low, high) in enumerate(zip(*array.find(np.array(patterns), np.arange(8), length))):
+        wanted = patterns[start : start + length]
+        expected = [n for n in range(len(symbols)) if symbols[n : n + length] == wanted]
+        assert sorted(array.order[low:high]) == expected
+
+
+@pytest.mark.parametrize(("limit", "is_held"), [(10_000, True), (10, False)])
+def test_items_are_held_between_passes_only_within_the_limit(spark, monkeypatch, limit, is_held):
+    monkeypatch.setattr(stored, "MAX_HELD_BYTES", limit)
+    items = stored.StoredBenchmark(benchmark(spark, [(2, "b, A"), (1, "a b a"), (3, None)]))
+    (first,), (second,) = items, items
+    assert (first is second) == is_held
+    assert first.numbers.tolist() == second.numbers.tolist() == [0, 1, 0, 2, 1, 0, 2, 2]
+
+
+@pytest.mark.parametrize("window", [1, 3, 10])
+def test_short_and_long_items_are_found_among_very_many_distinct_words(spark, window):
+    draw = random.Random(window)
+    rows = [(n, prose(draw, 300, vocabulary=3)) for n in range(8)]
+    rows.append((9, prose(draw, 40_000, vocabulary=10**7)))
+    items = [(n, prose(draw, n % 14, vocabulary=4)) for n in range(42)]
+    items += [(50 + n, " ".join(rows[-1][1].split()[100 * n : 101 * n])) for n in range(14)]
+    found = benchmark_matches(documents(spark, rows).coalesce(1), benchmark(spark, items), window)
+    assert_same_rows(tuples(found.drop("matches")), brute_force.contamination(rows, items, window))
+
+
 @pytest.mark.parametrize("shard_bytes", [200, 1 << 22])
 def test_hits_and_items_are_exact_however_the_corpus_is_sharded(spark, shard_bytes):
     draw = random.Random(1)
