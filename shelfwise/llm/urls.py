@@ -1,30 +1,24 @@
 """Allowing and blocking pages by lists of hosts and paths.
 
-The rules are compiled into sorted digest arrays that every executor maps into memory. A URL is
-turned into the few keys that could name a rule for it, and all keys of a batch are looked up at
-once, so the pages are never shuffled and the cost hardly grows with the number of rules.
+The rules are compiled into sorted digest arrays that every executor maps into memory. A URL's host
+and its parent domains are looked up first, which gives the lengths of the paths in their rules.
+Only beginnings of those lengths are then tried. Pages are never shuffled, and rules for other hosts
+add no work.
 """
 
 from __future__ import annotations
 
-import math
-import uuid
-from functools import lru_cache
-
-import numpy as np
-import pyarrow as pa
-from pyspark import SparkFiles
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfwise.llm.digest_array import DigestArray, write_digest_array
-from shelfwise.llm.tasks import create_file, shared_scratch, ship_library, store
+from shelfwise.llm.mapped_table import MappedTable
+from shelfwise.llm.tasks import store
 from shelfwise.operators.joins import lookup_join
 
-SHARD_BYTES = 64 * 1024 * 1024
 MAX_MAPPED_BYTES = 8 * 1024**3
-# A digest, an offset and a verdict, beside the key itself.
-_ENTRY_BYTES = 13
+# Beside its key, an entry has a digest, an offset, and a verdict or a list of path lengths.
+_ENTRY_BYTES = 16
+_LENGTH_BYTES = 4
 _HOST_AND_PATH = r"://([^/?#]*)([^?#]*)"
 _UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 
@@ -42,19 +36,26 @@ class UrlFilter:
 
     def __init__(self, rules: DataFrame, max_mapped_bytes: int = MAX_MAPPED_BYTES) -> None:
         path = F.regexp_replace(F.coalesce("path", F.lit("")), r"\A(?=[^/])", "/")
-        self._rules = store(
+        distinct = store(
             rules.where((F.col("host") != "") & F.isnotnull("verdict"))
             .groupBy(_lower_case(F.col("host")).alias("host"), path.alias("path"))
-            .agg(F.bool_and(F.lower("verdict") == "allow").alias("allows"))
-            .withColumn("key", F.concat("host", "path"))
+            .agg(F.bool_and(F.lower("verdict") == "allow").alias("value"))
         )
-        # Both sets are no larger than the longest rule is long.
-        size, self._label_counts, self._path_lengths = self._rules.agg(
-            F.coalesce(F.sum(F.octet_length("key") + _ENTRY_BYTES), F.lit(0)),
-            F.collect_set(F.size(F.split("host", r"\."))),
-            F.collect_set(F.length("path")),
+        self._rules = distinct.select(F.concat("host", "path").alias("key"), "value")
+        # The sets of lengths and of label counts are no larger than the longest rule is long.
+        by_host = distinct.groupBy(F.col("host").alias("key"))
+        self._hosts = store(by_host.agg(F.collect_set(F.length("path")).alias("value")))
+        host_bytes, self._label_counts = self._hosts.agg(
+            _total_bytes(F.size("value") * _LENGTH_BYTES),
+            F.sort_array(F.collect_set(F.size(F.split("key", r"\.")))),
         ).first()
-        self._files = self._publish(size) if size <= max_mapped_bytes else None
+        (rule_bytes,) = self._rules.agg(_total_bytes(F.lit(0))).first()
+        self._mapped = None
+        if host_bytes + rule_bytes <= max_mapped_bytes:
+            self._mapped = (
+                MappedTable(self._hosts, host_bytes),
+                MappedTable(self._rules, rule_bytes),
+            )
 
     def judge(self, pages: DataFrame, default: str = "allow") -> DataFrame:
         """Each ``page_id`` with the ``host`` and ``path`` of its ``url``, ``rule`` and ``verdict``.
@@ -67,7 +68,7 @@ class UrlFilter:
         host, path = (F.regexp_extract("url", _HOST_AND_PATH, group) for group in (1, 2))
         parsed = pages.select("page_id", _lower_case(host).alias("host"), path.alias("path"))
         parsed = parsed.fillna("", ["host", "path"])
-        found = self._by_join(parsed) if self._files is None else self._by_probes(parsed)
+        found = self._by_join(parsed) if self._mapped is None else self._by_probes(parsed)
         verdict = F.when(F.col("best.allows"), "allow").when(~F.col("best.allows"), "block")
         return found.select(
             *parsed.columns,
@@ -75,68 +76,48 @@ class UrlFilter:
             verdict.otherwise(default).alias("verdict"),
         )
 
-    def _keys(self) -> Column:
-        """Every end of the host with every beginning of the path, in the sizes that rules have."""
-
-        def sizes(values: list[int]) -> Column:
-            return F.lit(sorted(values)).cast("array<int>")
-
-        hosts = F.transform(
-            sizes(self._label_counts),
+    def _domains(self) -> Column:
+        """The ends of the host that have as many labels as the host of some rule."""
+        ends = F.transform(
+            F.lit(self._label_counts).cast("array<int>"),
             lambda labels: F.call_function("substring_index", F.col("host"), F.lit("."), -labels),
         )
-        lengths = F.filter(sizes(self._path_lengths), lambda length: length <= F.length("path"))
-
-        def on_host(host: Column) -> Column:
-            return F.transform(lengths, lambda length: F.concat(host, F.left("path", length)))
-
-        return F.flatten(F.transform(F.array_distinct(hosts), on_host))
-
-    def _publish(self, size: int) -> list[str | None]:
-        """Write the arrays, a share of the digests each, and offer them to the executors."""
-        spark = self._rules.sparkSession
-        ship_library(spark)
-        folder = shared_scratch(spark, "rules")
-        files = [None] * (math.ceil(size / SHARD_BYTES) or 1)
-
-        def write(key: tuple, entries: pa.Table) -> pa.Table:
-            name = f"rules-{uuid.uuid4().hex}.arrow"
-            with create_file(f"{folder}/{name}") as file:
-                write_digest_array(file, entries.drop_columns("shard"))
-            return pa.table({"shard": [key[0]], "name": [name]})
-
-        entries = self._rules.select(F.xxhash64("key").alias("digest"), "key", "allows")
-        shards = entries.withColumn("shard", F.pmod("digest", F.lit(len(files)))).groupBy("shard")
-        for shard, name in shards.applyInArrow(write, "shard long, name string").collect():
-            spark.sparkContext.addFile(f"{folder}/{name}")
-            files[shard] = name
-        return files
+        return F.array_distinct(ends)
 
     def _by_probes(self, parsed: DataFrame) -> DataFrame:
-        files = self._files
-
-        @F.arrow_udf("array<boolean>")
-        def verdicts(keys: pa.Array, digests: pa.Array) -> pa.Array:
-            return _probe(files, keys, digests)
-
-        ranked = F.zip_with("keys", "verdicts", _ranked)
+        hosts, rules = self._mapped
         return (
-            parsed.withColumn("keys", self._keys())
-            .withColumn("verdicts", verdicts("keys", F.transform("keys", lambda k: F.xxhash64(k))))
-            .withColumn("best", F.array_max(ranked))
+            parsed.withColumn("domains", self._domains())
+            .withColumn("lengths", hosts.look_up("domains"))
+            .withColumn("keys", F.flatten(F.array_compact(F.zip_with("domains", "lengths", _keys))))
+            .withColumn("verdicts", rules.look_up("keys"))
+            .withColumn("best", F.array_max(F.zip_with("keys", "verdicts", _ranked)))
         )
 
     def _by_join(self, parsed: DataFrame) -> DataFrame:
         addressed = parsed.withColumn("address", F.concat("host", "path"))
-        keys = addressed.drop("page_id").distinct().withColumn("key", F.explode(self._keys()))
+        domains = addressed.drop("page_id").distinct().withColumn("key", F.explode(self._domains()))
+        keys = lookup_join(domains, self._hosts, "key", spread_by="address").select(
+            "address", F.explode(_keys(F.col("key"), F.col("value"))).alias("key")
+        )
         best = (
-            lookup_join(keys, self._rules.select("key", "allows"), "key", spread_by="address")
+            lookup_join(store(keys), self._rules, "key", spread_by="address")
             .groupBy("address")
-            .agg(F.max(_ranked(F.col("key"), F.col("allows"))).alias("best"))
+            .agg(F.max(_ranked(F.col("key"), F.col("value"))).alias("best"))
         )
         return lookup_join(addressed, best, "address", "left", spread_by="page_id")
 
 
+def _total_bytes(value_bytes: Column) -> Column:
+    return F.coalesce(F.sum(F.octet_length("key") + value_bytes + _ENTRY_BYTES), F.lit(0))
+
+
+def _keys(domain: Column, lengths: Column) -> Column:
+    """The domain followed by each beginning of the path that has one of these lengths."""
+    fitting = F.filter(lengths, lambda length: length <= F.length("path"))
+    return F.transform(fitting, lambda length: F.concat(domain, F.left("path", length)))
+
+
 def _lower_case(text: Column) -> Column:
     return F.translate(text, _UPPER, _UPPER.lower())
 
@@ -144,22 +125,3 @@ def _lower_case(text: Column) -> Column:
 def _ranked(key: Column, allows: Column) -> Column:
     rule = F.struct(F.length(key).alias("length"), key.alias("key"), allows.alias("allows"))
     return F.when(allows.isNotNull(), rule)
-
-
-@lru_cache(maxsize=1024)
-def _mapped(name: str) -> DigestArray:
-    return DigestArray(SparkFiles.get(name))
-
-
-def _probe(files: list[str | None], key_lists: pa.Array, digest_lists: pa.Array) -> pa.Array:
-    """For each key, whether its rule allows; null if it names none."""
-    keys, digests = key_lists.flatten(), digest_lists.flatten().to_numpy()
-    is_listed, allows = np.zeros((2, len(keys)), bool)
-    shards = digests % len(files)
-    for shard in filter(files.__getitem__, np.unique(shards)):
-        own, array = np.flatnonzero(shards == shard), _mapped(files[shard])
-        rows = array.find(digests[own], keys.take(own))
-        is_listed[own] = rows >= 0
-        allows[own] = array.entries["allows"].take(rows.clip(min=0))
-    offsets = key_lists.offsets.to_numpy()
-    return pa.ListArray.from_arrays(offsets - offsets[0], pa.array(allows, mask=~is_listed))

@@ -8,7 +8,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from shelfwise.llm import queries, urls
+from shelfwise.llm import mapped_table, queries, urls
 from shelfwise.llm.digest_array import DigestArray, write_digest_array
 from shelfwise.llm.urls import UrlFilter
 from shelfwise.sql_twins import sql_twin
@@ -46,7 +46,7 @@ def test_equal_digests_are_told_apart_by_their_strings(tmp_path):
 
 @pytest.mark.parametrize("max_mapped_bytes", [urls.MAX_MAPPED_BYTES, 0])
 def test_the_longest_fitting_rule_decides(spark, monkeypatch, max_mapped_bytes):
-    monkeypatch.setattr(urls, "SHARD_BYTES", 100)
+    monkeypatch.setattr(mapped_table, "SHARD_BYTES", 100)
     draw = random.Random(10)
 
     def address():
