@@ -11,7 +11,7 @@ what precedes the anchor and compared again, and the few that remain are counted
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import partial
 
 import numpy as np
@@ -22,7 +22,14 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfwise.llm.anchors import Sampling
-from shelfwise.llm.arrays import byte_matrix, in_long_runs, matrix_rows, run_starts, sortable_rows
+from shelfwise.llm.arrays import (
+    byte_matrix,
+    grouped_structs,
+    in_long_runs,
+    matrix_rows,
+    run_starts,
+    sortable_rows,
+)
 from shelfwise.llm.documents import row_key, text_of, whole_row
 from shelfwise.llm.suffix_index import SuffixIndex
 from shelfwise.llm.tasks import Columns, in_chunks, map_batches, shared_scratch, store, with_texts
@@ -31,8 +38,10 @@ from shelfwise.operators.joins import union_all
 # ``lead`` is the suffix's prefix followed by the text on one side of it, and ``rest`` is the text
 # on the other side; both sides read outwards. Bit n of ``open`` stands for the window that takes
 # n bytes of ``rest``.
-_PLACE = "key struct<doc_id: long, checksum: long>, position int"
+_KEY = "key struct<doc_id: long, checksum: long>"
+_PLACE = f"{_KEY}, position int"
 CONTEXTS = f"{_PLACE}, lead binary, rest binary, open binary, start int, end int"
+_ANCHOR = ("position", "behind", "windows", "repeats")
 CHUNK_ROWS = 50_000
 
 
@@ -85,18 +94,7 @@ def remove_repeated_passages(docs: DataFrame, index: SuffixIndex | None = None)
 
 def _with_spans(docs: DataFrame, index: SuffixIndex | None) -> DataFrame:
     windows = _repeated_windows(docs, index or index_corpus(docs))
-    starts, ends = F.col("starts"), F.col("ends")
-    joined_up = F.zip_with(
-        F.filter(starts, lambda start, n: F.coalesce(start > F.get(ends, n - 1), F.lit(True))),
-        F.filter(ends, lambda end, n: F.coalesce(F.get(starts, n + 1) > end, F.lit(True))),
-        lambda start, end: F.struct(start.alias("start"), end.alias("end")),
-    )
-    spans = store(
-        windows.groupBy("key")
-        .agg(F.collect_set(F.struct("start", "end")).alias("all"))
-        .withColumns({"starts": F.sort_array("all.start"), "ends": F.sort_array("all.end")})
-        .select("key", joined_up.alias("spans"))
-    )
+    spans = _per_document(windows.select("key.*", "start", "end"), "spans", _joined_up)
     return (
         docs.select(row_key().alias("key"), whole_row())
         .join(spans, "key", "left")
@@ -107,11 +105,8 @@ def _with_spans(docs: DataFrame, index: SuffixIndex | None) -> DataFrame:
 def _repeated_windows(docs: DataFrame, index: SuffixIndex) -> DataFrame:
     """Stretches, by ``key``, ``start`` and ``end``, that together cover all repeated windows."""
     sampling = index.sampling
-    anchors = (
-        index.matched_suffixes()
-        .groupBy(F.struct("doc_id", "checksum").alias("key"))
-        .agg(F.collect_set(F.struct("position", "behind", "windows", "repeats")).alias("anchors"))
-    )
+    matched = index.matched_suffixes().select("doc_id", "checksum", *_ANCHOR)
+    anchors = _per_document(matched, "anchors", _each_once)
     affected = docs.select(row_key().alias("key"), text_of()).join(anchors, "key")
     unsettled = map_batches(affected, partial(_contexts, sampling=sampling), CONTEXTS)
 
@@ -133,6 +128,55 @@ def _repeated_windows(docs: DataFrame, index: SuffixIndex) -> DataFrame:
     return union_all(part.select("key", "start", "end") for part in found)
 
 
+def _per_document(records: DataFrame, name: str, condense: Callable) -> DataFrame:
+    """Records of integers that follow a ``doc_id`` and a ``checksum``, as a stored list per key.
+
+    ``condense`` takes and returns the records' owners and fields, in ascending order.
+    """
+    fields = ", ".join(f"{field}: int" for field in records.columns[2:])
+    ordered = records.repartition("doc_id", "checksum").sortWithinPartitions(*records.columns)
+    gather = partial(_gather, name=name, condense=condense, size=CHUNK_ROWS)
+    return store(map_batches(ordered, gather, f"{_KEY}, {name} array<struct<{fields}>>"))
+
+
+def _gather(
+    batches: Iterator[pa.RecordBatch], name: str, condense: Callable, size: int
+) -> Iterator[Columns]:
+    def key_starts(rows: pa.RecordBatch) -> np.ndarray:
+        parts = rows["doc_id"].is_null(), rows["doc_id"].fill_null(0), rows["checksum"]
+        return np.any([run_starts(np.asarray(part)) for part in parts], axis=0)
+
+    def listed(rows: pa.RecordBatch) -> Columns:
+        is_first = key_starts(rows)
+        keys = rows.select(["doc_id", "checksum"]).filter(is_first).to_struct_array()
+        owners, *values = condense(np.cumsum(is_first) - 1, *map(np.asarray, rows.columns[2:]))
+        fields = dict(zip(rows.schema.names[2:], values))
+        return {"key": keys, name: grouped_structs(owners, len(keys), **fields)}
+
+    waiting = []
+    for rows in in_chunks(batches, size):
+        # The last document may go on in the next chunk.
+        if last := np.flatnonzero(key_starts(rows))[-1]:
+            yield listed(pa.concat_batches([*waiting, rows[:last]]))
+            waiting = []
+        waiting.append(rows[last:])
+    if waiting:
+        yield listed(pa.concat_batches(waiting))
+
+
+def _each_once(*columns: np.ndarray) -> tuple[np.ndarray, ...]:
+    is_new = np.any([run_starts(column) for column in columns], axis=0)
+    return tuple(column[is_new] for column in columns)
+
+
+def _joined_up(owners: np.ndarray, start: np.ndarray, end: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Stretches of one owner that overlap or touch become one."""
+    origin = owners << 32
+    reached = np.maximum.accumulate(origin + end)
+    opens = np.append(True, (origin + start)[1:] > reached[:-1])
+    return owners[opens], start[opens], (reached - origin)[np.roll(opens, -1)]
+
+
 def _contexts(batches: Iterator[pa.RecordBatch], sampling: Sampling) -> Iterator[Columns]:
     """The text that the windows of each anchor cover, padded with zeros to a common shape."""
     length, reach = sampling.length, sampling.reach
@@ -161,16 +205,19 @@ def _compare(
     """Report each context's repeated stretch, and pass open windows on with the sides swapped."""
     length, reach, depth = sampling.length, sampling.reach, sampling.depth
     for rows in in_chunks(batches, size):
-        lead, rest, is_open = _unpacked(rows, sampling)
-        is_repeated, is_open = _settle(lead, rest, is_open)
+        kinds, examples = _equal_contexts(rows)
+        lead, rest, is_open = _unpacked(rows.take(examples), sampling)
+        is_repeated, is_open = _settle_kinds(lead, rest, is_open, np.bincount(kinds) > 1, depth)
 
         # All windows of an anchor overlap, so the repeated ones form a single stretch.
         by_start = is_repeated if is_mirrored else is_repeated[:, ::-1]
-        origin, is_clean = rows["position"].to_numpy() - reach, ~by_start.any(axis=1)
-        start = origin + by_start.argmax(axis=1)
-        end = origin + reach - by_start[:, ::-1].argmax(axis=1) + length
+        origin, is_clean = rows["position"].to_numpy() - reach, ~by_start.any(axis=1)[kinds]
+        start = origin + by_start.argmax(axis=1)[kinds]
+        end = origin + reach - by_start[:, ::-1].argmax(axis=1)[kinds] + length
         stays = is_open.any(axis=1)
-        spread = pa.array(np.cumsum(stays) - 1, mask=~stays)
+        passed_on = np.full(len(rows), -1)
+        passed_on[examples[stays]] = np.arange(stays.sum())
+        spread = pa.array(passed_on, mask=passed_on < 0)
         yield {
             "key": rows["key"],
             "position": rows["position"],
@@ -182,6 +229,28 @@ def _compare(
         }
 
 
+def _equal_contexts(rows: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+    """A number for each row that equal contexts share, and the first row with each number."""
+    parts = [rows[name].cast(pa.binary()) for name in ("lead", "rest", "open")]
+    kinds = pc.dictionary_encode(pc.binary_join_element_wise(*parts, b"")).indices.to_numpy()
+    return kinds, np.unique(kinds, return_index=True)[1]
+
+
+def _settle_kinds(
+    lead: np.ndarray, rest: np.ndarray, is_open: np.ndarray, is_copied: np.ndarray, depth: int
+) -> tuple[np.ndarray, ...]:
+    """``_settle`` for distinct contexts, of which those that were copied are repeated throughout.
+
+    A prefix with only such contexts needs no comparing, unless it may go on in another chunk.
+    """
+    prefix = np.cumsum(run_starts(sortable_rows(lead[:, :depth])))
+    unclear = np.isin(prefix, np.append(prefix[~is_copied], prefix[[0, -1]]))
+    is_repeated, stays_open = is_open & is_copied[:, None], np.zeros_like(is_open)
+    found, stays_open[unclear] = _settle(lead[unclear], rest[unclear], is_open[unclear])
+    is_repeated[unclear] |= found
+    return is_repeated, stays_open
+
+
 def _settle(lead: np.ndarray, rest: np.ndarray, is_open: np.ndarray) -> tuple[np.ndarray, ...]:
     """Which open windows occur twice in this chunk, and which must be looked for beyond it.
 

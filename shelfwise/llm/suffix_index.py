@@ -18,15 +18,17 @@ from functools import cached_property, partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import pyarrow.dataset as ds
+import pyarrow.parquet as pq
 from numpy.lib.stride_tricks import sliding_window_view
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shelfwise.llm.anchors import Sampling, find_anchors
 from shelfwise.llm.arrays import byte_matrix, in_long_runs, matrix_rows, run_starts, sortable_rows
 from shelfwise.llm.documents import row_key, text_of
-from shelfwise.llm.tasks import Columns, in_chunks, locate, map_batches, store, with_texts
+from shelfwise.llm.tasks import Columns, in_chunks, locate, map_batches, open_file, store, with_texts
 from shelfwise.runtime.filesystem import Location
 from shelfwise.runtime.session import shuffle_partitions
 
@@ -34,13 +36,14 @@ SUFFIXES = (
     "prefix binary, doc_id long, checksum long, position int, behind int, windows int, repeats int"
 )
 SCANNED = f"{SUFFIXES}, is_indexed boolean, is_matched boolean"
+_FILE_RANGES = "file string, low binary, high binary, size long"
 SCAN_ROWS = 250_000
 # One task's share of the stored suffixes in a scan or a merge.
 SUFFIXES_PER_TASK = 10_000_000
 # Levels count as equal in size up to this ratio.
 EQUAL_SIZE_RATIO = 1.5
 # Small row groups let a scan skip what lies outside its range.
-_FILE_OPTIONS = {"compression": "zstd", "parquet.block.size": str(8 * 1024 * 1024)}
+_FILE_OPTIONS = {"compression": "zstd", "parquet.block.size": str(2 * 1024 * 1024)}
 
 
 @dataclass(frozen=True)
@@ -113,20 +116,17 @@ class SuffixIndex:
 
     def _merge(self, older: Level, newer: Level) -> Level:
         both = self._read(older.folder, newer.folder).where("is_indexed")
-        merged = _in_ranges(both, [older, newer], "prefix").dropDuplicates(["prefix"])
-        return self._write_level(merged.sortWithinPartitions("prefix"))
+        merged = _in_ranges(both, [older, newer], "prefix").sortWithinPartitions("prefix")
+        place = F.row_number().over(Window.partitionBy("prefix").orderBy("prefix"))
+        return self._write_level(merged.withColumn("place", place).where("place = 1").drop("place"))
 
     def _write_level(self, rows: DataFrame) -> Level:
         folder = f"level-{uuid.uuid4().hex}"
-        files = (
-            store(rows, f"{self._folder}/{folder}", **_FILE_OPTIONS)
-            .where("is_indexed")
-            .select(F.col("_metadata.file_name").alias("file"), "prefix")
-            .transform(map_batches, _file_ranges, "file string, low binary, high binary, size long")
-            .groupBy("file")
-            .agg(F.min("low"), F.max("high"), F.sum("size"))
-            .collect()
-        )
+        address = f"{self._folder}/{folder}"
+        store(rows, address, **_FILE_OPTIONS)
+        names = [name for name in Location(self._spark, address).names() if name[0] not in "._"]
+        describe = partial(_file_ranges, folder=address, names=names)
+        files = map_batches(self._spark.range(len(names)), describe, _FILE_RANGES).collect()
         listed = sorted((name, low.hex(), high.hex()) for name, low, high, _ in files)
         return Level(folder, sum(size for *_, size in files), listed)
 
@@ -217,9 +217,17 @@ def _flagged(rows: pa.RecordBatch, is_indexed: np.ndarray, is_matched: np.ndarra
     return {**columns, "is_indexed": is_indexed, "is_matched": is_matched}
 
 
-def _file_ranges(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-    """Summarise each batch first, because Spark sorts all rows to aggregate binary values."""
-    measures = [("prefix", "min"), ("prefix", "max"), ("prefix", "count")]
-    for rows in batches:
-        found = pa.table(rows).group_by("file", use_threads=False).aggregate(measures).to_pydict()
-        yield dict(zip(("file", "low", "high", "size"), found.values()))
+def _file_ranges(
+    batches: Iterator[pa.RecordBatch], folder: str, names: list[str]
+) -> Iterator[Columns]:
+    """The first and last indexed prefix of each numbered file, and how many it holds."""
+    for name in (names[number] for rows in batches for number in rows["id"].tolist()):
+        edges, size = [], 0
+        with open_file(f"{folder}/{name}") as source:
+            columns = ["prefix", "is_indexed"]
+            for rows in pq.ParquetFile(source).iter_batches(columns=columns, use_threads=False):
+                prefixes = pc.filter(rows["prefix"], rows["is_indexed"])
+                edges += prefixes[:1].tolist() + prefixes[-1:].tolist()
+                size += len(prefixes)
+        if size:
+            yield {"file": [name], "low": edges[:1], "high": edges[-1:], "size": [size]}

@@ -4,6 +4,7 @@ import hashlib
 import operator
 import random
 from collections import defaultdict
+from unittest import mock
 
 import numpy as np
 import pytest
@@ -122,3 +123,24 @@ def test_the_query_on_sample_documents(spark, small_dir):
         for doc_id, size, spans, kept in brute_force.repeats(rows, 200)
     ]
     assert_same_rows(tuples(queries.repeated_passages(spark, small_dir)), expected)
+
+
+def test_copies_of_a_passage_are_not_compared_window_by_window(spark, monkeypatch):
+    compared, settle = spark.sparkContext.accumulator(0), repeats._settle
+    text = prose(random.Random(7), 400)
+    rows = [*((n, text) for n in range(40)), (None, text[:90]), (0, text[200:300])]
+    docs = documents(spark, rows)
+    index, compare = index_corpus(docs, SHORT, batches=1), repeats._compare
+
+    def counting(batches, **options):
+        def counted(lead, *others):
+            compared.add(len(lead))
+            return settle(lead, *others)
+
+        with mock.patch.object(repeats, "_settle", counted):
+            yield from compare(batches, **options)
+
+    monkeypatch.setattr(repeats, "_compare", counting)
+    found = repeated_passages(docs, index)
+    assert_same_rows(tuples(found), brute_force.repeats(rows, SHORT.length))
+    assert 0 < compared.value < index.matched_suffixes().count() / 20
