@@ -73,6 +73,14 @@ def binary_array(data: np.ndarray, offsets: np.ndarray) -> pa.Array:
     return pa.Array.from_buffers(pa.large_binary(), len(offsets) - 1, buffers)
 
 
+def binary_parts(strings: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The inverse of ``binary_array``: the bytes of all strings end to end, and their offsets."""
+    strings = strings.cast(pa.large_binary())
+    _, ends, data = strings.buffers()
+    offsets = np.frombuffer(ends, np.int64, len(strings) + 1, strings.offset * 8)
+    return np.frombuffer(data or b"", np.uint8)[offsets[0] : offsets[-1]], offsets - offsets[0]
+
+
 def matrix_rows(matrix: np.ndarray) -> pa.Array:
     """The rows of a matrix of bytes, as byte strings."""
     return binary_array(matrix.ravel(), np.arange(len(matrix) + 1) * matrix.shape[1])

@@ -13,12 +13,15 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
-from shelfwise.llm.arrays import binary_array, offsets_of, ranges
+from shelfwise.llm.arrays import binary_array, binary_parts, offsets_of
 from shelfwise.llm.text import TextBatch
+from shelfwise.llm.word_cache import WordCache
 
 MAX_REMEMBERED_BYTES = 48 * 1024 * 1024
 _CALL_SIZE = 2000
+_JOINED_WORDS = 64
 # Steps that never look across the white space that follows a word.
 _LOCAL_NORMALIZERS = ("NFC", "NFD", "Lowercase")
 _SQUEEZE_SPACES = {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "}
@@ -89,12 +92,13 @@ class _Encoder:
         self._tokenizer.encode_special_tokens = vocabulary.literal_specials
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._by_words = _keeps_words_apart(json.loads(vocabulary.definition))
-        highest = max(*self._tokenizer.get_vocab().values(), vocabulary.end_id or 0)
+        definition = json.loads(vocabulary.definition)
+        self._by_words = _keeps_words_apart(definition)
+        ids = self._tokenizer.get_vocab()
+        highest = max(*ids.values(), vocabulary.end_id or 0)
         self.id_type = np.dtype("<u2" if highest < 2**16 else "<u4")
-        self._pieces = pa.array([], pa.large_binary())
-        self._ids = np.zeros(0, self.id_type)
-        self._offsets = np.zeros(1, np.int64)
+        self._widths = _token_widths(definition, ids) if self._by_words else None
+        self._cache = WordCache(self.id_type)
 
     def encode(self, batch: TextBatch) -> tuple[np.ndarray, np.ndarray]:
         data = np.frombuffer(b"".join(batch.texts), np.uint8)
@@ -104,23 +108,26 @@ class _Encoder:
         cuts = np.flatnonzero(is_cut)
         pieces = pc.dictionary_encode(binary_array(data, cuts))
 
-        entries = self._entries(pieces.dictionary)[pieces.indices.to_numpy()]
-        starts = self._offsets[entries]
-        lengths = self._offsets[entries + 1] - starts
-        ids = self._ids[ranges(starts, lengths)]
-        self._forget_latest()
-        return ids, offsets_of(lengths)[np.searchsorted(cuts, text_offsets)]
+        entries = self._entries(pieces.dictionary)
+        ids, offsets = self._cache.ids_of(entries, pieces.indices.to_numpy())
+        self._cache.shrink_to(MAX_REMEMBERED_BYTES)
+        return ids, offsets[np.searchsorted(cuts, text_offsets)]
 
     def _entries(self, pieces: pa.Array) -> np.ndarray:
         """Where each of the distinct pieces is remembered, after encoding those that are new."""
-        places = pc.index_in(self._pieces, pieces).fill_null(-1).to_numpy()
-        known = np.flatnonzero(places >= 0)
-        entries = np.full(len(pieces), -1)
-        entries[places[known]] = known
+        entries = self._cache.find(pieces)
+        if self._widths is not None:
+            new = np.flatnonzero(entries < 0)
+            new = new[_can_be_joined(pieces.take(new))]
+            words = pieces.take(new)
+            entries[new] = self._cache.add(words, *self._encode_joined(words))
         new = np.flatnonzero(entries < 0)
-        entries[new] = len(self._pieces) + np.arange(len(new))
+        others = pieces.take(new)
+        entries[new] = self._cache.add(others, *self._encode_each(others))
+        return entries
 
-        texts = [piece.decode(errors="replace") for piece in pieces.take(new).to_pylist()]
+    def _encode_each(self, pieces: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        texts = [piece.decode(errors="replace") for piece in pieces.to_pylist()]
         encoded = [
             encoding.ids
             for start in range(0, len(texts), _CALL_SIZE)
@@ -128,28 +135,60 @@ class _Encoder:
                 texts[start : start + _CALL_SIZE], add_special_tokens=False
             )
         ]
-        ends = offsets_of(np.fromiter(map(len, encoded), np.int64))[1:] + len(self._ids)
-        self._pieces = pa.concat_arrays([self._pieces, pieces.take(new)])
-        self._ids = np.append(self._ids, np.fromiter(chain.from_iterable(encoded), self.id_type))
-        self._offsets = np.append(self._offsets, ends)
-        return entries
+        ids = np.fromiter(chain.from_iterable(encoded), self.id_type)
+        return ids, offsets_of(np.fromiter(map(len, encoded), np.int64))
+
+    def _encode_joined(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """Encode many words as one text, and part its ids by the bytes that each stands for."""
+        data, offsets = binary_parts(words)
+        cuts = np.append(offsets[:-1:_JOINED_WORDS], offsets[-1])
+        ids, _ = self._encode_each(binary_array(data, cuts))
+        return ids, np.searchsorted(offsets_of(self._widths[ids]), offsets)
 
-    def _forget_latest(self) -> None:
-        """Stay within the bound on memory. Frequent words came early, and so they stay."""
-        while self._pieces.nbytes > MAX_REMEMBERED_BYTES:
-            self._pieces = self._pieces[: len(self._pieces) * 3 // 4]
-            self._offsets = self._offsets[: len(self._pieces) + 1]
-            self._ids = self._ids[: self._offsets[-1]]
+
+def _can_be_joined(pieces: pa.Array) -> np.ndarray:
+    """Whether each piece is valid text that ``_word_ends`` would part from others of its kind."""
+    data, offsets = binary_parts(pieces)
+    try:
+        pieces.cast(pa.large_string())
+    except pa.ArrowInvalid:
+        return np.zeros(len(pieces), bool)
+    return _is_gap(data[offsets[:-1]]) & _ends_visible(data)[offsets[1:] - 1]
 
 
 def _word_ends(data: np.ndarray) -> np.ndarray:
     """Where a space or a line break follows a character that is certainly not white space."""
+    is_end = np.zeros(len(data) + 1, bool)
+    is_end[1:-1] = _ends_visible(data)[:-1] & _is_gap(data[1:])
+    return is_end
+
+
+def _ends_visible(data: np.ndarray) -> np.ndarray:
     ends_visible = (data > 0x20) & (data < 0x7F)
     ends_visible[1:] |= (data[:-1] >= 0xC3) & (data[:-1] <= 0xDF)
     ends_visible[2:] |= (data[:-2] >= 0xE4) & (data[:-2] <= 0xED)
-    is_end = np.zeros(len(data) + 1, bool)
-    is_end[1:-1] = ends_visible[:-1] & ((data[1:] == ord(" ")) | (data[1:] == ord("\n")))
-    return is_end
+    return ends_visible
+
+
+def _is_gap(data: np.ndarray) -> np.ndarray:
+    return (data == ord(" ")) | (data == ord("\n"))
+
+
+def _token_widths(definition: dict, ids: dict[str, int]) -> np.ndarray | None:
+    """The bytes of text that each id stands for, if the ids of a text spell out just its bytes."""
+    model, added = definition["model"], definition.get("added_tokens", ())
+    if (
+        definition.get("normalizer")
+        or (definition["pre_tokenizer"]["type"], model.get("type")) != ("ByteLevel", "BPE")
+        or model.get("continuing_subword_prefix")
+        or model.get("end_of_word_suffix")
+        or not all(byte in model["vocab"] for byte in ByteLevel.alphabet())
+        or any(token["lstrip"] or not token["content"].isascii() for token in added)
+    ):
+        return None
+    widths = np.zeros(max(ids.values()) + 1, np.int32)
+    widths[list(ids.values())] = list(map(len, ids))
+    return widths
 
 
 def _keeps_words_apart(definition: dict) -> bool:

@@ -3,8 +3,10 @@
 import io
 import json
 import random
+import tracemalloc
 import zlib
 from dataclasses import replace
+from unittest import mock
 
 import numpy as np
 import pytest
@@ -15,7 +17,7 @@ from hypothesis import strategies as st
 from pyspark.errors import PySparkException
 from tokenizers import Tokenizer
 
-from shelfwise.llm import queries, tokens
+from shelfwise.llm import queries, tokens, word_cache
 from shelfwise.llm.packing import assemble_sequences, pack_documents
 from shelfwise.llm.seekable import CorruptFileError
 from shelfwise.llm.text import TextBatch
@@ -80,6 +82,34 @@ def test_forgotten_words_wide_ids_and_literal_specials(vocabulary, monkeypatch):
     assert changed.id_type.itemsize == 4 and 50256 not in expected[-1]
 
 
+def test_a_batch_costs_no_more_for_all_the_words_before_it(vocabulary):
+    encoder = tokens._Encoder(vocabulary)
+    encoder.encode(TextBatch.of(["".join(f" w{n}" for n in range(100_000))]))
+    tracemalloc.start()
+    encoder.encode(TextBatch.of(["a few more words w7"]))
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert peak < 100_000
+
+
+def test_new_words_reach_the_tokenizer_many_at_a_time(vocabulary):
+    encoder, text = tokens._Encoder(vocabulary), " ".join(f"né{n}" for n in range(1000))
+    encoder._tokenizer = spy = mock.Mock(wraps=encoder._tokenizer)
+    ids, _ = encoder.encode(TextBatch.of([text]))
+    assert [*ids, 0] == whole_text_encoder(vocabulary)(text)
+    assert sum(len(call.args[0]) for call in spy.encode_batch_fast.call_args_list) < 50
+
+
+def test_colliding_words_and_broken_bytes_change_no_id(vocabulary, monkeypatch):
+    monkeypatch.setattr(word_cache, "_SLOT_BITS", 2)
+    encoder, encode = tokens._Encoder(vocabulary), whole_text_encoder(vocabulary)
+    # Made-up bytes that are no valid UTF-8.
+    broken = b"one tw\xffo thr\xc3e four"
+    for text in [broken, *((text or "").encode() for _, text in ROWS), broken]:
+        ids, _ = encoder.encode(TextBatch([text]))
+        assert [*ids, 0] == encode(text.decode(errors="replace"))
+
+
 def test_a_tokenizer_that_looks_across_words_gets_whole_texts(vocabulary):
     definition = json.loads(vocabulary.definition)
     definition["pre_tokenizer"]["add_prefix_space"] = True
