@@ -11,6 +11,7 @@ from shelfwise.functions.money import from_cents, money, to_cents
 from shelfwise.operators.joins import SkewGuard, lookup_join
 from shelfwise.operators.movements import net_units
 from shelfwise.runtime.scratch import materialize
+from shelfwise.runtime.sizing import bounded_tasks
 from shelfwise.schema import LEDGER
 
 
@@ -50,6 +51,7 @@ def reconcile_orders_with_ledger(
 
     A cancelled order should have no sales at all. Lines and movements are stacked instead of
     joined, so one shuffle by order serves both their sums and the join to the headers.
+    The audit runs at once, in tasks sized by the tables, and only its findings are stored.
     """
     key = ["order_id", "product_id"]
     lines = order_items.select(
@@ -71,14 +73,15 @@ def reconcile_orders_with_ledger(
     )
     records = lines.unionByName(movements, allowMissingColumns=True).dropna(subset=key)
     states = orders.select("order_id", (F.col("status") == CANCELLED).alias("is_cancelled"))
-    return (
-        lookup_join(records, states, "order_id", spread_by="row_id")
-        .withColumn("ordered_units", F.when(F.col("is_cancelled"), 0).otherwise(ordered))
-        .groupBy(*key)
-        .agg(*(sum_or_zero(name).alias(name) for name in measures))
-        .select(*key, *measures, problem.alias("problem"))
-        .where(F.isnotnull("problem"))
-    )
+    with bounded_tasks(orders, order_items, ledger):
+        return materialize(
+            lookup_join(records, states, "order_id", spread_by="row_id")
+            .withColumn("ordered_units", F.when(F.col("is_cancelled"), 0).otherwise(ordered))
+            .groupBy(*key)
+            .agg(*(sum_or_zero(name).alias(name) for name in measures))
+            .select(*key, *measures, problem.alias("problem"))
+            .where(F.isnotnull("problem"))
+        )
 
 
 def duplicate_postings(ledger: DataFrame, order_items: DataFrame) -> DataFrame:
