@@ -11,8 +11,10 @@ from pyspark.sql import functions as F
 
 from shelfwise.baskets.contents import deferred_baskets, frequencies, gather_baskets
 from shelfwise.baskets.top_pairs import contending_pairs
-from shelfwise.operators.groups import PAIR, both_ways, with_both_items
+from shelfwise.operators.groups import PAIR, Groups, both_ways, with_both_items
 from shelfwise.operators.joins import SkewGuard, lookup_join
+from shelfwise.runtime.scratch import materialize
+from shelfwise.runtime.sizing import bounded_tasks
 
 
 def basket_affinity(order_items: DataFrame, products: DataFrame) -> DataFrame:
@@ -43,22 +45,28 @@ def cross_sell_partners(order_items: DataFrame, products: DataFrame, n: int = 5)
     A partner that shares nothing but one large basket with a product can only be among its best
     if it has nearly the most lines in that basket, so only those leaders are paired with it.
     """
-    baskets, with_leaders = gather_baskets(order_items, products), None
+    names = products.select("product_id", "product_name").toDF("partner_id", "partner_name")
+    sold = order_items.withColumnRenamed("product_id", "partner_id")
+    with bounded_tasks(order_items):
+        guard = SkewGuard(sold, "partner_id", spread_by="product_id")
+        best = _best_partners(gather_baskets(order_items, products), n)
+        named = materialize(guard.join(best, names, "partner_id"))
+    return named.select("product_id", "partner_rank", "partner_id", "partner_name", "frequency")
+
+
+def _best_partners(baskets: Groups, n: int) -> DataFrame:
+    with_leaders = None
     if baskets.large is not None:
         baskets = baskets.stored()
         with_leaders = _pairs_with_leaders(baskets.large, n + 1)
     pairs = frequencies(baskets.recurring_pairs(2, also=with_leaders))
 
     best_first = Window.partitionBy("product_id").orderBy(F.desc("frequency"), "partner_id")
-    names = products.select("product_id", "product_name").toDF("partner_id", "partner_name")
-    best = (
+    return (
         both_ways(pairs, "product_id", "partner_id")
         .withColumn("partner_rank", F.row_number().over(best_first))
         .where(F.col("partner_rank") <= n)
     )
-    sold = order_items.withColumnRenamed("product_id", "partner_id")
-    named = SkewGuard(sold, "partner_id", spread_by="product_id").join(best, names, "partner_id")
-    return named.select("product_id", "partner_rank", "partner_id", "partner_name", "frequency")
 
 
 def _pairs_with_leaders(large: DataFrame, leaders: int) -> DataFrame:

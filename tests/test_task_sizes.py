@@ -50,3 +50,9 @@ def test_the_ledger_audit_is_divided_by_its_rows(spark, folder, widest_stage):
     name = "reconcile_orders_with_ledger"
     query = named_queries()[name]
     assert widest_stage(lambda: assert_matches_twin(query(spark, folder), name, folder)) >= TASKS
+
+
+def test_the_search_for_partners_is_divided_by_its_rows(spark, folder, widest_stage):
+    name = "cross_sell_partners"
+    query = named_queries()[name]
+    assert widest_stage(lambda: assert_matches_twin(query(spark, folder), name, folder)) >= TASKS
