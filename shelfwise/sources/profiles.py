@@ -45,10 +45,8 @@ def table_profile(rows: DataFrame, table: Table) -> DataFrame:
 def copy_profile(copy: DataFrame, original: DataFrame, table: Table) -> DataFrame:
     """One row: the copy's size, null cells and text, and its rows that the original lacks."""
     texts = (field.name for field in table.fields if field.data_type == TEXT)
-    whole_row = table.key, F.struct(*table.columns).alias("row")
-    differing = join_null_safe(
-        copy.select(*whole_row), original.select(*whole_row), [table.key, "row"], "left_anti"
-    )
+    names = [table.key, *(name for name in table.columns if name != table.key)]
+    differing = join_null_safe(copy.select(names), original.select(names), names, "left_anti")
     return copy.agg(
         F.lit(table.name).alias("table_name"),
         F.count("*").alias("row_count"),

@@ -16,7 +16,8 @@ from shelfwise.operators import ranking
 from shelfwise.operators.joins import union_all
 from shelfwise.period import LAST_QUARTER_START, YEAR_END
 from shelfwise.runtime.concurrency import map_concurrently
-from shelfwise.runtime.scratch import output_folder
+from shelfwise.runtime.scratch import materialize, output_folder
+from shelfwise.runtime.sizing import bounded_tasks
 from shelfwise.schema import LEDGER, ORDERS, PRODUCT_FEED, PRODUCTS, TABLES, Table
 from shelfwise.sources import database, lookups, profiles, tables, text_files
 from shelfwise.sources.database import Database, Layout
@@ -31,18 +32,20 @@ def load_tables(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def reload_text_export(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
-    """Export the tables as CSV, import them again, and show that nothing changed on the way."""
+    """Export the tables as gzipped CSV, import them again, and show that nothing changed."""
     folder = output_folder(spark, target)
     imported = Database(spark, f"{folder}/imported")
     export = f"{folder}/export-{uuid.uuid4().hex[:8]}"
+    originals = {table: read_table(spark, data_dir, table) for table in TABLES}
 
     def round_trip(table: Table) -> DataFrame:
-        original, csv_folder = read_table(spark, data_dir, table), f"{export}/{table.name}"
-        text_files.export_csv(original, csv_folder)
+        original, csv_folder = originals[table], f"{export}/{table.name}"
+        text_files.export_csv(original, csv_folder, compressed=True)
         text_files.import_csv(csv_folder, table, imported[table])
         return profiles.copy_profile(imported.read(table), original, table)
 
-    return union_all(map_concurrently(spark, round_trip, TABLES))
+    with bounded_tasks(*originals.values()):
+        return materialize(union_all(map_concurrently(spark, round_trip, TABLES)))
 
 
 def assign_identity(spark: SparkSession, data_dir: str) -> DataFrame:

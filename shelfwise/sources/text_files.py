@@ -28,13 +28,16 @@ _DIALECT = {
     "ignoreTrailingWhiteSpace": False,
 }
 _TIME_FORMAT = "yyyy-MM-dd HH:mm:ss.SSSSSS"
+_GZIP = {"compression": "gzip", "zlib.compress.level": "BEST_SPEED"}
 
 
-def export_csv(rows: DataFrame, folder: str) -> None:
-    """Write the rows to a new folder of CSV files, from which every value can be read back."""
-    rows.write.options(**_DIALECT, lineSep="\n", timestampNTZFormat=_TIME_FORMAT).option(
-        "maxRecordsPerFile", MAX_ROWS_PER_FILE
-    ).csv(folder)
+def export_csv(rows: DataFrame, folder: str, *, compressed: bool = False) -> None:
+    """Write the rows to a new folder of CSV files, from which every value can be read back.
+
+    ``compressed`` files are gzipped and end in ``.csv.gz``. They are read like plain ones.
+    """
+    writer = rows.write.options(**_DIALECT, lineSep="\n", timestampNTZFormat=_TIME_FORMAT)
+    writer.options(maxRecordsPerFile=MAX_ROWS_PER_FILE, **(_GZIP if compressed else {})).csv(folder)
 
 
 def read_csv(spark: SparkSession, folder: str, table: Table, line_end: str = "\n") -> DataFrame:

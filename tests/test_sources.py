@@ -1,5 +1,6 @@
 """Loading tables, CSV round trips, feeds and arrangements on disk."""
 
+import gzip
 import random
 from datetime import datetime
 
@@ -13,10 +14,19 @@ from shelfwise.schema import BRANDS, CUSTOMERS, LEDGER, LEDGER_FEED, PRODUCTS, S
 from shelfwise.sources import database
 from shelfwise.sources.database import Database
 from shelfwise.sources.feeds import arrival_batches
+from shelfwise.sources.profiles import copy_profile
+from shelfwise.sources.queries import reload_text_export
 from shelfwise.sources.table_set import SourceError
 from shelfwise.sources.tables import apply_defaults, load_tables, read_table
 from shelfwise.sources.text_files import export_csv, import_csv, unreadable_lines
-from tests.support import arrow_table, assert_rows, assert_same_rows, tuples, write_tables
+from tests.support import (
+    arrow_table,
+    assert_matches_twin,
+    assert_rows,
+    assert_same_rows,
+    tuples,
+    write_tables,
+)
 
 
 def test_a_missing_table_is_named(spark, tmp_path):
@@ -67,6 +77,24 @@ def test_unreadable_lines_are_set_aside(spark, tmp_path, line_end):
     assert sorted(line.strip() for (line,) in tuples(unreadable_lines(target))) == lines[2:]
 
 
+def test_the_export_is_compressed_text_with_a_header(spark, sample_dir, tmp_path):
+    result = reload_text_export(spark, sample_dir, tmp_path)
+    assert_matches_twin(result, "reload_text_export", sample_dir)
+    packed = [path.read_bytes() for path in tmp_path.glob(f"export-*/{LEDGER.name}/*.csv.gz")]
+    texts = [gzip.decompress(data).decode() for data in packed]
+    assert {text.partition("\n")[0] for text in texts} == {",".join(LEDGER.columns)}
+    assert sum(map(len, packed)) < sum(map(len, texts)) / 2
+
+
+def test_a_copy_differs_wherever_a_value_or_a_null_does(make):
+    def brands(*rows):
+        return make(BRANDS, [dict(zip(BRANDS.columns, row)) for row in rows])
+
+    original = brands((1, None, "a"), (2, "", "b"), (None, None, None), (4, "d", "d"))
+    copy = brands((1, "a", None), (2, None, "b"), (None, None, None), (0, "", ""), (4, "d", "d"))
+    assert copy_profile(copy, original, BRANDS).first().differing_rows == 3
+
+
 def test_arrival_batches_are_ordered_and_lose_nothing(spark, awkward_dir):
     feed = read_table(spark, awkward_dir, LEDGER_FEED).select("received_at", "feed_id")
     batches = [tuples(batch) for batch in arrival_batches(feed, 3)]
