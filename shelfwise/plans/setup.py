@@ -9,6 +9,7 @@ from shelfwise.operators.joins import union_all
 from shelfwise.quality.screening import is_accepted, screen_table
 from shelfwise.runtime.concurrency import map_concurrently
 from shelfwise.runtime.filesystem import Location
+from shelfwise.runtime.sizing import bounded_tasks
 from shelfwise.schema import GENERATIONS, TABLES, Table
 from shelfwise.sources.database import Database
 from shelfwise.sources.stored import REASONS, label_for
@@ -61,9 +62,10 @@ def setup_database(source_dir: str, database: Database) -> None:
             screened = clean_codes(screen_table(raw[table], table, stored), table, is_accepted())
             database.arrange(table, screened, label, sized_like=raw[table])
 
-    for generation in GENERATIONS:
-        map_concurrently(spark, build, generation)
-    database.sync_ledger_by_product()
+    with bounded_tasks(*(raw[table] for table in TABLES)):
+        for generation in GENERATIONS:
+            map_concurrently(spark, build, generation)
+        database.sync_ledger_by_product()
 
 
 def setup_summary(raw: Tables, database: Database) -> DataFrame:

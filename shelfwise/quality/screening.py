@@ -14,7 +14,7 @@ from shelfwise.functions.text import is_too_long
 from shelfwise.operators.joins import SkewGuard, rows_touched_by
 from shelfwise.operators.repeats import possible_repeats
 from shelfwise.runtime.scratch import materialize
-from shelfwise.runtime.session import fits_broadcast
+from shelfwise.runtime.session import broadcast_limit, estimated_bytes, fits_broadcast
 from shelfwise.schema import Check, Table
 from shelfwise.sources.stored import REASONS
 from shelfwise.sources.table_set import Tables
@@ -49,6 +49,8 @@ def screen_rows(rows: DataFrame, table: Table, parents: Tables, key: str) -> Dat
         known = parents[field.parent].select(F.col(field.parent.key).alias(field.name))
         if fits_broadcast(rows) and not fits_broadcast(known):
             known = rows_touched_by(known, rows, field.name)
+        elif not fits_broadcast(rows) and _may_only_look_small(known):
+            known = materialize(known)
         found = f"_found_{field.name}"
         screened = guard.join(screened, known.withColumn(found, F.lit(True)), field.name, "left")
         is_orphan = F.col(field.name).isNotNull() & F.isnull(found)
@@ -85,6 +87,12 @@ def screen_table(rows: DataFrame, table: Table, parents: Tables) -> DataFrame:
     return mark_repeats(key, suspects, F.isnotnull("_first_key"), DUPLICATE_KEY)
 
 
+def _may_only_look_small(keys: DataFrame) -> bool:
+    """Spark guesses a column's share of a file from its type, which can be far too low."""
+    limit = broadcast_limit(keys.sparkSession)
+    return limit / 4 < estimated_bytes(keys) <= limit
+
+
 def _repeated_values(rows: DataFrame, value: Column, key: Column) -> DataFrame:
     """Each ``_value`` that several rows have, with the lowest of their keys as ``_first_key``."""
     repeated = (

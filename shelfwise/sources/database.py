@@ -14,6 +14,7 @@ from pyspark.sql.types import DateType, StructField, StructType
 
 from shelfwise.operators.movements import DAY_COLUMN, movement_day
 from shelfwise.runtime.session import file_count
+from shelfwise.runtime.sizing import task_count
 from shelfwise.schema import ID, LEDGER, ORDER_ITEMS, ORDERS, PRODUCTS, TEXT, TIME, Table
 from shelfwise.sources.stored import KeyedTable, StoredTable
 from shelfwise.sources.table_set import Tables
@@ -105,7 +106,8 @@ class Database:
         If the rows come out of a join, ``sized_like`` is a scan that shows their size.
         """
         layout = _as_layout(stored)
-        ranges = file_count(rows if sized_like is None else sized_like)
+        scan = rows if sized_like is None else sized_like
+        ranges = max(file_count(scan), task_count(scan)) if layout.arranged_by else None
         self[layout].replace(layout.completed(rows), label, ranges=ranges)
 
     def read(self, stored: Table | Layout) -> DataFrame:

@@ -3,8 +3,12 @@
 import pytest
 
 from shelfwise.catalog import named_queries
+from shelfwise.quality.screening import is_accepted, screen_rows
 from shelfwise.runtime import sizing
-from tests.support import Interrupted, assert_matches_twin, settings
+from shelfwise.runtime.session import estimated_bytes
+from shelfwise.schema import ORDER_ITEMS, ORDERS, PRODUCTS
+from shelfwise.sources.tables import open_raw_tables
+from tests.support import Interrupted, assert_matches_twin, rows_made_by, settings, write_tables
 
 TASKS = 30
 
@@ -56,3 +60,20 @@ def test_the_search_for_partners_is_divided_by_its_rows(spark, folder, widest_st
     name = "cross_sell_partners"
     query = named_queries()[name]
     assert widest_stage(lambda: assert_matches_twin(query(spark, folder), name, folder)) >= TASKS
+
+
+def test_a_database_is_checked_and_sorted_in_bounded_parts(spark, folder, widest_stage, tmp_path):
+    assert widest_stage(lambda: named_queries()["setup_database"](spark, folder, tmp_path)) >= TASKS
+    for copy in ("inventory_ledger", "inventory_ledger_by_product"):
+        assert len(list((tmp_path / copy).rglob("*.parquet"))) >= TASKS
+
+
+def test_parent_keys_that_only_look_small_are_not_broadcast(spark, tmp_path):
+    rows = [{"order_id": n, "order_item_id": n, "product_id": 0} for n in range(20_000)]
+    contents = {ORDERS: rows, ORDER_ITEMS: rows, PRODUCTS: rows[:1]}
+    tables = open_raw_tables(spark, write_tables(tmp_path, contents))
+    guess = estimated_bytes(tables.orders.select("order_id"))
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": str(2 * guess)}):
+        screened = screen_rows(tables.order_items, ORDER_ITEMS, tables, ORDER_ITEMS.key)
+        broadcast = rows_made_by(screened.where(~is_accepted()), "BroadcastExchange")
+    assert max(broadcast) == tables.products.count()
