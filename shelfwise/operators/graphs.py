@@ -7,11 +7,15 @@ from pyspark.sql import functions as F
 
 from shelfwise.operators.joins import SkewGuard, lookup_join
 from shelfwise.runtime.scratch import Rounds, materialize
-from shelfwise.runtime.session import broadcast_limit
+from shelfwise.runtime.session import broadcast_limit, shuffle_partitions
 
 ROUNDS_PER_CUT = 5
 # A row of a node id and a double, as Spark lays it out.
 BYTES_PER_SHARE = 24
+# The most shares in one task's hash table, which can't spill.
+MAX_HASHED_SHARES = 2_000_000
+# About the most links of one node that are held in one list.
+LINKS_PER_LIST = 1024
 
 
 def connected_components(links: DataFrame, one: str, other: str) -> DataFrame:
@@ -71,16 +75,21 @@ def weighted_pagerank(
     ``cliques`` lists the ``node`` rows of each ``clique``, which stands for a further link of
     weight 1 between each two of them. Both are read in every round, so pass stored rows.
     """
-    weights = edges.select("node", "weight")
+    weights = edges.select("node", "weight", "neighbour")
     if cliques is not None:
         by_clique = SkewGuard(cliques, "clique", "node", spread_by=F.struct("clique", "node"))
         in_cliques = _within_cliques(cliques.withColumn("share", F.lit(0.0)), by_clique)
-        weights = weights.unionByName(in_cliques.drop("flow"))
-    nodes = materialize(weights.groupBy("node").agg(F.sum("weight").alias("total_weight")))
+        weights = weights.unionByName(in_cliques.drop("flow"), allowMissingColumns=True)
+    totals = F.sum("weight").alias("total_weight"), F.count("neighbour").alias("links")
+    nodes = materialize(weights.groupBy("node").agg(*totals))
     node_count = nodes.count()
     even_share = 1 / max(node_count, 1)
     scores = nodes.withColumn("score", F.lit(even_share))
-    guard = SkewGuard(edges, "node", spread_by="neighbour")
+    guard = SkewGuard(edges, "node", spread_by="part")
+    can_broadcast = node_count * BYTES_PER_SHARE <= broadcast_limit(edges.sparkSession)
+    lists = None if can_broadcast else _link_lists(edges, nodes)
+    # Hashing the few shares spares every round a sort of all the links.
+    can_hash = node_count <= MAX_HASHED_SHARES * shuffle_partitions(edges.sparkSession)
     results = Rounds()
 
     for finished in range(rounds):
@@ -89,10 +98,14 @@ def weighted_pagerank(
         if finished and (cliques is not None or finished % ROUNDS_PER_CUT == 0):
             scores = results.advance(scores)
         shares = scores.select("node", (F.col("score") / F.col("total_weight")).alias("share"))
-        if node_count * BYTES_PER_SHARE <= broadcast_limit(edges.sparkSession):
+        if can_broadcast:
             sent = edges.join(F.broadcast(shares), "node")
         else:
-            sent = guard.join(edges, shares, "node")
+            sent = (
+                guard.join(lists, shares.hint("shuffle_hash") if can_hash else shares, "node")
+                .select("share", "weights", F.posexplode("neighbours").alias("place", "neighbour"))
+                .withColumn("weight", F.get("weights", "place"))
+            )
         flows = sent.select("neighbour", "weight", F.col("weight") * F.col("share"))
         flows = flows.toDF("node", "weight", "flow")
         if cliques is not None:
@@ -105,6 +118,24 @@ def weighted_pagerank(
     return scores
 
 
+def _link_lists(edges: DataFrame, nodes: DataFrame) -> DataFrame:
+    """Each node's ``neighbours`` and ``weights``, so that a round joins lists, not single links.
+
+    A heavy node's links are dealt over several lists, which its ``part`` tells apart.
+    """
+    heavy = materialize(nodes.where(F.col("links") > LINKS_PER_LIST).select("node", "links"))
+    parts = F.coalesce(F.ceil(F.col("links") / LINKS_PER_LIST), F.lit(1))
+    return materialize(
+        lookup_join(edges, heavy, "node", "left", spread_by="neighbour")
+        .withColumn("part", F.pmod(F.xxhash64("neighbour"), parts))
+        .repartition("node", "part")
+        .groupBy("node", "part")
+        .agg(F.collect_list(F.struct("neighbour", "weight")).alias("all"))
+        .select("node", "part", "all.neighbour", "all.weight")
+        .toDF("node", "part", "neighbours", "weights")
+    )
+
+
 def _within_cliques(members: DataFrame, guard: SkewGuard) -> DataFrame:
     """What each member gets from the others: its clique's total of shares, less its own."""
     totals = members.groupBy("clique").agg(F.count("*").alias("size"), F.sum("share").alias("all"))

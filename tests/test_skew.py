@@ -12,9 +12,16 @@ from shelfwise.baskets import similarity
 from shelfwise.baskets.contents import gather_baskets
 from shelfwise.baskets.top_pairs import approx_top_pairs, in_heavy_counters
 from shelfwise.catalog import named_queries
-from shelfwise.operators import groups
+from shelfwise.operators import graphs, groups
 from shelfwise.schema import LEDGER, ORDER_ITEMS, ORDERS, PRODUCTS
-from tests.support import assert_matches_twin, assert_rows, settings, tuples, write_tables
+from tests.support import (
+    assert_matches_twin,
+    assert_rows,
+    rows_made_by,
+    settings,
+    tuples,
+    write_tables,
+)
 
 
 @pytest.mark.parametrize(
@@ -36,6 +43,18 @@ def test_results_are_the_same_when_many_baskets_count_as_large(spark, data_root,
     assert_matches_twin(named_queries()[name](spark, folder), name, folder)
 
 
+def test_ranking_a_large_catalogue_joins_lists_not_single_links(
+    spark, data_root, monkeypatch, no_broadcasts
+):
+    monkeypatch.setattr(graphs, "LINKS_PER_LIST", 20)
+    folder = str(data_root / "sf0.001")
+    ranks = named_queries()["product_centrality"](spark, folder)
+    assert_matches_twin(ranks, "product_centrality", folder)
+    links = [row.partner_count for row in ranks.collect()]
+    joined = rows_made_by(ranks, "ShuffledHashJoin") + rows_made_by(ranks, "SortMergeJoin")
+    assert len(links) < max(joined) < sum(links) / 5
+
+
 def test_two_accounts_that_buy_everything_count_towards_similarity(spark, tmp_path):
     products = range(2 * groups.BLOCK_SIZE)
     buyers = {product: [-1, -2, *range(3 * product, 3 * product + 3)] for product in products}
