@@ -15,6 +15,7 @@ from shelfwise.inventory.pareto import class_a_products
 from shelfwise.plans.setup import setup_database
 from shelfwise.plans.views import STANDARD_REPORTS
 from shelfwise.runtime.concurrency import map_concurrently
+from shelfwise.runtime.sizing import bounded_tasks
 from shelfwise.sales.categories import category_performance
 from shelfwise.schema import TABLES
 from shelfwise.sources.database import Database
@@ -78,5 +79,6 @@ def write_outputs(
             if source == name and not outputs[shortlist].has(label):
                 outputs[shortlist].replace(cut(outputs[name].read()), label)
 
-    map_concurrently(spark, publish, reports)
+    with bounded_tasks(*map(database.read, TABLES)):
+        map_concurrently(spark, publish, reports)
     return outputs

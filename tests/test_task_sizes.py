@@ -3,10 +3,12 @@
 import pytest
 
 from shelfwise.catalog import named_queries
+from shelfwise.plans.publish import write_outputs
 from shelfwise.quality.screening import is_accepted, screen_rows
 from shelfwise.runtime import sizing
 from shelfwise.runtime.session import estimated_bytes
 from shelfwise.schema import ORDER_ITEMS, ORDERS, PRODUCTS
+from shelfwise.sources.database import Database
 from shelfwise.sources.tables import open_raw_tables
 from tests.support import Interrupted, assert_matches_twin, rows_made_by, settings, write_tables
 
@@ -77,3 +79,10 @@ def test_parent_keys_that_only_look_small_are_not_broadcast(spark, tmp_path):
         screened = screen_rows(tables.order_items, ORDER_ITEMS, tables, ORDER_ITEMS.key)
         broadcast = rows_made_by(screened.where(~is_accepted()), "BroadcastExchange")
     assert max(broadcast) == tables.products.count()
+
+
+def test_reports_are_published_in_tasks_sized_by_the_tables(spark, folder, widest_stage, tmp_path):
+    named_queries()["store_tables"](spark, folder, tmp_path / "database", times=1)
+    database = Database(spark, tmp_path / "database")
+    reports = {"lines": lambda: database.read(ORDER_ITEMS).groupBy("order_id").count()}
+    assert widest_stage(lambda: write_outputs(database, tmp_path / "reports", reports)) >= TASKS
