@@ -20,7 +20,13 @@ from shelfwise.runtime.sizing import bounded_tasks
 def basket_affinity(order_items: DataFrame, products: DataFrame) -> DataFrame:
     """Every pair's frequency by name, the lower id first. Namesakes keep separate rows."""
     pairs = frequencies(deferred_baskets(order_items, products).pairs())
-    return _named(pairs, order_items, products)
+    # A line counts once for each catalogue row of its product.
+    listings = F.count("*").over(Window.partitionBy("product_id"))
+    known = products.where(F.isnotnull("product_id"))
+    names = known.select("product_id", "product_name", listings).toDF("item", "name", "listings")
+    named = with_both_items(pairs, names, order_items.withColumnRenamed("product_id", "item"))
+    frequency = F.col("frequency") * F.col("listings_a") * F.col("listings_b")
+    return named.select("name_a", "name_b", frequency.alias("frequency"))
 
 
 def most_frequent(affinity: DataFrame, n: int = 10) -> DataFrame:

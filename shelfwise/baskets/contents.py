@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -23,9 +25,15 @@ def gather_baskets(order_items: DataFrame, products: DataFrame) -> Groups:
 
 
 def deferred_baskets(order_items: DataFrame, products: DataFrame) -> Groups:
-    """``gather_baskets`` for a single pass: it stores nothing, so it can stand behind a view."""
-    lines, counted = basket_lines(order_items, products), _ordered(order_items)
-    return Groups.deferred(lines, "order_id", "product_id", drawn_from=counted)
+    """Baskets for a single pass: nothing is stored, so they can stand behind a view.
+
+    Small ones keep their unknown products, for the caller to drop when it joins the pairs to the
+    catalogue. That spares the lines a shuffle by product, which would also scatter each order.
+    """
+    lines = _ordered(order_items)
+    baskets = Groups.deferred(lines, "order_id", "product_id", drawn_from=lines)
+    known = products.select(F.col("product_id").alias("item"))
+    return replace(baskets, large=baskets.large.join(known, "item", "left_semi"))
 
 
 def frequencies(pairs: DataFrame) -> DataFrame:

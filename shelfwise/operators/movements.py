@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from shelfwise.functions.codes import is_sale
 from shelfwise.functions.columns import ColumnOrName
-from shelfwise.operators.joins import broadcast_if_tiny
+from shelfwise.operators.joins import broadcast_if_tiny, lookup_join
 from shelfwise.runtime.session import fits_broadcast
 
 DAY_COLUMN = "transaction_day"
@@ -58,20 +58,21 @@ def product_sales(ledger: DataFrame, products: DataFrame) -> DataFrame:
     return units_per_product(ledger.where(is_sale())).join(products, "product_id")
 
 
-def units_with_product(ledger: DataFrame, products: DataFrame, *by: ColumnOrName) -> DataFrame:
+def units_with_product(
+    ledger: DataFrame, products: DataFrame, *by: ColumnOrName, sum_first: bool = True
+) -> DataFrame:
     """Rows of ``net_units`` and ``gross_units`` beside their product, ready to be summed.
 
     A catalogue that can be broadcast is joined as the ledger is scanned, without a shuffle. For
     a larger one the ledger is first summed by product and ``by``, which leaves a best seller no
-    more rows than ``by`` has values.
+    more rows than ``by`` has values. Where ``by`` is too fine for that to pay for its shuffle,
+    turn ``sum_first`` off: a best seller's movements are then spread over many tasks.
     """
-    if fits_broadcast(products):
-        units = ledger.select(
-            "product_id", *by, net_units().alias("net_units"), gross_units().alias("gross_units")
-        )
-    else:
-        units = units_per_product(ledger, *by)
-    return units.join(products, "product_id")
+    if sum_first and not fits_broadcast(products):
+        return units_per_product(ledger, *by).join(products, "product_id")
+    return lookup_join(ledger, products, "product_id", spread_by="ledger_id").select(
+        *products.columns, *by, net_units().alias("net_units"), gross_units().alias("gross_units")
+    )
 
 
 def at_known_warehouses(rows: DataFrame, warehouses: DataFrame) -> DataFrame:

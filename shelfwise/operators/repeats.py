@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shelfwise.operators.id_blocks import id_bit, id_block
 from shelfwise.runtime.scratch import materialize
 from shelfwise.runtime.session import fits_broadcast
 
@@ -18,8 +19,7 @@ def possible_repeats(rows: DataFrame, key: str) -> DataFrame:
     ids = rows.select(key)
     if fits_broadcast(ids):
         return ids
-    block = F.shiftright(key, 6)
-    bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod(key, F.lit(64)).cast("int"))
+    block, bit = id_block(key), id_bit(key)
     is_crowded = F.count("*") > F.coalesce(F.bit_count(F.bit_or(bit)), F.lit(0))
     blocks = ids.groupBy(block.alias("block")).agg(is_crowded.alias("is_crowded"))
     crowded = materialize(blocks.where("is_crowded"))

@@ -7,9 +7,11 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shelfwise.operators.id_blocks import folded_ids, without_ids
 from shelfwise.operators.joins import rows_touched_by
 from shelfwise.quality.screening import DUPLICATE_KEY, add_reasons, is_accepted, screen_rows
 from shelfwise.runtime.scratch import materialize
+from shelfwise.runtime.session import fits_broadcast
 from shelfwise.schema import (
     ARRIVAL_ORDER,
     LEDGER,
@@ -77,7 +79,7 @@ def _append(
 
     winners = (
         first_per_key(screened.where(is_accepted()).select(key, *ARRIVAL_ORDER), key)
-        .join(rows_touched_by(target.read(), batch, key), key, "left_anti")
+        .transform(_with_free_keys, target.read(), batch, key)
         .select("feed_id", F.lit(True).alias("wins"))
     )
     decided = add_reasons(
@@ -86,3 +88,10 @@ def _append(
     )
     cleaned = clean_codes(decided.drop("wins"), table, is_accepted())
     target.append(main_layout(table).completed(cleaned))
+
+
+def _with_free_keys(offers: DataFrame, stored: DataFrame, batch: DataFrame, key: str) -> DataFrame:
+    """Those of a batch's offers, one per key, whose key isn't stored yet."""
+    if fits_broadcast(batch):
+        return offers.join(rows_touched_by(stored, batch, key), key, "left_anti")
+    return without_ids(offers, key, folded_ids(stored, key))

@@ -3,23 +3,27 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
+from decimal import Decimal
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DecimalType, IntegralType
+from pyspark.sql.types import DecimalType, IntegralType, StructField
 
 from shelfwise import schema
 from shelfwise.functions.columns import sum_or_zero
 from shelfwise.functions.dates import Day, Moment
+from shelfwise.functions.money import to_cents
 from shelfwise.operators.joins import union_all
 from shelfwise.plans import inserts, merges
 from shelfwise.plans.publish import write_outputs
 from shelfwise.plans.setup import setup_database
 from shelfwise.plans.views import register_views, reports_by_sql
 from shelfwise.runtime.concurrency import map_concurrently
+from shelfwise.runtime.sizing import bounded_tasks
 from shelfwise.sources.database import Database
 from shelfwise.sources.table_set import Tables
 from shelfwise.sources.tables import open_raw_tables
+from shelfwise.sources.watchers import announced_together
 
 # Parents come first; the feeds of one generation don't depend on each other.
 _FEED_GENERATIONS = (
@@ -29,20 +33,28 @@ _FEED_GENERATIONS = (
         schema.LEDGER_FEED: inserts.append_movements,
     },
 )
+# A 64-bit number is summed in pieces of this width, which leaves room for 2**41 rows.
+_PIECE_BITS = 22
 
 
 def apply_feeds(database: Database, feeds: Tables) -> None:
     """Apply all four feeds, each checked against the stored tables as they stand by then.
 
     Deliveries that were applied or quarantined before change nothing, so this can be run again.
+    Views on the database are renewed once, at the end.
     """
 
     def apply(step: tuple) -> None:
         feed, job = step
         job(database, feeds[feed], database.tables().pinned())
 
-    for generation in _FEED_GENERATIONS:
-        map_concurrently(database.spark, apply, generation.items())
+    spark = database.spark
+    offered = (feeds[feed] for generation in _FEED_GENERATIONS for feed in generation)
+    merged_into = (database[table] for table in (schema.PRODUCTS, schema.ORDERS))
+    stored = (table.read_commits(table.layers()) for table in merged_into)
+    with announced_together(spark, database.folder), bounded_tasks(*offered, *stored):
+        for generation in _FEED_GENERATIONS:
+            map_concurrently(spark, apply, generation.items())
 
 
 def close_month(
@@ -74,15 +86,34 @@ def control_totals(objects: Mapping[str, DataFrame]) -> DataFrame:
     """Per object, its rows and the exact sum of all its integers and decimals, ids included."""
 
     def totals(name: str, rows: DataFrame) -> DataFrame:
-        numbers = (
-            F.coalesce(F.col(field.name).cast(DecimalType(22, 2)), F.lit(0))
+        sums = (
+            _exact_sum(field).cast(DecimalType(32, 2))
             for field in rows.schema
             if isinstance(field.dataType, IntegralType | DecimalType)
         )
         return rows.agg(
             F.lit(name).alias("object_name"),
             F.count("*").alias("row_count"),
-            sum_or_zero(sum(numbers, F.lit(0))).cast(DecimalType(38, 2)).alias("control_total"),
+            sum(sums, F.lit(0)).cast(DecimalType(38, 2)).alias("control_total"),
         )
 
     return union_all(totals(name, rows) for name, rows in objects.items())
+
+
+def _exact_sum(field: StructField) -> Column:
+    """A column's sum, where possible in integers, so that no row needs a big decimal."""
+    column, kind = F.col(field.name), field.dataType
+    if isinstance(kind, IntegralType):
+        return _wide_sum(column.cast("long"))
+    if kind.scale == 2 and kind.precision <= 14:
+        return _wide_sum(to_cents(column)) * F.lit(Decimal("0.01"))
+    return sum_or_zero(column.cast(DecimalType(22, 2)))
+
+
+def _wide_sum(number: Column) -> Column:
+    """The sum of 64-bit integers as a decimal, also where it is too large for one of them."""
+    base, total = 1 << _PIECE_BITS, sum_or_zero(F.shiftright(number, 2 * _PIECE_BITS))
+    for shift in (_PIECE_BITS, 0):
+        piece = F.shiftright(number, shift).bitwiseAND(base - 1)
+        total = total.cast(DecimalType(26, 0)) * base + sum_or_zero(piece)
+    return total.cast(DecimalType(32, 0))

@@ -22,22 +22,27 @@ from shelfwise.sales.daily import daily_business_kpis, daily_sales_trends
 from shelfwise.sales.monthly import monthly_sales_growth
 from shelfwise.sales.profitability import product_profitability
 from shelfwise.schema import LEDGER, TABLES, Table
+from shelfwise.sources.database import LEDGER_BY_PRODUCT
 from shelfwise.sources.table_set import SourceError, Tables
 from shelfwise.sources.watchers import watch_folder
 
 STANDARD_REPORTS: dict[str, Callable[[Tables, Moment | None], DataFrame]] = {
-    "stock_valuation": lambda t, as_of: stock_valuation(t.ledger, t.products, t.warehouses, as_of),
+    "stock_valuation": lambda t, as_of: stock_valuation(
+        t.ledger_by_product, t.products, t.warehouses, as_of
+    ),
     "customer_rfm": lambda t, as_of: customer_rfm(t.customers, t.orders, as_of),
-    "supplier_performance": lambda t, _: supplier_performance(t.suppliers, t.products, t.ledger),
+    "supplier_performance": lambda t, _: supplier_performance(
+        t.suppliers, t.products, t.ledger_by_product
+    ),
     "returned_orders_log": lambda t, _: returned_orders_log(t.orders, t.ledger),
     "basket_affinity": lambda t, _: basket_affinity(t.order_items, t.products),
-    "product_profitability": lambda t, _: product_profitability(t.ledger, t.products),
+    "product_profitability": lambda t, _: product_profitability(t.ledger_by_product, t.products),
     "daily_sales_trends": lambda t, _: daily_sales_trends(t.ledger),
-    "daily_business_kpis": lambda t, _: daily_business_kpis(t.ledger, t.products),
-    "abc_classification": lambda t, _: abc_classification(t.ledger, t.products),
-    "monthly_sales_growth": lambda t, _: monthly_sales_growth(t.ledger, t.products),
+    "daily_business_kpis": lambda t, _: daily_business_kpis(t.ledger_by_product, t.products),
+    "abc_classification": lambda t, _: abc_classification(t.ledger_by_product, t.products),
+    "monthly_sales_growth": lambda t, _: monthly_sales_growth(t.ledger_by_product, t.products),
     "dead_stock_alerts": lambda t, as_of: dead_stock_alerts(
-        t.ledger, t.products, t.warehouses, as_of
+        t.ledger_by_product, t.products, t.warehouses, as_of
     ),
 }
 
@@ -99,17 +104,18 @@ class _ViewLayer:
         self._as_of = as_of
         self._uses: set[tuple[str, str]] = set()
 
-    def define(self, changed: str | None = None) -> None:
-        """Define all views, or those that rest on the table named ``changed``."""
+    def define(self, changed: set[str] | None = None) -> None:
+        """Define all views, or those that rest on the tables named in ``changed``."""
         current = self._tables.pinned()
         for table in TABLES:
-            if changed in (None, table.name):
+            if changed is None or table.name in changed:
                 # A missing table is an error only if a report needs it.
                 with suppress(SourceError):
                     current[table].createOrReplaceTempView(table.name)
         for name, report in STANDARD_REPORTS.items():
-            if changed is None or (name, changed) in self._uses:
-                noting = Tables(partial(self._use, name, current))
+            if changed is None or any((name, table) in self._uses for table in changed):
+                by_product = partial(self._use_by_product, name, current)
+                noting = Tables(partial(self._use, name, current), by_product=by_product)
                 report(noting, self._as_of).createOrReplaceTempView(name)
         if changed is None:
             within_days = _WITHIN_DAYS if DAY_COLUMN in current[LEDGER].columns else "true"
@@ -118,3 +124,7 @@ class _ViewLayer:
     def _use(self, view: str, tables: Tables, table: Table) -> DataFrame:
         self._uses.add((view, table.name))
         return tables[table]
+
+    def _use_by_product(self, view: str, tables: Tables) -> DataFrame:
+        self._uses |= {(view, LEDGER.name), (view, LEDGER_BY_PRODUCT.name)}
+        return tables.ledger_by_product

@@ -7,10 +7,14 @@ marked rows to its quarantine.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfwise.functions.text import is_too_long
+from shelfwise.operators.id_blocks import few_missing_ids, with_membership
 from shelfwise.operators.joins import SkewGuard, rows_touched_by
 from shelfwise.operators.repeats import possible_repeats
 from shelfwise.runtime.scratch import materialize
@@ -37,8 +41,9 @@ def is_accepted() -> Column:
 def add_reasons(rows: DataFrame, *reasons: Column) -> DataFrame:
     """Append each of these texts, where it isn't null, to the rows' reasons."""
     earlier = [REASONS.name] if REASONS.name in rows.columns else []
+    has_any = reduce(or_, map(F.isnotnull, (*earlier, *reasons)), F.lit(False))
     listed = F.concat_ws(",", *earlier, *reasons)
-    return rows.withColumn(REASONS.name, F.when(listed != "", F.split(listed, ",")))
+    return rows.withColumn(REASONS.name, F.when(has_any, F.split(listed, ",")))
 
 
 def screen_rows(rows: DataFrame, table: Table, parents: Tables, key: str) -> DataFrame:
@@ -47,13 +52,13 @@ def screen_rows(rows: DataFrame, table: Table, parents: Tables, key: str) -> Dat
     guard = SkewGuard(rows, *(field.name for field in table.foreign_keys), spread_by=table.key)
     for field in table.foreign_keys:
         known = parents[field.parent].select(F.col(field.parent.key).alias(field.name))
-        if fits_broadcast(rows) and not fits_broadcast(known):
-            known = rows_touched_by(known, rows, field.name)
-        elif not fits_broadcast(rows) and _may_only_look_small(known):
-            known = materialize(known)
-        found = f"_found_{field.name}"
-        screened = guard.join(screened, known.withColumn(found, F.lit(True)), field.name, "left")
-        is_orphan = F.col(field.name).isNotNull() & F.isnull(found)
+        mark = f"_matched_{field.name}"
+        if (orphans := _listed_orphans(rows, known, field.name)) is not None:
+            screened, is_orphan = with_membership(screened, field.name, orphans, mark), F.col(mark)
+        else:
+            known = _keys_to_join(rows, known, field.name).withColumn(mark, F.lit(True))
+            screened = guard.join(screened, known, field.name, "left")
+            is_orphan = F.col(field.name).isNotNull() & F.isnull(mark)
         reasons.append(F.when(is_orphan, f"{UNKNOWN_PARENT}:{field.name}"))
     for field in table.bounded_texts:
         too_long = is_too_long(field.name, field.max_length)
@@ -87,6 +92,20 @@ def screen_table(rows: DataFrame, table: Table, parents: Tables) -> DataFrame:
     return mark_repeats(key, suspects, F.isnotnull("_first_key"), DUPLICATE_KEY)
 
 
+def _listed_orphans(rows: DataFrame, known: DataFrame, key: str) -> DataFrame | None:
+    """Orphans are rare, so where both tables are large, listing them saves shuffling the rows."""
+    limit = broadcast_limit(rows.sparkSession)
+    if limit <= 0 or fits_broadcast(rows) or estimated_bytes(known) <= limit / 4:
+        return None
+    return few_missing_ids(rows, known, key)
+
+
+def _keys_to_join(rows: DataFrame, known: DataFrame, key: str) -> DataFrame:
+    if fits_broadcast(rows):
+        return known if fits_broadcast(known) else rows_touched_by(known, rows, key)
+    return materialize(known) if _may_only_look_small(known) else known
+
+
 def _may_only_look_small(keys: DataFrame) -> bool:
     """Spark guesses a column's share of a file from its type, which can be far too low."""
     limit = broadcast_limit(keys.sparkSession)

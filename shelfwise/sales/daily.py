@@ -76,7 +76,7 @@ def day_totals(ledger: DataFrame, products: DataFrame, *by: str) -> DataFrame:
         return F.sum(F.when(condition, term).otherwise(0))
 
     return (
-        units_with_product(ledger, prices, *by, report_date, "transaction_type")
+        units_with_product(ledger, prices, *by, report_date, "transaction_type", sum_first=False)
         .groupBy(*by, "report_date")
         .agg(
             total(is_sale(), units * to_cents("unit_price")).alias("revenue_cents"),

@@ -116,7 +116,13 @@ class Database:
         return self[layout].read().drop(*(extra.name for extra in layout.extras if extra != _DAY))
 
     def tables(self) -> Tables:
-        return Tables(self.read, stored_in=self.folder)
+        return Tables(self.read, stored_in=self.folder, by_product=self.ledger_by_product)
+
+    def ledger_by_product(self) -> DataFrame:
+        """The ledger's present rows: from its second copy, unless that is missing or behind."""
+        written, copied = self[LEDGER].latest(), self[LEDGER_BY_PRODUCT].latest()
+        is_current = written and copied and copied.label == written.id
+        return self.read(LEDGER_BY_PRODUCT if is_current else LEDGER)
 
     def sync_ledger_by_product(self) -> None:
         """Bring the ledger's second copy up to date, doing only what is still missing."""

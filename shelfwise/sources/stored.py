@@ -21,11 +21,12 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StringType, StructField, StructType
+from pyspark.sql.types import ArrayType, LongType, StringType, StructField, StructType
 
+from shelfwise.operators.id_blocks import folded_ids, folds_to_broadcast, without_ids
 from shelfwise.operators.joins import join_null_safe, near_keys
 from shelfwise.runtime.filesystem import Location
-from shelfwise.runtime.session import file_count
+from shelfwise.runtime.session import broadcast_limit, estimated_bytes, file_count
 from shelfwise.sources.table_set import SourceError
 from shelfwise.sources.watchers import announce_change
 
@@ -343,8 +344,16 @@ class KeyedTable(StoredTable):
         if not later:
             return base
         changed = by_key(self._scan(later, self._row_schema(), _ACCEPTED))
-        kept = join_null_safe(base, changed.select(*self.key), self.key, "left_anti")
+        kept = self._without_keys(base, changed.select(*self.key))
         if len(later) > 1:
             age = F.row_number().over(Window.partitionBy(*self.key).orderBy(F.desc("commit")))
             changed = changed.withColumn("_age", age).where(F.col("_age") == 1)
         return kept.unionByName(changed.select(*base.columns))
+
+    def _without_keys(self, rows: DataFrame, keys: DataFrame) -> DataFrame:
+        """Ids too many to broadcast may fit once folded. The rows then keep their arrangement."""
+        key, is_id = self.key[0], [field.dataType for field in keys.schema] == [LongType()]
+        is_large = 0 < broadcast_limit(self.spark) < estimated_bytes(keys)
+        if is_id and is_large and folds_to_broadcast(keys, key):
+            return without_ids(rows, key, F.broadcast(folded_ids(keys, key)))
+        return join_null_safe(rows, keys, self.key, "left_anti")

@@ -21,10 +21,17 @@ class Tables:
     """The eight tables, each opened when it is used.
 
     If they come from the database ``stored_in`` a folder, each use sees its latest contents.
+    ``by_product`` reads the ledger's rows from a copy that is arranged by product.
     """
 
-    def __init__(self, read: Callable[[Table], DataFrame], stored_in: str | None = None) -> None:
+    def __init__(
+        self,
+        read: Callable[[Table], DataFrame],
+        stored_in: str | None = None,
+        by_product: Callable[[], DataFrame] | None = None,
+    ) -> None:
         self._read = read
+        self._by_product = by_product
         self.stored_in = stored_in
 
     def __getitem__(self, table: Table) -> DataFrame:
@@ -32,7 +39,7 @@ class Tables:
 
     def pinned(self) -> Tables:
         """Tables that keep the contents they have when they are first used."""
-        return Tables(cache(self._read))
+        return Tables(cache(self._read), by_product=self._by_product and cache(self._by_product))
 
     def replacing(self, table: Table, rows: DataFrame) -> Tables:
         return Tables(lambda wanted: rows if wanted == table else self[wanted], self.stored_in)
@@ -72,6 +79,14 @@ class Tables:
     def ledger(self) -> DataFrame:
         return self[schema.LEDGER]
 
+    @property
+    def ledger_by_product(self) -> DataFrame:
+        """The ledger for sums per product, with each product's rows together if it is kept so.
+
+        They then shrink before the shuffle. In order of date, a large catalogue's hardly do.
+        """
+        return self._by_product() if self._by_product else self.ledger
+
 
 def clean_codes(rows: DataFrame, table: Table, only: Column | None = None) -> DataFrame:
     """Normalise the table's codes, in all rows or ``only`` some, for plain comparison."""

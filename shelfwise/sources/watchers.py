@@ -2,19 +2,24 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from threading import RLock
 
 from pyspark.sql import SparkSession
 
 from shelfwise.runtime.filesystem import Location
 
-_watchers: dict[SparkSession, tuple[str, Callable[[str], None]]] = {}
+_watchers: dict[SparkSession, tuple[str, Callable[[set[str]], None]]] = {}
+# Per folder whose announcements are held back, the tables that have changed meanwhile.
+_held: dict[str, set[str]] = {}
 _one_at_a_time = RLock()
 
 
-def watch_folder(spark: SparkSession, folder: str | None, react: Callable[[str], None]) -> None:
-    """Call ``react`` with a table's name after every commit to a table in ``folder``.
+def watch_folder(
+    spark: SparkSession, folder: str | None, react: Callable[[set[str]], None]
+) -> None:
+    """Call ``react`` with the tables' names after commits to tables in ``folder``.
 
     A session watches one folder at a time, and none after a call without one.
     """
@@ -24,11 +29,31 @@ def watch_folder(spark: SparkSession, folder: str | None, react: Callable[[str],
             _watchers[spark] = Location(spark, folder).uri(), react
 
 
+@contextmanager
+def announced_together(spark: SparkSession, folder: str) -> Iterator[None]:
+    """Announce a job's commits to ``folder`` once, when it ends or fails, and not one by one."""
+    parent = Location(spark, folder).uri()
+    changed = _held.setdefault(parent, set())
+    try:
+        yield
+    finally:
+        _held.pop(parent, None)
+        if changed:
+            _announce(spark, parent, changed)
+
+
 def announce_change(spark: SparkSession, table_folder: str) -> None:
     if not _watchers:
         return
     parent, _, name = Location(spark, table_folder).uri().rpartition("/")
+    if (changed := _held.get(parent)) is not None:
+        changed.add(name)
+    else:
+        _announce(spark, parent, {name})
+
+
+def _announce(spark: SparkSession, parent: str, names: set[str]) -> None:
     for session, (folder, react) in list(_watchers.items()):
         if folder == parent and session.sparkContext is spark.sparkContext:
             with _one_at_a_time:
-                react(name)
+                react(names)
